@@ -13,7 +13,7 @@ from html.entities import html5
 # Elements that have no content and no end tag, as the HTML standard lists them.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-_REST_OF_TAG = r"""[^>=]*+(?:=\s*(?:"[^"]*"|'[^']*')?[^>=]*+)*+(?:>|\Z)"""
+_REST_OF_TAG = r"""[^>=]*+(?:=\s*(?:"[^"]*"?|'[^']*'?)?[^>=]*+)*+(?:>|\Z)"""
 _RAW_TEXT = "|".join(
     rf"(?i:{tag})(?=[\s/>]){_REST_OF_TAG}(?<!/>).*?(?:</(?i:{tag})(?=[\s/>])[^>]*>|\Z)"
     for tag in ("script", "style")
@@ -78,12 +78,13 @@ class Page:
         self._ends = ends = [len(self._markup)] * len(self._markup)
         self._parents = parents = {}
         self._matches = matches = defaultdict(list)
-        open_tags, open_elements = [""], [-1]
+        open_tags, open_elements, n_open = [], [-1], defaultdict(int)
         for position, (kind, tag, steps) in enumerate(map(known_tags.__getitem__, self._markup)):
             if kind == _END:
-                if open_tags[-1] == tag or tag in open_tags:
-                    while open_tags.pop() != tag:
-                        ends[open_elements.pop()] = position
+                closed = None if n_open[tag] else tag
+                while closed != tag:
+                    closed = open_tags.pop()
+                    n_open[closed] -= 1
                     ends[open_elements.pop()] = position
                 continue
             parents[position] = open_elements[-1]
@@ -92,6 +93,7 @@ class Page:
             if kind == _START:
                 open_tags.append(tag)
                 open_elements.append(position)
+                n_open[tag] += 1
             else:
                 ends[position] = position
 

@@ -118,9 +118,14 @@ def frequent_products(listings: DataFrame, min_share: float) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(pdt_id, {TRACKED_PRODUCTS}) AS sketch"),
         F.count("*").alias("n_rows"),
     )
-    merged = f"approx_top_k_combine(sketch, {TRACKED_PRODUCTS})"
-    top = sketches.selectExpr(f"{merged} AS sketch", "sum(n_rows) AS n_rows").where("n_rows > 0")
-    estimates = top.selectExpr("n_rows", f"inline(approx_top_k_estimate(sketch, {TRACKED_PRODUCTS}))")
+    # Grouping by a constant gives no row for an empty table, where there is nothing to combine.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {TRACKED_PRODUCTS}) AS sketch"),
+        F.sum("n_rows").alias("n_rows"),
+    )
+    estimates = merged.selectExpr(
+        "n_rows", f"inline(approx_top_k_estimate(sketch, {TRACKED_PRODUCTS}))"
+    )
     return estimates.where(F.col("count") >= min_share * F.col("n_rows")).select(
         F.col("item").alias("pdt_id"), F.col("count").alias("n_listings")
     )

@@ -29,7 +29,7 @@ from shelfwise.vocabulary import PROBABILITIES, SKIN_COLUMNS, SKIN_TYPE_LETTERS
 
 SHORTLIST_LENGTH = 5
 # No approximate neighbour is more than this many times as far away as the true one. Most are exact.
-APPROXIMATE_SLACK = 1.5
+APPROXIMATE_SLACK = 1.2
 
 
 def _read_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -186,7 +186,7 @@ def write(folder: Path) -> str:
         pages=[
             (1, "u", None),
             (2, "u", "<H1>a<h1>b</H1>c<div class='x ad'><a>no</a><a href=1></div><div class=Ad>"),
-            (3, "u", '<nav><ul><li><a href="?a&amp;b&copy=1">x<li>in</ul><p><ul><li>y</nav><h1'),
+            (3, "u", '<nav><ul><li><a href="?a&amp;b&c=1">x<li>in</ul><p><ul><li>y</nav><h1'),
             (4, "u", "<h1>1 < 2 &am<!-- c -->p;<style>h1{}</style><br/>&lt;</p></h1><h1></h1>"),
         ],
         products=_products(draw),

@@ -72,10 +72,13 @@ class _TreeBuilder(HTMLParser):
     def handle_comment(self, data):
         self.open.children.append(Element("!"))
 
+    handle_decl = handle_pi = handle_comment
+
 
 def parse(html: str | None) -> Element:
     builder = _TreeBuilder()
-    builder.feed(html or "")
+    # A browser drops a tag that the page's end cuts off; older Pythons would read it as text.
+    builder.feed(re.sub(r"<[a-zA-Z/!][^<>]*\Z", "", html or ""))
     builder.close()
     return builder.root
 
