@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-LEAF_SIZE = 32
+LEAF_SIZE = 64
 # Squared distances that agree to this many decimals are ties, which go to the earlier point.
 DISTANCE_DECIMALS = 9
 NO_POINT = -1
@@ -21,6 +21,14 @@ _SLICE = 2_048
 _FARTHEST = 1e100
 
 
+def distinct_points(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct points in sorted order, and for each given point its place among them."""
+    order = np.lexsort(points[::-1])
+    ordered, is_new = points.take(order, 1), np.ones(len(order), bool)
+    is_new[1:] = (ordered[:, 1:] != ordered[:, :-1]).any(0)
+    return ordered.compress(is_new, 1), (is_new.cumsum() - 1)[order.argsort()]
+
+
 def _balanced_cut(values: np.ndarray) -> float:
     """A value that parts ``values`` as evenly as possible, with equal ones on the same side."""
     distinct, counts = np.unique(values, return_counts=True)
@@ -50,8 +58,13 @@ class KdTree:
         for line, members in zip(self.members, leaves, strict=True):
             line[: len(members)] = members
         # Unused places in a leaf hold NaN, which fails every comparison.
-        self.values = np.pad(points, [(0, 0), (0, 1)], constant_values=np.nan).take(self.members, 1)
-        self._set_boxes(np.fmin.reduce(self.values, 2), np.fmax.reduce(self.values, 2))
+        values = np.pad(points, [(0, 0), (0, 1)], constant_values=np.nan).take(self.members, 1)
+        low, high = np.fmin.reduce(values, 2), np.fmax.reduce(values, 2)
+        self._set_boxes(low, high)
+        # A column that is constant within every leaf, like an indicator, needs one value per leaf.
+        self.values = list(values)
+        for column in 1 + np.flatnonzero((low == high).all(1)[1:]):
+            self.values[column] = low[column, :, None]
 
     def _split_axis(self, points: np.ndarray, ranks: np.ndarray, members: np.ndarray) -> int | None:
         """The coordinate that varies most, or else the ceiling whose ranks do."""
@@ -136,14 +149,14 @@ class KdTree:
         Places that no point within the squared distance ``limit`` fills hold ``NO_POINT`` and the
         limit. A ``slack`` above 1 skips boxes, and no distance is over that many times too long.
         """
-        queries = self.within_bounds(queries)
-        found = np.full((queries.shape[1], k), NO_POINT)
-        squared = np.empty(found.shape)
-        squared.T[:] = limit
+        limits = np.broadcast_to(limit, queries.shape[1])
+        queries, copy_of = distinct_points(np.vstack([self.within_bounds(queries), limits]))
+        squared = queries[-1, :, None].repeat(k, 1)
+        found = np.full(squared.shape, NO_POINT)
         for start in range(0, len(found), _SLICE):
             part = slice(start, start + _SLICE)
-            self._search(queries[:, part], found[part], squared[part], slack)
-        return found, squared
+            self._search(queries[:-1, part], found[part], squared[part], slack)
+        return found[copy_of], squared[copy_of]
 
     def _search(self, queries: np.ndarray, found: np.ndarray, squared: np.ndarray, slack: float):
         """Open boxes, the nearer ones first, until none is left that could improve a shortlist."""
@@ -171,16 +184,17 @@ class KdTree:
         k = found.shape[1]
         total = np.zeros((len(who), self.members.shape[1]))
         for column, values in enumerate(self.values):
-            excess = values.take(leaf, 0) - queries[column].take(who)[:, None]
+            excess = values.take(leaf, 0)
+            excess -= queries[column].take(who)[:, None]
             if column < self.n_coordinates:
-                total += excess * excess
-            else:
-                total[excess > 0] = np.nan
+                total += np.square(excess, out=excess)
+            elif (above := excess > 0).any():
+                total += np.where(above, np.nan, 0)
         rounded = total.round(DISTANCE_DECIMALS)
-        bound = squared[who, -1].round(DISTANCE_DECIMALS)
-        if k <= rounded.shape[1]:
-            bound = np.fmin(bound, np.sort(rounded, 1)[:, k - 1])
-        pair, place = np.nonzero(rounded <= bound[:, None])
+        near = rounded <= squared[who, -1:].round(DISTANCE_DECIMALS)
+        if (crowded := near.sum(1) > k).any():
+            near[crowded] = rounded[crowded] <= np.sort(rounded[crowded])[:, k - 1 : k]
+        pair, place = np.divmod(np.flatnonzero(near), near.shape[1])
         touched = np.unique(who[pair])
         owners = np.concatenate([touched.repeat(k), who[pair]])
         points = np.concatenate([found[touched].ravel(), self.members[leaf[pair], place]])

@@ -3,6 +3,7 @@
 Formulas with many fitted terms are returned as SQL text, which Spark parses in one call.
 """
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -40,13 +41,13 @@ def position_of_max(columns: Sequence[str]) -> Column:
 
 def double_sql(value: float) -> str:
     """A SQL literal that is exactly ``value``."""
-    return f"double('{float(value)!r}')"
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
 
 
 def squared_distance_sql(columns: Sequence[str], point: Iterable[float]) -> str:
     """SQL for the squared Euclidean distance between a row and a fixed point."""
-    gaps = [f"({name} - {double_sql(value)})" for name, value in zip(columns, point, strict=True)]
-    return " + ".join(f"{gap} * {gap}" for gap in gaps)
+    pairs = zip(columns, point, strict=True)
+    return " + ".join(f"pow({name} - {double_sql(value)}, 2D)" for name, value in pairs)
 
 
 def linear_sql(columns: Sequence[str], intercept: float, slopes: Iterable[float]) -> str:

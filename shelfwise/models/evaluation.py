@@ -30,3 +30,20 @@ def confusion(predictions: DataFrame) -> DataFrame:
             "accuracy": F.sum(correct).over(all_pairs) / F.sum(count).over(all_pairs),
         }
     )
+
+
+def precision_and_recall(predictions: DataFrame, models: Sequence[str]) -> DataFrame:
+    """Per model and segment: its products, how many were predicted for it, and how many rightly."""
+    verdicts = predictions.unpivot("cluster", list(models), "model", "predicted")
+    pairs = verdicts.groupBy("model", "cluster", "predicted").count()
+    sides = pairs.selectExpr("*", "explode(array_distinct(array(cluster, predicted))) AS segment")
+    totals = sides.groupBy("model", "segment").agg(
+        F.expr("sum(IF(cluster = segment, count, 0)) AS n_products"),
+        F.expr("sum(IF(predicted = segment, count, 0)) AS n_predicted"),
+        F.expr("sum(IF(predicted = cluster, count, 0)) AS n_correct"),
+    )
+    return totals.withColumnRenamed("segment", "cluster").selectExpr(
+        "*",
+        "try_divide(n_correct, n_predicted) AS precision",
+        "try_divide(n_correct, n_products) AS recall",
+    )

@@ -4,7 +4,7 @@ Every measure starts from counts that are combined on the map side, so a best se
 all listings costs no more than any other product.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import utc_day_number, utc_week_start
@@ -23,13 +23,13 @@ def exposures(listings: DataFrame) -> DataFrame:
     return listings.distinct().groupBy("pdt_id").agg(F.count("*").alias("n_listings"))
 
 
-def concentration(listings: DataFrame) -> DataFrame:
+def concentration(products: DataFrame) -> DataFrame:
     """One row: the top products' share, how many products make up half, and the Gini index.
 
-    Products are never sorted or paired. The window runs over the distinct exposure values, of which
-    n listings allow fewer than the square root of 2n.
+    ``products`` has each product's ``n_listings``. They are never sorted or paired: the window runs
+    over the distinct exposure values, of which n listings allow about the square root of 2n.
     """
-    levels = exposures(listings).groupBy(F.col("n_listings").alias("level")).count()
+    levels = products.groupBy(F.col("n_listings").alias("level")).count()
     falling = Window.orderBy(F.desc("level"))
     overall = falling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     level, count = F.col("level"), F.col("count")
@@ -42,7 +42,7 @@ def concentration(listings: DataFrame) -> DataFrame:
         }
     )
 
-    def at_level(wanted):
+    def at_level(wanted: Column) -> Column:
         return F.greatest(F.lit(0), F.least(count, wanted))
 
     n_products, n_listings = F.sum(count), F.sum(level * count)
@@ -52,9 +52,23 @@ def concentration(listings: DataFrame) -> DataFrame:
     return ranked.agg(
         F.coalesce(n_products, F.lit(0)).alias("n_products"),
         F.coalesce(n_listings, F.lit(0)).alias("n_listings"),
-        (F.sum(in_top * level) / n_listings).alias("top5_share"),
+        F.try_divide(F.sum(in_top * level), n_listings).alias("top5_share"),
         F.coalesce(F.sum(for_half), F.lit(0)).alias("products_for_half"),
-        (F.sum(differences) / n_products / n_listings).alias("gini"),
+        F.try_divide(F.sum(differences) / n_products, n_listings).alias("gini"),
+    )
+
+
+def catalog_coverage(catalog: DataFrame, shown: DataFrame) -> DataFrame:
+    """``concentration`` over all products of a catalog, including those that were never shown."""
+    products = catalog.select("pdt_id").join(shown, "pdt_id", "left").fillna({"n_listings": 0})
+    n_shown = products.agg(F.count_if(F.col("n_listings") > 0)).scalar()
+    return concentration(products).select(
+        "n_products",
+        n_shown.alias("n_shown"),
+        F.col("n_listings").alias("n_showings"),
+        "top5_share",
+        "products_for_half",
+        "gini",
     )
 
 
@@ -96,7 +110,7 @@ def daily_reach(listings: DataFrame) -> DataFrame:
         F.hll_sketch_agg(F.xxhash64("pdt_id"), REACH_SKETCH_BITS).alias("sketch"),
     )
 
-    def reach(since: int):
+    def reach(since: int) -> Column:
         span = Window.orderBy("day").rangeBetween(since, Window.currentRow)
         return F.hll_sketch_estimate(F.hll_union_agg("sketch").over(span))
 

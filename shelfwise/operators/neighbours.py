@@ -15,13 +15,8 @@ from pyspark.sql.types import StructType
 
 from shelfwise.functions.kdtree import DISTANCE_DECIMALS, NO_POINT, KdTree
 from shelfwise.operators.batches import Rows, as_matrix, with_batch_columns
-from shelfwise.operators.tiles import (
-    BROADCAST_ROWS,
-    TILES_PER_BROADCAST,
-    TiledCatalog,
-    measure_catalog,
-)
-from shelfwise.session import cached, checkpointed
+from shelfwise.operators.tiles import BROADCAST_ROWS, TiledCatalog, fits_broadcast
+from shelfwise.session import cached, checkpointed, spread
 from shelfwise.vocabulary import FEATURES
 
 # Sorting these structs puts neighbours in order: by rounded squared distance, then by id.
@@ -77,14 +72,11 @@ class NeighbourIndex:
             .select("pdt_id", "cluster", *self._columns)
         )
         self._shelf = self._tiles = None
-        if measure_catalog(products, broadcast_rows)[1]:
+        if fits_broadcast(products, broadcast_rows):
             self._shelf = _Shelf(contenders.toArrow(), self._columns)
         else:
-            tile_rows = max(k, broadcast_rows // TILES_PER_BROADCAST)
             with cached(contenders):
-                self._tiles = TiledCatalog(
-                    contenders, contenders.count(), self._columns, len(FEATURES), tile_rows
-                )
+                self._tiles = TiledCatalog(contenders, self._columns, len(FEATURES), broadcast_rows)
 
     def search(self, queries: DataFrame, query_id: str) -> DataFrame:
         """Add ``neighbours``, nearest first, with their ``pdt_id``, ``cluster`` and ``distance``.
@@ -95,7 +87,7 @@ class NeighbourIndex:
             return self._search_tiles(queries, query_id)
         shelf, k, slack = self._shelf, self._k, self._slack
         return with_batch_columns(
-            queries, _NEIGHBOURS, lambda batch: shelf.search(batch, k, slack)[:1]
+            spread(queries, query_id), _NEIGHBOURS, lambda batch: shelf.search(batch, k, slack)[:1]
         )
 
     def _search_tiles(self, queries: DataFrame, query_id: str) -> DataFrame:

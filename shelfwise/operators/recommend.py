@@ -60,11 +60,22 @@ class ProductSlots:
         return matched.select(*requests.columns, "pdt_id")
 
 
+def _random_member(seed: int) -> Column:
+    """An aggregate that draws one ``pdt_id`` uniformly, and is combined on the map side."""
+    return F.min(F.struct(seeded_hash(f"pick {seed}", "pdt_id"), "pdt_id"))["pdt_id"]
+
+
+def pick_per_segment(products: DataFrame, seed: int) -> DataFrame:
+    """One product of each segment, drawn uniformly from its ``n_candidates``."""
+    return products.groupBy("cluster").agg(
+        _random_member(seed).alias("pdt_id"), F.count("*").alias("n_candidates")
+    )
+
+
 def segment_candidates(products: DataFrame, cluster: int, seed: int) -> DataFrame:
     """All products of one segment, of which one, drawn uniformly, is ``recommended``."""
     members = products.where(F.col("cluster") == cluster).select("pdt_id", "cluster")
-    ticket = F.struct(seeded_hash(f"pick {seed}", "pdt_id"), "pdt_id")
-    winner = members.agg(F.min(ticket)["pdt_id"]).scalar()
+    winner = members.agg(_random_member(seed)).scalar()
     return members.withColumn("recommended", F.col("pdt_id") == winner)
 
 

@@ -39,6 +39,27 @@ def checked_requests(deliveries: DataFrame) -> DataFrame:
     return encoded.select("request_id", *features, "problem").distinct()
 
 
+def unmet_by_price_band(deliveries: DataFrame, matches: DataFrame, band_width: int) -> DataFrame:
+    """Per skin type and band of wished prices: the valid requests, and those with no match."""
+    requests = deliveries.where(first_problem().isNull()).select(
+        "request_id",
+        look_up(F.col("skin_type"), SKIN_TYPE_LETTERS).alias("skin_type"),
+        (F.col("price") - F.pmod("price", band_width)).alias("price_from"),
+    )
+    is_unmet = F.col("n_matches") == 0
+    return (
+        requests.distinct()
+        .join(matches, "request_id")
+        .groupBy("skin_type", "price_from")
+        .agg(
+            F.count("*").alias("n_requests"),
+            F.count_if(is_unmet).alias("n_unmet"),
+            F.avg(is_unmet.cast("int")).alias("unmet_share"),
+            F.avg("n_matches").alias("mean_matches"),
+        )
+    )
+
+
 def hourly_demand(requests: DataFrame) -> DataFrame:
     """Distinct requests and their mean wishes per UTC hour and skin type. Works on streams too."""
     letter = F.coalesce(look_up(F.col("skin_type"), SKIN_TYPE_LETTERS), F.lit("unknown"))

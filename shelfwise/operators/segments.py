@@ -46,14 +46,16 @@ def profile_segments(labelled: DataFrame) -> DataFrame:
     return moments.withColumns(described).drop("variance", "offset")
 
 
-def _least(squared: Mapping[int, str]) -> Column:
-    """The smallest non-null one of some SQL values, with its cluster; the lowest on ties."""
-    entries = [
-        f"IF({sql} IS NULL, NULL, named_struct('squared', {sql}, 'cluster', {cluster}))"
-        for cluster, sql in squared.items()
-    ]
-    nothing = "CAST(NULL AS struct<squared double, cluster int>)"
-    return F.expr(f"least({', '.join([nothing, nothing, *entries])})")
+def _closest(squared: Mapping[int, str]) -> tuple[Column, Column]:
+    """The cluster with the least of some SQL values, the lowest on ties, and that value.
+
+    The cluster is not nullable, or Spark would push a copy of all the arithmetic below any join on
+    it, as a null check.
+    """
+    least = f"least({', '.join([*squared.values(), 'double(NULL), NULL'])})"
+    cases = " ".join(f"WHEN {squared[cluster]} THEN {cluster}" for cluster in sorted(squared))
+    cluster = f"CASE {least} {cases} ELSE {UNASSIGNED} END" if squared else str(UNASSIGNED)
+    return F.expr(cluster), F.expr(least)
 
 
 @dataclass(frozen=True)
@@ -95,25 +97,23 @@ class Segments:
             for cluster, centre in self.centres.items()
         }
         to_fellows = {c: F.col(f"to_{c}") * n / (n - 1) for c, n in self.sizes.items() if n > 1}
-        to_next = _least({c: f"IF(cluster = {c}, NULL, to_{c})" for c in self.sizes})
+        runner_up, other = _closest({c: f"IF(cluster = {c}, NULL, to_{c})" for c in self.sizes})
         measured = self.ranges.scale(labelled).withColumns(means)
-        own, other = F.col("own"), F.col("next.squared")
-        fit = F.coalesce(F.try_divide(other - own, F.greatest(own, other)), F.lit(0.0))
-        return measured.withColumns({"own": per_cluster(to_fellows), "next": to_next}).select(
+        fit = F.expr("coalesce(try_divide(other - own, greatest(own, other)), 0)")
+        return measured.withColumns({"own": per_cluster(to_fellows), "other": other}).select(
             "pdt_id",
             "cluster",
-            F.col("next.cluster").alias("next_cluster"),
-            F.when(other.isNotNull(), fit).alias("silhouette"),
+            F.when(F.isnotnull("other"), runner_up).alias("next_cluster"),
+            F.when(F.isnotnull("other"), fit).alias("silhouette"),
         )
 
 
 def assign_to_centres(rows: DataFrame, centres: Mapping[int, np.ndarray]) -> DataFrame:
     """Set ``cluster`` to that of the nearest centre, the lowest on ties; add its ``distance``."""
     squared = {f"_to_{c}": F.expr(squared_distance_sql(FEATURES, at)) for c, at in centres.items()}
-    nearest = _least({cluster: f"_to_{cluster}" for cluster in centres})
-    placed = {"cluster": F.col("_nearest.cluster"), "distance": F.sqrt("_nearest.squared")}
-    measured = rows.withColumns(squared).withColumn("_nearest", nearest)
-    return measured.withColumns(placed).drop("_nearest", *squared)
+    cluster, least = _closest({cluster: f"_to_{cluster}" for cluster in centres})
+    placed = rows.withColumns(squared).withColumns({"cluster": cluster, "distance": F.sqrt(least)})
+    return placed.drop(*squared)
 
 
 def count_moves(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -20,23 +20,25 @@ ROWS_PER_LANE = 250_000
 MAX_HOT_KEYS = 10_000
 
 
-def _hot_keys(work: DataFrame, rows_per_lane: int) -> DataFrame:
-    """Turn each key's ``_work``, its number of joined rows, into ``_lanes`` for the hot keys."""
-    lanes = F.least(F.ceil(F.col("_work") / rows_per_lane), F.lit(shuffle_width(work.sparkSession)))
-    hot = work.where(F.col("_work") > rows_per_lane).orderBy(F.desc("_work"), "_key")
-    return hot.limit(MAX_HOT_KEYS).withColumn("_lanes", lanes).drop("_work")
+def _hot_keys(work: DataFrame, rows_per_lane: int) -> DataFrame | None:
+    """Turn each key's ``_work``, its number of joined rows, into ``_lanes``; None if none is hot."""
+    spark = work.sparkSession
+    lanes = F.least(F.ceil(F.col("_work") / rows_per_lane), F.lit(shuffle_width(spark)))
+    busiest = work.where(F.col("_work") > rows_per_lane).orderBy(F.desc("_work")).limit(MAX_HOT_KEYS)
+    hot = busiest.withColumn("_lanes", lanes).drop("_work").toArrow()
+    return F.broadcast(spark.createDataFrame(hot)) if hot.num_rows else None
 
 
 def _in_lanes(
-    rows: DataFrame, keys: Sequence[str], hot: DataFrame, dealt: Column, salt: Column
+    rows: DataFrame, keys: Sequence[str], hot: DataFrame | None, dealt: Column, salt: Column
 ) -> DataFrame:
     """Put a row in one lane of its key where ``dealt`` holds, and in all of them elsewhere."""
+    if hot is None:
+        return rows.withColumn(LANE, F.lit(0))
     lanes = F.coalesce("_lanes", F.lit(1))
     own = F.when(dealt, F.array(F.pmod("_salt", lanes))).otherwise(F.sequence(F.lit(0), lanes - 1))
-    marked = rows.withColumns({"_key": F.xxhash64(*keys), "_salt": salt})
-    return marked.join(F.broadcast(hot), "_key", "left").select(
-        *rows.columns, F.explode(own).alias(LANE)
-    )
+    marked = rows.withColumns({"_key": F.xxhash64(*keys), "_salt": salt}).join(hot, "_key", "left")
+    return marked.select(*rows.columns, F.explode(own).alias(LANE))
 
 
 def lookup_join(
@@ -49,7 +51,7 @@ def lookup_join(
 ) -> DataFrame:
     """Left or inner join of ``rows``, skewed on ``keys``, to a ``lookup`` with few rows per key.
 
-    The ``row_id`` columns tell the rows of one key apart. ``rows`` is read twice.
+    The ``row_id`` columns tell the rows of one key apart. The keys of ``rows`` are counted first.
     """
     work = rows.groupBy(F.xxhash64(*keys).alias("_key")).agg(F.count("*").alias("_work"))
     hot = _hot_keys(work, rows_per_lane)
@@ -75,7 +77,7 @@ def salt_both_sides(
     )
     hot = _hot_keys(work, rows_per_lane)
     position = F.xxhash64(F.monotonically_increasing_id())
-    return (
-        _in_lanes(left, keys, hot, F.col("_deal_left"), position),
-        _in_lanes(right, keys, hot, ~F.col("_deal_left"), position),
-    )
+    left = _in_lanes(left, keys, hot, F.col("_deal_left"), position)
+    right = _in_lanes(right, keys, hot, ~F.col("_deal_left"), position)
+    # A broadcast join would leave all lanes of a key in the task that reads its few partner rows.
+    return (left if hot is None else left.hint("merge")), right

@@ -8,14 +8,14 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwise.functions.kdtree import LEAF_SIZE, KdTree
 from shelfwise.functions.numeric import seeded_hash
 from shelfwise.operators.batches import as_matrix, with_batch_columns
-from shelfwise.session import checkpointed
+from shelfwise.session import checkpointed, shuffle_width
 
 # A catalog within both limits, about 50 MB, is broadcast. Any other is cut into tiles.
 BROADCAST_ROWS = 200_000
@@ -26,10 +26,16 @@ TILES_PER_BROADCAST = 4
 MAX_SAMPLE_ROWS = 1_000_000
 
 
-def measure_catalog(products: DataFrame, broadcast_rows: int) -> tuple[int, bool]:
-    """The number of products, and whether they may be broadcast."""
+def fits_broadcast(products: DataFrame, broadcast_rows: int) -> bool:
+    """Whether the products are few enough, and their ids short enough, to be broadcast."""
     n_rows, id_bytes = products.selectExpr("count(*)", "sum(octet_length(pdt_id))").first()
-    return n_rows, n_rows <= broadcast_rows and (id_bytes or 0) <= BROADCAST_ID_BYTES
+    return n_rows <= broadcast_rows and (id_bytes or 0) <= BROADCAST_ID_BYTES
+
+
+def _numbered(spark: SparkSession, name: str, keys: pa.Array, counts: np.ndarray) -> DataFrame:
+    """Give each cell or tile ``_count`` consecutive numbers from ``_first``, for broadcasting."""
+    ranges = pa.table({name: keys, "_first": counts.cumsum() - counts, "_count": counts})
+    return F.broadcast(spark.createDataFrame(ranges))
 
 
 class TileMap:
@@ -54,24 +60,25 @@ class TileMap:
 
 
 class TiledCatalog:
-    """Products grouped into tiles of about ``tile_rows``, by their place in ``columns``.
+    """Products grouped by their place in ``columns`` into tiles that one task can hold.
 
-    ``cell_totals`` holds each cell's ``n_products`` and the further aggregates in ``per_cell``.
+    ``cell_totals`` has a row for each cell, with the aggregates in ``per_cell``.
     """
 
     def __init__(
         self,
         products: DataFrame,
-        n_products: int,
         columns: Sequence[str],
         n_coordinates: int,
-        tile_rows: int,
+        broadcast_rows: int,
         per_cell: Sequence[Column] = (),
     ):
-        self.tile_rows = tile_rows
+        self.tile_rows = tile_rows = max(1, broadcast_rows // TILES_PER_BROADCAST)
+        n_products = products.count()
         n_sampled = min(MAX_SAMPLE_ROWS, LEAF_SIZE * max(n_products, tile_rows) // tile_rows)
         sampled = products.where(F.pmod(seeded_hash("tiles", "pdt_id"), n_products) < n_sampled)
-        sample = KdTree(as_matrix(sampled.select(*columns).toArrow(), columns), n_coordinates)
+        points, _ = distinct_points(as_matrix(sampled.select(*columns).toArrow(), columns))
+        sample = KdTree(points, n_coordinates)
         placed = checkpointed(
             with_batch_columns(
                 products, "cell int", lambda batch: [sample.leaf_of(as_matrix(batch, columns))]
@@ -79,18 +86,14 @@ class TiledCatalog:
         )
         lows, highs = [f"min({name})" for name in columns], [f"max({name})" for name in columns]
         totals = placed.groupBy("cell").agg(
-            F.count("*").alias("n_products"), *(F.expr(e).alias(e) for e in lows + highs), *per_cell
+            F.count("*").alias("n_rows"), *(F.expr(e).alias(e) for e in lows + highs), *per_cell
         )
         self.cell_totals = cells = totals.toArrow().sort_by("cell")
-        n_tiles = np.maximum(1, cells["n_products"].to_numpy() // tile_rows)
+        n_tiles = np.maximum(1, cells["n_rows"].to_numpy() // tile_rows)
         self.map = TileMap(sample, as_matrix(cells, lows), as_matrix(cells, highs), n_tiles)
-        layout = products.sparkSession.createDataFrame(
-            pa.table({"cell": cells["cell"], "first_tile": self.map.first_tile, "n_tiles": n_tiles})
-        )
-        tile = F.col("first_tile") + F.pmod(F.xxhash64("pdt_id"), F.col("n_tiles"))
-        self._products = placed.join(F.broadcast(layout), "cell").select(
-            *products.columns, tile.cast("int").alias("tile")
-        )
+        layout = _numbered(products.sparkSession, "cell", cells["cell"], n_tiles)
+        tile = F.col("_first") + F.pmod(F.xxhash64("pdt_id"), F.col("_count"))
+        self._products = placed.join(layout, "cell").select(*products.columns, tile.alias("tile"))
 
     def visit(
         self,
@@ -102,15 +105,21 @@ class TiledCatalog:
         """Run ``work(probes, products)`` on the probes of each ``tile`` with that tile's products.
 
         A tile that draws many probes is copied to several lanes, so both sides of every call are
-        bounded. ``probes`` is read twice, and should come from a checkpoint.
+        bounded. Lanes are dealt to tasks in order of their load, since hashing so few and so heavy
+        groups would be uneven. ``probes`` is read twice, and should come from a checkpoint.
         """
-        n_lanes = F.ceil(F.count("*") / (2 * self.tile_rows)).alias("n_lanes")
-        lanes = F.broadcast(probes.groupBy("tile").agg(n_lanes))
-        dealt = probes.join(lanes, "tile").select(
-            *probes.columns, F.pmod(F.xxhash64(probe_id), F.col("n_lanes")).alias("lane")
-        )
-        copied = self._products.join(lanes, "tile").select(
-            *self._products.columns, F.expr("explode(sequence(0, n_lanes - 1))").alias("lane")
-        )
-        groups = dealt.groupBy("tile", "lane").cogroup(copied.groupBy("tile", "lane"))
-        return groups.applyInArrow(work, schema)
+        spark = probes.sparkSession
+        loads = probes.groupBy("tile").count().toArrow()
+        n_lanes = -(-loads["count"].to_numpy() // self.tile_rows)
+        order = np.argsort(-loads["count"].to_numpy() / n_lanes)
+        lanes = _numbered(spark, "tile", loads["tile"].take(order), n_lanes[order])
+
+        def in_lanes(rows: DataFrame, nth: Column) -> GroupedData:
+            placed = rows.join(lanes, "tile").select(*rows.columns, "_first", nth.alias("_nth"))
+            lane = (F.col("_first") + F.col("_nth")).cast("int").alias("lane")
+            dealt = placed.select(*rows.columns, lane).repartitionById(shuffle_width(spark), "lane")
+            return dealt.groupBy("lane")
+
+        dealt = in_lanes(probes, F.pmod(F.xxhash64(probe_id), F.col("_count")))
+        copied = in_lanes(self._products, F.expr("explode(sequence(0, _count - 1))"))
+        return dealt.cogroup(copied).applyInArrow(work, schema)

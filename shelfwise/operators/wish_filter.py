@@ -1,40 +1,46 @@
 """Wishes as a hard filter: how many products pass, and which of them is cheapest.
 
 Each condition is written as a ceiling that the product must not exceed. Matches are only ever
-counted, never listed. A small catalog is broadcast. In a large one, each distinct set of wishes is
-evaluated once: a tile that passes or fails as a whole is settled from its totals, and only the
-tiles that the wishes cut through are visited.
+counted, never listed. A small catalog is broadcast.
+
+For a large one, both sides are reduced first: equal wishes are evaluated once, and products that no
+wish tells apart become one offer. The offers are cut into tiles. A tile that passes or fails as a
+whole is settled from its totals, and only the tiles that a wish cuts through are visited.
 """
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.kdtree import distinct_points
 from shelfwise.functions.numeric import is_finite
 from shelfwise.operators.batches import Rows, as_matrix, with_batch_columns
 from shelfwise.operators.skew import lookup_join
-from shelfwise.operators.tiles import (
-    BROADCAST_ROWS,
-    TILES_PER_BROADCAST,
-    TiledCatalog,
-    measure_catalog,
-)
-from shelfwise.session import checkpointed
-from shelfwise.vocabulary import FEATURES, SCORES, SKIN_COLUMNS, SKIN_TYPE_LETTERS
-
-_MATCHES = "n_matches bigint, cheapest_price double, cheapest_pdt_id string"
-_CHEAPEST_FIRST = [("price", "ascending"), ("pdt_id", "ascending")]
-# Wishes are evaluated in slices whose bitmaps take at most this many bytes.
-_BITMAP_BYTES = 16 << 20
-
-
-def _product_levels(products: DataFrame) -> DataFrame:
-    """Scores are negated, which turns "at least" into "at most"."""
-    return products.select("pdt_id", *FEATURES).withColumns(
-        {score: -F.col(score).cast("double") for score in SCORES}
-    )
+from shelfwise.operators.tiles import BROADCAST_ROWS, TiledCatalog, fits_broadcast
+from shelfwise.session import cached, checkpointed, spread
+from shelfwise.vocabulary import FEATURES, MEASURES, SCORES, SKIN_COLUMNS, SKIN_TYPE_LETTERS
+
+# Some products, summed up: how many they are, and the price and id of the cheapest.
+_OFFER = "n_products bigint, lowest_price double, pdt_id string"
+_CHEAPEST_FIRST = [("lowest_price", "ascending"), ("pdt_id", "ascending")]
+# Products are rounded to this many wished values per measure; beyond them they stay as they are.
+_ROUNDING_STEPS = 1_000
+# Wishes are evaluated this many at a time, which bounds the memory for their bitmaps.
+_SLICE = 1_024
+
+
+def _single_offers(products: DataFrame) -> DataFrame:
+    """One offer per product. Scores are negated, which turns "at least" into "at most"."""
+    offers = products.selectExpr(*FEATURES, "1L AS n_products", "price AS lowest_price", "pdt_id")
+    return offers.withColumns({score: -F.col(score).cast("double") for score in SCORES})
+
+
+def _combined_offer() -> list[Column]:
+    cheapest = F.min(F.struct("lowest_price", "pdt_id"))
+    fields = (cheapest[name].alias(name) for name in ("lowest_price", "pdt_id"))
+    return [F.sum("n_products").alias("n_products"), *fields]
 
 
 def _request_ceilings(requests: DataFrame) -> DataFrame:
@@ -51,50 +57,87 @@ def _request_ceilings(requests: DataFrame) -> DataFrame:
     ).distinct()
 
 
-class _Bitmaps:
-    """Products that fit in one task, cheapest first, so that a filter's result is a bitmap."""
-
-    def __init__(self, products: pa.Table):
-        products = products.sort_by(_CHEAPEST_FIRST)
-        self.offers = products.select(["price", "pdt_id"]).combine_chunks()
-        padding = [(0, 0), (0, 64 - products.num_rows % 64)]
-        self.levels = np.pad(as_matrix(products, FEATURES), padding, constant_values=np.nan)
-
-    def _passing(self, ceilings: np.ndarray) -> np.ndarray:
-        """One bitmap per wish. Wishes share few values, and each value is compared only once."""
-        passing = np.full((ceilings.shape[1], self.levels.shape[1] // 64), ~np.uint64(0))
-        for levels, wished in zip(self.levels, ceilings, strict=True):
-            values, value_of = np.unique(wished, return_inverse=True)
-            bitmaps = np.packbits(levels <= values[:, None], axis=1, bitorder="little")
-            passing &= bitmaps.view("<u8")[value_of]
-        return passing
+def _passing(levels: np.ndarray, ceilings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each wish, how many of some offers pass it and which is the first that does.
+
+    A wish's result is a bitmap. Wishes share few values, and each value is compared only once.
+    """
+    levels = np.pad(levels, [(0, 0), (0, 64 - levels.shape[1] % 64)], constant_values=np.nan)
+    passing = np.full((ceilings.shape[1], levels.shape[1] // 64), ~np.uint64(0))
+    for level, wished in zip(levels, ceilings, strict=True):
+        values, value_of = np.unique(wished, return_inverse=True)
+        bitmaps = np.packbits(level <= values[:, None], axis=1, bitorder="little")
+        passing &= bitmaps.view("<u8").take(value_of, 0)
+    per_word = np.bitwise_count(passing)
+    word_no = (per_word > 0).argmax(1)
+    word = passing[np.arange(len(passing)), word_no]
+    return per_word.sum(1, np.int64), 64 * word_no + np.bitwise_count(~word & (word - np.uint64(1)))
+
+
+class _Offers:
+    """Offers that fit in one task, cheapest first.
+
+    So that counting bits counts products, each skin type has one list of offers for every binary
+    digit of ``n_products``.
+    """
+
+    def __init__(self, offers: pa.Table):
+        offers = offers.sort_by(_CHEAPEST_FIRST)
+        self.cheapest = offers.select(["lowest_price", "pdt_id"]).combine_chunks()
+        self.levels = as_matrix(offers, ["price", *SCORES])
+        self.lists = []
+        for skin_type, name in enumerate(SKIN_COLUMNS):
+            sizes = offers["n_products"].to_numpy() * offers[name].to_numpy()
+            digits = 2 ** np.arange(int(sizes.max(initial=0)).bit_length())
+            self.lists += [(skin_type, digit, np.flatnonzero(sizes & digit)) for digit in digits]
 
     def match(self, wishes: Rows) -> list:
-        """For each wish, the number of matches and the price and id of the cheapest."""
-        ceilings = as_matrix(wishes, FEATURES)
-        counts, first = np.zeros((2, wishes.num_rows), np.int64)
-        step = max(1, 8 * _BITMAP_BYTES // self.levels.shape[1])
-        for start in range(0, wishes.num_rows, step):
-            part = slice(start, start + step)
-            passing = self._passing(ceilings[:, part])
-            per_word = np.bitwise_count(passing)
-            counts[part], word_no = per_word.sum(1), (per_word > 0).argmax(1)
-            word = passing[np.arange(len(passing)), word_no]
-            first[part] = 64 * word_no + np.bitwise_count(~word & (word - np.uint64(1)))
-        return [counts, *self.offers.take(pa.array(first, mask=counts == 0)).columns]
+        """For each wish, the sum of the offers that pass it."""
+        distinct, copy_of = distinct_points(as_matrix(wishes, ["price", *SCORES, *SKIN_COLUMNS]))
+        ceilings, wished_types = np.split(distinct, [len(self.levels)])
+        counts = np.zeros(distinct.shape[1], np.int64)
+        first = np.full(distinct.shape[1], len(self.cheapest))
+        for skin_type, digit, members in self.lists:
+            levels, asking = self.levels.take(members, 1), np.flatnonzero(wished_types[skin_type])
+            # Wishes are sorted by price, so a slice of them needs only the cheaper offers.
+            for part in np.split(asking, range(_SLICE, len(asking), _SLICE)):
+                affordable = np.searchsorted(levels[0], ceilings[0, part].max(initial=0), "right")
+                n_passing, nth = _passing(levels[:, :affordable], ceilings[:, part])
+                counts[part] += digit * n_passing
+                np.minimum.at(first, part[n_passing > 0], members[nth[n_passing > 0]])
+        counts, first = counts[copy_of], first[copy_of]
+        return [counts, *self.cheapest.take(pa.array(first, mask=counts == 0)).columns]
+
+
+def _merge_alike(offers: DataFrame, wishes: DataFrame) -> DataFrame:
+    """Round each measure up to the next wished value, which changes no verdict, and merge twins."""
+    values = wishes.unpivot([], list(MEASURES), "measure", "value").distinct()
+    nth = F.row_number().over(Window.partitionBy("measure").orderBy("value"))
+    lowest = values.withColumn("nth", nth).where(F.col("nth") <= _ROUNDING_STEPS).collect()
+    steps = [sorted(row.value for row in lowest if row.measure == name) for name in MEASURES]
+
+    def round_up(batch: pa.RecordBatch) -> list[np.ndarray]:
+        return [
+            np.fmax(levels, np.append(wished, np.nan)[np.searchsorted(wished, levels)])
+            for levels, wished in zip(as_matrix(batch, MEASURES), steps, strict=True)
+        ]
+
+    fields = ", ".join(f"{name} double" for name in MEASURES)
+    rounded = with_batch_columns(offers, fields, round_up, consumed=MEASURES)
+    return rounded.groupBy(*FEATURES).agg(*_combined_offer())
 
 
 def _match_in_tiles(wishes: DataFrame, tiles: TiledCatalog) -> DataFrame:
-    """Add ``n_matches`` and ``cheapest_pdt_id`` to distinct ``wishes``."""
+    """The sum of the passing offers for each of the distinct ``wishes`` that has any."""
     tile_map, cells = tiles.map, tiles.map.cells
     by_price = pc.sort_indices(tiles.cell_totals, _CHEAPEST_FIRST).to_numpy()
-    offers = tiles.cell_totals.select(["price", "pdt_id"]).take(by_price)
+    cheapest = tiles.cell_totals.select(["lowest_price", "pdt_id"]).take(by_price)
     sizes = cells.roll_up(tiles.cell_totals["n_products"].to_numpy(), np.add)
-    best_offers = cells.roll_up(by_price.argsort(), np.minimum)
+    firsts = cells.roll_up(by_price.argsort(), np.minimum)
 
     def settle_whole_cells(batch: pa.RecordBatch) -> list:
         ceilings = as_matrix(batch, FEATURES)
-        counts, best = np.zeros(batch.num_rows, np.int64), np.full(batch.num_rows, len(offers) - 1)
+        counts, first = np.zeros(batch.num_rows, np.int64), np.full(batch.num_rows, len(cheapest))
 
         def cuts_through(who: np.ndarray, node: np.ndarray) -> np.ndarray:
             some, every = np.ones((2, len(who)), bool)
@@ -102,49 +145,38 @@ def _match_in_tiles(wishes: DataFrame, tiles: TiledCatalog) -> DataFrame:
                 some &= low[node] <= ceiling[who]
                 every &= high[node] <= ceiling[who]
             np.add.at(counts, who[every], sizes[node[every]])
-            np.minimum.at(best, who[every], best_offers[node[every]])
+            np.minimum.at(first, who[every], firsts[node[every]])
             return some & ~every
 
         cut = tile_map.tiles_reached(batch.num_rows, cuts_through)
-        return [counts, *offers.take(pa.array(best, mask=counts == 0)).columns, cut]
+        return [counts, *cheapest.take(pa.array(first, mask=counts == 0)).columns, cut]
 
-    def match_in_tile(visitors: pa.Table, products: pa.Table) -> pa.Table:
-        names = ["wish_id", "n_matches", "cheapest_price", "cheapest_pdt_id"]
-        return pa.table([visitors["wish_id"], *_Bitmaps(products).match(visitors)], names)
+    def match_in_tile(visitors: pa.Table, offers: pa.Table) -> pa.Table:
+        names = ["wish_id", "n_products", "lowest_price", "pdt_id"]
+        return pa.table([visitors["wish_id"], *_Offers(offers).match(visitors)], names)
 
-    settled = with_batch_columns(wishes, f"{_MATCHES}, tiles array<int>", settle_whole_cells)
+    settled = with_batch_columns(wishes, f"{_OFFER}, tiles array<int>", settle_whole_cells)
     settled = checkpointed(settled.withColumn("wish_id", F.monotonically_increasing_id()))
     probes = settled.select("wish_id", *FEATURES, F.explode("tiles").alias("tile"))
-    visited = tiles.visit(probes, "wish_id", match_in_tile, f"wish_id bigint, {_MATCHES}")
-    cheapest = F.min(F.struct("cheapest_price", "cheapest_pdt_id"))["cheapest_pdt_id"]
-    totals = (
-        visited.unionByName(settled.select(visited.columns))
-        .where(F.col("n_matches") > 0)
-        .groupBy("wish_id")
-        .agg(F.sum("n_matches").alias("n_matches"), cheapest.alias("cheapest_pdt_id"))
-    )
-    matched = settled.select("wish_id", *FEATURES).join(totals, "wish_id", "left")
-    return matched.fillna({"n_matches": 0})
+    visited = tiles.visit(probes, "wish_id", match_in_tile, f"wish_id bigint, {_OFFER}")
+    parts = visited.unionByName(settled.select(visited.columns)).where(F.col("n_products") > 0)
+    totals = parts.groupBy("wish_id").agg(*_combined_offer())
+    return settled.select("wish_id", *FEATURES).join(totals, "wish_id")
 
 
 def count_matches(
     requests: DataFrame, products: DataFrame, broadcast_rows: int = BROADCAST_ROWS
 ) -> DataFrame:
     """Per request, the products with at least its scores, at most its price and its skin type."""
-    ceilings, levels = _request_ceilings(requests), _product_levels(products)
-    n_products, is_small = measure_catalog(products, broadcast_rows)
-    if is_small:
-        matched = with_batch_columns(ceilings, _MATCHES, _Bitmaps(levels.toArrow()).match)
+    ceilings, offers = _request_ceilings(requests), _single_offers(products)
+    if fits_broadcast(products, broadcast_rows):
+        match = _Offers(offers.toArrow()).match
+        matched = with_batch_columns(spread(ceilings, "request_id"), _OFFER, match)
     else:
-        cheapest = F.min(F.struct("price", "pdt_id"))
-        tiles = TiledCatalog(
-            levels,
-            n_products,
-            FEATURES,
-            n_coordinates=0,
-            tile_rows=max(1, broadcast_rows // TILES_PER_BROADCAST),
-            per_cell=[cheapest[name].alias(name) for name in ("price", "pdt_id")],
-        )
-        per_wish = _match_in_tiles(ceilings.select(*FEATURES).distinct(), tiles)
-        matched = lookup_join(ceilings, per_wish, FEATURES, row_id=["request_id"])
-    return matched.select("request_id", "n_matches", "cheapest_pdt_id")
+        wishes = checkpointed(ceilings.select(*FEATURES).distinct())
+        with cached(_merge_alike(offers, wishes)) as merged:
+            tiles = TiledCatalog(merged, FEATURES, 0, broadcast_rows, per_cell=_combined_offer())
+        matched = lookup_join(ceilings, _match_in_tiles(wishes, tiles), FEATURES, ["request_id"])
+    return matched.selectExpr(
+        "request_id", "coalesce(n_products, 0) AS n_matches", "pdt_id AS cheapest_pdt_id"
+    )

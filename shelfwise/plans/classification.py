@@ -31,6 +31,13 @@ from shelfwise.sources.tables import StoredTable
 from shelfwise.vocabulary import PROBABILITIES
 
 _RULES = "node int, feature string, threshold double, n_products bigint, predicted int, gini double"
+# The prefix of each model's probabilities among the ensemble's columns.
+_ENSEMBLE_MODELS = {
+    "knn_classify": "knn_",
+    "logistic_ovr": "logistic_",
+    "decision_tree": "tree_",
+    "soft_vote": "",
+}
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +73,7 @@ def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each product's segment by the vote of its five nearest train products."""
     experiment = Experiment.prepare(_labelled(spark, data_dir))
     index = NeighbourIndex(experiment.train.rows, N_NEIGHBOURS)
-    return _report(vote_shares(index.search(spread(experiment.products, "pdt_id"), "pdt_id")))
+    return _report(vote_shares(index.search(experiment.products, "pdt_id")))
 
 
 def logistic_ovr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +91,7 @@ def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 def soft_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each product's segment by the mean of the neighbour, logistic and tree models."""
     experiment = Experiment.prepare(_labelled(spark, data_dir))
-    voted = VotingEnsemble.fit(experiment).predict(spread(experiment.products, "pdt_id"), "pdt_id")
+    voted = VotingEnsemble.fit(experiment).predict(experiment.products, "pdt_id")
     return _report(voted, *(f"{member}_{name}" for member in MEMBERS for name in PROBABILITIES))
 
 
@@ -102,6 +109,12 @@ def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(model.predict(spread(experiment.products, "pdt_id")), n_rounds)
 
 
+def _ensemble_verdicts(ensemble: VotingEnsemble, products: DataFrame) -> DataFrame:
+    """Add a column of predicted segments for the ensemble and for each of its members."""
+    verdicts = (likeliest(prefix).alias(name) for name, prefix in _ENSEMBLE_MODELS.items())
+    return ensemble.predict(products, "pdt_id").select(*products.columns, *verdicts)
+
+
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train all six classifiers on the same rows, and rank them by accuracy on the other rows."""
     experiment = Experiment.prepare(_labelled(spark, data_dir))
@@ -111,18 +124,22 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: fit_forest(experiment.train),
         lambda: fit_boosted_trees(experiment.train),
     )
-    verdicts = {
-        "knn_classify": likeliest("knn_"),
-        "logistic_ovr": likeliest("logistic_"),
-        "decision_tree": likeliest("tree_"),
-        "soft_vote": likeliest(),
-    }
-    rows = ensemble.predict(spread(experiment.products, "pdt_id"), "pdt_id").withColumns(verdicts)
-    rows = rows.select(*experiment.products.columns, *verdicts)
+    rows = _ensemble_verdicts(ensemble, experiment.products)
     tree_models = {"random_forest": forest, "boosted_trees": boosted}
     for name, model in tree_models.items():
         rows = model.predict(rows).withColumn(name, likeliest()).drop(*PROBABILITIES)
-    return evaluation.rank_by_accuracy(rows, [*verdicts, *tree_models])
+    return evaluation.rank_by_accuracy(rows, [*_ENSEMBLE_MODELS, *tree_models])
+
+
+def segment_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out precision and recall per segment, for the ensemble and each of its members.
+
+    Overall accuracy can hide a small segment whose products would never be recommended.
+    """
+    experiment = Experiment.prepare(_labelled(spark, data_dir))
+    held_out = experiment.products.where(F.col("split") == "test")
+    verdicts = _ensemble_verdicts(VotingEnsemble.fit(experiment), held_out)
+    return evaluation.precision_and_recall(verdicts, list(_ENSEMBLE_MODELS))
 
 
 def knn_confusion(spark: SparkSession, data_dir: str) -> DataFrame:

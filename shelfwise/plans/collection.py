@@ -22,19 +22,28 @@ _UNUSABLE_PAGES = "url string, fetch_id bigint, card_pos int, reason string"
 
 def _unseen(rows: DataFrame, table: StoredTable) -> DataFrame:
     """The rows of fetches from which ``table`` holds nothing yet."""
-    seen = table.read().select("fetch_id").where(F.isnotnull("fetch_id"))
-    return rows if seen.isEmpty() else rows.join(seen.distinct(), "fetch_id", "left_anti")
+    if not table.exists():
+        return rows
+    return rows.join(table.read().select("fetch_id").distinct(), "fetch_id", "left_anti")
 
 
 def _store_load(
-    parsed: DataFrame, accepted: DataFrame, table: StoredTable, quarantine: StoredTable
+    table: StoredTable,
+    quarantine: StoredTable,
+    earlier: DataFrame,
+    parsed: DataFrame,
+    accepted: DataFrame,
 ) -> DataFrame:
-    """Quarantine the rejects among ``parsed``, append ``accepted``, and return all fetched rows.
+    """Start ``table`` with the ``earlier`` rows if need be, and add the outcome of ``parsed``.
 
-    The quarantine is written first: once a fetch is in the table, it is never parsed again.
+    The rejects are stored first, because a fetch that is in the table is never parsed again.
     """
     with cached(parsed):
-        quarantine.append(_unseen(parsed.where(F.isnotnull("reason")), quarantine))
+        concurrently(
+            table.spark,
+            lambda: table.create(earlier.withColumn("fetch_id", F.lit(None))),
+            lambda: quarantine.append(_unseen(parsed.where(F.isnotnull("reason")), quarantine)),
+        )
         table.append(accepted)
     return table.read().where(F.isnotnull("fetch_id"))
 
@@ -49,11 +58,10 @@ def load_listings(spark: SparkSession, data_dir: str, output_dir: str | None = N
     folder = output_folder(spark, output_dir)
     listings = StoredTable(spark, f"{folder}/listings", schemas.FETCHED_LISTINGS)
     quarantine = StoredTable(spark, f"{folder}/rejected_cards", _REJECTED_CARDS)
-    earlier = read_table(spark, data_dir, "products")
-    listings.create(earlier.withColumns({"fetch_id": F.lit(None), "card_pos": F.lit(None)}))
+    earlier = read_table(spark, data_dir, "products").withColumn("card_pos", F.lit(None))
     pages = _unseen(read_pages(spark, data_dir, "listing_pages"), listings)
     cards = extraction.extract_cards(pages)
-    return _store_load(cards, extraction.accepted_cards(cards), listings, quarantine)
+    return _store_load(listings, quarantine, earlier, cards, extraction.accepted_cards(cards))
 
 
 def load_surveys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -65,10 +73,10 @@ def load_surveys(spark: SparkSession, data_dir: str, output_dir: str | None = No
     folder = output_folder(spark, output_dir)
     answers = StoredTable(spark, f"{folder}/answers", schemas.FETCHED_ANSWERS)
     quarantine = StoredTable(spark, f"{folder}/rejected_pages", schemas.REJECTED_PAGES)
-    answers.create(read_table(spark, data_dir, "review_detail").withColumn("fetch_id", F.lit(None)))
+    earlier = read_table(spark, data_dir, "review_detail")
     pages = _unseen(read_pages(spark, data_dir, "product_pages"), answers)
     surveys = extraction.extract_surveys(pages)
-    return _store_load(surveys, extraction.accepted_answers(surveys), answers, quarantine)
+    return _store_load(answers, quarantine, earlier, surveys, extraction.accepted_answers(surveys))
 
 
 class Catalog(NamedTuple):
@@ -173,6 +181,17 @@ def extract_elements(
     return extraction.select_elements(pages, selectors)
 
 
+def extract_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of ``load_listings``: every card and cardless page, with a ``reason`` if it is bad."""
+    return extraction.extract_cards(read_pages(spark, data_dir, "listing_pages"))
+
+
+def extract_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of ``load_surveys``: the answers that it would append, with nothing stored."""
+    surveys = extraction.extract_surveys(read_pages(spark, data_dir, "product_pages"))
+    return extraction.accepted_answers(surveys)
+
+
 def zip_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product rows from pairing a page's fields by position, for pages laid out as flat lists."""
     return extraction.zip_field_lists(read_pages(spark, data_dir, "listing_pages"))

@@ -1,11 +1,12 @@
 """Reports on prices, brands and how unevenly the shop exposes its products."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.operators import exposure, prices
 from shelfwise.operators.features import build_features
 from shelfwise.plans.preparation import read_crawled
-from shelfwise.plans.recommendation import segment_demand_supply
+from shelfwise.plans.recommendation import recommend_products, segment_demand_supply
 from shelfwise.sources.inputs import read_table
 
 
@@ -27,7 +28,7 @@ def brand_price_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFram
 
 def exposure_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly listings are concentrated on a few best sellers, in one row."""
-    return exposure.concentration(read_table(spark, data_dir, "products"))
+    return exposure.concentration(exposure.exposures(read_table(spark, data_dir, "products")))
 
 
 def weekly_top_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,3 +66,19 @@ def exposure_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "products"),
         segment_demand_supply(spark, data_dir),
     )
+
+
+def recommendation_coverage(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """How much of the labelled catalog gets shown, and how evenly: listings beside recommendations."""
+    labelled = read_table(spark, data_dir, "labeled_products")
+    channels = {
+        "listings": read_table(spark, data_dir, "products"),
+        "recommendations": recommend_products(spark, data_dir, seed=seed).where("valid"),
+    }
+    listed, recommended = (
+        exposure.catalog_coverage(labelled, exposure.exposures(showings)).select(
+            F.lit(channel).alias("channel"), "*"
+        )
+        for channel, showings in channels.items()
+    )
+    return listed.unionByName(recommended)

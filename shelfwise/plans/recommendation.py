@@ -15,7 +15,12 @@ from shelfwise.models.ensemble import (
 )
 from shelfwise.operators import requests as forms
 from shelfwise.operators.neighbours import NeighbourIndex, list_neighbours, nearest_others
-from shelfwise.operators.recommend import ProductSlots, demand_and_supply, segment_candidates
+from shelfwise.operators.recommend import (
+    ProductSlots,
+    demand_and_supply,
+    pick_per_segment,
+    segment_candidates,
+)
 from shelfwise.operators.sampling import Labelled
 from shelfwise.operators.scaling import FeatureRanges
 from shelfwise.operators.segments import Segments
@@ -157,6 +162,17 @@ def preference_filter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_matches(deliveries, labelled)
 
 
+def unmet_demand(spark: SparkSession, data_dir: str, band_width: int = 10_000) -> DataFrame:
+    """Gaps in the range: by skin type and price band, how often the filter would show nothing."""
+    labelled, deliveries = _read_inputs(spark, data_dir)
+    return forms.unmet_by_price_band(deliveries, count_matches(deliveries, labelled), band_width)
+
+
+def random_pick(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """One random product of each segment, to show to shoppers who have stated no wishes."""
+    return pick_per_segment(read_table(spark, data_dir, "labeled_products"), seed)
+
+
 def recommend_evenly(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Recommend from each request's nearest segment, showing its products equally often."""
     labelled, deliveries = _read_inputs(spark, data_dir)

@@ -76,6 +76,16 @@ FROM (SELECT DISTINCT * FROM shopper_requests) r LEFT JOIN labeled_products p
 GROUP BY r.request_id
 """
 
+UNMET_DEMAND_SQL = f"""
+SELECT CASE 1 WHEN skintype_a THEN 'a' WHEN skintype_b THEN 'b'
+              WHEN skintype_c THEN 'c' WHEN skintype_d THEN 'd' END AS skin_type,
+       floor(price / 10000) * 10000 AS price_from, count(*) AS n_requests,
+       count(*) FILTER (n_matches = 0) AS n_unmet, n_unmet / n_requests AS unmet_share,
+       avg(n_matches) AS mean_matches
+FROM ({_CHECKED_FORMS}) JOIN ({PREFERENCE_FILTER_COUNTS_SQL}) USING (request_id)
+WHERE problem IS NULL GROUP BY 1, 2
+"""
+
 NEAREST_SEGMENTS_SQL = f"""
 SELECT x.request_id, x.shopper_id,
        (SELECT y.cluster FROM ({SEGMENT_CENTRES_SQL}) y

@@ -24,6 +24,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+SPREAD_BELOW_BYTES_PER_CORE = 16 << 20
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -82,15 +84,15 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(core_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a scan that is small in bytes but costly per row.
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of rows that are few in bytes but costly to process.
 
-    A scan with enough partitions of its own, as any large one has, is not shuffled.
+    Spark sizes partitions by bytes, and would leave such rows to one or two tasks. Rows that it
+    estimates to fill all cores anyway are not shuffled.
     """
-    cores = core_count(scan.sparkSession)
-    if 2 * scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores, key)
+    cores = core_count(rows.sparkSession)
+    n_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return rows.repartition(cores, key) if n_bytes < cores * SPREAD_BELOW_BYTES_PER_CORE else rows
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:

@@ -57,6 +57,7 @@ SQL_OF_JOB = {
     recommendation.predict_cluster_knn: recommendation_sql.PREDICT_CLUSTER_KNN_SQL,
     recommendation.closest_products: recommendation_sql.CLOSEST_PRODUCTS_SQL,
     recommendation.preference_filter_counts: recommendation_sql.PREFERENCE_FILTER_COUNTS_SQL,
+    recommendation.unmet_demand: recommendation_sql.UNMET_DEMAND_SQL,
     recommendation.segment_demand_supply: recommendation_sql.SEGMENT_DEMAND_SUPPLY_SQL,
     catalog.stream_product_features: preparation_sql.PRODUCT_FEATURES_SQL,
     shoppers.stream_hourly_demand: shoppers_sql.HOURLY_DEMAND_SQL,

@@ -65,6 +65,13 @@ def test_load_surveys(spark, any_dir, tmp_path):
     assert_same_rows(quarantine, rejected_pages(any_dir))
 
 
+def test_dry_runs_show_what_the_loads_would_append(spark, awkward_dir):
+    cards = collection.extract_products(spark, awkward_dir).where("reason IS NULL")
+    assert_same_rows(cards.drop("url", "href", "reason"), slow_pages.all_cards(awkward_dir))
+    answers = collection.extract_reviews(spark, awkward_dir)
+    assert_same_rows(answers, slow_pages.all_answers(awkward_dir))
+
+
 def test_a_later_load_adds_only_the_new_fetches(spark, awkward_dir, tmp_path):
     pages = tuples(awkward_dir, "product_pages")
     first = write_tables(tmp_path / "first", product_pages=pages[:100], review_detail=[])

@@ -8,7 +8,7 @@ import pytest
 
 from shelfwise.models import ensemble
 from shelfwise.operators.requests import valid_requests
-from shelfwise.plans import end_to_end, recommendation, recommendation_sql
+from shelfwise.plans import end_to_end, merchandising, recommendation, recommendation_sql
 from shelfwise.sources.inputs import read_table
 from shelfwise.vocabulary import PROBABILITIES
 from tests.helpers import (
@@ -101,6 +101,31 @@ def test_even_recommendations_differ_by_at_most_one(spark, data_dir):
     assert (counts.max() - counts.min()).max() <= 1
 
 
+def test_random_picks_come_from_their_segment_and_follow_the_seed(spark, shop_dir):
+    segments = stored_segments(shop_dir)
+    first, second = (recommendation.random_pick(spark, shop_dir, seed).collect() for seed in (1, 2))
+    assert {row.cluster: row.n_candidates for row in first} == segments.value_counts().to_dict()
+    assert all(segments[row.pdt_id] == row.cluster for row in first + second)
+    assert not set(first) & set(second)
+
+
+def test_coverage_of_listings_and_recommendations(spark, awkward_dir):
+    catalog = stored_segments(awkward_dir).index
+    shown = {
+        "listings": pd.read_parquet(f"{awkward_dir}/products.parquet").drop_duplicates(),
+        "recommendations": recommendation.recommend_products(spark, awkward_dir).toPandas(),
+    }
+    expected = []
+    for channel, rows in shown.items():
+        counts = np.sort(rows["pdt_id"].value_counts().reindex(catalog, fill_value=0))[::-1]
+        total = counts.sum()
+        gini = np.abs(counts[:, None] - counts).sum() / (2 * len(counts) * total)
+        for_half = np.searchsorted(counts.cumsum(), total / 2) + 1
+        top_share = counts[:5].sum() / total
+        expected.append((channel, len(counts), (counts > 0).sum(), total, top_share, for_half, gini))
+    assert_same_rows(merchandising.recommendation_coverage(spark, awkward_dir), expected)
+
+
 def test_pages_to_recommendations(spark, data_dir):
     result = end_to_end.pages_to_recommendations(spark, data_dir).toPandas()
     products, picks = (result[result["kind"] == kind] for kind in ("product", "request"))
