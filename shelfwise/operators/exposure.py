@@ -47,7 +47,7 @@ def concentration(products: DataFrame) -> DataFrame:
 
     n_products, n_listings = F.sum(count), F.sum(level * count)
     in_top = at_level(TOP_PRODUCTS - F.col("above"))
-    for_half = at_level(F.ceil((F.col("half") - F.col("listings_above")) / level))
+    for_half = at_level(F.ceil((F.col("half") - F.col("listings_above")) / F.greatest(level, F.lit(1))))
     differences = (level * count).cast("double") * (F.col("below") - F.col("above"))
     return ranked.agg(
         F.coalesce(n_products, F.lit(0)).alias("n_products"),

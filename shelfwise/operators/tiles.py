@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfwise.functions.kdtree import LEAF_SIZE, KdTree
+from shelfwise.functions.kdtree import LEAF_SIZE, KdTree, distinct_points
 from shelfwise.functions.numeric import seeded_hash
 from shelfwise.operators.batches import as_matrix, with_batch_columns
 from shelfwise.session import checkpointed, shuffle_width
