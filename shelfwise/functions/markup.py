@@ -1,141 +1,228 @@
-"""Locates elements in one HTML page, inside a task.
+"""Locates elements in an Arrow batch of HTML pages, inside a task.
 
 Spark's ``xpath`` rejects unclosed tags and a regular expression cannot follow nesting, so this one
-step runs in Python. It only finds elements and returns raw text; Spark does all the rest.
+step runs in Python. It only finds elements and returns raw text; Spark does all the rest. The work
+is done on whole arrays, and Python looks only at distinct tags and at irregular markup.
 """
 
 import re
-from bisect import bisect_left, bisect_right
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Callable
+from functools import cached_property
 from html import unescape
 from html.entities import html5
 
-# Elements that have no content and no end tag, as the HTML standard lists them.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-_REST_OF_TAG = r"""[^>=]*+(?:=\s*(?:"[^"]*"?|'[^']*'?)?[^>=]*+)*+(?:>|\Z)"""
-_RAW_TEXT = "|".join(
-    rf"(?i:{tag})(?=[\s/>]){_REST_OF_TAG}(?<!/>).*?(?:</(?i:{tag})(?=[\s/>])[^>]*>|\Z)"
-    for tag in ("script", "style")
-)
-_MARKUP = re.compile(
-    rf"(<(?:{_RAW_TEXT}|/?[a-zA-Z]{_REST_OF_TAG}|!--.*?(?:-->|\Z)|[!?/][^>]*(?:>|\Z)))",
-    re.ASCII | re.DOTALL,
+# Elements that have no content and no end tag, as the HTML standard lists them.
+VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
+NO_ELEMENT = -1
+
+_ATTRIBUTES = r"""[^>=]*+(?:=\s*(?:"[^"]*"?|'[^']*'?)?[^>=]*+)*+"""
+_TAG = re.compile(rf"<(?!(?:script|style)[\s/>])(/?)([a-z][^\s/>]*){_ATTRIBUTES}>", re.A | re.I)
+_ANY_MARKUP = re.compile(
+    rf"<(?:(script|style)(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</\1(?=[\s/>])[^>]*>|\Z)"
+    rf"|/?[a-z]{_ATTRIBUTES}>?|!--.*?(?:-->|\Z)|[^>]*>?)".encode(),
+    re.I | re.S,
 )
-_TAG_NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)", re.ASCII)
-_ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
-_ENTITY = re.compile(r"&(#?\w+[;=]?)", re.ASCII)
-_CLASS_NAME = re.compile(r"\S+", re.ASCII)
-
-_START, _END, _CHILDLESS = range(3)
-_MAX_KNOWN_TAGS = 50_000
+_ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.A)
+_ENTITY = re.compile(r"&(#?\w+[;=]?)", re.A)
+_STARTS_MARKUP = np.array([bytes([byte]).isalpha() or byte in b"/!?" for byte in range(256)])
 
 
 def _attribute(tag: str, name: str) -> str | None:
     """An attribute's value. As in a browser, ``&copy=1`` in a link is not an entity."""
-    value = None
-    for key, *spellings in _ATTRIBUTE.findall(tag, _TAG_NAME.match(tag).end()):
-        if key.lower() == name:
-            value = "".join(spellings)
-    if value and "&" in value:
-        return _ENTITY.sub(
-            lambda found: unescape(found[0]) if found[1] in html5 or "#" in found[1] else found[0],
-            value,
-        )
-    return value
-
-
-class KnownTags(dict):
-    """Maps markup to its kind, tag name and selector steps. A shop's pages repeat most of it."""
-
-    def __missing__(self, markup: str) -> tuple[int, str, tuple[str, ...]]:
-        found = _TAG_NAME.match(markup)
-        if not found or not markup.endswith(">"):
-            return _CHILDLESS, "", ()
-        tag = found[2].lower()
-        if tag in ("script", "style") and not found[1]:
-            return _CHILDLESS, tag, ()
-        childless = tag in VOID_TAGS or markup.endswith(('"/>', "'/>", " />", f"{found[0]}/>"))
-        kind = _END if found[1] else _CHILDLESS if childless else _START
-        classes = "class" in markup.lower() and _attribute(markup, "class")
-        steps = (tag, *{f"{tag}.{name}" for name in _CLASS_NAME.findall(classes or "")})
-        if len(self) >= _MAX_KNOWN_TAGS:
-            self.clear()
-        self[markup] = kind, tag, steps
-        return kind, tag, steps
-
-
-class Page:
-    """One page, whose elements are identified by their position in document order.
+    values = ["".join(rest) for key, *rest in _ATTRIBUTE.findall(tag) if key.lower() == name]
+    if not values or "&" not in values[-1]:
+        return values[-1] if values else None
+    return _ENTITY.sub(lambda e: unescape(e[0]) if e[1] in html5 or "#" in e[1] else e[0], values[-1])
+
+
+def _per_distinct(texts: pa.Array, change: Callable[[str], str | None]) -> pa.Array:
+    encoded = texts.dictionary_encode()
+    return pa.array(map(change, encoded.dictionary.to_pylist()), pa.string()).take(encoded.indices)
+
+
+def expand_ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers in the half-open ranges, preceded by which range each belongs to."""
+    lengths = stops - starts
+    owners = np.arange(len(starts)).repeat(lengths)
+    return owners, np.arange(len(owners)) + (stops - lengths.cumsum())[owners]
+
+
+def as_lists(owners: np.ndarray, n_lists: int, values: pa.Array | np.ndarray) -> pa.ListArray:
+    """Group ``values`` into lists by their sorted ``owners``."""
+    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(n_lists + 1)), values)
+
+
+def _closing_positions(codes: np.ndarray) -> np.ndarray:
+    """Where each token's element ends. A start tag has a code n > 0, and its end tag has -n."""
+    ends, pending = np.arange(len(codes)), np.flatnonzero(codes)
+    while True:
+        left = codes[pending]
+        pairs = np.flatnonzero((left[:-1] > 0) & (left[:-1] == -left[1:]))
+        if 20 * len(pairs) <= len(pending):
+            break
+        ends[pending[pairs]] = pending[pairs + 1]
+        pending = np.delete(pending, np.r_[pairs, pairs + 1])
+    # What is left after cancelling the neat pairs is mostly unclosed or stray, and needs a stack.
+    stack, n_open = [], Counter()
+    for position, code in zip(pending.tolist(), left.tolist(), strict=True):
+        if code > 0:
+            stack.append((position, code))
+            n_open[code] += 1
+        elif n_open[-code]:
+            closed = None
+            while closed != -code:
+                element, closed = stack.pop()
+                ends[element] = position
+                n_open[closed] -= 1
+    return ends
+
+
+class Pages:
+    """Pages cut into tokens. An element is identified by the position of its start tag.
 
     A selector is ``tag`` or ``tag.class``, or several of these joined by `` > ``. An unclosed
-    element ends with its parent or the page; comments, scripts and styles hold nothing.
+    element ends with its parent or its page; comments, scripts and styles hold nothing.
     """
 
-    def __init__(self, html: str, known_tags: KnownTags):
-        pieces = _MARKUP.split(html)
-        self._text_before, self._markup = pieces[::2], pieces[1::2]
-        self._ends = ends = [len(self._markup)] * len(self._markup)
-        self._parents = parents = {}
-        self._matches = matches = defaultdict(list)
-        open_tags, open_elements, n_open = [], [-1], defaultdict(int)
-        for position, (kind, tag, steps) in enumerate(map(known_tags.__getitem__, self._markup)):
-            if kind == _END:
-                closed = None if n_open[tag] else tag
-                while closed != tag:
-                    closed = open_tags.pop()
-                    n_open[closed] -= 1
-                    ends[open_elements.pop()] = position
+    def __init__(self, html: pa.Array):
+        html = html.fill_null("").cast(pa.large_string())
+        bounds = np.frombuffer(html.buffers()[1], np.int64, len(html) + 1, 8 * html.offset)
+        self._bytes = html.buffers()[2]
+        starts, stops, kinds = self._tokenise(bounds)
+        # Two empty tokens enclose each page, like the start and end tag of one more element.
+        firsts = np.searchsorted(starts, bounds)
+        edges, at = firsts.repeat(2)[1:-1], bounds.repeat(2)[1:-1]
+        self._page_ends = firsts[1:] + 2 * np.arange(len(html)) + 1
+        self._kinds = np.insert(kinds, edges, [-2, -1] * len(html))
+        self._pieces = self._cut(np.insert(starts, edges, at), np.insert(stops, edges, at))
+        self._codes = np.array([*self._classify(), 1, -1])[self._kinds]
+        self._ends = _closing_positions(self._codes)
+
+    def _cut(self, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+        """Each token and the text after it, in turn, without copying."""
+        offsets = np.append(np.column_stack([starts, stops]), stops.max(initial=0))
+        return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), self._bytes)
+
+    def _tokenise(self, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each token's byte range, and its place among the distinct ``_tags``."""
+        data = np.frombuffer(self._bytes, np.uint8)[bounds[0] : bounds[-1]]
+        starts = np.flatnonzero(data[:-1] == ord("<"))
+        starts = starts[_STARTS_MARKUP[data[starts + 1]]] + bounds[0]
+        limits = bounds[np.searchsorted(bounds, starts, "right")]
+        starts, limits = starts[starts + 1 < limits], limits[starts + 1 < limits]
+        closers = np.append(np.flatnonzero(data == ord(">")) + bounds[0], bounds[-1])
+        stops = np.minimum(closers[np.searchsorted(closers, starts)] + 1, limits)
+        stops[:-1] = np.minimum(stops[:-1], starts[1:])
+        encoded = self._cut(starts, stops).take(2 * np.arange(len(starts))).dictionary_encode()
+        self._tags = list(map(_TAG.fullmatch, encoded.dictionary.to_numpy(zero_copy_only=False)))
+        kinds, real = encoded.indices.to_numpy().copy(), np.ones(len(starts), bool)
+        # A comment, a script or a tag with a quoted bracket reaches further, and hides other tokens.
+        is_irregular = np.array([tag is None for tag in self._tags], bool)
+        for token in np.flatnonzero(is_irregular[kinds]).tolist():
+            if real[token]:
+                markup = _ANY_MARKUP.match(self._bytes, starts[token], limits[token])
+                stops[token], kinds[token] = markup.end(), len(self._tags)
+                self._tags.append(_TAG.fullmatch(markup[0].decode()))
+                real[token + 1 : starts.searchsorted(markup.end())] = False
+        return starts[real], stops[real], kinds[real]
+
+    def _classify(self) -> list[int]:
+        """The nesting code of each distinct tag, while noting which selector steps it matches."""
+        self._kinds_of_step, numbers, codes = defaultdict(list), {}, [0] * len(self._tags)
+        for kind, found in enumerate(self._tags):
+            if not found:
+                continue
+            tag, name = found[0], found[2].lower()
+            number = numbers.setdefault(name, len(numbers) + 2)
+            if found[1]:
+                codes[kind] = -number
                 continue
-            parents[position] = open_elements[-1]
-            for step in steps:
-                matches[step].append(position)
-            if kind == _START:
-                open_tags.append(tag)
-                open_elements.append(position)
-                n_open[tag] += 1
-            else:
-                ends[position] = position
-
-    def select(self, selector: str) -> list[int]:
-        """All elements that match ``selector``."""
-        outermost, *steps = selector.split(" > ")
-        elements = self._matches[outermost]
-        for step in steps:
-            parents = set(elements)
-            elements = [child for child in self._matches[step] if self._parents[child] in parents]
-        return elements
-
-    def within(self, element: int, step: str) -> list[int]:
-        """The descendants of ``element`` that match a one-step selector."""
-        found = self._matches[step]
-        return found[bisect_right(found, element) : bisect_left(found, self._ends[element])]
-
-    def text(self, element: int) -> str:
-        """All text inside ``element``, with entities decoded and nothing trimmed."""
-        runs = self._text_before[element + 1 : self._ends[element] + 1]
-        text = "".join(runs)
-        return "".join(map(unescape, runs)) if "&" in text else text
-
-    def first_text(self, element: int, step: str) -> str | None:
-        """The text of the first matching descendant, if there is one."""
-        found = self.within(element, step)
-        return self.text(found[0]) if found else None
-
-    def first_link(self, element: int) -> str | None:
-        """The ``href`` of the first link inside ``element``, if there is one."""
-        found = self.within(element, "a")
-        return _attribute(self._markup[found[0]], "href") if found else None
-
-    def child_count(self, element: int) -> int:
-        """How many elements, comments and runs of text lie directly inside ``element``."""
-        count, in_text = 0, False
-        position, end = element + 1, self._ends[element]
-        while position <= end:
-            if self._text_before[position] and not in_text:
-                count, in_text = count + 1, True
-            if self._parents.get(position) == element:
-                count, in_text = count + 1, False
-                position = self._ends[position]
-            position += 1
-        return count
+            if not (name in VOID_TAGS or tag.endswith(('"/>', "'/>", " />", f"<{found[2]}/>"))):
+                codes[kind] = number
+            self._kinds_of_step[name].append(kind)
+            if "class" in tag.lower():
+                for word in re.findall(r"(?a)\S+", _attribute(tag, "class") or ""):
+                    self._kinds_of_step[f"{name}.{word}"].append(kind)
+        return codes
+
+    @cached_property
+    def _depths(self) -> np.ndarray:
+        """How many elements are open right after each token."""
+        opens = self._codes > 0
+        return np.cumsum(opens - np.bincount(self._ends[opens], minlength=len(opens)))
+
+    def _children(self, elements: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+        """The ``candidates`` whose parent is one of ``elements``."""
+        if not len(elements := elements[self._codes[elements] > 0]):
+            return elements
+        # Ordered by depth and then position, a parent is the last element before its child.
+        width = len(self._codes)
+        keys = np.sort(self._depths[elements] * width + elements)
+        outer = self._depths[candidates - 1]
+        depth, parent = np.divmod(keys[np.searchsorted(keys, outer * width + candidates) - 1], width)
+        return candidates[(depth == outer) & (parent < candidates) & (candidates < self._ends[parent])]
+
+    def select(self, selector: str) -> np.ndarray:
+        """All elements that match ``selector``, in document order."""
+        outer, _, step = selector.rpartition(" > ")
+        matches = np.zeros(len(self._tags) + 2, bool)
+        matches[self._kinds_of_step[step]] = True
+        found = np.flatnonzero(matches[self._kinds])
+        return self._children(self.select(outer), found) if outer else found
+
+    def within(self, elements: np.ndarray, selector: str) -> tuple[np.ndarray, np.ndarray]:
+        """The matching descendants of ``elements``, preceded by whose each of them is."""
+        found = self.select(selector)
+        ranges = np.searchsorted(found, [elements, self._ends[elements]], "right")
+        owners, places = expand_ranges(*ranges)
+        return owners, found[places]
+
+    def first(self, elements: np.ndarray, selector: str) -> np.ndarray:
+        """The first matching descendant of each element, or ``NO_ELEMENT``."""
+        found = np.append(self.select(selector), len(self._codes))
+        following = found[np.searchsorted(found, elements, "right")]
+        return np.where(following < self._ends[elements], following, NO_ELEMENT)
+
+    def text(self, elements: np.ndarray) -> pa.Array:
+        """All text inside each element, with entities decoded and nothing trimmed."""
+        missing = elements == NO_ELEMENT
+        owners, tokens = expand_ranges(elements, np.where(missing, elements, self._ends[elements]))
+        runs = self._pieces.take(2 * tokens + 1).cast(pa.string())
+        escaped = pc.match_substring(runs, "&")
+        runs = pc.replace_with_mask(runs, escaped, _per_distinct(runs.filter(escaped), unescape))
+        return pc.if_else(missing, None, pc.binary_join(as_lists(owners, len(elements), runs), ""))
+
+    def first_text(self, elements: np.ndarray, selector: str) -> pa.Array:
+        """The text of each element's first matching descendant; null if there is none."""
+        return self.text(self.first(elements, selector))
+
+    def first_link(self, elements: np.ndarray) -> pa.Array:
+        """The ``href`` of the first link inside each element; null if there is none."""
+        links = self.first(elements, "a")
+        kinds, kind_of = np.unique(self._kinds[links], return_inverse=True)
+        hrefs = [_attribute(self._tags[k][0], "href") if k >= 0 else None for k in kinds.tolist()]
+        return pa.array(hrefs, pa.string()).take(kind_of)
+
+    def child_counts(self, elements: np.ndarray) -> np.ndarray:
+        """How many elements, comments and runs of text lie directly inside each element."""
+        owners, tokens = expand_ranges(elements, self._ends[elements])
+        at_top = self._depths[tokens] == self._depths[elements][owners]
+        before_node = at_top & (self._codes[tokens + 1] >= 0)
+        before_text = at_top & (pc.binary_length(self._pieces).to_numpy()[2 * tokens + 1] > 0)
+        # Texts that only a stray end tag parts have the same number, and are one run.
+        run_numbers = (owners + np.cumsum(before_node) - before_node)[before_text]
+        runs = owners[before_text][np.unique(run_numbers, return_index=True)[1]]
+        return np.bincount(np.r_[owners[before_node], runs], minlength=len(elements))
+
+    def per_page(self, elements: np.ndarray, values: pa.Array) -> pa.ListArray:
+        """One list for each page, of the ``values`` that belong to its ``elements``."""
+        return as_lists(np.searchsorted(self._page_ends, elements), len(self._page_ends), values)
+
+    def count(self, selector: str) -> np.ndarray:
+        """How many elements of each page match ``selector``."""
+        return np.diff(np.searchsorted(self.select(selector), self._page_ends), prepend=0)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 ASCII_SPACE = " \t\n\v\f\r"
+_PERCENT = r"\A\s*([0-9]+)\s*%\s*\z"
 
 
 def parse_path_id(href: Column) -> Column:
@@ -26,7 +27,12 @@ def parse_grouped_int(text: Column) -> Column:
 
 def parse_percent(text: Column) -> Column:
     """A whole percentage with its sign: ``70%`` is 70.0, while ``70`` and ``12.5%`` are null."""
-    return F.regexp_extract(text, r"\A\s*([0-9]+)\s*%\s*\z", 1).try_cast("double")
+    return F.regexp_extract(text, _PERCENT, 1).try_cast("double")
+
+
+def is_percent(text: Column) -> Column:
+    """Whether ``parse_percent`` would give a number."""
+    return text.rlike(_PERCENT)
 
 
 def strip_space(text: Column) -> Column:

@@ -29,6 +29,7 @@ FAN_IN = 32
 _SCHEMA = StructType().add("part", LongType()).add("task", LongType()).add("content", BinaryType())
 
 Block = Any
+Sums = np.ndarray | list[np.ndarray]
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -43,10 +44,16 @@ def _decode(batches: Batches) -> Iterator[tuple[int, Any]]:
             yield part, pickle.loads(content.as_buffer())
 
 
-def _add_up(addends: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
+def _add(left: Sums, right: Sums) -> Sums:
+    if isinstance(left, list):
+        return list(map(_add, left, right))
+    return np.add(left, right, dtype=float)
+
+
+def _add_up(addends: Iterable[tuple[int, Sums]]) -> dict[int, Sums]:
     sums = {}
     for part, addend in addends:
-        sums[part] = np.add(sums[part], addend, dtype=float) if part in sums else addend
+        sums[part] = _add(sums[part], addend) if part in sums else addend
     return sums
 
 
@@ -86,7 +93,7 @@ class Blocks:
         self._frame = checkpointed(changed).persist()
         previous.unpersist()
 
-    def total(self, summarise: Callable[[Block], np.ndarray]) -> np.ndarray:
+    def total(self, summarise: Callable[[Block], Sums]) -> Sums:
         """The sum of ``summarise(block)`` over all blocks, of which there must be some."""
         sums = self._partial_sums([0], lambda block, _: summarise(block)).collect()
         return _add_up((row.part, pickle.loads(row.content)) for row in sums)[0]
@@ -94,8 +101,8 @@ class Blocks:
     def totals(
         self,
         n_parts: int,
-        summarise: Callable[[Block, int], np.ndarray],
-        finish: Callable[[np.ndarray], Any],
+        summarise: Callable[[Block, int], Sums],
+        finish: Callable[[Sums], Any],
     ) -> list:
         """``finish`` of the total of each part, for sums that are too large to collect.
 
@@ -114,7 +121,7 @@ class Blocks:
         return [pickle.loads(row.content) for row in results]
 
     def _partial_sums(
-        self, parts: Sequence[int], summarise: Callable[[Block, int], np.ndarray]
+        self, parts: Sequence[int], summarise: Callable[[Block, int], Sums]
     ) -> DataFrame:
         """At most ``FAN_IN`` sums for each part."""
 

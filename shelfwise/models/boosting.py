@@ -3,81 +3,52 @@
 MLlib's boosted trees are binary and have no L1 penalty. This follows the softmax objective of
 Chen and Guestrin (2016): each round grows one tree per segment on a random half of the rows. The
 other half shows whether the round helped, so stopping needs no rows to be held back.
+
+Rounds overlap, so that each costs one pass over the products instead of one per level. Every pass
+starts a round and adds a level to all unfinished ones, using the gradients of the finished ones. A
+round's last level and its leaf values thus always see every round before it.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from types import SimpleNamespace
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfwise.models.blocks import Block
-from shelfwise.models.trees import Bins, Splits, grow_trees, random_bits
-from shelfwise.operators.batches import with_batch_columns
+from shelfwise.models.trees import Bins, Level, Splits, Trees, random_bits
+from shelfwise.operators.batches import Rows, with_batch_columns
 from shelfwise.operators.sampling import Labelled
 from shelfwise.sources.schemas import PROBABILITY_FIELDS
 from shelfwise.vocabulary import N_SEGMENTS
 
-BINS_PER_SEGMENT = 16
 L2_PENALTY = 1.0
 # Newton's step overshoots for a rare segment, so a leaf's value is limited before shrinking.
 MAX_LEAF_STEP = 5.0
-# Scores are saved, and progress is judged, once per this many rounds.
-ROUNDS_PER_CHECK = 3
-
-
-@dataclass(frozen=True)
-class _Round:
-    """One tree per segment, and what each of its nodes adds to that segment's score."""
-
-    number: int
-    splits: Splits
-    values: np.ndarray
-
-    def scores(self, bins: np.ndarray) -> np.ndarray:
-        """What the round adds, by segment and row."""
-        leaves = (self.splits.leaves(segment, bins) for segment in range(N_SEGMENTS))
-        return np.array(list(map(np.take, self.values, leaves)))
-
-
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    odds = np.exp(scores - scores.max(0))
-    return odds / odds.sum(0)
-
-
-def _log_losses(scores: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    return np.log(np.exp(scores - scores[labels, np.arange(len(labels))]).sum(0))
+# Progress is averaged over this many rounds, and the rows' scores are saved as often.
+ROUNDS_PER_CHECK = 4
 
 
 @dataclass(frozen=True)
 class _Gradients:
-    """The criterion of one round. Blocks hold the scores of all but the ``recent`` rounds."""
+    """The criterion of one round, for blocks that hold the derivatives of the rows' loss."""
 
     n_sums = 2
 
-    priors: np.ndarray
-    recent: Sequence[_Round]
     number: int
     l1_penalty: float
     seed: int
 
-    def _is_drawn(self, block: Block, number: int) -> np.ndarray:
-        return random_bits(block.keys, 1, self.seed, number) == 1
-
-    def _saved_scores(self, block: Block) -> np.ndarray:
-        return getattr(block, "scores", self.priors[:, None].repeat(len(block.labels), 1))
+    def is_drawn(self, block: Block) -> np.ndarray:
+        """Whether each row is in the half that the round learns from."""
+        return random_bits(block.keys, 1, self.seed, self.number) == 1
 
     def addends(self, block: Block, tree: int) -> tuple[np.ndarray, list[tuple]]:
-        """The drawn half of the rows, with the first two derivatives of their loss."""
-        if tree == 0:
-            block.drawn = np.flatnonzero(self._is_drawn(block, self.number))
-            bins = block.bins.take(block.drawn, 1)
-            saved = self._saved_scores(block).take(block.drawn, 1)
-            block.shares = _softmax(sum((each.scores(bins) for each in self.recent), saved))
-        shares, inside = block.shares[tree], block.labels.take(block.drawn) == tree
-        return block.drawn, [(0, shares - inside), (1, shares * (1 - shares))]
+        """The drawn rows, with their gradient and Hessian for the tree's segment."""
+        rows = np.flatnonzero(self.is_drawn(block))
+        return rows, [(0, block.gradients[tree].take(rows)), (1, block.hessians[tree].take(rows))]
 
     def leaf_values(self, sums: np.ndarray) -> np.ndarray:
         """The values that minimise the penalised second-order loss."""
@@ -89,15 +60,49 @@ class _Gradients:
         """Twice the fall in penalised loss that the node's best value brings."""
         return self.leaf_values(sums) ** 2 * (sums[1] + L2_PENALTY)
 
-    def absorb_recent(self, block: Block) -> Block:
-        """Add the recent rounds to the scores, noting the ``progress`` on rows they didn't see."""
-        scores, progress = self._saved_scores(block), np.zeros(2)
-        for each in self.recent:
-            before, scores = scores, scores + each.scores(block.bins)
-            falls = _log_losses(before, block.labels) - _log_losses(scores, block.labels)
-            unseen = ~self._is_drawn(block, each.number)
-            progress += falls[unseen].sum(), unseen.sum()
-        return SimpleNamespace(**vars(block) | {"scores": scores, "progress": progress})
+
+@dataclass(frozen=True)
+class _Round:
+    """One tree per segment, and what each of its nodes adds to that segment's score."""
+
+    criterion: _Gradients
+    splits: Splits
+    values: np.ndarray
+
+    def scores(self, bins: np.ndarray) -> np.ndarray:
+        """What the round adds, by segment and row."""
+        leaves = (self.splits.leaves(segment, bins) for segment in range(N_SEGMENTS))
+        return np.array(list(map(np.take, self.values, leaves)))
+
+
+def _softmax(scores: np.ndarray) -> np.ndarray:
+    odds = np.exp(scores - scores.max(0))
+    return odds / odds.sum(0)
+
+
+def _scores(priors: np.ndarray, unsaved: Sequence[_Round], block: Block) -> np.ndarray:
+    """The scores that are saved in the block, or else the priors, plus the ``unsaved`` rounds."""
+    saved = getattr(block, "scores", priors[:, None].repeat(block.bins.shape[1], 1))
+    return sum((each.scores(block.bins) for each in unsaved), saved)
+
+
+def _save_scores(priors: np.ndarray, unsaved: Sequence[_Round], block: Block) -> Block:
+    return SimpleNamespace(**vars(block) | {"scores": _scores(priors, unsaved, block)})
+
+
+def _summarise(
+    priors: np.ndarray, unsaved: Sequence[_Round], levels: Sequence[Level], block: Block
+) -> list[np.ndarray]:
+    """The last round's fall in loss on, and number of, unseen rows; then each level's histograms."""
+    scores = _scores(priors, unsaved[:-1], block)
+    inside = block.labels == np.arange(N_SEGMENTS)[:, None]
+    shares, progress = _softmax(scores), np.zeros(2)
+    for last in unsaved[-1:]:
+        before, shares = shares, _softmax(scores + last.scores(block.bins))
+        unseen = inside & ~last.criterion.is_drawn(block)
+        progress += np.log(shares[unseen] / before[unseen]).sum(), unseen.sum()
+    rows = SimpleNamespace(**vars(block), gradients=shares - inside, hessians=shares * (1 - shares))
+    return [progress, *(level.histograms(rows) for level in levels)]
 
 
 @dataclass(frozen=True)
@@ -108,14 +113,13 @@ class BoostedTrees:
     priors: np.ndarray
     rounds: list[_Round]
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``p0`` to ``p4``, the softmax of the segments' scores."""
-
-        def score(batch: pa.RecordBatch) -> np.ndarray:
-            bins, priors = self.bins.of(batch), self.priors[:, None].repeat(batch.num_rows, 1)
-            return _softmax(sum((each.scores(bins) for each in self.rounds), priors))
+    def probabilities(self, rows: Rows) -> np.ndarray:
+        """By segment and row, the softmax of the segments' scores."""
+        return _softmax(_scores(self.priors, self.rounds, SimpleNamespace(bins=self.bins.of(rows))))
 
-        return with_batch_columns(rows, PROBABILITY_FIELDS, score)
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add the probabilities ``p0`` to ``p4``."""
+        return with_batch_columns(rows, PROBABILITY_FIELDS, self.probabilities)
 
 
 def fit_boosted_trees(
@@ -127,21 +131,28 @@ def fit_boosted_trees(
     min_progress: float = 1e-3,
     seed: int = 1,
 ) -> BoostedTrees:
-    """Boost until a round lowers the mean log loss of unseen rows by less than ``min_progress``."""
+    """Boost until rounds lower the mean log loss of unseen rows by less than ``min_progress``."""
     priors = np.log([train.sizes.get(segment, 0) + 0.5 for segment in range(N_SEGMENTS)])
-    bins = Bins.fit(train.rows, BINS_PER_SEGMENT)
-    rounds, n_saved = [], 0
+    bins = Bins.fit(train.rows, per_segment=16)
+    rounds, growing, progress, n_saved = [], [], [], 0
     with bins.pack(train) as blocks:
         while train.n_rows and len(rounds) < max_rounds:
-            criterion = _Gradients(priors, rounds[n_saved:], len(rounds), l1_penalty, seed)
-            if len(criterion.recent) < ROUNDS_PER_CHECK:
-                trees = grow_trees(blocks, bins, criterion, N_SEGMENTS, max_depth)
-                steps = criterion.leaf_values(trees.sums).clip(-MAX_LEAF_STEP, MAX_LEAF_STEP)
-                rounds.append(_Round(len(rounds), trees.splits, learning_rate * steps))
-                continue
-            blocks.update(criterion.absorb_recent)
-            n_saved = len(rounds)
-            fall, n_unseen = blocks.total(lambda block: block.progress)
-            if fall <= min_progress * n_unseen:
+            if (number := len(rounds) + len(growing)) < max_rounds:
+                criterion = _Gradients(number, l1_penalty, seed)
+                growing.append(Trees(bins, criterion, N_SEGMENTS, max_depth))
+            levels = [trees.next_level() for trees in growing]
+            fall, *histograms = blocks.total(partial(_summarise, priors, rounds[n_saved:], levels))
+            progress.append(fall)
+            recent_fall, n_unseen = np.sum(progress[-ROUNDS_PER_CHECK:], 0)
+            if len(rounds) >= ROUNDS_PER_CHECK and recent_fall <= min_progress * n_unseen:
                 break
+            for trees, level, sums in zip(growing, levels, histograms, strict=True):
+                trees.split(level, level.best_splits(sums))
+            if growing[0].depth == max_depth:
+                grown = growing.pop(0)
+                steps = grown.criterion.leaf_values(grown.sums).clip(-MAX_LEAF_STEP, MAX_LEAF_STEP)
+                rounds.append(_Round(grown.criterion, grown.splits, learning_rate * steps))
+            if len(rounds) - n_saved > ROUNDS_PER_CHECK:
+                blocks.update(partial(_save_scores, priors, rounds[n_saved:-1]))
+                n_saved = len(rounds) - 1
     return BoostedTrees(bins, priors, rounds)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numeric import double_sql
-from shelfwise.models.trees import NO_CUT, ROOT, Bins, Gini, grow_trees
+from shelfwise.models.trees import NO_CUT, ROOT, Bins, Gini, Trees
 from shelfwise.operators.sampling import Labelled
 from shelfwise.vocabulary import FEATURES, N_SEGMENTS, PROBABILITIES
 
@@ -64,8 +64,7 @@ def fit_decision_tree(train: Labelled, max_depth: int = 3) -> DecisionTree:
         return DecisionTree([Node(ROOT, None, None, 0, [1 / N_SEGMENTS] * N_SEGMENTS)])
     weights = np.array([1 / train.sizes.get(segment, np.inf) for segment in range(N_SEGMENTS)])
     bins = Bins.fit(train.rows, BINS_PER_SEGMENT)
-    with bins.pack(train) as blocks:
-        grown = grow_trees(blocks, bins, Gini(weights), n_trees=1, max_depth=max_depth)
+    grown = Trees(bins, Gini(weights), n_trees=1, max_depth=max_depth).grow(train)
     nodes, numbers = [], [ROOT]
     for number in numbers:
         feature, cut = grown.splits.feature[0, number], grown.splits.cut[0, number]

@@ -1,15 +1,13 @@
 """A random forest whose trees all grow in the same few passes over the products."""
 
 import math
-from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfwise.models.blocks import Block
-from shelfwise.models.trees import ROOT, Bins, Gini, Trees, grow_trees, random_bits
-from shelfwise.operators.batches import with_batch_columns
+from shelfwise.models.trees import ROOT, Bins, Gini, Trees, random_bits
+from shelfwise.operators.batches import Rows, with_batch_columns
 from shelfwise.operators.sampling import Labelled
 from shelfwise.sources.schemas import PROBABILITY_FIELDS
 from shelfwise.vocabulary import FEATURES, N_SEGMENTS
@@ -35,33 +33,33 @@ class _ResampledGini(Gini):
         return rows, [(block.labels.take(rows), counts.take(rows))]
 
 
-@dataclass(frozen=True)
 class Forest:
-    """Fitted trees, and the bins on which they split."""
+    """Grown trees, reduced to what predicting and explaining need."""
 
-    bins: Bins
-    trees: Trees
+    def __init__(self, trees: Trees):
+        self.bins, self.splits, self.gain = trees.bins, trees.splits, trees.gain
+        self.resample_sizes = trees.sums[..., ROOT].sum(0)
+        shares = trees.sums / np.maximum(trees.sums.sum(0), 1)
+        self.shares = np.ascontiguousarray(np.moveaxis(shares, 0, -1))
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``p0`` to ``p4``: the mean over trees of the segment shares in the row's leaf."""
-        bins, splits, counts = self.bins, self.trees.splits, self.trees.sums
-        shares = np.ascontiguousarray(np.moveaxis(counts / np.maximum(counts.sum(0), 1), 0, -1))
+    def probabilities(self, rows: Rows) -> np.ndarray:
+        """By segment and row, the mean over trees of the segment's share in the row's leaf."""
+        bins, total = self.bins.of(rows), np.zeros((rows.num_rows, N_SEGMENTS))
         # The resample of a tiny table can be empty, and such a tree has no vote.
-        voters = np.flatnonzero(counts[..., ROOT].any(0))
-
-        def vote(batch: pa.RecordBatch) -> np.ndarray:
-            binned, total = bins.of(batch), np.zeros((batch.num_rows, N_SEGMENTS))
-            for tree in voters:
-                total += shares[tree].take(splits.leaves(tree, binned), 0)
-            return (total / len(voters) if len(voters) else total + 1 / N_SEGMENTS).T
+        voters = np.flatnonzero(self.resample_sizes)
+        for tree in voters:
+            total += self.shares[tree].take(self.splits.leaves(tree, bins), 0)
+        return (total / len(voters) if len(voters) else total + 1 / N_SEGMENTS).T
 
-        return with_batch_columns(rows, PROBABILITY_FIELDS, vote)
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add the probabilities ``p0`` to ``p4``."""
+        return with_batch_columns(rows, PROBABILITY_FIELDS, self.probabilities)
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of a tree's fall in impurity, averaged over the trees that split."""
         per_tree = [
             np.bincount(features, gains, len(FEATURES)) / gains.sum()
-            for features, gains in zip(self.trees.splits.feature, self.trees.gain, strict=True)
+            for features, gains in zip(self.splits.feature, self.gain, strict=True)
             if gains.any()
         ]
         means = np.mean(per_tree or np.zeros((1, len(FEATURES))), 0)
@@ -76,8 +74,5 @@ def fit_forest(
     seed: int = 1,
 ) -> Forest:
     """Fit trees on their own resamples, choosing each split among a few random features."""
-    bins = Bins.fit(train.rows, BINS_PER_SEGMENT)
-    with bins.pack(train) as blocks:
-        criterion = _ResampledGini(seed)
-        trees = grow_trees(blocks, bins, criterion, n_trees, max_depth, features_per_split, seed)
-    return Forest(bins, trees)
+    trees = Trees(Bins.fit(train.rows, BINS_PER_SEGMENT), _ResampledGini(seed), n_trees, max_depth)
+    return Forest(trees.grow(train, features_per_split, seed))

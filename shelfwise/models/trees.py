@@ -8,7 +8,7 @@ boosting differ only in what a row adds to a histogram and in how a node is scor
 import math
 from dataclasses import dataclass
 from types import SimpleNamespace
-from typing import Protocol
+from typing import Protocol, Self
 
 import numpy as np
 import pyarrow as pa
@@ -125,16 +125,7 @@ class Splits:
 
 
 @dataclass(frozen=True)
-class Trees:
-    """Splits, with each one's ``gain`` and each node's ``sums``, by sum, tree and node."""
-
-    splits: Splits
-    gain: np.ndarray
-    sums: np.ndarray
-
-
-@dataclass(frozen=True)
-class _Level:
+class Level:
     """The work on one level. ``candidates`` are the features to try, by tree, node and turn."""
 
     splits: Splits
@@ -143,7 +134,7 @@ class _Level:
     criterion: Criterion
     n_bins: int
 
-    def histograms(self, block: Block, part: int) -> np.ndarray:
+    def histograms(self, block: Block, part: int = 0) -> np.ndarray:
         """Sums over a block, by tree of the part, turn, sum, node and bin."""
         n_trees, width, n_turns = self.candidates.shape
         trees = range(n_trees)[part * TREES_PER_PART : (part + 1) * TREES_PER_PART]
@@ -171,37 +162,45 @@ class _Level:
         return np.concatenate([best, left[:, tree, node, turn, cut], left[:, tree, node, turn, -1]])
 
 
-def grow_trees(
-    blocks: Blocks,
-    bins: Bins,
-    criterion: Criterion,
-    n_trees: int,
-    max_depth: int,
-    features_per_split: int = len(FEATURES),
-    seed: int = 0,
-) -> Trees:
-    """Grow ``n_trees`` trees in at most ``max_depth`` passes."""
-    shape = n_trees, 2 ** (max_depth + 1)
-    splits = Splits(np.zeros(shape, np.uint8), np.full(shape, NO_CUT, np.uint16))
-    trees = Trees(splits, np.zeros(shape), np.zeros((criterion.n_sums, *shape)))
-    random, is_open = np.random.default_rng(seed), np.full((n_trees, 1), bins.count > 1)
-    for depth in range(max_depth):
-        width = 2**depth
-        nodes = slice(width, 2 * width)
-        left_sums = trees.sums[..., nodes]
-        if is_open.any():
-            shuffled = random.random((n_trees, width, len(FEATURES))).argsort().astype(np.uint8)
-            candidates = np.sort(shuffled[..., :features_per_split])
-            level = _Level(splits, depth, candidates, criterion, bins.count)
-            n_parts = math.ceil(n_trees / TREES_PER_PART)
-            best = np.concatenate(blocks.totals(n_parts, level.histograms, level.best_splits), 1)
-            (turn, cut, gain), (left, whole) = best[:3], np.split(best[3:], 2)
-            splitting = is_open & (gain > 1e-9 * criterion.merit(whole))
-            splits.feature[:, nodes] = candidates[*np.indices(turn.shape), turn.astype(int)]
-            splits.cut[:, nodes] = np.where(splitting, cut, NO_CUT)
-            trees.gain[:, nodes] = np.where(splitting, gain, 0)
-            trees.sums[..., nodes], left_sums = whole, np.where(splitting, left, whole)
-            is_open = splitting.repeat(2, axis=1)
-        trees.sums[..., 2 * width : 4 * width : 2] = left_sums
-        trees.sums[..., 2 * width + 1 : 4 * width : 2] = trees.sums[..., nodes] - left_sums
-    return trees
+class Trees:
+    """Trees that grow together: their ``splits``, each one's ``gain``, and each node's ``sums``.
+
+    The sums are indexed by sum, tree and node.
+    """
+
+    def __init__(self, bins: Bins, criterion: Criterion, n_trees: int, max_depth: int):
+        shape = n_trees, 2 ** (max_depth + 1)
+        self.bins, self.criterion, self.depth, self.max_depth = bins, criterion, 0, max_depth
+        self.splits = Splits(np.zeros(shape, np.uint8), np.full(shape, NO_CUT, np.uint16))
+        self.gain, self.sums = np.zeros(shape), np.zeros((criterion.n_sums, *shape))
+
+    def next_level(self, features_per_split: int = len(FEATURES), seed: int = 0) -> Level:
+        """The work that decides the next level, with a random choice of features for each node."""
+        shape = len(self.gain), 2**self.depth, len(FEATURES)
+        shuffled = np.random.default_rng([seed, self.depth]).random(shape).argsort()
+        candidates = np.sort(shuffled[..., :features_per_split]).astype(np.uint8)
+        return Level(self.splits, self.depth, candidates, self.criterion, self.bins.count)
+
+    def split(self, level: Level, best: np.ndarray) -> None:
+        """Adopt the level's ``best_splits`` where they gain something and the parent has split."""
+        (turn, cut, gain), (left, whole) = best[:3], np.split(best[3:], 2)
+        nodes = np.arange(2**self.depth, 2 ** (self.depth + 1))
+        exists = (nodes == ROOT) | (self.splits.cut[:, nodes // 2] != NO_CUT)
+        splitting = exists & (gain > 1e-9 * self.criterion.merit(whole))
+        self.splits.feature[:, nodes] = level.candidates[*np.indices(turn.shape), turn.astype(int)]
+        self.splits.cut[:, nodes] = np.where(splitting, cut, NO_CUT)
+        self.gain[:, nodes] = np.where(splitting, gain, 0)
+        self.sums[..., nodes] = whole
+        self.sums[..., 2 * nodes] = np.where(splitting, left, whole)
+        self.sums[..., 2 * nodes + 1] = np.where(splitting, whole - left, 0)
+        self.depth += 1
+
+    def grow(self, train: Labelled, features_per_split: int = len(FEATURES), seed: int = 0) -> Self:
+        """Grow to full depth on ``train``, in one pass per level."""
+        n_parts = math.ceil(len(self.gain) / TREES_PER_PART)
+        with self.bins.pack(train) as blocks:
+            while train.n_rows and self.depth < self.max_depth:
+                level = self.next_level(features_per_split, seed)
+                best = blocks.totals(n_parts, level.histograms, level.best_splits)
+                self.split(level, np.concatenate(best, 1))
+        return self

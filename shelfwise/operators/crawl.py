@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.extraction import extract_product_ids, extract_surveys
+from shelfwise.operators.extraction import extract_product_ids, extract_surveys, is_answered
 from shelfwise.operators.numbering import running_offset
 from shelfwise.operators.skew import lookup_join
 from shelfwise.session import checkpointed
@@ -69,9 +69,8 @@ def product_crawl_order(listing_pages: DataFrame) -> DataFrame:
 
 def rejected_fetches(product_pages: DataFrame) -> DataFrame:
     """The rejected product pages, and whether a later fetch of the product gave answers."""
-    answered = F.isnull("reason") & (F.size("answers") > 0)
     verdicts = checkpointed(
-        extract_surveys(product_pages).withColumn("answered", answered).drop("answers")
+        extract_surveys(product_pages).withColumn("answered", is_answered()).drop("answers")
     )
     last_answered = (
         verdicts.where("answered").groupBy("pdt_id").agg(F.max("fetched_at").alias("answered_at"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.operators.extraction import accepted_answers, answered_surveys
+from shelfwise.operators.extraction import accepted_answers, is_answered
 
 # A product's listings rank by these columns in turn; higher wins and null is lowest.
 LISTING_RANK = ("crawled_at", "review_num", "price", "product_name", "brand_name")
@@ -49,6 +49,6 @@ def newest_fetches(surveys: DataFrame, *also_by: str) -> DataFrame:
 def survey_changes(stored: DataFrame, surveys: DataFrame) -> DataFrame:
     """The answers of the fetched surveys that are newer than anything stored for their product."""
     stored_at = stored.groupBy("pdt_id").agg(F.max("crawled_at").alias("stored_at"))
-    fetched = newest_fetches(answered_surveys(surveys)).join(stored_at, "pdt_id", "left")
+    fetched = newest_fetches(surveys.where(is_answered())).join(stored_at, "pdt_id", "left")
     newer = F.isnull("stored_at") | (F.col("fetched_at") > F.col("stored_at"))
     return accepted_answers(fetched.where(newer))

@@ -7,14 +7,16 @@ of it works on streams too.
 
 import re
 from collections.abc import Callable, Sequence
-from typing import Any
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.markup import KnownTags, Page
-from shelfwise.functions.text import parse_grouped_int, parse_path_id, parse_percent
+from shelfwise.functions.markup import Pages
+from shelfwise.functions.text import is_percent, parse_grouped_int, parse_path_id, parse_percent
 from shelfwise.operators.batches import with_batch_columns
 
 # Where the shop's listing pages show each field.
@@ -32,16 +34,27 @@ ANSWER = "div.pdt_review--per"
 RESPONSE = "strong"
 PERCENT = "em"
 
+# Whole pages are parsed in slices of about this size, which bounds a task's memory.
+SLICE_BYTES = 4 << 20
 
-def parse_pages(pages: DataFrame, read: Callable[[Page], Any], result_type: str) -> DataFrame:
-    """Replace ``html`` by ``parsed``, which is what ``read`` finds there; null without html."""
 
-    def parse(batch: pa.RecordBatch) -> list[list]:
-        known_tags = KnownTags()
-        texts = (html.as_py() for html in batch["html"])
-        return [[None if text is None else read(Page(text, known_tags)) for text in texts]]
+def parse_pages(
+    pages: DataFrame, ddl: str, read: Callable[[Pages], Sequence], keep_html: bool = False
+) -> DataFrame:
+    """Add the columns in ``ddl``, which ``read`` takes from ``html``. Null html counts as empty."""
 
-    return with_batch_columns(pages, f"parsed {result_type}", parse, consumed=["html"])
+    def parse(batch: pa.RecordBatch) -> list[pa.Array]:
+        html = batch["html"]
+        slice_of = pc.binary_length(html).fill_null(0).to_numpy().cumsum() // SLICE_BYTES
+        cuts = [0, *(1 + np.flatnonzero(np.diff(slice_of))), len(html)]
+        slices = [read(Pages(html[start:stop])) for start, stop in pairwise(cuts)]
+        return [pa.concat_arrays(map(pa.array, parts)) for parts in zip(*slices, strict=True)]
+
+    return with_batch_columns(pages, ddl, parse, consumed=[] if keep_html else ["html"])
+
+
+def _structs(**fields: pa.Array | np.ndarray) -> pa.StructArray:
+    return pa.record_batch(fields).to_struct_array()
 
 
 def _canonical(selector: str) -> str:
@@ -51,37 +64,41 @@ def _canonical(selector: str) -> str:
     return " > ".join(step[1].lower() + step[2] for step in steps)
 
 
-def select_elements(pages: DataFrame, selectors: Sequence[str]) -> DataFrame:
+def select_elements(web_pages: DataFrame, selectors: Sequence[str]) -> DataFrame:
     """One row per page, selector and matching element, with its text and its first link.
 
     The pages' columns other than ``html`` are kept; ``pos`` is the document order of the matches.
     """
     wanted = {selector: _canonical(selector) for selector in selectors}
+    columns = [f"_matches_{number}" for number in range(len(wanted))]
 
-    def read(page: Page) -> list[tuple]:
+    def read(pages: Pages) -> list[pa.Array]:
         return [
-            (name, pos, page.text(element), page.first_link(element))
-            for name, selector in wanted.items()
-            for pos, element in enumerate(page.select(selector))
+            pages.per_page(found, _structs(content=pages.text(found), href=pages.first_link(found)))
+            for found in map(pages.select, wanted.values())
         ]
 
-    fields = "selector string, pos int, content string, href string"
-    parsed = parse_pages(pages, read, f"array<struct<{fields}>>")
-    return parsed.select("*", F.inline("parsed")).drop("parsed")
+    ddl = ", ".join(f"{name} array<struct<content string, href string>>" for name in columns)
+    kept = web_pages.drop("html").columns
+    by_selector = F.explode(F.map_from_arrays(F.lit(list(wanted)), F.array(*columns)))
+    return (
+        parse_pages(web_pages, ddl, read)
+        .select(*kept, by_selector.alias("selector", "matches"))
+        .select(*kept, "selector", F.posexplode("matches").alias("pos", "match"))
+        .select(*kept, "selector", "pos", "match.*")
+    )
 
 
-def _read_cards(page: Page) -> list[tuple]:
-    text = page.first_text
-    return [
-        (
-            page.first_link(card),
-            text(card, NAME),
-            text(card, BRAND),
-            text(card, PRICE),
-            text(card, REVIEW_COUNT),
-        )
-        for card in page.select(CARD)
-    ]
+def _read_cards(pages: Pages) -> list[pa.Array]:
+    cards = pages.select(CARD)
+    fields = _structs(
+        href=pages.first_link(cards),
+        name=pages.first_text(cards, NAME),
+        brand=pages.first_text(cards, BRAND),
+        price=pages.first_text(cards, PRICE),
+        reviews=pages.first_text(cards, REVIEW_COUNT),
+    )
+    return [pages.per_page(cards, fields)]
 
 
 def extract_cards(listing_pages: DataFrame) -> DataFrame:
@@ -89,21 +106,12 @@ def extract_cards(listing_pages: DataFrame) -> DataFrame:
 
     Fields are looked up within their card, so a missing one never shifts the others.
     """
-    pages = listing_pages.select("fetch_id", "url", "fetched_at", "html")
-    fields = "href string, name string, brand string, price string, reviews string"
-    cards = parse_pages(pages, _read_cards, f"array<struct<{fields}>>").select(
-        "fetch_id",
-        "url",
-        "fetched_at",
-        F.isnull("parsed").alias("failed"),
-        F.posexplode_outer("parsed").alias("card_pos", "card"),
-    )
-    reason = (
-        F.when(F.col("failed"), "no_html")
-        .when(F.isnull("card_pos"), "no_cards")
-        .when(F.isnull("pdt_id"), "no_product_id")
+    pages = parse_pages(
+        listing_pages.selectExpr("fetch_id", "url", "fetched_at", "html", "html IS NULL AS failed"),
+        "cards array<struct<href string, name string, brand string, price string, reviews string>>",
+        _read_cards,
     )
-    typed = cards.select(
+    cards = pages.select("*", F.posexplode_outer("cards").alias("card_pos", "card")).select(
         "fetch_id",
         "card_pos",
         parse_path_id(F.col("card.href")).alias("pdt_id"),
@@ -116,7 +124,12 @@ def extract_cards(listing_pages: DataFrame) -> DataFrame:
         "card.href",
         "failed",
     )
-    return typed.withColumn("reason", reason).drop("failed")
+    reason = (
+        F.when(F.col("failed"), "no_html")
+        .when(F.isnull("card_pos"), "no_cards")
+        .when(F.isnull("pdt_id"), "no_product_id")
+    )
+    return cards.withColumn("reason", reason).drop("failed")
 
 
 def accepted_cards(cards: DataFrame) -> DataFrame:
@@ -124,37 +137,32 @@ def accepted_cards(cards: DataFrame) -> DataFrame:
     return cards.where(F.isnotnull("pdt_id")).drop("url", "href", "reason")
 
 
+def _read_links(pages: Pages) -> list[pa.Array]:
+    cards = pages.select(CARD)
+    return [pages.per_page(cards, pages.first_link(cards))]
+
+
 def extract_product_ids(listing_pages: DataFrame) -> DataFrame:
     """Replace ``html`` by ``products``: the position and id of each card that has an id."""
-    links = parse_pages(
-        listing_pages, lambda page: list(map(page.first_link, page.select(CARD))), "array<string>"
-    )
     cards = F.transform(
-        F.coalesce("parsed", F.array()),
+        "links",
         lambda href, pos: F.struct(pos.alias("card_pos"), parse_path_id(href).alias("pdt_id")),
     )
     products = F.filter(cards, lambda card: card["pdt_id"].isNotNull())
-    return links.withColumn("products", products).drop("parsed")
+    pages = parse_pages(listing_pages, "links array<string>", _read_links)
+    return pages.withColumn("products", products).drop("links")
 
 
 def count_cards(listing_pages: DataFrame) -> DataFrame:
     """Add ``n_cards``, the number of cards on each page, usable or not."""
+    return parse_pages(listing_pages, "n_cards int", lambda p: [p.count(CARD)], keep_html=True)
 
-    def count(batch: pa.RecordBatch) -> list[list[int]]:
-        known_tags = KnownTags()
-        return [[len(Page(html.as_py() or "", known_tags).select(CARD)) for html in batch["html"]]]
-
-    return with_batch_columns(listing_pages, "n_cards int", count)
 
-
-def _read_field_lists(page: Page) -> tuple[list, ...]:
-    links = [page.first_link(card) for card in page.select(CARD)]
-    texts = [list(map(page.text, page.select(field))) for field in (NAME, BRAND, PRICE)]
-    boxes = [
-        (page.child_count(box), page.first_text(box, REVIEW_COUNT))
-        for box in page.select(REVIEW_BOX)
-    ]
-    return links, *texts, boxes
+def _read_field_lists(pages: Pages) -> list[pa.Array]:
+    *fields, boxes = map(pages.select, (NAME, BRAND, PRICE, REVIEW_BOX))
+    texts = [pages.per_page(found, pages.text(found)) for found in fields]
+    contents = _structs(n_nodes=pages.child_counts(boxes), text=pages.first_text(boxes, REVIEW_COUNT))
+    return [*_read_links(pages), *texts, pages.per_page(boxes, contents)]
 
 
 def zip_field_lists(listing_pages: DataFrame) -> DataFrame:
@@ -165,13 +173,13 @@ def zip_field_lists(listing_pages: DataFrame) -> DataFrame:
     """
     lists = parse_pages(
         listing_pages.select("fetch_id", "html"),
+        "href array<string>, name array<string>, brand array<string>, price array<string>,"
+        " box array<struct<n_nodes bigint, text string>>",
         _read_field_lists,
-        "struct<href array<string>, name array<string>, brand array<string>, price array<string>,"
-        " box array<struct<n_children int, reviews string>>>",
-    ).select("fetch_id", "parsed.*")
+    )
     zipped = F.arrays_zip("href", "name", "brand", "price", "box")
     rows = lists.select("fetch_id", F.posexplode(zipped).alias("pos", "entry"))
-    reviews = parse_grouped_int(F.col("entry.box.reviews"))
+    reviews = parse_grouped_int(F.col("entry.box.text"))
     return rows.where(F.isnotnull("entry.name")).select(
         "fetch_id",
         "pos",
@@ -179,46 +187,42 @@ def zip_field_lists(listing_pages: DataFrame) -> DataFrame:
         F.col("entry.name").alias("product_name"),
         F.col("entry.brand").alias("brand_name"),
         parse_grouped_int(F.col("entry.price")).alias("price"),
-        F.when(F.col("entry.box.n_children") == 1, 0).otherwise(reviews).alias("review_num"),
+        F.when(F.col("entry.box.n_nodes") == 1, 0).otherwise(reviews).alias("review_num"),
     )
 
 
 def audit_field_counts(listing_pages: DataFrame) -> DataFrame:
     """Per fetch, how many cards and fields of each kind it shows, and whether they line up."""
     fields = {"n_names": NAME, "n_brands": BRAND, "n_prices": PRICE, "n_boxes": REVIEW_BOX}
-
-    def read(page: Page) -> tuple[list, list]:
-        links = [page.first_link(card) for card in page.select(CARD)]
-        return links, [len(page.select(selector)) for selector in fields.values()]
-
-    pages = listing_pages.select(
-        "fetch_id", F.isnull("html").alias("failed"), F.coalesce("html", F.lit("")).alias("html")
+    counted = parse_pages(
+        listing_pages.selectExpr("fetch_id", "html", "html IS NULL AS failed"),
+        ", ".join(["links array<string>", *(f"{name} int" for name in fields)]),
+        lambda pages: [*_read_links(pages), *map(pages.count, fields.values())],
     )
-    parsed = parse_pages(pages, read, "struct<links array<string>, counts array<int>>")
-    n_cards, counts = F.size("parsed.links"), F.col("parsed.counts")
-    rejected = F.filter("parsed.links", lambda href: parse_path_id(href).isNull())
-    return parsed.select(
+    n_cards = F.size("links")
+    return counted.select(
         "fetch_id",
         n_cards.alias("n_cards"),
-        F.size(rejected).alias("n_rejected"),
-        *(counts[index].alias(name) for index, name in enumerate(fields)),
+        F.size(F.filter("links", lambda href: parse_path_id(href).isNull())).alias("n_rejected"),
+        *fields,
         F.when(F.col("failed"), "failed")
         .when(n_cards == 0, "empty")
-        .when(F.exists(counts, lambda count: count != n_cards), "misaligned")
+        .when((F.least(*fields) < n_cards) | (F.greatest(*fields) > n_cards), "misaligned")
         .otherwise("ok")
         .alias("status"),
     )
 
 
-def _read_survey(page: Page) -> tuple[list, list]:
-    text = page.first_text
-    questions = {block: text(block, QUESTION) for block in page.select(SURVEY_BLOCK)}
-    answers = [
-        (question, text(answer, RESPONSE), text(answer, PERCENT))
-        for block, question in questions.items()
-        for answer in page.within(block, ANSWER)
-    ]
-    return list(questions.values()), answers
+def _read_surveys(pages: Pages) -> list[pa.Array]:
+    blocks = pages.select(SURVEY_BLOCK)
+    questions = pages.first_text(blocks, QUESTION)
+    block_of, answers = pages.within(blocks, ANSWER)
+    texts = _structs(
+        question=questions.take(block_of),
+        response=pages.first_text(answers, RESPONSE),
+        share=pages.first_text(answers, PERCENT),
+    )
+    return [pages.per_page(blocks, questions.is_valid()), pages.per_page(blocks[block_of], texts)]
 
 
 def extract_surveys(product_pages: DataFrame) -> DataFrame:
@@ -227,13 +231,12 @@ def extract_surveys(product_pages: DataFrame) -> DataFrame:
     A page with any defect is rejected whole, since part of a survey would give wrong scores.
     """
     pages = parse_pages(
-        product_pages.select("fetch_id", "pdt_id", "fetched_at", "html"),
-        _read_survey,
-        "struct<questions array<string>,"
-        " answers array<struct<question string, response string, share string>>>",
+        product_pages.selectExpr("fetch_id", "pdt_id", "fetched_at", "html", "html IS NULL failed"),
+        "titled array<boolean>, texts array<struct<question string, response string, share string>>",
+        _read_surveys,
     )
     answers = F.transform(
-        "parsed.answers",
+        "texts",
         lambda answer: F.struct(
             answer["question"].alias("review_detailquestion"),
             answer["response"].alias("response"),
@@ -241,18 +244,25 @@ def extract_surveys(product_pages: DataFrame) -> DataFrame:
         ),
     )
     reason = (
-        F.when(F.isnull("parsed"), "no_html")
-        .when(F.exists("parsed.questions", F.isnull), "no_question")
-        .when(F.exists("parsed.answers.response", F.isnull), "no_response")
-        .when(F.exists("parsed.answers.share", F.isnull), "no_percent")
-        .when(F.exists("answers.response_percent", F.isnull), "bad_percent")
+        F.when(F.col("failed"), "no_html")
+        .when(F.array_contains("titled", False), "no_question")
+        .when(F.exists("texts.response", F.isnull), "no_response")
+        .when(F.exists("texts.share", F.isnull), "no_percent")
+        .when(~F.forall("texts.share", is_percent), "bad_percent")
+    )
+    return pages.select(
+        "fetch_id",
+        "pdt_id",
+        "fetched_at",
+        F.size("texts").alias("n_answers"),
+        answers.alias("answers"),
+        reason.alias("reason"),
     )
-    return pages.withColumn("answers", answers).withColumn("reason", reason).drop("parsed")
 
 
-def answered_surveys(surveys: DataFrame) -> DataFrame:
-    """The rows of ``extract_surveys`` that were accepted and hold at least one answer."""
-    return surveys.where(F.isnull("reason") & (F.size("answers") > 0))
+def is_answered() -> Column:
+    """Whether a row of ``extract_surveys`` was accepted and holds at least one answer."""
+    return F.isnull("reason") & (F.col("n_answers") > 0)
 
 
 def accepted_answers(surveys: DataFrame) -> DataFrame:

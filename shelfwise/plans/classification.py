@@ -20,6 +20,7 @@ from shelfwise.models.ensemble import (
 )
 from shelfwise.models.forest import fit_forest
 from shelfwise.models.logistic import fit_logistic
+from shelfwise.operators.batches import with_batch_columns
 from shelfwise.operators.neighbours import NeighbourIndex, nearest_others
 from shelfwise.operators.sampling import Labelled, StratifiedSplit, balance_clusters
 from shelfwise.operators.scaling import RANGES_SCHEMA, FeatureRanges
@@ -124,10 +125,12 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: fit_forest(experiment.train),
         lambda: fit_boosted_trees(experiment.train),
     )
-    rows = _ensemble_verdicts(ensemble, experiment.products)
     tree_models = {"random_forest": forest, "boosted_trees": boosted}
-    for name, model in tree_models.items():
-        rows = model.predict(rows).withColumn(name, likeliest()).drop(*PROBABILITIES)
+    rows = with_batch_columns(
+        _ensemble_verdicts(ensemble, experiment.products),
+        ", ".join(f"{name} int" for name in tree_models),
+        lambda batch: [model.probabilities(batch).argmax(0) for model in tree_models.values()],
+    )
     return evaluation.rank_by_accuracy(rows, [*_ENSEMBLE_MODELS, *tree_models])
 
 

@@ -55,7 +55,7 @@ def stream_current_surveys(
     surveys = extraction.extract_surveys(_pages(spark, data_dir, "product_pages", pace))
     is_rejected = F.isnotnull("reason")
     # Each rejected page is a group of its own, so one query, and one parse, feeds both tables.
-    relevant = surveys.where(is_rejected | (F.size("answers") > 0)).withColumns(
+    relevant = surveys.where(is_rejected | (F.col("n_answers") > 0)).withColumns(
         {
             "rejected_id": F.when(is_rejected, F.col("fetch_id")),
             "answers": F.when(~is_rejected, F.col("answers")),
@@ -99,7 +99,7 @@ def stream_crawl_health(
         F.count("*").alias("n_fetches"),
         F.count_if(reason == "no_html").alias("n_failed"),
         F.count_if(reason != "no_html").alias("n_rejected"),
-        F.count_if(reason.isNull() & (F.size("answers") == 0)).alias("n_empty"),
+        F.count_if(reason.isNull() & (F.col("n_answers") == 0)).alias("n_empty"),
         (F.count(reason) / F.count("*")).alias("bad_share"),
     )
     table = StoredTable(

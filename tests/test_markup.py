@@ -2,11 +2,13 @@
 
 import time
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfwise.functions.markup import KnownTags, Page
+from shelfwise.functions.markup import Pages
 from tests import slow_pages
 
 # Made-up fragments of broken markup, which the property test strings together at random.
@@ -22,17 +24,28 @@ FRAGMENTS = [
 SELECTORS = ["div", "div.a", "ul > li", "div.a > ul > li", "a"]
 
 
+def pages_of(*html):
+    """The pages as a slice of a longer array, as a task gets them."""
+    return Pages(pa.array(["<div>before", *html, "a>"], pa.string())[1:-1])
+
+
 @settings(max_examples=1_500, deadline=None, database=None)
-@given(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join))
-def test_finds_what_a_parsed_tree_holds(html):
-    page, tree = Page(html, KnownTags()), slow_pages.parse(html)
+@given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)))
+def test_finds_what_parsed_trees_hold(batch):
+    pages, trees = pages_of(*batch), list(map(slow_pages.parse, batch))
     for selector in SELECTORS:
-        found = [
-            (page.text(e), page.first_link(e), page.first_text(e, "b"), page.child_count(e))
-            for e in page.select(selector)
-        ]
-        expected = tree.select(selector)
-        assert found == [(e.text, e.link, e.first_text("b"), len(e.children)) for e in expected]
+        found, expected = pages.select(selector), [tree.select(selector) for tree in trees]
+        assert list(pages.count(selector)) == list(map(len, expected))
+        n_items = np.bincount(pages.within(found, "li")[0], minlength=len(found))
+        for values, describe in [
+            (pages.text(found), lambda element: element.text),
+            (pages.first_link(found), lambda element: element.link),
+            (pages.first_text(found, "b"), lambda element: element.first_text("b")),
+            (pages.child_counts(found), lambda element: len(element.children)),
+            (n_items, lambda element: len(element.select("li"))),
+        ]:
+            described = [list(map(describe, elements)) for elements in expected]
+            assert pages.per_page(found, values).to_pylist() == described
 
 
 @pytest.mark.parametrize(
@@ -40,6 +53,7 @@ def test_finds_what_a_parsed_tree_holds(html):
     [
         ("<div><b>open</div>after", ["open"]),
         ("<div>until the page ends", ["until the page ends"]),
+        ("<div>cut<", ["cut<"]),
         ("<div>cut<div cla", ["cut"]),
         ('<div>cut<div title="a > b', ["cut"]),
         ("<div>cut<!-- never closed <div>", ["cut"]),
@@ -48,17 +62,17 @@ def test_finds_what_a_parsed_tree_holds(html):
     ],
 )
 def test_broken_downloads(html, texts):
-    page = Page(html, KnownTags())
-    assert list(map(page.text, page.select("div"))) == texts
+    pages = pages_of(html, 'b">--></script><div>next page</div>')
+    assert pages.text(pages.select("div")).to_pylist() == [*texts, "next page"]
 
 
 def test_query_parameters_are_not_taken_for_entities():
-    page = Page('<p><a href="?a&amp;b&copy=1&notice">', KnownTags())
-    assert page.first_link(page.select("p")[0]) == "?a&b&copy=1&notice"
+    pages = pages_of('<p><a href="?a&amp;b&copy=1&notice">')
+    assert pages.first_link(pages.select("p")).to_pylist() == ["?a&b&copy=1&notice"]
 
 
 @pytest.mark.parametrize("unit", ["<p>", "<p></b>", '<a b="', "<!--", "<", "<script ", "<a =' "])
 def test_hostile_pages_take_linear_time(unit):
     started = time.perf_counter()
-    Page(unit * 100_000, KnownTags())
+    pages_of(unit * 100_000).select("p > p")
     assert time.perf_counter() - started < 5
