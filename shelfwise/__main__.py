@@ -3,7 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -39,7 +39,7 @@ _OPTION_TYPES = {
     float: {"type": float},
     str: {},
     str | None: {},
-    datetime: {"type": datetime.fromisoformat},
+    date: {"type": date.fromisoformat},
     Sequence[str]: {"nargs": "+"},
 }
 
@@ -64,6 +64,7 @@ def _parser() -> argparse.ArgumentParser:
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("data_dir", help="the folder of input tables")
+        command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         command.add_argument("--result", help="write the result to this new Parquet folder")
         for option in list(inspect.signature(job).parameters.values())[2:]:
             if option.annotation in _OPTION_TYPES:
@@ -80,7 +81,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and write its result or show the first rows."""
     options = vars(_parser().parse_args(arguments))
     job, result_path = jobs()[options.pop("job")], options.pop("result")
-    result = job(build_session(), **options)
+    result = job(build_session(options.pop("master")), **options)
     if result_path:
         result.write.parquet(result_path)
     else:

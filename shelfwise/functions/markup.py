@@ -32,12 +32,14 @@ _ENTITY = re.compile(r"&(#?\w+[;=]?)", re.A)
 _STARTS_MARKUP = np.array([bytes([byte]).isalpha() or byte in b"/!?" for byte in range(256)])
 
 
+def _decode_entity(found: re.Match) -> str:
+    """As in a browser, ``&copy=1`` in a link is not an entity."""
+    return unescape(found[0]) if found[1] in html5 or "#" in found[1] else found[0]
+
+
 def _attribute(tag: str, name: str) -> str | None:
-    """An attribute's value. As in a browser, ``&copy=1`` in a link is not an entity."""
     values = ["".join(rest) for key, *rest in _ATTRIBUTE.findall(tag) if key.lower() == name]
-    if not values or "&" not in values[-1]:
-        return values[-1] if values else None
-    return _ENTITY.sub(lambda e: unescape(e[0]) if e[1] in html5 or "#" in e[1] else e[0], values[-1])
+    return _ENTITY.sub(_decode_entity, values[-1]) if values else None
 
 
 def _per_distinct(texts: pa.Array, change: Callable[[str], str | None]) -> pa.Array:
@@ -105,8 +107,8 @@ class Pages:
 
     def _cut(self, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
         """Each token and the text after it, in turn, without copying."""
-        offsets = np.append(np.column_stack([starts, stops]), stops.max(initial=0))
-        return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), self._bytes)
+        offsets = pa.py_buffer(np.append(np.column_stack([starts, stops]), stops.max(initial=0)))
+        return pa.LargeStringArray.from_buffers(2 * len(starts), offsets, self._bytes)
 
     def _tokenise(self, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each token's byte range, and its place among the distinct ``_tags``."""
@@ -121,7 +123,7 @@ class Pages:
         encoded = self._cut(starts, stops).take(2 * np.arange(len(starts))).dictionary_encode()
         self._tags = list(map(_TAG.fullmatch, encoded.dictionary.to_numpy(zero_copy_only=False)))
         kinds, real = encoded.indices.to_numpy().copy(), np.ones(len(starts), bool)
-        # A comment, a script or a tag with a quoted bracket reaches further, and hides other tokens.
+        # A comment, a script or a tag with a quoted bracket goes on, and hides other tokens.
         is_irregular = np.array([tag is None for tag in self._tags], bool)
         for token in np.flatnonzero(is_irregular[kinds]).tolist():
             if real[token]:
@@ -164,8 +166,9 @@ class Pages:
         width = len(self._codes)
         keys = np.sort(self._depths[elements] * width + elements)
         outer = self._depths[candidates - 1]
-        depth, parent = np.divmod(keys[np.searchsorted(keys, outer * width + candidates) - 1], width)
-        return candidates[(depth == outer) & (parent < candidates) & (candidates < self._ends[parent])]
+        depth, parent = np.divmod(keys[keys.searchsorted(outer * width + candidates) - 1], width)
+        inside = (parent < candidates) & (candidates < self._ends[parent])
+        return candidates[inside & (depth == outer)]
 
     def select(self, selector: str) -> np.ndarray:
         """All elements that match ``selector``, in document order."""

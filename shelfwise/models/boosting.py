@@ -93,7 +93,7 @@ def _save_scores(priors: np.ndarray, unsaved: Sequence[_Round], block: Block) ->
 def _summarise(
     priors: np.ndarray, unsaved: Sequence[_Round], levels: Sequence[Level], block: Block
 ) -> list[np.ndarray]:
-    """The last round's fall in loss on, and number of, unseen rows; then each level's histograms."""
+    """The last round's fall in loss over unseen rows, and their number; then the histograms."""
     scores = _scores(priors, unsaved[:-1], block)
     inside = block.labels == np.arange(N_SEGMENTS)[:, None]
     shares, progress = _softmax(scores), np.zeros(2)

@@ -62,10 +62,9 @@ class Experiment:
 
 @dataclass(frozen=True)
 class VotingEnsemble:
-    """Three classifiers fitted on the same scaled ``examples``, and the ranges that scaled them."""
+    """Three classifiers fitted on the same scaled rows, and the ranges that scaled them."""
 
     ranges: FeatureRanges
-    examples: DataFrame
     neighbours: NeighbourIndex
     logistic: LogisticModel
     tree: DecisionTree
@@ -80,7 +79,7 @@ class VotingEnsemble:
             lambda: fit_logistic(train),
             lambda: fit_decision_tree(train),
         )
-        return cls(experiment.ranges, train.rows, *members)
+        return cls(experiment.ranges, *members)
 
     def predict(self, scaled: DataFrame, row_id: str) -> DataFrame:
         """Add each member's probabilities, as in ``knn_p0``, and their means ``p0`` to ``p4``."""
@@ -109,15 +108,20 @@ class SavedEnsemble:
         schema = f"pdt_id string, {SCALED_FEATURE_FIELDS}, cluster int"
         return StoredTable(self._spark, f"{self._folder}/examples-{version}", schema)
 
-    def save(self, ensemble: VotingEnsemble, tag: str) -> None:
-        """Store ``ensemble`` under a ``tag`` that identifies what it was trained on."""
-        version = uuid.uuid4().hex
-        self._examples(version).replace(ensemble.examples)
+    def train(self, labelled: DataFrame, tag: str) -> None:
+        """Fit and store an ensemble, under a ``tag`` that identifies the ``labelled`` products."""
+        experiment, version = Experiment.prepare(labelled), uuid.uuid4().hex
+        _, logistic, tree = concurrently(
+            self._spark,
+            lambda: self._examples(version).replace(experiment.train.rows),
+            lambda: fit_logistic(experiment.train),
+            lambda: fit_decision_tree(experiment.train),
+        )
         parameters = {
             "examples": version,
-            "ranges": asdict(ensemble.ranges),
-            "logistic": asdict(ensemble.logistic),
-            "tree": ensemble.tree.nodes,
+            "ranges": asdict(experiment.ranges),
+            "logistic": asdict(logistic),
+            "tree": tree.nodes,
         }
         row = small_frame(self._spark, [[json.dumps(parameters)]], self._parameters.ddl)
         self._parameters.rebuild(tag, lambda: row)
@@ -130,7 +134,6 @@ class SavedEnsemble:
         examples = self._examples(parameters["examples"]).read()
         return VotingEnsemble(
             FeatureRanges(**parameters["ranges"]),
-            examples,
             NeighbourIndex(examples, N_NEIGHBOURS),
             LogisticModel(**parameters["logistic"]),
             DecisionTree([Node(*node) for node in parameters["tree"]]),
@@ -139,5 +142,5 @@ class SavedEnsemble:
     def load_or_train(self, labelled: DataFrame, tag: str) -> VotingEnsemble:
         """The ensemble saved under ``tag``, after training it on ``labelled`` if there is none."""
         if not self._parameters.is_built(tag):
-            self.save(VotingEnsemble.fit(Experiment.prepare(labelled)), tag)
+            self.train(labelled, tag)
         return self.load()

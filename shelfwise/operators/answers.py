@@ -61,16 +61,15 @@ def score_answers(answers: DataFrame) -> DataFrame:
 
 
 def topic_values(answers: DataFrame) -> DataFrame:
-    """The clean rows with their ``topic``, null if they answer none, and a numeric ``value``.
+    """Every row with its ``topic``, which is null unless the row is usable, and its ``value``.
 
     The value is score times percent, or the skin type's number, which sorts like its letter.
     """
     response = F.col("response")
     rate = look_up(response, RESPONSE_SCORES) * F.col("response_percent")
-    return answers.where(is_clean()).select(
-        "pdt_id",
-        "crawled_at",
-        "response_pos",
-        answered_topic().alias("topic"),
-        F.coalesce(rate, look_up(response, SKIN_TYPE_NUMBERS)).alias("value"),
+    return answers.withColumns(
+        {
+            "topic": F.when(is_clean(), answered_topic()),
+            "value": F.coalesce(rate, look_up(response, SKIN_TYPE_NUMBERS)),
+        }
     )

@@ -49,6 +49,16 @@ def look_up_fetches(urls: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
+def latest_pages(urls: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Add each URL's latest parsed page, preferring any that hasn't ``failed``; nulls without one.
+
+    Choosing after parsing wastes a little work, but reads the HTML once and never shuffles it.
+    """
+    fields = F.struct(*parsed.drop(*urls.columns).columns)
+    best = F.max_by(fields, F.struct(~F.col("failed"), "fetched_at", "fetch_id")).alias("page")
+    return urls.join(parsed.groupBy("url").agg(best), "url", "left").select(*urls.columns, "page.*")
+
+
 def unfetched_products(listings: DataFrame, product_pages: DataFrame) -> DataFrame:
     """The listed products whose page was never fetched successfully."""
     listed = listings.groupBy("pdt_id").agg(F.max("crawled_at").alias("last_listed_at"))
@@ -69,11 +79,10 @@ def product_crawl_order(listing_pages: DataFrame) -> DataFrame:
 
 def rejected_fetches(product_pages: DataFrame) -> DataFrame:
     """The rejected product pages, and whether a later fetch of the product gave answers."""
-    verdicts = checkpointed(
-        extract_surveys(product_pages).withColumn("answered", is_answered()).drop("answers")
-    )
+    surveys = extract_surveys(product_pages).withColumn("useful", is_answered())
+    verdicts = checkpointed(surveys.select("fetch_id", "pdt_id", "fetched_at", "reason", "useful"))
     last_answered = (
-        verdicts.where("answered").groupBy("pdt_id").agg(F.max("fetched_at").alias("answered_at"))
+        verdicts.where("useful").groupBy("pdt_id").agg(F.max("fetched_at").alias("answered_at"))
     )
     rejected = verdicts.where(F.isnotnull("reason"))
     recovered = F.coalesce(F.col("answered_at") > F.col("fetched_at"), F.lit(False))

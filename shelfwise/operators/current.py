@@ -1,9 +1,10 @@
 """The current listing and survey of each product, and what a new crawl changes about them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.extraction import accepted_answers, is_answered
+from shelfwise.operators.skew import lookup_join
 
 # A product's listings rank by these columns in turn; higher wins and null is lowest.
 LISTING_RANK = ("crawled_at", "review_num", "price", "product_name", "brand_name")
@@ -29,21 +30,17 @@ def listing_changes(catalog: DataFrame, cards: DataFrame) -> DataFrame:
 
 
 def latest_answers(answers: DataFrame) -> DataFrame:
-    """Each product's distinct survey rows at its latest crawl.
-
-    Spark applies the rank filter on the map side too, so a product that is crawled around the
-    clock sends only one crawl per task to the window.
-    """
-    newest_first = Window.partitionBy("pdt_id").orderBy(F.desc("crawled_at"))
-    ranked = answers.distinct().withColumn("age", F.rank().over(newest_first))
-    return ranked.where(F.col("age") == 1).drop("age")
+    """Each product's distinct survey rows at its latest crawl. ``answers`` is a table scan."""
+    latest = answers.groupBy("pdt_id").agg(F.max("crawled_at").alias("crawled_at"))
+    position = F.monotonically_increasing_id()
+    return lookup_join(answers, latest, latest.columns, [position], "left_semi").distinct()
 
 
 def newest_fetches(surveys: DataFrame, *also_by: str) -> DataFrame:
     """Each product's newest row of ``extract_surveys``. Works on streams too."""
     fetch = F.struct("fetch_id", "fetched_at", "answers", "reason")
-    newest = F.max_by(fetch, F.struct("fetched_at", "fetch_id"))
-    return surveys.groupBy("pdt_id", *also_by).agg(newest.alias("newest")).select("pdt_id", "newest.*")
+    newest = F.max_by(fetch, F.struct("fetched_at", "fetch_id")).alias("newest")
+    return surveys.groupBy("pdt_id", *also_by).agg(newest).select("pdt_id", "newest.*")
 
 
 def survey_changes(stored: DataFrame, surveys: DataFrame) -> DataFrame:

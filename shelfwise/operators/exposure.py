@@ -47,7 +47,7 @@ def concentration(products: DataFrame) -> DataFrame:
 
     n_products, n_listings = F.sum(count), F.sum(level * count)
     in_top = at_level(TOP_PRODUCTS - F.col("above"))
-    for_half = at_level(F.ceil((F.col("half") - F.col("listings_above")) / F.greatest(level, F.lit(1))))
+    for_half = at_level(F.expr("ceil((half - listings_above) / greatest(level, 1))"))
     differences = (level * count).cast("double") * (F.col("below") - F.col("above"))
     return ranked.agg(
         F.coalesce(n_products, F.lit(0)).alias("n_products"),
@@ -81,7 +81,8 @@ def top_shares(counts: DataFrame, group: str, measure: str, share: str) -> DataF
     placed = counts.withColumn("place", F.row_number().over(ranking))
     totals = counts.groupBy(group).agg(F.sum(F.col(measure).cast("double")).alias("total"))
     top = placed.where(F.col("place") <= TOP_PRODUCTS).join(totals, group, "left")
-    return top.select(group, "place", "pdt_id", measure, F.try_divide(measure, "total").alias(share))
+    fraction = F.try_divide(measure, "total").alias(share)
+    return top.select(group, "place", "pdt_id", measure, fraction)
 
 
 def weekly_leaders(listings: DataFrame) -> DataFrame:

@@ -37,6 +37,8 @@ PERCENT = "em"
 # Whole pages are parsed in slices of about this size, which bounds a task's memory.
 SLICE_BYTES = 4 << 20
 
+_FAILED = "html IS NULL AS failed"
+
 
 def parse_pages(
     pages: DataFrame, ddl: str, read: Callable[[Pages], Sequence], keep_html: bool = False
@@ -101,16 +103,20 @@ def _read_cards(pages: Pages) -> list[pa.Array]:
     return [pages.per_page(cards, fields)]
 
 
-def extract_cards(listing_pages: DataFrame) -> DataFrame:
-    """One row per card, and one for each page without cards. Bad rows carry a ``reason``.
+def parse_listing_pages(listing_pages: DataFrame) -> DataFrame:
+    """One row per fetch, with the raw text of its ``cards`` and whether it ``failed``.
 
     Fields are looked up within their card, so a missing one never shifts the others.
     """
-    pages = parse_pages(
-        listing_pages.selectExpr("fetch_id", "url", "fetched_at", "html", "html IS NULL AS failed"),
+    return parse_pages(
+        listing_pages.selectExpr("fetch_id", "url", "fetched_at", "html", _FAILED),
         "cards array<struct<href string, name string, brand string, price string, reviews string>>",
         _read_cards,
     )
+
+
+def list_cards(pages: DataFrame) -> DataFrame:
+    """A typed row per card of parsed pages, or per page without any. Bad ones get a reason."""
     cards = pages.select("*", F.posexplode_outer("cards").alias("card_pos", "card")).select(
         "fetch_id",
         "card_pos",
@@ -132,6 +138,11 @@ def extract_cards(listing_pages: DataFrame) -> DataFrame:
     return cards.withColumn("reason", reason).drop("failed")
 
 
+def extract_cards(listing_pages: DataFrame) -> DataFrame:
+    """The rows of ``list_cards`` for every fetch."""
+    return list_cards(parse_listing_pages(listing_pages))
+
+
 def accepted_cards(cards: DataFrame) -> DataFrame:
     """The rows of ``extract_cards`` that are product listings."""
     return cards.where(F.isnotnull("pdt_id")).drop("url", "href", "reason")
@@ -161,7 +172,8 @@ def count_cards(listing_pages: DataFrame) -> DataFrame:
 def _read_field_lists(pages: Pages) -> list[pa.Array]:
     *fields, boxes = map(pages.select, (NAME, BRAND, PRICE, REVIEW_BOX))
     texts = [pages.per_page(found, pages.text(found)) for found in fields]
-    contents = _structs(n_nodes=pages.child_counts(boxes), text=pages.first_text(boxes, REVIEW_COUNT))
+    counts = pages.first_text(boxes, REVIEW_COUNT)
+    contents = _structs(n_nodes=pages.child_counts(boxes), text=counts)
     return [*_read_links(pages), *texts, pages.per_page(boxes, contents)]
 
 
@@ -195,7 +207,7 @@ def audit_field_counts(listing_pages: DataFrame) -> DataFrame:
     """Per fetch, how many cards and fields of each kind it shows, and whether they line up."""
     fields = {"n_names": NAME, "n_brands": BRAND, "n_prices": PRICE, "n_boxes": REVIEW_BOX}
     counted = parse_pages(
-        listing_pages.selectExpr("fetch_id", "html", "html IS NULL AS failed"),
+        listing_pages.selectExpr("fetch_id", "html", _FAILED),
         ", ".join(["links array<string>", *(f"{name} int" for name in fields)]),
         lambda pages: [*_read_links(pages), *map(pages.count, fields.values())],
     )
@@ -231,8 +243,9 @@ def extract_surveys(product_pages: DataFrame) -> DataFrame:
     A page with any defect is rejected whole, since part of a survey would give wrong scores.
     """
     pages = parse_pages(
-        product_pages.selectExpr("fetch_id", "pdt_id", "fetched_at", "html", "html IS NULL failed"),
-        "titled array<boolean>, texts array<struct<question string, response string, share string>>",
+        product_pages.selectExpr("*", _FAILED),
+        "titled array<boolean>,"
+        " texts array<struct<question string, response string, share string>>",
         _read_surveys,
     )
     answers = F.transform(
@@ -250,14 +263,8 @@ def extract_surveys(product_pages: DataFrame) -> DataFrame:
         .when(F.exists("texts.share", F.isnull), "no_percent")
         .when(~F.forall("texts.share", is_percent), "bad_percent")
     )
-    return pages.select(
-        "fetch_id",
-        "pdt_id",
-        "fetched_at",
-        F.size("texts").alias("n_answers"),
-        answers.alias("answers"),
-        reason.alias("reason"),
-    )
+    added = {"n_answers": F.size("texts"), "answers": answers, "reason": reason}
+    return pages.withColumns(added).drop("titled", "texts")
 
 
 def is_answered() -> Column:

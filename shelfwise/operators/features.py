@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numeric import one_hot, truncate
-from shelfwise.operators.answers import KNOWN_RESPONSES, answered_topic, is_clean, topic_values
+from shelfwise.operators.answers import KNOWN_RESPONSES, topic_values
 from shelfwise.vocabulary import (
     RESPONSE_SCORES,
     SCORES,
@@ -19,14 +19,14 @@ from shelfwise.vocabulary import (
 )
 
 
-def first_answers(answers: DataFrame) -> DataFrame:
+def first_answers(answers: DataFrame, *also_by: Column) -> DataFrame:
     """Per product and topic, the time, position and value of the first usable answer.
 
     The minimum of these structs can be merged across batches, and works on streams too.
     """
     answer = F.struct("crawled_at", "response_pos", "value")
     firsts = [F.min(F.when(F.col("topic") == topic, answer)).alias(topic) for topic in TOPICS]
-    return topic_values(answers).groupBy("pdt_id").agg(*firsts)
+    return topic_values(answers).groupBy("pdt_id", *also_by).agg(*firsts)
 
 
 def values_of(firsts: DataFrame) -> DataFrame:
@@ -83,10 +83,10 @@ def build_total_features(listings: DataFrame, answers: DataFrame) -> DataFrame:
 
     Each response counts once per topic, so stored copies of a survey don't raise a score.
     """
-    choices = answers.select(
+    choices = topic_values(answers).select(
         "pdt_id",
         "crawled_at",
-        F.array_position(F.lit(list(TOPICS)), F.when(is_clean(), answered_topic())).alias("topic"),
+        F.array_position(F.lit(list(TOPICS)), F.col("topic")).alias("topic"),
         F.array_position(F.lit(list(KNOWN_RESPONSES)), F.col("response")).alias("choice"),
         "response_percent",
     )
@@ -95,7 +95,8 @@ def build_total_features(listings: DataFrame, answers: DataFrame) -> DataFrame:
         _commonest_skin_type().alias("skin_type"),
     )
     newest = crawls.groupBy("pdt_id").agg(F.max_by(F.struct(*TOPICS), "crawled_at").alias("survey"))
-    return encode_features(newest.select("pdt_id", "survey.*").join(mean_prices(listings), "pdt_id"))
+    values = newest.select("pdt_id", "survey.*")
+    return encode_features(values.join(mean_prices(listings), "pdt_id"))
 
 
 def missing_features(listings: DataFrame, answers: DataFrame) -> DataFrame:

@@ -3,58 +3,62 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.dates import utc_week_start
 from shelfwise.operators.features import encode_features, first_answers, values_of
 from shelfwise.sources import schemas
 from shelfwise.sources.tables import StoredTable
 from shelfwise.vocabulary import TOPICS
 
 _FIRST_ANSWER = "struct<crawled_at timestamp, response_pos int, value double>"
+_SUMMARY_KEY = ["pdt_id", "week"]
 _SUMMARIES = ", ".join(
     [
-        "pdt_id string, increment string, price_sum double, n_prices bigint",
+        "pdt_id string, week date, updated_by string, price_sum double, n_prices bigint",
         *(f"{topic} {_FIRST_ANSWER}" for topic in TOPICS),
     ]
 )
 _FEATURES = f"{schemas.PRODUCT_FEATURES}, inserted_by string, updated_by string"
 
 
+def weekly_summaries(listings: DataFrame, answers: DataFrame) -> DataFrame:
+    """For each product and week with any row, all that the features need to know of that week."""
+    week = utc_week_start(F.col("crawled_at")).alias("week")
+    prices = listings.groupBy("pdt_id", week).agg(
+        F.sum(F.col("price").cast("double")).alias("price_sum"), F.count("price").alias("n_prices")
+    )
+    return prices.join(first_answers(answers, week), _SUMMARY_KEY, "full")
+
+
 class IncrementalFeatures:
-    """The feature table in ``folder``, beside one summary row per product and increment."""
+    """The feature table in ``folder``, beside the weekly summaries from which it is merged."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.summaries = StoredTable(
-            spark, f"{folder}/feature_summaries", _SUMMARIES, key=["pdt_id", "increment"]
-        )
-        self.features = StoredTable(spark, f"{folder}/current_features", _FEATURES, key=["pdt_id"])
+        self.summaries = StoredTable(spark, f"{folder}/weekly_summaries", _SUMMARIES, _SUMMARY_KEY)
+        self.features = StoredTable(spark, f"{folder}/current_features", _FEATURES, ["pdt_id"])
 
     def absorb(self, increment: str, listings: DataFrame, answers: DataFrame) -> None:
         """Upsert the features of the products that the named increment concerns.
 
-        Different increments must not share rows. Absorbing one again, even after it has grown,
-        replaces its earlier summaries, so no price is ever counted twice.
+        The increment must hold all rows so far of the weeks that it covers. Their summaries are
+        replaced, so increments may be repeated or overlap and no price is ever counted twice.
         """
-        prices = listings.groupBy("pdt_id").agg(
-            F.sum(F.col("price").cast("double")).alias("price_sum"),
-            F.count("price").alias("n_prices"),
-        )
-        surveyed = answers.select("pdt_id").distinct().join(first_answers(answers), "pdt_id", "left")
-        self.summaries.upsert(
-            prices.join(surveyed, "pdt_id", "full").withColumn("increment", F.lit(increment))
-        )
+        name = F.lit(increment)
+        self.summaries.upsert(weekly_summaries(listings, answers).withColumn("updated_by", name))
         stored = self.features.read().select("pdt_id", "inserted_by")
-        origin = {
-            "inserted_by": F.coalesce("inserted_by", F.lit(increment)),
-            "updated_by": F.lit(increment),
-        }
-        touched = self._recompute(increment)
-        self.features.upsert(touched.join(stored, "pdt_id", "left").withColumns(origin))
+        touched = self._merge_weeks(increment).join(stored, "pdt_id", "left")
+        origin = {"inserted_by": F.coalesce("inserted_by", name), "updated_by": name}
+        self.features.upsert(touched.withColumns(origin))
 
-    def _recompute(self, increment: str) -> DataFrame:
-        """Merge the summaries of all increments for the products that one of them concerns."""
-        merged = self.summaries.read().groupBy("pdt_id").agg(
-            F.max(F.col("increment") == increment).alias("touched"),
-            F.try_divide(F.sum("price_sum"), F.sum("n_prices")).alias("price"),
-            *(F.min(topic).alias(topic) for topic in TOPICS),
+    def _merge_weeks(self, increment: str) -> DataFrame:
+        """Features from all weeks, for the products of which the increment has written any."""
+        merged = (
+            self.summaries.read()
+            .groupBy("pdt_id")
+            .agg(
+                F.max(F.col("updated_by") == increment).alias("touched"),
+                F.try_divide(F.sum("price_sum"), F.sum("n_prices")).alias("price"),
+                *(F.min(topic).alias(topic) for topic in TOPICS),
+            )
         )
         return encode_features(values_of(merged.where("touched")))
 

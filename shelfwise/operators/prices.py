@@ -78,7 +78,7 @@ def brand_price_quartiles(listings: DataFrame) -> DataFrame:
 
 
 def product_brands(listings: DataFrame) -> DataFrame:
-    """Each product's latest brand, with case, padding and Unicode form evened out, and its reviews."""
+    """Each product's reviews and latest brand, with case, padding and Unicode form evened out."""
     spelling = F.nullif(strip_space(F.col("brand_name")), F.lit(""))
     spellings = listings.groupBy("pdt_id", spelling.alias("brand")).agg(
         (-F.unix_micros(F.max("crawled_at"))).alias("age"), F.max("review_num").alias("n_reviews")

@@ -108,6 +108,6 @@ def implausible_questions(answers: DataFrame) -> DataFrame:
 
 
 def merge_copies(rows: DataFrame) -> DataFrame:
-    """Merge rows that are equal but for ``n_copies``, which is summed. Doing so twice is harmless."""
+    """Merge rows that are equal but for ``n_copies``, which is summed. A repeat is harmless."""
     content = [name for name in rows.columns if name != "n_copies"]
     return rows.groupBy(content).agg(F.sum("n_copies").alias("n_copies"))

@@ -21,11 +21,11 @@ MAX_HOT_KEYS = 10_000
 
 
 def _hot_keys(work: DataFrame, rows_per_lane: int) -> DataFrame | None:
-    """Turn each key's ``_work``, its number of joined rows, into ``_lanes``; None if none is hot."""
+    """The ``_lanes`` of each key with too much ``_work``, in joined rows; None if none has."""
     spark = work.sparkSession
     lanes = F.least(F.ceil(F.col("_work") / rows_per_lane), F.lit(shuffle_width(spark)))
-    busiest = work.where(F.col("_work") > rows_per_lane).orderBy(F.desc("_work")).limit(MAX_HOT_KEYS)
-    hot = busiest.withColumn("_lanes", lanes).drop("_work").toArrow()
+    busiest = work.where(F.col("_work") > rows_per_lane).orderBy(F.desc("_work"))
+    hot = busiest.limit(MAX_HOT_KEYS).withColumn("_lanes", lanes).drop("_work").toArrow()
     return F.broadcast(spark.createDataFrame(hot)) if hot.num_rows else None
 
 
@@ -38,18 +38,19 @@ def _in_lanes(
     lanes = F.coalesce("_lanes", F.lit(1))
     own = F.when(dealt, F.array(F.pmod("_salt", lanes))).otherwise(F.sequence(F.lit(0), lanes - 1))
     marked = rows.withColumns({"_key": F.xxhash64(*keys), "_salt": salt}).join(hot, "_key", "left")
-    return marked.select(*rows.columns, F.explode(own).alias(LANE))
+    # A broadcast join could leave all lanes of a key in the task that reads its few partners.
+    return marked.select(*rows.columns, F.explode(own).alias(LANE)).hint("merge")
 
 
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    row_id: Sequence[str],
+    row_id: Sequence[Column | str],
     how: str = "left",
     rows_per_lane: int = ROWS_PER_LANE,
 ) -> DataFrame:
-    """Left or inner join of ``rows``, skewed on ``keys``, to a ``lookup`` with few rows per key.
+    """Left, semi or inner join of skewed ``rows`` to a ``lookup`` that has few rows per key.
 
     The ``row_id`` columns tell the rows of one key apart. The keys of ``rows`` are counted first.
     """
@@ -77,7 +78,7 @@ def salt_both_sides(
     )
     hot = _hot_keys(work, rows_per_lane)
     position = F.xxhash64(F.monotonically_increasing_id())
-    left = _in_lanes(left, keys, hot, F.col("_deal_left"), position)
-    right = _in_lanes(right, keys, hot, ~F.col("_deal_left"), position)
-    # A broadcast join would leave all lanes of a key in the task that reads its few partner rows.
-    return (left if hot is None else left.hint("merge")), right
+    return (
+        _in_lanes(left, keys, hot, F.col("_deal_left"), position),
+        _in_lanes(right, keys, hot, ~F.col("_deal_left"), position),
+    )

@@ -1,6 +1,6 @@
 """Jobs that turn a stored crawl into listings and survey answers."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import crawl, current, extraction
 from shelfwise.operators.skew import lookup_join
-from shelfwise.session import cached, checkpointed, concurrently, output_folder
+from shelfwise.session import cached, concurrently, output_folder
 from shelfwise.sources import filesystem, schemas
 from shelfwise.sources.inputs import read_pages, read_table, table_path
 from shelfwise.sources.page_files import read_page_files
@@ -17,7 +17,7 @@ from shelfwise.sources.tables import StoredTable
 CRAWL_TABLES = ("crawl_plan", "listing_pages", "product_pages")
 
 _REJECTED_CARDS = "fetch_id bigint, url string, card_pos int, href string, reason string"
-_UNUSABLE_PAGES = "url string, fetch_id bigint, card_pos int, reason string"
+_UNUSABLE_PAGES = "url string, fetch_id bigint, reason string"
 
 
 def _unseen(rows: DataFrame, table: StoredTable) -> DataFrame:
@@ -88,50 +88,34 @@ class Catalog(NamedTuple):
 
 
 def _store_stage(
-    table: StoredTable, tag: str, fetches: DataFrame, parsed: DataFrame, accepted: DataFrame
+    table: StoredTable, tag: str, parsed: DataFrame, accept: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Store ``accepted`` in ``table``, after storing beside it what could not be used and why."""
-    unfetched = fetches.where(F.isnull("fetch_id")).select("url", F.col("status").alias("reason"))
-    unusable = parsed.where(F.isnotnull("reason")).unionByName(unfetched, allowMissingColumns=True)
+    """Store what ``accept`` keeps of ``parsed``, after storing beside it what could not be used."""
+    reason = F.when(F.isnull("fetch_id"), "not_fetched").otherwise(F.col("reason"))
     quarantine = StoredTable(table.spark, f"{table.path}_unusable", _UNUSABLE_PAGES)
-    with cached(parsed):
-        quarantine.rebuild(tag, lambda: unusable)
-        table.rebuild(tag, lambda: accepted)
-
-
-def _collect_listings(spark: SparkSession, data_dir: str, table: StoredTable, tag: str) -> None:
-    urls = crawl.planned_urls(read_table(spark, data_dir, "crawl_plan")).select("url").distinct()
-    fetches = checkpointed(crawl.look_up_fetches(urls, read_table(spark, data_dir, "listing_pages")))
-    pages = read_pages(spark, data_dir, "listing_pages").join(fetches, "fetch_id", "left_semi")
-    cards = extraction.extract_cards(pages)
-    _store_stage(table, tag, fetches, cards, extraction.accepted_cards(cards))
-
-
-def _collect_answers(
-    spark: SparkSession, data_dir: str, listings: DataFrame, table: StoredTable, tag: str
-) -> None:
-    urls = listings.select("pdt_id").distinct().withColumn("url", crawl.product_url())
-    fetches = checkpointed(crawl.look_up_fetches(urls, read_table(spark, data_dir, "product_pages")))
-    pages = read_pages(spark, data_dir, "product_pages").drop("pdt_id")
-    surveys = extraction.extract_surveys(
-        pages.join(fetches.select("fetch_id", "pdt_id"), "fetch_id")
-    ).withColumns({"url": crawl.product_url(), "card_pos": F.lit(None).cast("int")})
-    _store_stage(table, tag, fetches, surveys, extraction.accepted_answers(surveys))
+    with cached(parsed.withColumn("reason", reason)) as rows:
+        quarantine.rebuild(tag, lambda: rows.where(F.isnotnull("reason")))
+        table.rebuild(tag, lambda: accept(rows))
 
 
 def collect_catalog(spark: SparkSession, data_dir: str, folder: str) -> Catalog:
     """Store the cards of the planned listing pages and the answers on their products' pages.
 
-    Only the latest successful fetch of each URL is parsed. A stage that was finished for the same
+    Only the latest successful fetch of each URL counts. A stage that was finished for the same
     crawl is not run again; a crawl that has changed replaces the tables.
     """
     tag = filesystem.fingerprint(spark, *(table_path(data_dir, name) for name in CRAWL_TABLES))
     listings = StoredTable(spark, f"{folder}/catalog_listings", schemas.FETCHED_LISTINGS)
     answers = StoredTable(spark, f"{folder}/catalog_answers", schemas.FETCHED_ANSWERS)
     if not listings.is_built(tag):
-        _collect_listings(spark, data_dir, listings, tag)
+        urls = crawl.planned_urls(read_table(spark, data_dir, "crawl_plan")).select("url")
+        pages = extraction.parse_listing_pages(read_pages(spark, data_dir, "listing_pages"))
+        cards = extraction.list_cards(crawl.latest_pages(urls.distinct(), pages))
+        _store_stage(listings, tag, cards, extraction.accepted_cards)
     if not answers.is_built(tag):
-        _collect_answers(spark, data_dir, listings.read(), answers, tag)
+        urls = listings.read().select("pdt_id").distinct().withColumn("url", crawl.product_url())
+        pages = extraction.extract_surveys(read_pages(spark, data_dir, "product_pages"))
+        _store_stage(answers, tag, crawl.latest_pages(urls, pages), extraction.accepted_answers)
     return Catalog(listings.read(), answers.read(), tag)
 
 
@@ -182,7 +166,7 @@ def extract_elements(
 
 
 def extract_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of ``load_listings``: every card and cardless page, with a ``reason`` if it is bad."""
+    """A dry run of ``load_listings``: every card and cardless page; bad ones have a reason."""
     return extraction.extract_cards(read_pages(spark, data_dir, "listing_pages"))
 
 

@@ -69,7 +69,7 @@ def exposure_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommendation_coverage(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """How much of the labelled catalog gets shown, and how evenly: listings beside recommendations."""
+    """How much of the labelled catalog listings and recommendations each show, and how evenly."""
     labelled = read_table(spark, data_dir, "labeled_products")
     channels = {
         "listings": read_table(spark, data_dir, "products"),

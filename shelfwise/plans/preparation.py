@@ -1,6 +1,6 @@
 """Jobs that turn stored listings and survey answers into product features."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,10 +14,12 @@ from shelfwise.sources import schemas
 from shelfwise.sources.inputs import read_all_tables, read_table, run_sql
 from shelfwise.sources.tables import StoredTable
 
-LAST_WEEK = datetime(2025, 3, 24, tzinfo=UTC)
+LAST_WEEK = date(2025, 3, 24)
 
+# Survey rows compress fiftyfold, so without the hint Spark would broadcast millions of them.
 _LISTINGS_WITH_ANSWERS = f"""
-    SELECT pdt_id, product_name, brand_name, price, review_num,
+    SELECT /*+ MERGE(salted_review_detail) */
+           pdt_id, product_name, brand_name, price, review_num,
            review_detailquestion, response, response_percent
     FROM salted_products JOIN salted_review_detail USING (pdt_id, {LANE})
 """
@@ -33,7 +35,9 @@ def sql_query(spark: SparkSession, data_dir: str, sql: str) -> DataFrame:
     return run_sql(spark, sql, read_all_tables(spark, data_dir))
 
 
-def join_reviews(spark: SparkSession, data_dir: str, sql: str = _LISTINGS_WITH_ANSWERS) -> DataFrame:
+def join_reviews(
+    spark: SparkSession, data_dir: str, sql: str = _LISTINGS_WITH_ANSWERS
+) -> DataFrame:
     """Every stored listing beside every survey answer of its product, or the result of ``sql``.
 
     The text can name ``products`` and ``review_detail``. Their ``salted_`` twins join to the same
@@ -60,7 +64,9 @@ def pivot_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.pivot_first_values(read_table(spark, data_dir, "review_detail"))
 
 
-def product_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def product_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Replace the stored table of nine features per product, and return it."""
     path = f"{output_folder(spark, output_dir)}/features"
     table = StoredTable(spark, path, schemas.PRODUCT_FEATURES)
@@ -80,20 +86,18 @@ def head_rows(spark: SparkSession, data_dir: str, n_rows: int = 20) -> DataFrame
 
 
 def refresh_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = LAST_WEEK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: date = LAST_WEEK
 ) -> DataFrame:
-    """Bring the stored features up to date with the rows crawled since ``cutoff``.
+    """Bring the stored features up to date with the crawls from the UTC week of ``since`` on.
 
-    The rows before the cutoff are read only if the table is yet to be built, so an output folder
-    keeps its cutoff. ``outcome`` says whether a product was inserted, refreshed or kept.
+    Earlier rows are read only if the table is yet to be built. ``outcome`` says whether a product
+    was inserted, refreshed or kept.
     """
     table = IncrementalFeatures(spark, output_folder(spark, output_dir))
     crawled = read_crawled(spark, data_dir)
-    is_recent = F.col("crawled_at") >= F.lit(cutoff)
-    history, increment = f"before {cutoff.isoformat()}", f"since {cutoff.isoformat()}"
+    monday = since - timedelta(days=since.weekday())
+    is_recent = F.col("crawled_at") >= datetime.combine(monday, time(), UTC)
     if not table.features.exists():
-        table.absorb(history, *(rows.where(~is_recent) for rows in crawled))
-    elif not table.summaries.read().where(~F.col("increment").isin(history, increment)).isEmpty():
-        raise ValueError(f"the features in {output_dir} were built with another cutoff")
-    table.absorb(increment, *(rows.where(is_recent) for rows in crawled))
-    return table.outcomes(increment)
+        table.absorb("first build", *(rows.where(~is_recent) for rows in crawled))
+    table.absorb(f"since {monday}", *(rows.where(is_recent) for rows in crawled))
+    return table.outcomes(f"since {monday}")

@@ -17,7 +17,8 @@ SELECT DISTINCT *,
             WHEN stickiness IS NULL THEN 'stickiness'
             WHEN scent IS NULL THEN 'scent'
             WHEN price IS NULL OR NOT isfinite(price) THEN 'price'
-            WHEN coalesce(skin_type, '') NOT IN ('건성', '지성', '복합성', '민감성') THEN 'skin_type'
+            WHEN coalesce(skin_type, '') NOT IN ('건성', '지성', '복합성', '민감성')
+                THEN 'skin_type'
        END AS problem
 FROM shopper_requests
 """

@@ -1,5 +1,6 @@
 """Sessions, the shared working folder, and control over caching and parallelism."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -19,22 +20,26 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Pages and survey rows compress tenfold and more, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
-    # Model fitting runs many short Python tasks, for which TCP handshakes are a large cost.
-    "spark.python.unix.domain.socket.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# On one machine tasks are short, so their number and the cost of starting each one matter most.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+    "spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower(),
+}
 
-SPREAD_BELOW_BYTES_PER_CORE = 16 << 20
+MIN_BYTES_PER_CORE = 16 << 20
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session tuned for these jobs. They run in any other session as well."""
-    builder = SparkSession.builder.appName("shelfwise")
+    builder = SparkSession.builder.appName("shelfwise").config(map=DEFAULT_SETTINGS)
     if master:
-        builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+        builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local") else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -84,15 +89,19 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(core_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def fills_all_cores(rows: DataFrame) -> bool:
+    """Whether Spark estimates ``rows`` to be large enough to give each core a partition."""
+    n_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return n_bytes >= core_count(rows.sparkSession) * MIN_BYTES_PER_CORE
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Give every core a share of rows that are few in bytes but costly to process.
 
-    Spark sizes partitions by bytes, and would leave such rows to one or two tasks. Rows that it
-    estimates to fill all cores anyway are not shuffled.
+    Spark sizes partitions by bytes, and would leave such rows to one or two tasks. A large input
+    is not shuffled.
     """
-    cores = core_count(rows.sparkSession)
-    n_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return rows.repartition(cores, key) if n_bytes < cores * SPREAD_BELOW_BYTES_PER_CORE else rows
+    return rows if fills_all_cores(rows) else rows.repartition(core_count(rows.sparkSession), key)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:

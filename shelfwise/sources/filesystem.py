@@ -31,11 +31,12 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
 
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:
-    """A short token that changes when files under ``paths`` are added, removed or rewritten."""
-    digest = hashlib.sha256()
+    """A short token that changes with the number or the size of the files under ``paths``."""
+    facts = []
     for path in paths:
         system, location = _locate(spark, path)
-        content = system.getContentSummary(location)
-        changed_at = system.getFileStatus(location).getModificationTime()
-        digest.update(repr((path, content.getFileCount(), content.getLength(), changed_at)).encode())
-    return digest.hexdigest()[:16]
+        content, status = system.getContentSummary(location), system.getFileStatus(location)
+        # Object stores make up a new modification time for a folder whenever they are asked.
+        changed_at = status.getModificationTime() if status.isFile() else None
+        facts.append((path, content.getFileCount(), content.getLength(), changed_at))
+    return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]

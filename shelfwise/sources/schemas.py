@@ -24,7 +24,9 @@ PRODUCT_SEGMENTS = f"{PRODUCT_FEATURES}, cluster int"
 INPUT_TABLES = {
     "crawl_plan": "category_id bigint, base_url string, first_page int, last_page int",
     "listing_pages": "fetch_id bigint, url string, page int, fetched_at timestamp, html string",
-    "product_pages": "fetch_id bigint, url string, pdt_id string, fetched_at timestamp, html string",
+    "product_pages": (
+        "fetch_id bigint, url string, pdt_id string, fetched_at timestamp, html string"
+    ),
     "pages": "page_id bigint, url string, html string",
     "products": LISTINGS,
     "review_detail": ANSWERS,

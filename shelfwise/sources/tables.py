@@ -95,7 +95,8 @@ class StoredTable:
         changes = upserted = self._scan(later)
         if len(later) > 1:
             numbered = reduce(DataFrame.union, map(self._scan_numbered, later))
-            upserted = numbered.where("_upsert").groupBy(self.key).agg(F.max("_write").alias("_last"))
+            last_write = F.max("_write").alias("_last")
+            upserted = numbered.where("_upsert").groupBy(self.key).agg(last_write)
             changes = numbered.join(upserted, self.key, "left").where("_write >= nvl(_last, 0)")
         untouched = base.join(upserted.select(self.key), self.key, "left_anti")
         return untouched.select(self.schema.names).union(changes.select(self.schema.names))

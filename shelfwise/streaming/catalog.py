@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import extraction, features
 from shelfwise.operators.current import newest_fetches
-from shelfwise.session import cached, output_folder, shuffle_width
+from shelfwise.session import cached, core_count, fills_all_cores, output_folder
 from shelfwise.sources import schemas
 from shelfwise.sources.inputs import read_table
 from shelfwise.sources.tables import StoredTable
@@ -13,8 +13,11 @@ from shelfwise.streaming.runner import Pace
 
 
 def _pages(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
-    """A batch is often a single file, so its pages are shared out before they are parsed."""
-    return pace.read(spark, data_dir, name).repartition(shuffle_width(spark), "fetch_id")
+    """The stream of pages, shared out among the cores unless the table is large enough itself."""
+    pages = pace.read(spark, data_dir, name)
+    if fills_all_cores(read_table(spark, data_dir, name)):
+        return pages
+    return pages.repartition(core_count(spark), "fetch_id")
 
 
 def stream_current_catalog(

@@ -109,7 +109,7 @@ def _card(draw: random.Random) -> str:
     count = draw.choice(["12", "3,400", "999+", ""])
     fields = [
         draw.choice(['<div class="brand">B&amp;B</div>', "<DIV CLASS=brand>가나&nbsp;</DIV>"]),
-        draw.choice(["<div class='product ellipsis'> Cream <b>Rich</div>", '<div class="ellipsis"></div>']),
+        draw.choice(["<div class='x ellipsis'> Cream <b>Rich</div>", "<div class=ellipsis></div>"]),
         f'<span class="no_discount_price">1</span><span class="discount_price">{price}</span>',
         draw.choice(
             [

@@ -135,8 +135,8 @@ def survey(fetch: dict) -> tuple[str | None, list[tuple]]:
         if applies:
             return reason, []
     return None, [
-        (fetch["fetch_id"], pos, fetch["pdt_id"], *texts[:2], float(percent[1]), fetch["fetched_at"])
-        for pos, (texts, percent) in enumerate(zip(found, percents, strict=True))
+        (fetch["fetch_id"], pos, fetch["pdt_id"], *texts[:2], float(share[1]), fetch["fetched_at"])
+        for pos, (texts, share) in enumerate(zip(found, percents, strict=True))
     ]
 
 

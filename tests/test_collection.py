@@ -38,21 +38,24 @@ def test_a_handwritten_listing_page(spark, tmp_path):
 def test_load_listings(spark, any_dir, tmp_path):
     loaded = collection.load_listings(spark, any_dir, str(tmp_path))
     assert_same_rows(loaded, slow_pages.all_cards(any_dir))
-    earlier = stored(spark, tmp_path, "listings", schemas.FETCHED_LISTINGS).where("fetch_id IS NULL")
-    assert_same_rows(earlier.drop("fetch_id", "card_pos"), tuples(any_dir, "products"))
+    table = stored(spark, tmp_path, "listings", schemas.FETCHED_LISTINGS)
+    earlier = table.where("fetch_id IS NULL").drop("fetch_id", "card_pos")
+    assert_same_rows(earlier, tuples(any_dir, "products"))
     rejected = []
-    for fetch in table_rows(any_dir, "listing_pages"):
-        ids = list(map(slow_pages.product_id, slow_pages.card_elements(slow_pages.parse(fetch["html"]))))
-        rejected += [(fetch["fetch_id"], pos, "no_product_id") for pos, id_ in enumerate(ids) if not id_]
-        if not ids:
-            rejected += [(fetch["fetch_id"], None, "no_html" if fetch["html"] is None else "no_cards")]
+    for fetch_id, *_, html in tuples(any_dir, "listing_pages"):
+        cards = slow_pages.card_elements(slow_pages.parse(html))
+        for pos, card in enumerate(cards):
+            if not slow_pages.product_id(card):
+                rejected.append((fetch_id, pos, "no_product_id"))
+        if not cards:
+            rejected.append((fetch_id, None, "no_html" if html is None else "no_cards"))
     fields = "fetch_id bigint, card_pos int, reason string"
     assert_same_rows(stored(spark, tmp_path, "rejected_cards", fields), rejected)
 
 
 def rejected_pages(data_dir):
     verdicts = ((f, slow_pages.survey(f)[0]) for f in table_rows(data_dir, "product_pages"))
-    return [(f["fetch_id"], f["pdt_id"], f["fetched_at"], reason) for f, reason in verdicts if reason]
+    return [(f["fetch_id"], f["pdt_id"], f["fetched_at"], why) for f, why in verdicts if why]
 
 
 def test_load_surveys(spark, any_dir, tmp_path):
@@ -93,7 +96,8 @@ def test_ingest_catalog(spark, any_dir, tmp_path):
         for page in range(first, last + 1)
     }
     listing_pages = latest_fetches(any_dir, "listing_pages")
-    cards = [c for url in planned & set(listing_pages) for c in slow_pages.cards(listing_pages[url])]
+    fetched = [fetch for url, fetch in listing_pages.items() if url in planned]
+    cards = [card for fetch in fetched for card in slow_pages.cards(fetch)]
     surveys = defaultdict(lambda: ("unfetched", []))
     for url, fetch in latest_fetches(any_dir, "product_pages").items():
         surveys[url] = slow_pages.survey(fetch)
@@ -140,7 +144,8 @@ FIELDS = "div.ellipsis", "div.brand", "span.discount_price", "div.review_box"
 
 def test_zip_by_position(spark, any_dir):
     def reviews(box):
-        return 0 if len(box.children) == 1 else slow_pages.number(box.first_text("div.review_count"))
+        shown = slow_pages.number(box.first_text("div.review_count"))
+        return 0 if len(box.children) == 1 else shown
 
     expected = []
     for fetch in table_rows(any_dir, "listing_pages"):
@@ -153,7 +158,7 @@ def test_zip_by_position(spark, any_dir):
             [slow_pages.number(price.text) for price in prices],
             map(reviews, boxes),
         )
-        expected += [(fetch["fetch_id"], pos, *row) for pos, row in enumerate(entries)][: len(names)]
+        expected += [(fetch["fetch_id"], pos, *row) for pos, row in zip(range(len(names)), entries)]
     assert_same_rows(collection.zip_by_position(spark, any_dir), expected)
 
 

@@ -14,7 +14,7 @@ def listings_of(data_dir):
 
 
 def test_quartiles_have_about_the_right_rank(spark, data_dir):
-    prices = listings_of(data_dir).dropna(subset=["brand_name", "price"]).groupby("brand_name")["price"]
+    prices = listings_of(data_dir).dropna(subset="price").groupby("brand_name")["price"]
     result = merchandising.brand_price_quantiles_approx(spark, data_dir).collect()
     assert {row.brand_name: row.n_listings for row in result} == prices.size().to_dict()
     for brand, n_listings, *quartiles in result:

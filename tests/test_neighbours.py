@@ -93,9 +93,10 @@ def test_slack_bounds_every_distance(spark, shop_dir, broadcast_rows):
 
 
 def test_filter_counts_are_exact(spark, data_dir, broadcast_rows):
-    tables = (read_table(spark, data_dir, name) for name in ("shopper_requests", "labeled_products"))
+    requests = read_table(spark, data_dir, "shopper_requests")
+    products = read_table(spark, data_dir, "labeled_products")
     expected = run_duckdb(data_dir, PREFERENCE_FILTER_COUNTS_SQL)
-    assert_same_rows(count_matches(*tables, broadcast_rows), expected)
+    assert_same_rows(count_matches(requests, products, broadcast_rows), expected)
 
 
 def test_approximate_votes_mostly_agree(spark, data_dir):

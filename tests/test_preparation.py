@@ -3,7 +3,15 @@
 import pytest
 
 from shelfwise.plans import preparation, preparation_sql, quality, quality_sql
-from tests.helpers import assert_same_rows, at, rows_of, run_duckdb, stop_during_write, write_tables
+from tests.helpers import (
+    assert_same_rows,
+    at,
+    rows_of,
+    run_duckdb,
+    stop_during_write,
+    table_rows,
+    write_tables,
+)
 
 SURVEYS = {
     "101": {
@@ -21,7 +29,12 @@ SURVEYS = {
         "끈적임": {"없음": 100},
         "향": {"모름": 40, "보통": 60},
     },
-    "103": {"피부타입": {"복합성": 100}, "자극도": {"순함": 100}, "끈적임": {"없음": 100}, "향": {"좋음": 100}},
+    "103": {
+        "피부타입": {"복합성": 100},
+        "자극도": {"순함": 100},
+        "끈적임": {"없음": 100},
+        "향": {"좋음": 100},
+    },
     "999": {"발림성": {"좋음": 100}},
 }
 PRICES = [("101", 30_000), ("102", 20_000), ("102", 25_000), ("103", 45_000), ("104", 9_000)]
@@ -74,7 +87,14 @@ def test_restarts_and_repeats_change_nothing(spark, awkward_dir, tmp_path, job,
     assert_same_rows(job(spark, awkward_dir, folder), expected)
 
 
-def test_overlapping_increments_are_refused(spark, awkward_dir, tmp_path):
-    preparation.refresh_features(spark, awkward_dir, str(tmp_path))
-    with pytest.raises(ValueError, match="cutoff"):
-        preparation.refresh_features(spark, awkward_dir, str(tmp_path), cutoff=at(-24))
+def test_weekly_refreshes_may_overlap(spark, awkward_dir, tmp_path):
+    tables = {name: table_rows(awkward_dir, name) for name in ("products", "review_detail")}
+    for now, since in [(-25, -30), (1, -168), (1_000, 24)]:
+        crawled = {
+            name: [row.values() for row in rows if row["crawled_at"] < at(now)]
+            for name, rows in tables.items()
+        }
+        so_far = write_tables(tmp_path / f"at {now}", **crawled)
+        result = preparation.refresh_features(spark, so_far, str(tmp_path), at(since).date())
+        expected = run_duckdb(so_far, preparation_sql.PRODUCT_FEATURES_SQL)
+        assert_same_rows(result.drop("outcome"), expected)

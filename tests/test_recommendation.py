@@ -58,7 +58,7 @@ def test_a_saved_ensemble_scores_like_a_fresh_one(spark, awkward_dir, tmp_path,
     requests = valid_requests(read_table(spark, awkward_dir, "shopper_requests"))
     fresh = ensemble.VotingEnsemble.fit(experiment).classify(requests)
     recommendation.predict_cluster(spark, awkward_dir, str(tmp_path))
-    monkeypatch.setattr(ensemble.VotingEnsemble, "fit", lambda _: pytest.fail("trained again"))
+    monkeypatch.setattr(ensemble, "fit_logistic", lambda _: pytest.fail("trained again"))
     loaded = recommendation.predict_cluster(spark, awkward_dir, str(tmp_path))
     assert_same_rows(loaded, fresh.select(loaded.columns))
 
@@ -122,7 +122,8 @@ def test_coverage_of_listings_and_recommendations(spark, awkward_dir):
         gini = np.abs(counts[:, None] - counts).sum() / (2 * len(counts) * total)
         for_half = np.searchsorted(counts.cumsum(), total / 2) + 1
         top_share = counts[:5].sum() / total
-        expected.append((channel, len(counts), (counts > 0).sum(), total, top_share, for_half, gini))
+        n_shown = (counts > 0).sum()
+        expected.append((channel, len(counts), n_shown, total, top_share, for_half, gini))
     assert_same_rows(merchandising.recommendation_coverage(spark, awkward_dir), expected)
 
 

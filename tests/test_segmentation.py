@@ -60,7 +60,9 @@ def layout(request, monkeypatch):
         monkeypatch.setattr(kmeans, "SEEDING_ROWS", 150)
 
 
-@pytest.mark.parametrize("job", [segmentation.segment_products, segmentation.segment_products_scaled])
+@pytest.mark.parametrize(
+    "job", [segmentation.segment_products, segmentation.segment_products_scaled]
+)
 def test_stored_segments(spark, data_dir, job, layout):
     result = job(spark, data_dir)
     assert_same_rows(result.drop("cluster"), run_duckdb(data_dir, PRODUCT_FEATURES_SQL))

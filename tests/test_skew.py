@@ -23,10 +23,11 @@ def test_lookup_join_equals_a_plain_join(spark, how):
 
 
 def test_hot_keys_of_either_side_are_spread_over_lanes(spark):
-    left, right = skewed(spark, 3_000, 1).drop("id"), skewed(spark, 1_500, 2)
-    salted_left, salted_right = salt_both_sides(left, right.union(spark.sql("SELECT 1, 0")), ["k"], 100)
+    left = skewed(spark, 3_000, 1).drop("id")
+    right = skewed(spark, 1_500, 2).union(spark.sql("SELECT 1, 0"))
+    salted_left, salted_right = salt_both_sides(left, right, ["k"], rows_per_lane=100)
     joined = salted_left.join(salted_right, ["k", LANE])
-    assert_same_rows(joined.drop(LANE), left.join(right.union(spark.sql("SELECT 1, 0")), "k"))
+    assert_same_rows(joined.drop(LANE), left.join(right, "k"))
     for key in 1, 2:
         loads = [count for _, count in rows_of(joined.where(f"k = {key}").groupBy(LANE).count())]
         assert max(loads) < sum(loads) / 4

@@ -122,7 +122,8 @@ def test_hourly_demand(run_roughly, awkward_dir):
 def test_recommendations(spark, run_roughly, awkward_dir, tmp_path):
     result = run_roughly(shoppers.stream_recommendations, "shopper_requests", stop_at=2)
     in_batch = recommendation.recommend_products(spark, awkward_dir)
-    assert_same_rows(result.drop("shopper_id", "requested_at"), in_batch.where("valid").drop("valid"))
+    answered = in_batch.where("valid").drop("valid")
+    assert_same_rows(result.drop("shopper_id", "requested_at"), answered)
     invalid = quarantined(spark, tmp_path, "invalid_requests", "request_id bigint")
     assert_same_rows(invalid, in_batch.where("NOT valid").select("request_id"))
     assert len(list(tmp_path.glob("output/live_ensemble/examples-*"))) == 1
