@@ -36,7 +36,9 @@ class Bins:
     @classmethod
     def fit(cls, products: DataFrame, per_segment: int) -> "Bins":
         """Cut at quantiles of each segment, so that a small one is resolved as finely as any."""
-        steps = F.expr(f"array({', '.join(f'{n / per_segment}D' for n in range(per_segment))})")
+        # One text literal is planned much faster than hundreds of numbers.
+        shares = ",".join(str(step / per_segment) for step in range(per_segment))
+        steps = F.split(F.lit(shares), ",").cast("array<double>")
         quantiles = (
             F.percentile_approx(F.col(name).cast("double"), steps, 8 * per_segment).alias(name)
             for name in FEATURES

@@ -6,12 +6,12 @@ an upsert or a tagged append absorbs, so each input row takes effect exactly onc
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.session import configured, core_count, is_local
 from shelfwise.sources.inputs import stream_table
 from shelfwise.sources.tables import StoredTable
 
@@ -23,17 +23,13 @@ _STATE_SETTINGS = {
 }
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open. A query copies them when it starts."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _query_settings(spark: SparkSession) -> dict[str, str]:
+    """The state settings that the session leaves open. A query copies them when it starts."""
+    settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_SETTINGS.items()}
+    if is_local(spark):
+        # Each partition has a state store of its own, and they cannot be coalesced.
+        settings["spark.sql.shuffle.partitions"] = str(core_count(spark))
+    return settings
 
 
 @dataclass(frozen=True)
@@ -57,7 +53,7 @@ class Pace:
         """Hand each batch's new and changed rows to ``write``; return ``table`` as it then is."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(write).trigger(**trigger)
-        with _state_defaults(stream.sparkSession):
+        with configured(stream.sparkSession, _query_settings(stream.sparkSession)):
             query = writer.option("checkpointLocation", f"{table.path}/_progress").start()
         try:
             query.awaitTermination()

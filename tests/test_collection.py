@@ -109,9 +109,12 @@ def test_ingest_catalog(spark, any_dir, tmp_path):
     assert_same_rows(collection.ingest_catalog(spark, any_dir, str(tmp_path)), expected)
     unusable = {(url,) for card in cards if surveys[url := PRODUCT_URL + card[2]][0]}
     assert_same_rows(stored(spark, tmp_path, "catalog_answers_unusable", "url string"), unusable)
-    recorded = stored(spark, tmp_path, "catalog_listings_unusable", "url string, fetch_id bigint")
-    unfetched = [(url, None) for url in planned - set(listing_pages)]
-    assert_same_rows(recorded.where("fetch_id IS NULL"), unfetched)
+    recorded = stored(spark, tmp_path, "catalog_listings_unusable", "url string, reason string")
+    tried = {fetch["url"] for fetch in table_rows(any_dir, "listing_pages")}
+    unfetched = [
+        (url, "no_html" if url in tried else "not_fetched") for url in planned - set(listing_pages)
+    ]
+    assert_same_rows(recorded.where("reason IN ('no_html', 'not_fetched')"), unfetched)
 
 
 def test_resume_product_crawl(spark, any_dir, tmp_path):

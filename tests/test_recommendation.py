@@ -33,7 +33,8 @@ def assert_drawn_uniformly(picks, segments):
     counts = picks["pdt_id"].value_counts().reindex(segments.index, fill_value=0)
     expected = counts.groupby(segments).transform("mean")
     terms = ((counts - expected) ** 2 / expected).dropna()
-    assert abs(terms.mean() - 1) < 5 * terms.sem()
+    freedom = len(terms) - picks["cluster"].nunique()
+    assert abs(terms.sum() - freedom) <= 4 * np.sqrt(2 * freedom)
 
 
 def test_recommendations_follow_the_predictions(spark, data_dir):
