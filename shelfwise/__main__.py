@@ -19,6 +19,7 @@ from shelfwise.plans import (
 )
 from shelfwise.session import build_session
 from shelfwise.streaming import catalog, shoppers
+from shelfwise.streaming.runner import Pace
 
 _JOB_MODULES = (
     end_to_end,
@@ -67,7 +68,10 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         command.add_argument("--result", help="write the result to this new Parquet folder")
         for option in list(inspect.signature(job).parameters.values())[2:]:
-            if option.annotation in _OPTION_TYPES:
+            if option.annotation is Pace:
+                command.add_argument("--files-per-batch", type=int)
+                command.add_argument("--interval", help="keep running, with a batch this often")
+            elif option.annotation in _OPTION_TYPES:
                 command.add_argument(
                     f"--{option.name.replace('_', '-')}",
                     required=option.default is option.empty,
@@ -81,6 +85,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and write its result or show the first rows."""
     options = vars(_parser().parse_args(arguments))
     job, result_path = jobs()[options.pop("job")], options.pop("result")
+    if "interval" in options:
+        options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))
     result = job(build_session(options.pop("master")), **options)
     if result_path:
         result.write.parquet(result_path)

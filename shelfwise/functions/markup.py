@@ -21,7 +21,7 @@ VOID_TAGS = set("area base br col embed hr img input link meta param source trac
 NO_ELEMENT = -1
 
 _ATTRIBUTES = r"""[^>=]*+(?:=\s*(?:"[^"]*"?|'[^']*'?)?[^>=]*+)*+"""
-_TAG = re.compile(rf"<(?!(?:script|style)[\s/>])(/?)([a-z][^\s/>]*){_ATTRIBUTES}>", re.A | re.I)
+_TAG = re.compile(rf"<(?!(?:script|style)[\s/>])(/?)([a-z][^\s/>]*+){_ATTRIBUTES}>", re.A | re.I)
 _ANY_MARKUP = re.compile(
     rf"<(?:(script|style)(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</\1(?=[\s/>])[^>]*>|\Z)"
     rf"|/?[a-z]{_ATTRIBUTES}>?|!--.*?(?:-->|\Z)|[^>]*>?)".encode(),
@@ -29,12 +29,18 @@ _ANY_MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.A)
 _ENTITY = re.compile(r"&(#?\w+[;=]?)", re.A)
+_OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _STARTS_MARKUP = np.array([bytes([byte]).isalpha() or byte in b"/!?" for byte in range(256)])
 
 
+def _decode(text: str) -> str:
+    """Decode entities. One with thousands of digits would make ``unescape`` raise."""
+    return unescape(_OVERLONG_NUMBER.sub(r"&#\1", text))
+
+
 def _decode_entity(found: re.Match) -> str:
     """As in a browser, ``&copy=1`` in a link is not an entity."""
-    return unescape(found[0]) if found[1] in html5 or "#" in found[1] else found[0]
+    return _decode(found[0]) if found[1] in html5 or "#" in found[1] else found[0]
 
 
 def _attribute(tag: str, name: str) -> str | None:
@@ -197,7 +203,7 @@ class Pages:
         owners, tokens = expand_ranges(elements, np.where(missing, elements, self._ends[elements]))
         runs = self._pieces.take(2 * tokens + 1).cast(pa.string())
         escaped = pc.match_substring(runs, "&")
-        runs = pc.replace_with_mask(runs, escaped, _per_distinct(runs.filter(escaped), unescape))
+        runs = pc.replace_with_mask(runs, escaped, _per_distinct(runs.filter(escaped), _decode))
         return pc.if_else(missing, None, pc.binary_join(as_lists(owners, len(elements), runs), ""))
 
     def first_text(self, elements: np.ndarray, selector: str) -> pa.Array:

@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from shelfwise.models.blocks import Block
-from shelfwise.models.trees import Bins, Level, Splits, Trees, random_bits
+from shelfwise.models.trees import Bins, Level, Splits, Trees, binned_blocks, random_bits
 from shelfwise.operators.batches import Rows, with_batch_columns
 from shelfwise.operators.sampling import Labelled
 from shelfwise.sources.schemas import PROBABILITY_FIELDS
@@ -135,7 +135,7 @@ def fit_boosted_trees(
     priors = np.log([train.sizes.get(segment, 0) + 0.5 for segment in range(N_SEGMENTS)])
     bins = Bins.fit(train.rows, per_segment=16)
     rounds, growing, progress, n_saved = [], [], [], 0
-    with bins.pack(train) as blocks:
+    with binned_blocks(train, bins) as blocks:
         while train.n_rows and len(rounds) < max_rounds:
             if (number := len(rounds) + len(growing)) < max_rounds:
                 criterion = _Gradients(number, l1_penalty, seed)

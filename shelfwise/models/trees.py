@@ -56,15 +56,16 @@ class Bins:
         values = as_matrix(rows, FEATURES)
         return np.array(list(map(np.searchsorted, self.thresholds, values)), np.uint16)
 
-    def pack(self, train: Labelled) -> Blocks:
-        """Blocks with the rows' ``bins``, ``labels`` and random ``keys``."""
 
-        def to_block(rows: pa.Table) -> Block:
-            labels, keys = rows["cluster"].to_numpy(), rows["key"].to_numpy().view(np.uint64)
-            return SimpleNamespace(bins=self.of(rows), labels=labels, keys=keys)
+def binned_blocks(train: Labelled, bins: Bins) -> Blocks:
+    """Blocks with the rows' ``bins``, ``labels`` and random ``keys``."""
 
-        rows = train.rows.select(*FEATURES, "cluster", seeded_hash("trees", "pdt_id").alias("key"))
-        return Blocks(rows, train.n_rows, to_block)
+    def to_block(rows: pa.Table) -> Block:
+        labels, keys = rows["cluster"].to_numpy(), rows["key"].to_numpy().view(np.uint64)
+        return SimpleNamespace(bins=bins.of(rows), labels=labels, keys=keys)
+
+    rows = train.rows.select(*FEATURES, "cluster", seeded_hash("trees", "pdt_id").alias("key"))
+    return Blocks(rows, train.n_rows, to_block)
 
 
 def random_bits(keys: np.ndarray, n_bits: int, *seed: int) -> np.ndarray:
@@ -200,7 +201,7 @@ class Trees:
     def grow(self, train: Labelled, features_per_split: int = len(FEATURES), seed: int = 0) -> Self:
         """Grow to full depth on ``train``, in one pass per level."""
         n_parts = math.ceil(len(self.gain) / TREES_PER_PART)
-        with self.bins.pack(train) as blocks:
+        with binned_blocks(train, self.bins) as blocks:
             while train.n_rows and self.depth < self.max_depth:
                 level = self.next_level(features_per_split, seed)
                 best = blocks.totals(n_parts, level.histograms, level.best_splits)

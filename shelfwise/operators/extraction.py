@@ -52,7 +52,9 @@ def parse_pages(
         slices = [read(Pages(html[start:stop])) for start, stop in pairwise(cuts)]
         return [pa.concat_arrays(map(pa.array, parts)) for parts in zip(*slices, strict=True)]
 
-    return with_batch_columns(pages, ddl, parse, consumed=[] if keep_html else ["html"])
+    # A download can break off in the middle of a character.
+    readable = pages.withColumn("html", F.make_valid_utf8("html"))
+    return with_batch_columns(readable, ddl, parse, consumed=[] if keep_html else ["html"])
 
 
 def _structs(**fields: pa.Array | np.ndarray) -> pa.StructArray:

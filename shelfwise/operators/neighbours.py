@@ -101,10 +101,13 @@ class NeighbourIndex:
             .groupBy(query_id)
             .agg(F.flatten(F.collect_list("neighbours")).alias("others"))
         )
-        merged = F.sort_array(F.concat("neighbours", F.coalesce("others", F.array())))
-        return at_home.join(from_afar, query_id, "left").select(
-            *queries.columns, F.slice(merged, 1, self._k).alias("neighbours")
-        )
+        both = F.concat("neighbours", F.coalesce("others", F.array()))
+        merged = F.slice(F.sort_array(both), 1, self._k)
+        is_settled = F.size("tiles") == 0
+        at_border = at_home.where(~is_settled).join(from_afar, query_id, "left")
+        columns = [*queries.columns, "neighbours"]
+        settled = at_home.where(is_settled).select(columns)
+        return settled.union(at_border.withColumn("neighbours", merged).select(columns))
 
     def _visit_home_tiles(self, queries: DataFrame, query_id: str) -> DataFrame:
         """Add the neighbours in the query's own tile, their ``radius``, and the ``tiles`` in it."""

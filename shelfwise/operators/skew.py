@@ -15,6 +15,8 @@ from shelfwise.session import shuffle_width
 
 LANE = "lane"
 ROWS_PER_LANE = 250_000
+# Lanes are hashed to tasks, which evens out only if there are more lanes than tasks.
+LANES_PER_TASK = 4
 # Bounds the broadcast. A key beyond the busiest 10,000 has under 0.01% of the work, and is joined
 # in a single lane like every ordinary key.
 MAX_HOT_KEYS = 10_000
@@ -23,7 +25,8 @@ MAX_HOT_KEYS = 10_000
 def _hot_keys(work: DataFrame, rows_per_lane: int) -> DataFrame | None:
     """The ``_lanes`` of each key with too much ``_work``, in joined rows; None if none has."""
     spark = work.sparkSession
-    lanes = F.least(F.ceil(F.col("_work") / rows_per_lane), F.lit(shuffle_width(spark)))
+    max_lanes = LANES_PER_TASK * shuffle_width(spark)
+    lanes = F.least(F.ceil(F.col("_work") / rows_per_lane), F.lit(max_lanes))
     busiest = work.where(F.col("_work") > rows_per_lane).orderBy(F.desc("_work"))
     hot = busiest.limit(MAX_HOT_KEYS).withColumn("_lanes", lanes).drop("_work").toArrow()
     return F.broadcast(spark.createDataFrame(hot)) if hot.num_rows else None

@@ -22,12 +22,6 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def tiny_dir():
-    """The supplied shop with 150 labelled products."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-
-
 @pytest.fixture(scope="session")
 def shop_dir():
     """The supplied shop with 1,500 labelled products."""

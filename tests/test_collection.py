@@ -5,6 +5,7 @@ from itertools import zip_longest
 
 import pytest
 
+from shelfwise.operators.extraction import select_elements
 from shelfwise.plans import collection
 from shelfwise.sources import schemas
 from shelfwise.sources.tables import StoredTable
@@ -22,6 +23,7 @@ def tuples(data_dir, name):
 
 
 def test_a_handwritten_listing_page(spark, tmp_path):
+    # The page and its products are made up for this test.
     html = """<div class="brand">outside</div><div class="thumbnail_list"><ul>
       <li><a href="/Product/101"><div class="brand">Alpha</div><div class="x ellipsis">Toner</div>
         <span class="discount_price">30,000</span><div class="review_count">1,234</div></a></li>
@@ -35,6 +37,12 @@ def test_a_handwritten_listing_page(spark, tmp_path):
     ]
 
 
+def test_a_page_cut_inside_a_character_is_still_read(spark):
+    html = "concat('<h1>&amp;', string(substring(binary('가'), 1, 2))) AS html"
+    found = select_elements(spark.range(1).selectExpr(html), ["h1"])
+    assert found.first().content == "&\ufffd"
+
+
 def test_load_listings(spark, any_dir, tmp_path):
     loaded = collection.load_listings(spark, any_dir, str(tmp_path))
     assert_same_rows(loaded, slow_pages.all_cards(any_dir))

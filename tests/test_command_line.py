@@ -17,6 +17,11 @@ def test_a_result_is_shown_by_default(spark, awkward_dir, capsys):
     assert "luxury" in capsys.readouterr().out
 
 
+def test_streams_take_their_pace(spark, awkward_dir, capsys):
+    main(["stream_crawl_health", awkward_dir, "--files-per-batch", "2"])
+    assert "bad_share" in capsys.readouterr().out
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

@@ -59,6 +59,7 @@ def test_finds_what_parsed_trees_hold(batch):
         ("<div>cut<!-- never closed <div>", ["cut"]),
         ("<div>cut<script>never closed <div>", ["cut"]),
         ("<div>stray</p> end</div>", ["stray end"]),
+        pytest.param(f"<div>&#{'0' * 5_000}65;&#{'9' * 5_000};", ["A\ufffd"], id="long entities"),
     ],
 )
 def test_broken_downloads(html, texts):
@@ -71,8 +72,10 @@ def test_query_parameters_are_not_taken_for_entities():
     assert pages.first_link(pages.select("p")).to_pylist() == ["?a&b&copy=1&notice"]
 
 
-@pytest.mark.parametrize("unit", ["<p>", "<p></b>", '<a b="', "<!--", "<", "<script ", "<a =' "])
+@pytest.mark.parametrize(
+    "unit", ["<p>", "<p></b>", '<a b="', "<!--", "<", "<script ", "<a =' ", "a", " ", "="]
+)
 def test_hostile_pages_take_linear_time(unit):
     started = time.perf_counter()
-    pages_of(unit * 100_000).select("p > p")
+    pages_of("<b" + unit * 100_000, unit * 100_000).select("p > p")
     assert time.perf_counter() - started < 5

@@ -13,6 +13,7 @@ from tests.helpers import (
     write_tables,
 )
 
+# Made-up surveys, small enough to score by hand.
 SURVEYS = {
     "101": {
         "발림성": {"좋음": 70, "보통": 30, "좋지않음": 0},

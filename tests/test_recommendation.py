@@ -9,7 +9,10 @@ import pytest
 from shelfwise.models import ensemble
 from shelfwise.operators.requests import valid_requests
 from shelfwise.plans import end_to_end, merchandising, recommendation, recommendation_sql
+from shelfwise.plans.preparation_sql import PRODUCT_FEATURES_SQL
+from shelfwise.sources import schemas
 from shelfwise.sources.inputs import read_table
+from shelfwise.sources.tables import StoredTable
 from shelfwise.vocabulary import PROBABILITIES
 from tests.helpers import (
     assert_same_rows,
@@ -128,10 +131,22 @@ def test_coverage_of_listings_and_recommendations(spark, awkward_dir):
     assert_same_rows(merchandising.recommendation_coverage(spark, awkward_dir), expected)
 
 
-def test_pages_to_recommendations(spark, data_dir):
-    result = end_to_end.pages_to_recommendations(spark, data_dir).toPandas()
+def test_pages_to_recommendations(spark, data_dir, tmp_path):
+    result = end_to_end.pages_to_recommendations(spark, data_dir, str(tmp_path)).toPandas()
+
+    def stored(name, schema):
+        return StoredTable(spark, str(tmp_path / name), schema).read()
+
+    collected = write_tables(
+        tmp_path / "collected",
+        products=rows_of(stored("catalog_listings", schemas.LISTINGS)),
+        review_detail=rows_of(stored("catalog_answers", schemas.ANSWERS)),
+    )
+    features = run_duckdb(collected, PRODUCT_FEATURES_SQL)
+    assert_same_rows(stored("segments", schemas.PRODUCT_FEATURES), features)
     products, picks = (result[result["kind"] == kind] for kind in ("product", "request"))
-    assert products["id"].is_unique and products["id"].equals(products["pdt_id"])
+    assert sorted(products["id"]) == sorted(features["pdt_id"].to_pylist())
+    assert products["id"].equals(products["pdt_id"])
     assert set(products["cluster"]) == set(range(5))
     forms = run_duckdb(data_dir, recommendation_sql.PREFERENCE_ROWS_SQL).to_pandas()
     assert sorted(picks["id"]) == sorted(map(str, forms["request_id"][pd.isna(forms["problem"])]))
