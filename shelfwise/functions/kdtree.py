@@ -3,6 +3,8 @@
 Points and queries are matrices of shape (columns, rows). The first ``n_coordinates`` columns span
 the Euclidean space. Any others are ceilings: a point is eligible for a query only if it doesn't
 exceed the query in any of them.
+
+Many queries walk the tree at once, as two parallel arrays: ``who`` is at which ``node``.
 """
 
 import copy
@@ -10,6 +12,8 @@ from collections.abc import Callable
 
 import numpy as np
 
+from shelfwise.functions.arrays import distinct_points
+
 LEAF_SIZE = 64
 # Squared distances that agree to this many decimals are ties, which go to the earlier point.
 DISTANCE_DECIMALS = 9
@@ -21,14 +25,6 @@ _SLICE = 2_048
 _FARTHEST = 1e100
 
 
-def distinct_points(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct points in sorted order, and for each given point its place among them."""
-    order = np.lexsort(points[::-1])
-    ordered, is_new = points.take(order, 1), np.ones(len(order), bool)
-    is_new[1:] = (ordered[:, 1:] != ordered[:, :-1]).any(0)
-    return ordered.compress(is_new, 1), (is_new.cumsum() - 1)[order.argsort()]
-
-
 def _balanced_cut(values: np.ndarray) -> float:
     """A value that parts ``values`` as evenly as possible, with equal ones on the same side."""
     distinct, counts = np.unique(values, return_counts=True)
@@ -42,6 +38,7 @@ class KdTree:
         self.n_coordinates = n_coordinates
         ranks = np.array([np.searchsorted(np.sort(line), line) for line in points[n_coordinates:]])
         groups, splits = [np.arange(points.shape[1])], []
+        # Each split appends two groups, which the same loop reaches later.
         for members in groups:
             axis = self._split_axis(points, ranks, members) if len(members) > LEAF_SIZE else None
             if axis is None:
@@ -158,7 +155,9 @@ class KdTree:
             self._search(queries[:-1, part], found[part], squared[part], slack)
         return found[copy_of], squared[copy_of]
 
-    def _search(self, queries: np.ndarray, found: np.ndarray, squared: np.ndarray, slack: float):
+    def _search(
+        self, queries: np.ndarray, found: np.ndarray, squared: np.ndarray, slack: float
+    ) -> None:
         """Open boxes, the nearer ones first, until none is left that could improve a shortlist."""
         who, node = np.arange(len(found)), np.zeros(len(found), int)
         gap = self.gaps(queries, who, node)
@@ -179,7 +178,14 @@ class KdTree:
             node = np.concatenate([node[~opened], next_node])
             gap = np.concatenate([gap[~opened], self.gaps(queries, next_who, next_node)])
 
-    def _scan(self, queries, who, leaf, found, squared) -> None:
+    def _scan(
+        self,
+        queries: np.ndarray,
+        who: np.ndarray,
+        leaf: np.ndarray,
+        found: np.ndarray,
+        squared: np.ndarray,
+    ) -> None:
         """Merge the points of each ``leaf`` into the shortlist of query ``who``."""
         k = found.shape[1]
         total = np.zeros((len(who), self.members.shape[1]))

@@ -16,12 +16,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from shelfwise.functions.arrays import as_lists, expand_ranges
+
 # Elements that have no content and no end tag, as the HTML standard lists them.
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 NO_ELEMENT = -1
 
+# Everything up to the bracket that ends a tag; one inside a quoted value doesn't.
 _ATTRIBUTES = r"""[^>=]*+(?:=\s*(?:"[^"]*"?|'[^']*'?)?[^>=]*+)*+"""
+# A complete start or end tag, with its slash and its name.
 _TAG = re.compile(rf"<(?!(?:script|style)[\s/>])(/?)([a-z][^\s/>]*+){_ATTRIBUTES}>", re.A | re.I)
+# A script or style with its content, a tag, a comment or a declaration. Each may be cut off.
 _ANY_MARKUP = re.compile(
     rf"<(?:(script|style)(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</\1(?=[\s/>])[^>]*>|\Z)"
     rf"|/?[a-z]{_ATTRIBUTES}>?|!--.*?(?:-->|\Z)|[^>]*>?)".encode(),
@@ -30,6 +35,7 @@ _ANY_MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.A)
 _ENTITY = re.compile(r"&(#?\w+[;=]?)", re.A)
 _OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+# By byte, whether a "<" before it starts markup rather than being text.
 _STARTS_MARKUP = np.array([bytes([byte]).isalpha() or byte in b"/!?" for byte in range(256)])
 
 
@@ -44,27 +50,17 @@ def _decode_entity(found: re.Match) -> str:
 
 
 def _attribute(tag: str, name: str) -> str | None:
+    """The decoded value of a tag's attribute, if it has it."""
     values = ["".join(rest) for key, *rest in _ATTRIBUTE.findall(tag) if key.lower() == name]
     return _ENTITY.sub(_decode_entity, values[-1]) if values else None
 
 
 def _per_distinct(texts: pa.Array, change: Callable[[str], str | None]) -> pa.Array:
+    """Apply ``change`` to ``texts``, calling it once for each distinct one."""
     encoded = texts.dictionary_encode()
     return pa.array(map(change, encoded.dictionary.to_pylist()), pa.string()).take(encoded.indices)
 
 
-def expand_ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All numbers in the half-open ranges, preceded by which range each belongs to."""
-    lengths = stops - starts
-    owners = np.arange(len(starts)).repeat(lengths)
-    return owners, np.arange(len(owners)) + (stops - lengths.cumsum())[owners]
-
-
-def as_lists(owners: np.ndarray, n_lists: int, values: pa.Array | np.ndarray) -> pa.ListArray:
-    """Group ``values`` into lists by their sorted ``owners``."""
-    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(n_lists + 1)), values)
-
-
 def _closing_positions(codes: np.ndarray) -> np.ndarray:
     """Where each token's element ends. A start tag has a code n > 0, and its end tag has -n."""
     ends, pending = np.arange(len(codes)), np.flatnonzero(codes)

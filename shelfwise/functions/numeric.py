@@ -10,14 +10,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def is_finite(number: Column) -> Column:
-    """False for null, NaN and the infinities; never null."""
-    return F.coalesce(F.abs(number.cast("double")) < float("inf"), F.lit(False))
+def is_finite(column: str) -> Column:
+    """False where the named column is null, NaN or infinite; never null."""
+    return F.expr(f"{column} IS NOT NULL AND abs(double({column})) < double('inf')")
 
 
-def truncate(number: Column) -> Column:
-    """The whole part as a bigint. Unlike a cast, it saturates instead of overflowing."""
-    return F.when(number < 0, F.ceil(number)).otherwise(F.floor(number))
+def truncate(column: str) -> Column:
+    """The named column's whole part. Unlike a cast, it saturates instead of overflowing."""
+    return F.expr(f"IF({column} < 0, ceil({column}), floor({column})) AS {column}")
 
 
 def one_hot(category: Column, columns: Sequence[str], values: Iterable) -> list[Column]:

@@ -1,8 +1,7 @@
 """Expressions that read numbers and names out of scraped text. Malformed text gives null."""
 
+import re
 from collections.abc import Iterable, Mapping
-from functools import reduce
-from operator import or_
 
 import pandas as pd
 from pyspark.sql import Column
@@ -50,15 +49,23 @@ def compose_unicode(text: Column) -> Column:
     return nfc(text)
 
 
-def contains_any(text: Column, words: Iterable[str]) -> Column:
-    """Whether ``text`` contains one of ``words``; null for null text."""
-    return reduce(or_, (text.contains(word) for word in words))
+def _literal(value: int | str) -> str:
+    if isinstance(value, int):
+        return str(value)
+    return "'" + re.sub(r"(['\\])", r"\\\1", value) + "'"
 
 
-def look_up(text: Column, table: Mapping[str, int | str]) -> Column:
-    """The entry of a short ``table`` whose key is exactly ``text``, else null."""
-    (first_key, first_value), *others = table.items()
-    result = F.when(text == first_key, first_value)
-    for key, value in others:
-        result = result.when(text == key, value)
-    return result
+def contains_any(column: str, words: Iterable[str]) -> Column:
+    """Whether the named column contains one of ``words``; null for null."""
+    return F.expr(" OR ".join(f"contains({column}, {_literal(word)})" for word in words))
+
+
+def is_one_of(column: str, words: Iterable[str]) -> Column:
+    """Whether the named column is exactly one of ``words``; false for null."""
+    return F.expr(f"{column} IS NOT NULL AND {column} IN ({', '.join(map(_literal, words))})")
+
+
+def look_up(column: str, table: Mapping[str, int | str]) -> Column:
+    """The entry of a short ``table`` whose key is exactly the named column, else null."""
+    cases = (f"WHEN {_literal(key)} THEN {_literal(value)}" for key, value in table.items())
+    return F.expr(f"CASE {column} {' '.join(cases)} END")

@@ -133,7 +133,7 @@ def fit_boosted_trees(
 ) -> BoostedTrees:
     """Boost until rounds lower the mean log loss of unseen rows by less than ``min_progress``."""
     priors = np.log([train.sizes.get(segment, 0) + 0.5 for segment in range(N_SEGMENTS)])
-    bins = Bins.fit(train.rows, per_segment=16)
+    bins = Bins.fit(train, per_segment=16)
     rounds, growing, progress, n_saved = [], [], [], 0
     with binned_blocks(train, bins) as blocks:
         while train.n_rows and len(rounds) < max_rounds:

@@ -63,7 +63,7 @@ def fit_decision_tree(train: Labelled, max_depth: int = 3) -> DecisionTree:
     if not train.sizes:
         return DecisionTree([Node(ROOT, None, None, 0, [1 / N_SEGMENTS] * N_SEGMENTS)])
     weights = np.array([1 / train.sizes.get(segment, np.inf) for segment in range(N_SEGMENTS)])
-    bins = Bins.fit(train.rows, BINS_PER_SEGMENT)
+    bins = Bins.fit(train, BINS_PER_SEGMENT)
     grown = Trees(bins, Gini(weights), n_trees=1, max_depth=max_depth).grow(train)
     nodes, numbers = [], [ROOT]
     for number in numbers:

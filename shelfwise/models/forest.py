@@ -74,5 +74,5 @@ def fit_forest(
     seed: int = 1,
 ) -> Forest:
     """Fit trees on their own resamples, choosing each split among a few random features."""
-    trees = Trees(Bins.fit(train.rows, BINS_PER_SEGMENT), _ResampledGini(seed), n_trees, max_depth)
+    trees = Trees(Bins.fit(train, BINS_PER_SEGMENT), _ResampledGini(seed), n_trees, max_depth)
     return Forest(trees.grow(train, features_per_split, seed))

@@ -12,19 +12,21 @@ from typing import Protocol, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numeric import seeded_hash
 from shelfwise.models.blocks import Block, Blocks
 from shelfwise.operators.batches import Rows, as_matrix
-from shelfwise.operators.sampling import Labelled
+from shelfwise.operators.sampling import Labelled, per_cluster
 from shelfwise.vocabulary import FEATURES, N_SEGMENTS
 
 ROOT = 1
 # The cut of a node that doesn't split. It sends every row left, to a copy of the node.
 NO_CUT = np.iinfo(np.uint16).max
+# The histograms of this many trees are summed and searched together, by one task.
 TREES_PER_PART = 25
+# Thresholds are proposed from about this many rows per segment. All rows then choose among them.
+QUANTILE_ROWS = 50_000
 
 
 @dataclass(frozen=True)
@@ -34,7 +36,7 @@ class Bins:
     thresholds: list[np.ndarray]
 
     @classmethod
-    def fit(cls, products: DataFrame, per_segment: int) -> "Bins":
+    def fit(cls, train: Labelled, per_segment: int) -> "Bins":
         """Cut at quantiles of each segment, so that a small one is resolved as finely as any."""
         # One text literal is planned much faster than hundreds of numbers.
         shares = ",".join(str(step / per_segment) for step in range(per_segment))
@@ -43,7 +45,8 @@ class Bins:
             F.percentile_approx(F.col(name).cast("double"), steps, 8 * per_segment).alias(name)
             for name in FEATURES
         )
-        found = products.groupBy("cluster").agg(*quantiles).toArrow()
+        place = F.pmod(seeded_hash("bins", "pdt_id"), per_cluster(train.sizes))
+        found = train.rows.where(place < QUANTILE_ROWS).groupBy("cluster").agg(*quantiles).toArrow()
         return cls([np.unique(found[name].combine_chunks().flatten()) for name in FEATURES])
 
     @property

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numeric import is_finite
-from shelfwise.functions.text import contains_any, look_up
+from shelfwise.functions.text import contains_any, is_one_of, look_up
 from shelfwise.vocabulary import (
     MAKEUP_KEYWORDS,
     RESPONSE_SCORES,
@@ -19,27 +19,27 @@ SKIN_TYPE_NUMBERS = {response: number for number, response in enumerate(SKIN_TYP
 
 def has_percent() -> Column:
     """Whether anybody gave the answer: a percent of zero counts as missing."""
-    percent = F.col("response_percent")
-    return is_finite(percent) & (percent != 0)
+    return is_finite("response_percent") & F.expr("response_percent <> 0")
 
 
 def has_known_response() -> Column:
     """Whether the response is spelled exactly as in the vocabulary."""
-    return F.isnotnull("response") & F.col("response").isin(*KNOWN_RESPONSES)
+    return is_one_of("response", KNOWN_RESPONSES)
 
 
 def asks_about_makeup() -> Column:
     """Whether the question is one for make-up products; null without a question."""
-    return contains_any(F.col(QUESTION), MAKEUP_KEYWORDS.values())
+    return contains_any(QUESTION, MAKEUP_KEYWORDS.values())
 
 
 def answered_topic() -> Column:
     """The question's topic, if the response is of the kind that the topic asks for; else null."""
-    question, names_skin_type = F.col(QUESTION), F.col("response").isin(*SKIN_TYPE_LETTERS)
-    topic = F.when(question.isNull(), None)
+    names_skin_type = is_one_of("response", SKIN_TYPE_LETTERS)
+    is_graded = ~names_skin_type
+    topic = F.when(F.isnull(QUESTION), None)
     for name, keyword in TOPIC_KEYWORDS.items():
-        fits = names_skin_type if name == "skin_type" else ~names_skin_type
-        topic = topic.when(question.contains(keyword), F.when(fits, name))
+        fits = names_skin_type if name == "skin_type" else is_graded
+        topic = topic.when(contains_any(QUESTION, [keyword]), F.when(fits, name))
     return topic
 
 
@@ -50,11 +50,10 @@ def is_clean() -> Column:
 
 def score_answers(answers: DataFrame) -> DataFrame:
     """The clean rows, each with a ``score`` and its weighted ``rate``, or with a ``skin_type``."""
-    response = F.col("response")
     recoded = answers.where(is_clean()).withColumns(
         {
-            "score": look_up(response, RESPONSE_SCORES),
-            "skin_type": look_up(response, SKIN_TYPE_LETTERS),
+            "score": look_up("response", RESPONSE_SCORES),
+            "skin_type": look_up("response", SKIN_TYPE_LETTERS),
         }
     )
     return recoded.withColumn("rate", F.col("score") * F.col("response_percent"))
@@ -65,11 +64,10 @@ def topic_values(answers: DataFrame) -> DataFrame:
 
     The value is score times percent, or the skin type's number, which sorts like its letter.
     """
-    response = F.col("response")
-    rate = look_up(response, RESPONSE_SCORES) * F.col("response_percent")
+    rate = look_up("response", RESPONSE_SCORES) * F.col("response_percent")
     return answers.withColumns(
         {
             "topic": F.when(is_clean(), answered_topic()),
-            "value": F.coalesce(rate, look_up(response, SKIN_TYPE_NUMBERS)),
+            "value": F.coalesce(rate, look_up("response", SKIN_TYPE_NUMBERS)),
         }
     )

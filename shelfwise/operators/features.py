@@ -24,8 +24,8 @@ def first_answers(answers: DataFrame, *also_by: Column) -> DataFrame:
 
     The minimum of these structs can be merged across batches, and works on streams too.
     """
-    answer = F.struct("crawled_at", "response_pos", "value")
-    firsts = [F.min(F.when(F.col("topic") == topic, answer)).alias(topic) for topic in TOPICS]
+    earliest = "min(struct(crawled_at, response_pos, value))"
+    firsts = [F.expr(f"{earliest} FILTER (WHERE topic = '{topic}') AS {topic}") for topic in TOPICS]
     return topic_values(answers).groupBy("pdt_id", *also_by).agg(*firsts)
 
 
@@ -50,7 +50,7 @@ def encode_features(values: DataFrame) -> DataFrame:
     """Features of the products that have a price and a value for every topic."""
     return values.dropna(subset=[*TOPICS, "price"]).select(
         "pdt_id",
-        *(truncate(F.col(score)).alias(score) for score in SCORES),
+        *map(truncate, SCORES),
         "price",
         *one_hot(F.col("skin_type"), SKIN_COLUMNS, range(len(SKIN_TYPES))),
     )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfwise.functions.arrays import as_lists
 from shelfwise.functions.kdtree import DISTANCE_DECIMALS, NO_POINT, KdTree
 from shelfwise.operators.batches import Rows, as_matrix, with_batch_columns
 from shelfwise.operators.tiles import BROADCAST_ROWS, TiledCatalog, fits_broadcast
@@ -43,7 +44,7 @@ class _Shelf:
         entries = pa.StructArray.from_arrays(
             [*fields, np.sqrt(squared[filled])], ["nearness", "pdt_id", "cluster", "distance"]
         )
-        return pa.ListArray.from_arrays(np.r_[0, filled.sum(1).cumsum()], entries), nearness[:, -1]
+        return as_lists(filled.nonzero()[0], len(filled), entries), nearness[:, -1]
 
 
 class NeighbourIndex:

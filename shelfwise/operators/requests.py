@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numeric import is_finite, one_hot
-from shelfwise.functions.text import look_up
+from shelfwise.functions.text import is_one_of, look_up
 from shelfwise.vocabulary import FEATURES, MEASURES, SKIN_COLUMNS, SKIN_TYPE_LETTERS
 
 
 def first_problem() -> Column:
     """The name of the form's first unusable field; null if it is valid. Odd values are fine."""
-    bad_numbers = [F.when(~is_finite(F.col(name)), name) for name in MEASURES]
-    bad_skin_type = F.when(F.col("skin_type").isin(*SKIN_TYPE_LETTERS), None).otherwise("skin_type")
+    bad_numbers = [F.when(~is_finite(name), name) for name in MEASURES]
+    bad_skin_type = F.when(~is_one_of("skin_type", SKIN_TYPE_LETTERS), "skin_type")
     return F.coalesce(*bad_numbers, bad_skin_type)
 
 
@@ -43,7 +43,7 @@ def unmet_by_price_band(deliveries: DataFrame, matches: DataFrame, band_width: i
     """Per skin type and band of wished prices: the valid requests, and those with no match."""
     requests = deliveries.where(first_problem().isNull()).select(
         "request_id",
-        look_up(F.col("skin_type"), SKIN_TYPE_LETTERS).alias("skin_type"),
+        look_up("skin_type", SKIN_TYPE_LETTERS).alias("skin_type"),
         (F.col("price") - F.pmod("price", band_width)).alias("price_from"),
     )
     is_unmet = F.col("n_matches") == 0
@@ -62,9 +62,9 @@ def unmet_by_price_band(deliveries: DataFrame, matches: DataFrame, band_width: i
 
 def hourly_demand(requests: DataFrame) -> DataFrame:
     """Distinct requests and their mean wishes per UTC hour and skin type. Works on streams too."""
-    letter = F.coalesce(look_up(F.col("skin_type"), SKIN_TYPE_LETTERS), F.lit("unknown"))
+    letter = F.coalesce(look_up("skin_type", SKIN_TYPE_LETTERS), F.lit("unknown"))
     hours = requests.groupBy(F.window("requested_at", "1 hour"), letter.alias("skin_type")).agg(
         F.count("*").alias("n_requests"),
-        *(F.avg(F.when(is_finite(F.col(m)), F.col(m))).alias(f"mean_{m}") for m in MEASURES),
+        *(F.avg(F.when(is_finite(m), F.col(m))).alias(f"mean_{m}") for m in MEASURES),
     )
     return hours.select(F.col("window.start").alias("hour_start"), "*").drop("window")

@@ -13,6 +13,8 @@ from shelfwise.functions.numeric import seeded_hash
 from shelfwise.session import shuffle_width
 
 TEST_SHARE = Fraction(1, 5)
+# Bounds the histogram of hashes that a split collects.
+MAX_BUCKETS = 65_535
 
 
 @dataclass(frozen=True)
@@ -73,7 +75,7 @@ class StratifiedSplit:
 
     def __init__(self, products: DataFrame, test_share: Fraction = TEST_SHARE, seed: int = 1):
         draw = seeded_hash(f"split {seed}", "pdt_id").alias("draw")
-        n_buckets = 8 * shuffle_width(products.sparkSession)
+        n_buckets = min(MAX_BUCKETS, 8 * shuffle_width(products.sparkSession))
         bucket = F.shiftright(draw, 64 - n_buckets.bit_length()).alias("bucket")
         drawn = products.select("cluster", bucket, draw, "pdt_id")
         histogram = sorted(drawn.groupBy("cluster", "bucket").count().collect())

@@ -4,6 +4,7 @@ A bounded sample cuts feature space into cells of about equal population. A quer
 only to the cells that can matter to it, instead of meeting every product.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -12,7 +13,8 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfwise.functions.kdtree import LEAF_SIZE, KdTree, distinct_points
+from shelfwise.functions.arrays import as_lists, distinct_points, expand_ranges
+from shelfwise.functions.kdtree import LEAF_SIZE, KdTree
 from shelfwise.functions.numeric import seeded_hash
 from shelfwise.operators.batches import as_matrix, with_batch_columns
 from shelfwise.session import checkpointed, shuffle_width
@@ -22,8 +24,10 @@ BROADCAST_ROWS = 200_000
 BROADCAST_ID_BYTES = 16 << 20
 # Tiles are this many times smaller than a broadcast, so that there are enough to keep cores busy.
 TILES_PER_BROADCAST = 4
-# Bounds the sample, and with it the number of cells. Beyond it, cells are cut into more tiles.
+# Bounds the sample, and with it the number of cells. Beyond it, cells and their tiles grow.
 MAX_SAMPLE_ROWS = 1_000_000
+# Bounds a task's memory. A cell that outgrows it is dealt out over several tiles.
+MAX_TILE_ROWS = 1_000_000
 
 
 def fits_broadcast(products: DataFrame, broadcast_rows: int) -> bool:
@@ -33,9 +37,10 @@ def fits_broadcast(products: DataFrame, broadcast_rows: int) -> bool:
 
 
 def _numbered(spark: SparkSession, name: str, keys: pa.Array, counts: np.ndarray) -> DataFrame:
-    """Give each cell or tile ``_count`` consecutive numbers from ``_first``, for broadcasting."""
+    """Give each cell or tile ``_count`` consecutive numbers from ``_first``."""
     ranges = pa.table({name: keys, "_first": counts.cumsum() - counts, "_count": counts})
-    return F.broadcast(spark.createDataFrame(ranges))
+    frame = spark.createDataFrame(ranges)
+    return F.broadcast(frame) if len(ranges) <= MAX_SAMPLE_ROWS else frame
 
 
 class TileMap:
@@ -52,11 +57,9 @@ class TileMap:
     ) -> pa.ListArray:
         """For each query, the tiles of all cells that it reaches as far as ``enters`` allows."""
         who, cell = self.cells.reach_leaves(n_queries, enters)
-        counts = self.n_tiles[cell]
-        starts = counts.cumsum() - counts
-        tiles = (self.first_tile[cell] - starts).repeat(counts) + np.arange(counts.sum())
-        offsets = np.searchsorted(who.repeat(counts), np.arange(n_queries + 1))
-        return pa.ListArray.from_arrays(offsets, tiles.astype(np.int32))
+        first = self.first_tile[cell]
+        pair, tiles = expand_ranges(first, first + self.n_tiles[cell])
+        return as_lists(who[pair], n_queries, tiles.astype(np.int32))
 
 
 class TiledCatalog:
@@ -73,9 +76,10 @@ class TiledCatalog:
         broadcast_rows: int,
         per_cell: Sequence[Column] = (),
     ):
-        self.tile_rows = tile_rows = max(1, broadcast_rows // TILES_PER_BROADCAST)
         n_products = products.count()
-        n_sampled = min(MAX_SAMPLE_ROWS, LEAF_SIZE * max(n_products, tile_rows) // tile_rows)
+        n_cells = math.ceil(n_products * TILES_PER_BROADCAST / broadcast_rows)
+        n_sampled = min(MAX_SAMPLE_ROWS, LEAF_SIZE * n_cells)
+        self.tile_rows = min(MAX_TILE_ROWS, math.ceil(n_products * LEAF_SIZE / n_sampled))
         sampled = products.where(F.pmod(seeded_hash("tiles", "pdt_id"), n_products) < n_sampled)
         points, _ = distinct_points(as_matrix(sampled.select(*columns).toArrow(), columns))
         sample = KdTree(points, n_coordinates)
@@ -89,7 +93,7 @@ class TiledCatalog:
             F.count("*").alias("n_rows"), *(F.expr(e).alias(e) for e in lows + highs), *per_cell
         )
         self.cell_totals = cells = totals.toArrow().sort_by("cell")
-        n_tiles = np.maximum(1, cells["n_rows"].to_numpy() // tile_rows)
+        n_tiles = np.maximum(1, cells["n_rows"].to_numpy() // self.tile_rows)
         self.map = TileMap(sample, as_matrix(cells, lows), as_matrix(cells, highs), n_tiles)
         layout = _numbered(products.sparkSession, "cell", cells["cell"], n_tiles)
         tile = F.col("_first") + F.pmod(F.xxhash64("pdt_id"), F.col("_count"))

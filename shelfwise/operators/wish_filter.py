@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.kdtree import distinct_points
+from shelfwise.functions.arrays import distinct_points
 from shelfwise.functions.numeric import is_finite
 from shelfwise.operators.batches import Rows, as_matrix, with_batch_columns
 from shelfwise.operators.skew import lookup_join
@@ -49,7 +49,7 @@ def _request_ceilings(requests: DataFrame) -> DataFrame:
     return requests.select(
         "request_id",
         *(F.coalesce(-F.col(score).cast("double"), unlimited).alias(score) for score in SCORES),
-        F.when(is_finite(F.col("price")), F.col("price")).otherwise(unlimited).alias("price"),
+        F.when(is_finite("price"), F.col("price")).otherwise(unlimited).alias("price"),
         *(
             (skin_type.isNull() | (skin_type == wished)).cast("int").alias(column)
             for column, wished in zip(SKIN_COLUMNS, SKIN_TYPE_LETTERS, strict=True)

@@ -69,7 +69,8 @@ def brute_force(products, requests, ceilings):
 @pytest.fixture(params=["broadcast", "tiles", "oversized cells"])
 def broadcast_rows(request, monkeypatch):
     if request.param == "oversized cells":
-        monkeypatch.setattr(tiles, "MAX_SAMPLE_ROWS", 70)
+        monkeypatch.setattr(tiles, "MAX_SAMPLE_ROWS", 140)
+        monkeypatch.setattr(tiles, "MAX_TILE_ROWS", 20)
     return tiles.BROADCAST_ROWS if request.param == "broadcast" else 80
 
 
