@@ -171,8 +171,8 @@ def _product_pages(draw: random.Random) -> list[tuple]:
     return rows
 
 
-def write(folder: Path) -> str:
-    draw = random.Random(5)
+def write(folder: Path, seed: int = 5) -> str:
+    draw = random.Random(seed)
     return write_tables(
         folder,
         crawl_plan=[

@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import dataclass, field
+from functools import cache
 from html.parser import HTMLParser
 
 from tests.helpers import table_rows
@@ -75,6 +76,7 @@ class _TreeBuilder(HTMLParser):
     handle_decl = handle_pi = handle_comment
 
 
+@cache
 def parse(html: str | None) -> Element:
     builder = _TreeBuilder()
     # A browser drops a tag that the page's end cuts off; older Pythons would read it as text.
