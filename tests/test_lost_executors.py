@@ -47,7 +47,7 @@ def filter_in_tiles(spark, data_dir):
         filter_in_tiles,
     ],
 )
-def test_results_survive(spark, awkward_dir, job):
+def test_results_survive(spark, awkward_dir, monkeypatch, job):
     expected = rows_of(job(spark, awkward_dir))
     lose_executor_before_each_action(spark, monkeypatch)
     assert_same_rows(job(spark, awkward_dir), expected)
