@@ -7,8 +7,10 @@ random start, class or tree at once. A lost block is recomputed from its lineage
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
 from typing import Any, Self
 
 import numpy as np
@@ -57,26 +59,47 @@ def _add_up(addends: Iterable[tuple[int, Sums]]) -> dict[int, Sums]:
     return sums
 
 
-class Blocks:
-    """Cached blocks of rows. Use it in a ``with`` statement, which releases the cache."""
+def _layout(n_rows: int, n_parts: int, cores: int) -> tuple[int, int]:
+    """Into how many shares to cut the rows, and how many copies of each share to keep.
+
+    Rows too few to fill the cores are copied, and each copy works on some of the parts.
+    """
+    n_copies = max(1, min(n_parts, cores * BLOCK_ROWS // max(n_rows, BLOCK_ROWS)))
+    n_shares = max(1, min(cores // n_copies, n_rows // MIN_TASK_ROWS))
+    return max(n_shares, math.ceil(n_rows / MAX_TASK_ROWS)), n_copies
 
-    def __init__(self, rows: DataFrame, n_rows: int, to_block: Callable[[pa.Table], Block]):
-        self._cores = core_count(rows.sparkSession)
-        self._n_tasks = max(
-            1, math.ceil(n_rows / MAX_TASK_ROWS), min(self._cores, n_rows // MIN_TASK_ROWS)
-        )
 
-        def pack(batches: Batches) -> Batches:
+def _pack(to_block: Callable[[pa.Table], Block], batches: Batches) -> Batches:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= BLOCK_ROWS:
+            yield _encode(to_block(pa.Table.from_batches(held)))
             held = []
-            for batch in batches:
-                held.append(batch)
-                if sum(map(len, held)) >= BLOCK_ROWS:
-                    yield _encode(to_block(pa.Table.from_batches(held)))
-                    held = []
-            if held:
-                yield _encode(to_block(pa.Table.from_batches(held)))
+    if held:
+        yield _encode(to_block(pa.Table.from_batches(held)))
+
 
-        self._frame = rows.repartition(self._n_tasks).mapInArrow(pack, _SCHEMA).persist()
+def _merge(finish: Callable[[Sums], Any], batches: Batches) -> Batches:
+    return (_encode(finish(total), part) for part, total in _add_up(_decode(batches)).items())
+
+
+class Blocks:
+    """Cached blocks of rows. Use it in a ``with`` statement, which releases the cache.
+
+    A model whose sums are too large to be collected divides them into ``n_parts``.
+    """
+
+    def __init__(
+        self, rows: DataFrame, n_rows: int, to_block: Callable[[pa.Table], Block], n_parts: int = 1
+    ):
+        self._cores, self._n_parts = core_count(rows.sparkSession), n_parts
+        self._n_shares, self._n_copies = _layout(n_rows, n_parts, self._cores)
+        frame = rows.repartition(self._n_shares).mapInArrow(partial(_pack, to_block), _SCHEMA)
+        if self._n_copies > 1:
+            copy = F.expr(f"explode(sequence(0L, {self._n_copies - 1}))")
+            frame = self._regroup(frame.withColumn("part", copy), self._n_copies, self._n_shares)
+        self._frame = frame.persist()
 
     def __enter__(self) -> Self:
         return self
@@ -86,62 +109,49 @@ class Blocks:
 
     def update(self, change: Callable[[Block], Block]) -> None:
         """Replace each block by ``change(block)``, checkpointed so that lineage doesn't grow."""
+
+        def change_all(batches: Batches) -> Batches:
+            return (_encode(change(block), part) for part, block in _decode(batches))
+
         previous = self._frame
-        changed = previous.mapInArrow(
-            lambda batches: (_encode(change(block)) for _, block in _decode(batches)), _SCHEMA
-        )
-        self._frame = checkpointed(changed).persist()
+        self._frame = checkpointed(previous.mapInArrow(change_all, _SCHEMA)).persist()
         previous.unpersist()
 
     def total(self, summarise: Callable[[Block], Sums]) -> Sums:
         """The sum of ``summarise(block)`` over all blocks, of which there must be some."""
-        sums = self._partial_sums([0], lambda block, _: summarise(block)).collect()
+        sums = self._partial_sums(lambda block, _: summarise(block)).collect()
         return _add_up((row.part, pickle.loads(row.content)) for row in sums)[0]
 
     def totals(
-        self,
-        n_parts: int,
-        summarise: Callable[[Block, int], Sums],
-        finish: Callable[[Sums], Any],
+        self, summarise: Callable[[Block, int], Sums], finish: Callable[[Sums], Any]
     ) -> list:
-        """``finish`` of the total of each part, for sums that are too large to collect.
-
-        The parts are shuffled to different tasks, and only what ``finish`` returns is collected.
-        """
-        if n_parts == 1:
+        """``finish`` of each part's total. The parts are shuffled to different tasks for that."""
+        if self._n_parts == 1:
             return [finish(self.total(lambda block: summarise(block, 0)))]
+        n_tasks = min(self._n_parts, self._cores)
+        by_part = self._partial_sums(summarise).repartitionById(n_tasks, F.expr("int(part)"))
+        results = by_part.mapInArrow(partial(_merge, finish), _SCHEMA).collect()
+        return [pickle.loads(row.content) for row in sorted(results)]
 
-        def conclude(batches: Batches) -> Batches:
-            for part, total in _add_up(_decode(batches)).items():
-                yield _encode(finish(total), part)
-
-        sums = self._partial_sums(range(n_parts), summarise)
-        by_part = sums.repartitionById(min(n_parts, self._cores), F.col("part").cast("int"))
-        results = sorted(by_part.mapInArrow(conclude, _SCHEMA).collect())
-        return [pickle.loads(row.content) for row in results]
-
-    def _partial_sums(
-        self, parts: Sequence[int], summarise: Callable[[Block, int], Sums]
-    ) -> DataFrame:
+    def _partial_sums(self, summarise: Callable[[Block, int], Sums]) -> DataFrame:
         """At most ``FAN_IN`` sums for each part."""
+        n_parts, n_copies = self._n_parts, self._n_copies
 
-        def scan(own_parts: Sequence[int]) -> DataFrame:
-            def summarise_blocks(batches: Batches) -> Batches:
-                blocks = [block for _, block in _decode(batches)]
-                for part in own_parts if blocks else ():
-                    yield _encode(_add_up((part, summarise(b, part)) for b in blocks)[part], part)
+        def summarise_blocks(batches: Batches) -> Batches:
+            for first_part, entries in groupby(_decode(batches), key=itemgetter(0)):
+                blocks = [block for _, block in entries]
+                for part in range(first_part, n_parts, n_copies):
+                    yield _encode(reduce(_add, (summarise(block, part) for block in blocks)), part)
 
-            return self._frame.mapInArrow(summarise_blocks, _SCHEMA)
-
-        def merge(batches: Batches) -> Batches:
-            return (_encode(total, part) for part, total in _add_up(_decode(batches)).items())
-
-        # When there are fewer partitions than cores, the spare cores take some of the parts.
-        n_scans = max(1, min(len(parts), self._cores // self._n_tasks))
-        sums = reduce(DataFrame.union, (scan(parts[nth::n_scans]) for nth in range(n_scans)))
-        n_sums = self._n_tasks
+        sums, n_sums = self._frame.mapInArrow(summarise_blocks, _SCHEMA), self._n_shares
         while n_sums > FAN_IN:
             n_sums = math.ceil(n_sums / FAN_IN)
-            target = F.expr(f"int(part * {n_sums} + task % {n_sums})")
-            sums = sums.repartitionById(len(parts) * n_sums, target).mapInArrow(merge, _SCHEMA)
+            groups = self._regroup(sums, n_parts, n_sums)
+            sums = groups.mapInArrow(partial(_merge, lambda total: total), _SCHEMA)
         return sums
+
+    @staticmethod
+    def _regroup(frame: DataFrame, n_parts: int, per_part: int) -> DataFrame:
+        """Give each part ``per_part`` partitions, and deal the tasks' rows evenly among them."""
+        target = F.expr(f"int(part * {per_part} + task % {per_part})")
+        return frame.repartitionById(n_parts * per_part, target)

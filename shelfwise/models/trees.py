@@ -60,7 +60,7 @@ class Bins:
         return np.array(list(map(np.searchsorted, self.thresholds, values)), np.uint16)
 
 
-def binned_blocks(train: Labelled, bins: Bins) -> Blocks:
+def binned_blocks(train: Labelled, bins: Bins, n_parts: int = 1) -> Blocks:
     """Blocks with the rows' ``bins``, ``labels`` and random ``keys``."""
 
     def to_block(rows: pa.Table) -> Block:
@@ -68,7 +68,7 @@ def binned_blocks(train: Labelled, bins: Bins) -> Blocks:
         return SimpleNamespace(bins=bins.of(rows), labels=labels, keys=keys)
 
     rows = train.rows.select(*FEATURES, "cluster", seeded_hash("trees", "pdt_id").alias("key"))
-    return Blocks(rows, train.n_rows, to_block)
+    return Blocks(rows, train.n_rows, to_block, n_parts)
 
 
 def random_bits(keys: np.ndarray, n_bits: int, *seed: int) -> np.ndarray:
@@ -204,9 +204,9 @@ class Trees:
     def grow(self, train: Labelled, features_per_split: int = len(FEATURES), seed: int = 0) -> Self:
         """Grow to full depth on ``train``, in one pass per level."""
         n_parts = math.ceil(len(self.gain) / TREES_PER_PART)
-        with binned_blocks(train, self.bins) as blocks:
+        with binned_blocks(train, self.bins, n_parts) as blocks:
             while train.n_rows and self.depth < self.max_depth:
                 level = self.next_level(features_per_split, seed)
-                best = blocks.totals(n_parts, level.histograms, level.best_splits)
+                best = blocks.totals(level.histograms, level.best_splits)
                 self.split(level, np.concatenate(best, 1))
         return self

@@ -26,32 +26,33 @@ class ProductSlots:
 
     slots: DataFrame
     n_slots: dict[int, int]
+    seed: int
 
     @classmethod
-    def fill(cls, products: Labelled) -> "ProductSlots":
-        """Put the products in their segments' slots."""
+    def fill(cls, products: Labelled, seed: int) -> "ProductSlots":
+        """Put the products in their segments' slots, in a random order."""
         n_slots = {c: size * math.ceil(MIN_SLOTS / size) for c, size in products.sizes.items()}
         members = products.rows.select("cluster", "pdt_id")
         size, count = (per_cluster(values).cast("bigint") for values in (products.sizes, n_slots))
-        slots = number_within_segments(members, "pdt_id", "slots", "nth").select(
+        slots = number_within_segments(members, "pdt_id", f"slots {seed}", "nth").select(
             "cluster", F.explode(F.sequence("nth", count - 1, size)).alias("slot"), "pdt_id"
         )
-        return cls(slots, n_slots)
+        return cls(slots, n_slots, seed)
 
     def materialised(self) -> "ProductSlots":
         """The same slots, computed once for repeated use."""
         return replace(self, slots=checkpointed(self.slots))
 
-    def draw(self, requests: DataFrame, seed: int) -> DataFrame:
+    def draw(self, requests: DataFrame) -> DataFrame:
         """Add a ``pdt_id`` drawn uniformly from each request's ``cluster``.
 
         The draw depends only on the seed and the request's id, so a retry repeats it.
         """
-        return self._look_up(requests, seeded_hash(f"draw {seed}", "request_id"))
+        return self._look_up(requests, seeded_hash(f"draw {self.seed}", "request_id"))
 
-    def deal(self, requests: DataFrame, seed: int) -> DataFrame:
+    def deal(self, requests: DataFrame) -> DataFrame:
         """Add a ``pdt_id`` by dealing each cluster's requests out to its products in turn."""
-        numbered = number_within_segments(requests, "request_id", f"deal {seed}", "turn")
+        numbered = number_within_segments(requests, "request_id", f"deal {self.seed}", "turn")
         return self._look_up(numbered, F.col("turn")).drop("turn")
 
     def _look_up(self, requests: DataFrame, number: Column) -> DataFrame:
@@ -60,7 +61,7 @@ class ProductSlots:
         return matched.select(*requests.columns, "pdt_id")
 
 
-def _random_member(seed: int) -> Column:
+def _random_member(seed: int | str) -> Column:
     """An aggregate that draws one ``pdt_id`` uniformly, and is combined on the map side."""
     return F.min(F.struct(seeded_hash(f"pick {seed}", "pdt_id"), "pdt_id"))["pdt_id"]
 
@@ -72,7 +73,7 @@ def pick_per_segment(products: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def segment_candidates(products: DataFrame, cluster: int, seed: int) -> DataFrame:
+def segment_candidates(products: DataFrame, cluster: int, seed: int | str) -> DataFrame:
     """All products of one segment, of which one, drawn uniformly, is ``recommended``."""
     members = products.where(F.col("cluster") == cluster).select("pdt_id", "cluster")
     winner = members.agg(_random_member(seed)).scalar()

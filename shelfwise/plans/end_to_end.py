@@ -37,7 +37,7 @@ def pages_to_recommendations(
         ensemble = SavedEnsemble(spark, f"{folder}/ensemble").load_or_train(labelled, catalog.tag)
         requests = valid_requests(read_table(spark, data_dir, "shopper_requests"))
         predicted = ensemble.classify(requests).select("request_id", "cluster")
-        return ProductSlots.fill(Labelled.count(labelled)).draw(predicted, seed)
+        return ProductSlots.fill(Labelled.count(labelled), seed).draw(predicted)
 
     requests_tag = filesystem.fingerprint(spark, table_path(data_dir, "shopper_requests"))
     schema = "request_id bigint, cluster int, pdt_id string"

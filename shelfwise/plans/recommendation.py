@@ -59,10 +59,10 @@ def recommend_products(
     ensemble, slots = concurrently(
         spark,
         lambda: VotingEnsemble.fit(Experiment.prepare(labelled)),
-        lambda: ProductSlots.fill(Labelled.count(labelled)),
+        lambda: ProductSlots.fill(Labelled.count(labelled), seed),
     )
     predicted = ensemble.classify(forms.valid_requests(deliveries)).select("request_id", "cluster")
-    answered = slots.draw(predicted, seed).withColumn("valid", F.lit(True))
+    answered = slots.draw(predicted).withColumn("valid", F.lit(True))
     refused = forms.invalid_requests(deliveries).withColumn("valid", F.lit(False))
     path = f"{output_folder(spark, output_dir)}/recommendations"
     table = StoredTable(spark, path, "request_id bigint, valid boolean, cluster int, pdt_id string")
@@ -81,7 +81,10 @@ def filter_for_shopper(
     skin_type: str = "건성",
     seed: int = 0,
 ) -> DataFrame:
-    """The products in one shopper's predicted segment, with a random one ``recommended``."""
+    """The products in one shopper's predicted segment, with a random one ``recommended``.
+
+    The draw follows from the wishes and the ``seed``; use the visit's id to vary it between visits.
+    """
     wishes = [spreadability, irritation, stickiness, scent, price]
     if skin_type not in SKIN_TYPE_LETTERS:
         raise ValueError(f"skin_type must be one of {', '.join(SKIN_TYPE_LETTERS)}")
@@ -92,7 +95,7 @@ def filter_for_shopper(
     labelled = read_table(spark, data_dir, "labeled_products")
     predicted = VotingEnsemble.fit(Experiment.prepare(labelled)).classify(request)
     cluster, probability = predicted.select("cluster", F.greatest(*PROBABILITIES)).collect()[0]
-    return segment_candidates(labelled, cluster, seed).select(
+    return segment_candidates(labelled, cluster, f"{seed} {wishes} {skin_type}").select(
         "pdt_id", "cluster", F.lit(probability).alias("probability"), "recommended"
     )
 
@@ -178,7 +181,7 @@ def recommend_evenly(spark: SparkSession, data_dir: str, seed: int = 0) -> DataF
     labelled, deliveries = _read_inputs(spark, data_dir)
     segments = Segments.summarise(labelled)
     requests = segments.assign(forms.valid_requests(deliveries)).select("request_id", "cluster")
-    return ProductSlots.fill(Labelled(labelled, segments.sizes)).deal(requests, seed)
+    return ProductSlots.fill(Labelled(labelled, segments.sizes), seed).deal(requests)
 
 
 def segment_demand_supply(spark: SparkSession, data_dir: str) -> DataFrame:

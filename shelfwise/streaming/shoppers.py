@@ -31,7 +31,7 @@ def stream_recommendations(
     ensemble, slots = concurrently(
         spark,
         lambda: SavedEnsemble(spark, f"{folder}/live_ensemble").load_or_train(labelled, "initial"),
-        lambda: ProductSlots.fill(Labelled.count(labelled)).materialised(),
+        lambda: ProductSlots.fill(Labelled.count(labelled), seed).materialised(),
     )
     quarantine = StoredTable(
         spark, f"{folder}/invalid_requests", f"{INPUT_TABLES['shopper_requests']}, problem string"
@@ -49,7 +49,7 @@ def stream_recommendations(
             requests.count()
             quarantine.append(requests.where(F.isnotnull("problem")), tag)
             predicted = ensemble.classify(encode_wishes(requests.where(F.isnull("problem")), *kept))
-            table.append(slots.draw(predicted.select("request_id", *kept, "cluster"), seed), tag)
+            table.append(slots.draw(predicted.select("request_id", *kept, "cluster")), tag)
 
     requests = drop_redeliveries(pace.read(spark, data_dir, "shopper_requests"))
     return pace.run(requests.withColumn("problem", first_problem()), table, write)
