@@ -12,6 +12,8 @@ from shelfwise.session import checkpointed
 PAGE_PARAMETER = "?page="
 PRODUCT_URL_PREFIX = "https://shop.example/Product/"
 
+MAX_BROADCAST_IDS = 2_000_000
+
 
 def product_url() -> Column:
     """The address of the product page of the row's ``pdt_id``."""
@@ -59,6 +61,17 @@ def latest_pages(urls: DataFrame, parsed: DataFrame) -> DataFrame:
     return urls.join(parsed.groupBy("url").agg(best), "url", "left").select(*urls.columns, "page.*")
 
 
+def without_fetches(rows: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``fetch_id`` is not in ``loaded``.
+
+    The ids are compared first. If few are new they are broadcast, so that no HTML is shuffled.
+    """
+    new_ids = checkpointed(rows.select("fetch_id").subtract(loaded.select("fetch_id").distinct()))
+    if new_ids.count() <= MAX_BROADCAST_IDS:
+        new_ids = F.broadcast(new_ids)
+    return rows.join(new_ids, "fetch_id", "left_semi")
+
+
 def unfetched_products(listings: DataFrame, product_pages: DataFrame) -> DataFrame:
     """The listed products whose page was never fetched successfully."""
     listed = listings.groupBy("pdt_id").agg(F.max("crawled_at").alias("last_listed_at"))

@@ -1,8 +1,8 @@
 """Nearest products for any number of queries, without comparing all pairs.
 
 A small catalog is indexed and broadcast, and the queries are not shuffled at all. A large one is
-cut into tiles. Each query first visits the tile it falls in, which gives a radius, and then only
-the other tiles that this radius touches. Both ways give the same neighbours.
+cut into tiles. Each distinct query first visits the tile it falls in, which gives a radius, and
+then only the other tiles that this radius touches. Both ways give the same neighbours.
 """
 
 from collections.abc import Sequence
@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from shelfwise.functions.arrays import as_lists
 from shelfwise.functions.kdtree import DISTANCE_DECIMALS, NO_POINT, KdTree
 from shelfwise.operators.batches import Rows, as_matrix, with_batch_columns
+from shelfwise.operators.skew import lookup_join
 from shelfwise.operators.tiles import BROADCAST_ROWS, TiledCatalog, fits_broadcast
 from shelfwise.session import cached, checkpointed, spread
 from shelfwise.vocabulary import FEATURES
@@ -85,33 +86,32 @@ class NeighbourIndex:
         ``query_id`` names a unique column. Ties go to the lower product id.
         """
         if self._tiles:
-            return self._search_tiles(queries, query_id)
+            queries = checkpointed(queries)
+            found = self._search_tiles(queries.select(self._columns).distinct())
+            joined = lookup_join(queries, found, self._columns, [query_id])
+            return joined.select(*queries.columns, "neighbours")
         shelf, k, slack = self._shelf, self._k, self._slack
         return with_batch_columns(
             spread(queries, query_id), _NEIGHBOURS, lambda batch: shelf.search(batch, k, slack)[:1]
         )
 
-    def _search_tiles(self, queries: DataFrame, query_id: str) -> DataFrame:
-        at_home = checkpointed(self._visit_home_tiles(queries, query_id))
-        tile = F.explode("tiles").alias("tile")
-        probes = at_home.select(query_id, *self._columns, "radius", tile)
-        # A query gets at most k entries from each of the few tiles that its radius touches.
+    def _search_tiles(self, points: DataFrame) -> DataFrame:
+        """Add ``neighbours`` to distinct query points."""
+        at_home = checkpointed(self._visit_home_tiles(points))
+        probes = at_home.select("point", *self._columns, "radius", F.explode("tiles").alias("tile"))
+        # A point gets at most k entries from each of the few tiles that its radius touches.
         from_afar = (
-            self._visit_other_tiles(probes, query_id)
+            self._visit_other_tiles(probes)
             .where(F.size("neighbours") > 0)
-            .groupBy(query_id)
+            .groupBy("point")
             .agg(F.flatten(F.collect_list("neighbours")).alias("others"))
         )
         both = F.concat("neighbours", F.coalesce("others", F.array()))
-        merged = F.slice(F.sort_array(both), 1, self._k)
-        is_settled = F.size("tiles") == 0
-        at_border = at_home.where(~is_settled).join(from_afar, query_id, "left")
-        columns = [*queries.columns, "neighbours"]
-        settled = at_home.where(is_settled).select(columns)
-        return settled.union(at_border.withColumn("neighbours", merged).select(columns))
-
-    def _visit_home_tiles(self, queries: DataFrame, query_id: str) -> DataFrame:
-        """Add the neighbours in the query's own tile, their ``radius``, and the ``tiles`` in it."""
+        merged = F.slice(F.sort_array(both), 1, self._k).alias("neighbours")
+        return at_home.join(from_afar, "point", "left").select(*self._columns, merged)
+
+    def _visit_home_tiles(self, points: DataFrame) -> DataFrame:
+        """Add the neighbours in the point's own tile, their ``radius``, and the ``tiles`` in it."""
         tile_map, columns, k, slack = self._tiles.map, self._columns, self._k, self._slack
 
         def home_tile(batch: pa.RecordBatch) -> list[np.ndarray]:
@@ -132,21 +132,22 @@ class NeighbourIndex:
             kept = probes.drop_columns("lane")
             return pa.table(kept.columns + found.columns, kept.column_names + found.column_names)
 
-        probes = checkpointed(with_batch_columns(queries, "tile int", home_tile))
+        placed = with_batch_columns(points, "tile int", home_tile)
+        probes = checkpointed(placed.withColumn("point", F.monotonically_increasing_id()))
         added = StructType.fromDDL(f"{_NEIGHBOURS}, radius double, tiles array<int>")
-        found = self._tiles.visit(probes, query_id, search, StructType([*probes.schema, *added]))
+        found = self._tiles.visit(probes, "point", search, StructType([*probes.schema, *added]))
         return found.withColumn("tiles", F.expr("array_remove(tiles, tile)"))
 
-    def _visit_other_tiles(self, probes: DataFrame, query_id: str) -> DataFrame:
+    def _visit_other_tiles(self, probes: DataFrame) -> DataFrame:
+        """For each probe, the neighbours within its ``radius`` in its ``tile``."""
         columns, k, slack = self._columns, self._k, self._slack
 
         def search(visitors: pa.Table, products: pa.Table) -> pa.Table:
             radius = visitors["radius"].to_numpy()
             neighbours, _ = _Shelf(products, columns).search(visitors, k, slack, radius)
-            return pa.table({query_id: visitors[query_id], "neighbours": neighbours})
+            return pa.table({"point": visitors["point"], "neighbours": neighbours})
 
-        schema = StructType([probes.schema[query_id], *StructType.fromDDL(_NEIGHBOURS)])
-        return self._tiles.visit(probes, query_id, search, schema)
+        return self._tiles.visit(probes, "point", search, f"point bigint, {_NEIGHBOURS}")
 
 
 def nearest_others(products: DataFrame, k: int, **index_options) -> DataFrame:

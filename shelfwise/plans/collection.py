@@ -22,9 +22,7 @@ _UNUSABLE_PAGES = "url string, fetch_id bigint, reason string"
 
 def _unseen(rows: DataFrame, table: StoredTable) -> DataFrame:
     """The rows of fetches from which ``table`` holds nothing yet."""
-    if not table.exists():
-        return rows
-    return rows.join(table.read().select("fetch_id").distinct(), "fetch_id", "left_anti")
+    return crawl.without_fetches(rows, table.read()) if table.exists() else rows
 
 
 def _store_load(

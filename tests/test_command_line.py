@@ -1,5 +1,7 @@
 """Running jobs by name."""
 
+from pathlib import Path
+
 import pytest
 
 from shelfwise.__main__ import jobs, main
@@ -27,3 +29,9 @@ def test_help_lists_every_job(capsys):
         main(["--help"])
     assert set(jobs()) <= set(capsys.readouterr().out.split())
     assert {"load_listings", "stream_recommendations"} <= set(jobs())
+
+
+@pytest.mark.parametrize("document", ["README.md", "docs/jobs.md"])
+def test_every_job_is_documented(document):
+    text = (Path(__file__).parents[1] / document).read_text(encoding="utf-8")
+    assert [name for name in jobs() if f"`{name}`" not in text] == []
