@@ -149,7 +149,8 @@ def frequent_products(listings: DataFrame, min_share: float) -> DataFrame:
 def recommendation_uplift(labelled: DataFrame, listings: DataFrame, demand: DataFrame) -> DataFrame:
     """Each labelled product's share of listings beside its expected share of recommendations.
 
-    ``demand`` has one row per segment, with ``n_requests`` and ``requests_per_product``.
+    ``demand`` has ``n_requests`` and ``requests_per_product`` for each of the five segments, so it
+    can be broadcast.
     """
     all_requests = F.sum("n_requests").over(Window.partitionBy())
     expected = demand.select(

@@ -1,7 +1,9 @@
 """Streams reach the batch result whatever the arrival order, the batches and the stops."""
 
 import shutil
+import time
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import numpy as np
@@ -90,6 +92,20 @@ def test_page_streams_in_one_batch(spark, any_dir, job, expected):
     assert_same_rows(job(spark, any_dir), expected(any_dir))
 
 
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, awkward_dir):
+    with ThreadPoolExecutor(1) as pool:
+        pace = Pace(interval="1 second")
+        running = pool.submit(catalog.stream_crawl_health, spark, awkward_dir, pace=pace)
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        query.processAllAvailable()
+        was_running = not running.done()
+        query.stop()
+    assert was_running
+    assert_same_rows(running.result(), expected_health(awkward_dir))
+
+
 def test_current_catalog(run_roughly, awkward_dir):
     result = run_roughly(catalog.stream_current_catalog, "listing_pages", stop_at=2)
     assert_same_rows(result, expected_catalog(awkward_dir))

@@ -1,5 +1,7 @@
 """Stored tables, page files and SQL over named tables."""
 
+from unittest import mock
+
 import pytest
 
 from shelfwise.plans import collection, preparation
@@ -77,6 +79,14 @@ def test_default_output_lies_in_the_shared_folder(spark):
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = mock.Mock()
+    cluster.sparkContext.master = "yarn"
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        output_folder(cluster)
+
+
 def test_page_files_round_trip(spark, any_dir, tmp_path):
     folder = str(tmp_path / "saved pages")
     n_files = write_page_files(read_table(spark, any_dir, "listing_pages"), folder)
