@@ -22,6 +22,7 @@ from pyspark.sql.types import BinaryType, LongType, StructType
 
 from shelfwise.session import checkpointed, core_count
 
+# A block is small enough to stay in a core's cache. A task holds a bounded number of them.
 BLOCK_ROWS = 30_000
 MIN_TASK_ROWS = 5_000
 MAX_TASK_ROWS = 1_000_000

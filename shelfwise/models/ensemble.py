@@ -108,7 +108,7 @@ class SavedEnsemble:
         schema = f"pdt_id string, {SCALED_FEATURE_FIELDS}, cluster int"
         return StoredTable(self._spark, f"{self._folder}/examples-{version}", schema)
 
-    def train(self, labelled: DataFrame, tag: str) -> None:
+    def _train(self, labelled: DataFrame, tag: str) -> None:
         """Fit and store an ensemble, under a ``tag`` that identifies the ``labelled`` products."""
         experiment, version = Experiment.prepare(labelled), uuid.uuid4().hex
         _, logistic, tree = concurrently(
@@ -142,5 +142,5 @@ class SavedEnsemble:
     def load_or_train(self, labelled: DataFrame, tag: str) -> VotingEnsemble:
         """The ensemble saved under ``tag``, after training it on ``labelled`` if there is none."""
         if not self._parameters.is_built(tag):
-            self.train(labelled, tag)
+            self._train(labelled, tag)
         return self.load()

@@ -25,7 +25,8 @@ MAX_ROUNDS = 300
 SETTLED_SHIFT = 0.005
 # Starting centres are sought in a sample of at most three times this many rows, on average.
 SEEDING_ROWS = 4_000
-SEEDING_TRIALS = 4
+# Each further starting centre is the best of this many draws.
+SEEDING_TRIALS = 8
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,6 @@
 """Nearest products for any number of queries, without comparing all pairs.
 
-A small catalog is indexed and broadcast, and the queries are not shuffled at all. A large one is
+A small catalog is indexed and broadcast, so the queries need no join at all. A large one is
 cut into tiles. Each distinct query first visits the tile it falls in, which gives a radius, and
 then only the other tiles that this radius touches. Both ways give the same neighbours.
 """
@@ -150,9 +150,9 @@ class NeighbourIndex:
         return self._tiles.visit(probes, "point", search, f"point bigint, {_NEIGHBOURS}")
 
 
-def nearest_others(products: DataFrame, k: int, **index_options) -> DataFrame:
+def nearest_others(products: DataFrame, k: int, slack: float = 1.0) -> DataFrame:
     """Add to each product its ``k`` nearest other products, as ``neighbours``."""
-    found = NeighbourIndex(products, k + 1, **index_options).search(products, "pdt_id")
+    found = NeighbourIndex(products, k + 1, slack=slack).search(products, "pdt_id")
     others = F.filter("neighbours", lambda neighbour: neighbour["pdt_id"] != F.col("pdt_id"))
     return found.withColumn("neighbours", F.slice(others, 1, k))
 
