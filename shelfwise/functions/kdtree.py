@@ -31,6 +31,12 @@ def _balanced_cut(values: np.ndarray) -> float:
     return distinct[np.abs(2 * counts.cumsum()[:-1] - len(values)).argmin()]
 
 
+def _least_per_query(who: np.ndarray, values: np.ndarray, n_queries: int) -> np.ndarray:
+    least = np.full(n_queries, np.inf)
+    np.minimum.at(least, who, values)
+    return least
+
+
 class KdTree:
     """Nodes are numbered from the root, 0. A node's children are ``child`` and ``child + 1``."""
 
@@ -54,6 +60,7 @@ class KdTree:
         self.members = np.full((len(leaves), max(1, *map(len, leaves))), NO_POINT)
         for line, members in zip(self.members, leaves, strict=True):
             line[: len(members)] = members
+        self.earliest = self.roll_up(self.members[:, 0], np.minimum)
         # Unused places in a leaf hold NaN, which fails every comparison.
         values = np.pad(points, [(0, 0), (0, 1)], constant_values=np.nan).take(self.members, 1)
         low, high = np.fmin.reduce(values, 2), np.fmax.reduce(values, 2)
@@ -163,11 +170,18 @@ class KdTree:
         gap = self.gaps(queries, who, node)
         while len(who):
             full, radius = found[:, -1] != NO_POINT, squared[:, -1].round(DISTANCE_DECIMALS)
-            useful = gap <= np.where(full, radius / slack**2, radius)[who]
+            # Slack never skips a box that could hold the very nearest point.
+            slackened = np.maximum(radius / slack**2, squared[:, 0].round(DISTANCE_DECIMALS))
+            reach = np.where(full, slackened, radius)[who]
+            wins_tie = ~full[who] | (self.earliest[node] < found[who, -1])
+            useful = (gap < reach) | ((gap == reach) & wins_tie)
             who, node, gap = who[useful], node[useful], gap[useful]
-            least = np.full(len(found), np.inf)
-            np.minimum.at(least, who, gap)
-            opened = gap <= np.where(full, (least + radius) / 2, least)[who]
+            # Of equally near boxes only the one with the earliest point is opened, so that a crowd
+            # of near copies, which all tie, is not searched through.
+            least = _least_per_query(who, gap, len(found))
+            turn = np.where(gap == least[who], self.earliest[node], np.inf)
+            opened = turn == _least_per_query(who, turn, len(found))[who]
+            opened |= gap < np.where(full, (least + radius) / 2, 0)[who]
             inner = self.child[node] > 0
             scans = np.flatnonzero(opened & ~inner)
             for start in range(0, len(scans), _SLICE):

@@ -1,5 +1,7 @@
 """Neighbour search and the wish filter against brute force, broadcast and in tiles."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -45,6 +47,15 @@ def test_absurd_wishes_tie_with_every_point():
     assert found.tolist() == [[0, 1, 2]] and np.isfinite(squared).all()
 
 
+def test_a_crowd_of_near_copies_is_not_searched_through():
+    points = 0.5 + 1e-7 * np.random.default_rng(0).random((3, 20_000))
+    tree = KdTree(points, 3)
+    with mock.patch.object(tree, "_scan", wraps=tree._scan) as scan:
+        found, _ = tree.nearest(points[:, -10:], 5)
+    assert (found == range(5)).all()
+    assert sum(len(call.args[1]) for call in scan.call_args_list) <= 10 * 5
+
+
 def scaled_inputs(spark, data_dir):
     labelled = read_table(spark, data_dir, "labeled_products")
     requests = valid_requests(read_table(spark, data_dir, "shopper_requests"))
