@@ -1,8 +1,8 @@
 """Finding licences in documents by the Dice coefficient over word bigrams.
 
-A licence is seldom a whole document, so templates are compared with passages. For sets of a and
-b bigrams, Dice = 2 * shared / (a + b). To reach t, a passage must hold at least t / (2 - t) times
-the template's size in shared bigrams, and be at most (2 - t) / t times its size. These bounds
+A licence is seldom a whole document, so templates are compared with passages. For texts of a and
+b bigrams, repeats included, Dice = 2 * shared / (a + b). To reach t, a passage must share at least
+t / (2 - t) times the template's size, and be at most (2 - t) / t times that size. These bounds
 rule out most templates for a document, and then most passages for a template.
 """
 
@@ -52,13 +52,13 @@ class _Matcher:
 
     def __init__(self, templates: Sequence[Template], min_dice: float):
         self.templates, self.min_dice = list(templates), min_dice
-        self.bigrams = [set(pairwise(normalised_words(t.text))) for t in templates]
+        self.bigrams = [Counter(pairwise(normalised_words(t.text))) for t in templates]
         ratio = min_dice / (2 - min_dice)
-        self.least_shared = [math.ceil(len(own) * ratio - _SLACK) for own in self.bigrams]
-        self.longest = [math.floor(len(own) / ratio + _SLACK) for own in self.bigrams]
+        self.least_shared = [math.ceil(own.total() * ratio - _SLACK) for own in self.bigrams]
+        self.longest = [math.floor(own.total() / ratio + _SLACK) for own in self.bigrams]
         self.holders: dict[Bigram, list[int]] = {}
         for number, own in enumerate(self.bigrams):
-            for bigram in own:
+            for bigram in own.elements():
                 self.holders.setdefault(bigram, []).append(number)
 
     def matches(self, text: str) -> list[Match]:
@@ -85,15 +85,16 @@ class _Matcher:
     def _passages(self, number: int, coded: np.ndarray, codes: dict) -> Iterator[Match]:
         """The best passage from each place at which a match of this template could start."""
         template, own, longest = self.templates[number], self.bigrams[number], self.longest[number]
-        is_own = np.zeros(len(codes), bool)
-        is_own[[codes[bigram] for bigram in own if bigram in codes]] = True
-        hits = np.flatnonzero(is_own[coded])
+        wanted = np.zeros(len(codes), int)
+        for bigram in own.keys() & codes.keys():
+            wanted[codes[bigram]] = own[bigram]
+        hits = np.flatnonzero(wanted[coded])
         within_reach = np.searchsorted(hits, hits + longest) - np.arange(len(hits))
         for start in hits[within_reach >= self.least_shared[number]].tolist():
             window = coded[start : start + longest]
-            is_new = np.zeros(len(window), bool)
-            is_new[np.unique(window, return_index=True)[1]] = True
-            dice = 2 * np.cumsum(is_new & is_own[window]) / (np.cumsum(is_new) + len(own))
+            order, places = window.argsort(kind="stable"), np.arange(len(window))
+            n_earlier = (places - window[order].searchsorted(window[order]))[order.argsort()]
+            dice = 2 * np.cumsum(n_earlier < wanted[window]) / (places + 1 + own.total())
             end = int(dice.argmax())
             if dice[end] >= self.min_dice - _SLACK:
                 yield Match(template.license, template.kind, float(dice[end]), start, end + 2)

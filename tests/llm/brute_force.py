@@ -93,7 +93,7 @@ def least_reachable(n_nodes: int, edges) -> list[int]:
 
     def root(node):
         while parent[node] != node:
-            parent[node] = node = parent[parent[node]]
+            node = parent[node]
         return node
 
     for edge in edges:
