@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.columns import Carried, named, project
-from shelfwise.llm.linear import SparseRow, fit_calibration, fit_svm, sigmoid
+from shelfwise.llm.linear import SparseRow, fit_scale, fit_svm, sigmoid
 from shelfwise.llm.per_text import as_text, utf8, with_results
 from shelfwise.llm.sampling import label_counts, sample_per_label
 from shelfwise.session import shuffle_width, small_frame
@@ -121,9 +121,8 @@ def _fit_machine(texts: pa.Table, cost: float) -> pa.Table:
     fitted, spare = np.flatnonzero(place % 5 != 0), np.flatnonzero(place % 5 == 0)
     weights = fit_svm([rows[i] for i in fitted], first[fitted], N_FEATURES, cost)
     spare = spare if len(set(first[spare])) == 2 else fitted
-    margins = np.array([[weights[rows[i][0]] @ rows[i][1]] for i in spare])
-    (scale,) = fit_calibration(margins, first[spare], np.ones(len(spare)))
-    machine = (max(scale, 1e-3) * weights).astype(np.float32)
+    margins = np.array([weights[rows[i][0]] @ rows[i][1] for i in spare])
+    machine = (fit_scale(margins, first[spare]) * weights).astype(np.float32)
     return pa.table({"pair": texts["pair"][:1], "machine": [machine.tobytes()]})
 
 

@@ -1,4 +1,4 @@
-"""The two small fits behind the text classifiers: a linear SVM and the calibration of a margin."""
+"""The small fits behind the text classifiers: a linear SVM, and two ways to calibrate a score."""
 
 from collections.abc import Sequence
 
@@ -34,22 +34,32 @@ def fit_svm(
     return weights
 
 
-def fit_calibration(inputs: np.ndarray, positive: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Coefficients ``c`` that make ``sigmoid(inputs @ c)`` the chance of the positive class.
+def _soft_targets(positive: np.ndarray) -> np.ndarray:
+    """Labels moved just inside 0 and 1 (Platt, 1999), so that few rows never give certainty."""
+    n_positive, n_negative = positive.sum(), (~positive).sum()
+    return np.where(positive, (n_positive + 1) / (n_positive + 2), 1 / (n_negative + 2))
+
+
+def fit_scale(margins: np.ndarray, positive: np.ndarray) -> float:
+    """The positive factor that makes ``margins`` the best log odds of the positive class."""
+    scales, targets = np.geomspace(1e-3, 1e3, 300), _soft_targets(positive)
+    losses = [np.sum(np.logaddexp(0, s * margins) - targets * s * margins) for s in scales]
+    return scales[np.argmin(losses)]
 
-    This is Platt scaling (1999), whose softened targets keep ``c`` finite on separable rows.
+
+def fit_isotonic(values: np.ndarray, positive: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The corners of the best rising curve from ``values`` to the chance of the positive class.
+
+    Neighbouring values are pooled until their chances rise. Without values the chance is a half.
     """
-    n_positive, n_negative = positive.sum(), (~positive).sum()
-    targets = np.where(positive, (n_positive + 1) / (n_positive + 2), 1 / (n_negative + 2))
-
-    def loss(coefficients: np.ndarray) -> float:
-        odds = inputs @ coefficients
-        return weights @ (np.logaddexp(0, odds) - targets * odds)
-
-    best = np.zeros(inputs.shape[1])
-    for _ in range(30):
-        chance = sigmoid(inputs @ best)
-        curvature = (inputs.T * weights * chance * (1 - chance)) @ inputs
-        step = np.linalg.lstsq(curvature, inputs.T @ (weights * (targets - chance)))[0]
-        best = min((best + share * step for share in (1, 0.5, 0.1, 0.01, 0)), key=loss)
-    return best
+    distinct, which = np.unique(values, return_inverse=True)
+    hits, totals = (np.bincount(which, w) for w in (weights * _soft_targets(positive), weights))
+    pools = []
+    for high, hit, total in zip(distinct, hits, totals, strict=True):
+        low = high
+        while pools and pools[-1][2] / pools[-1][3] >= hit / total:
+            low, _, earlier_hit, earlier_total = pools.pop()
+            hit, total = hit + earlier_hit, total + earlier_total
+        pools.append((low, high, hit, total))
+    corners = [(end, hit / total) for *ends, hit, total in pools for end in ends]
+    return np.array(corners or [(0.0, 0.5)]).T

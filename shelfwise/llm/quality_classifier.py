@@ -1,11 +1,11 @@
 """A quality classifier that asks which of two zstandard dictionaries compresses a text better.
 
 One dictionary is built from texts labelled good and one from texts labelled bad. A text's
-advantage is the bytes that the good dictionary saves over the bad one, per byte of text. A
-logistic curve, fitted on labelled texts that neither dictionary has seen, turns it into a chance.
+advantage is the bytes that the good dictionary saves over the bad one, per byte of text. An
+isotonic curve, fitted on labelled texts that neither dictionary has seen, turns it into a chance.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.columns import named, project
-from shelfwise.llm.linear import fit_calibration, sigmoid
+from shelfwise.llm.linear import fit_isotonic
 from shelfwise.llm.per_text import utf8, with_results
 from shelfwise.llm.sampling import label_counts, sample_per_label
 from shelfwise.llm.steps import stored
@@ -23,10 +23,10 @@ from shelfwise.llm.steps import stored
 BAD, GOOD = 0, 1
 LEVEL = 3
 # Texts are compressed in separate blocks. A long text would soon be its own best dictionary.
-BLOCK_BYTES = 1024
+BLOCK_BYTES = 512
 # So many evenly spaced blocks of a sampled text go into a dictionary, which bounds the trainer's
 # memory and keeps one long text from filling it.
-TRAINING_BLOCKS_PER_TEXT = 4
+TRAINING_BLOCKS_PER_TEXT = 8
 
 
 @dataclass(frozen=True)
@@ -34,8 +34,8 @@ class CompressionClassifier:
     """The bad and the good dictionary, and the curve from advantage to the chance of good."""
 
     dictionaries: tuple[bytes, bytes]
-    slope: float = 0.0
-    intercept: float = 0.0
+    advantages: Sequence[float] = (0.0,)
+    chances: Sequence[float] = (0.5,)
 
     def scorer(self) -> Callable[[bytes | None], tuple[float, float]]:
         """A function from a text to its advantage and its score."""
@@ -48,7 +48,7 @@ class CompressionClassifier:
             blocks = _blocks(data or b"")
             bad, good = (sum(len(c.compress(block)) for block in blocks) for c in compressors)
             advantage = (bad - good) / len(data) if data else 0.0
-            return advantage, float(sigmoid(self.slope * advantage + self.intercept))
+            return advantage, float(np.interp(advantage, self.advantages, self.chances))
 
         return score
 
@@ -70,7 +70,7 @@ def _training_blocks(data: bytes) -> tuple[list[bytes]]:
 def _train_dictionary(texts: pa.Table, dictionary_bytes: int) -> pa.Table:
     blocks = texts.sort_by("place")["blocks"].combine_chunks().flatten().to_pylist()
     try:
-        trained = zstandard.train_dictionary(dictionary_bytes, blocks, k=256, d=8, level=LEVEL)
+        trained = zstandard.train_dictionary(dictionary_bytes, blocks, k=32, d=6, level=LEVEL)
         dictionary = trained.as_bytes()
     except zstandard.ZstdError:
         # The trainer refuses a handful of blocks, which can serve as a dictionary themselves.
@@ -121,10 +121,8 @@ def fit_quality_classifier(
     if set(label) != set(dictionaries):
         label, advantage = measure(sample)
     weights = np.array([counts[value] / np.sum(label == value) for value in label])
-    # With one label only there is nothing to tell apart, and the curve is flat.
-    inputs = np.column_stack([advantage * (len(dictionaries) == 2), np.ones(len(label))])
-    slope, intercept = fit_calibration(inputs, label == GOOD, weights).tolist()
-    return replace(model, slope=slope, intercept=intercept)
+    advantages, chances = fit_isotonic(advantage, label == GOOD, weights)
+    return replace(model, advantages=advantages, chances=chances)
 
 
 def score_quality(
