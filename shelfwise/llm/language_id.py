@@ -169,7 +169,7 @@ def fit_language_model(
     """
     labelled = project(docs, label=named(lang_col).cast("string"), text=utf8(text_col))
     labelled = labelled.where(F.col("text").cast("string").rlike(r"\p{L}"))
-    counts = label_counts(labelled)
+    counts = label_counts(labelled, "text")
     family_of = {language: name for name, members in families.items() for language in members}
     members: dict[str, list[str]] = {}
     for language in sorted(counts):

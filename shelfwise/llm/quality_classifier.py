@@ -96,7 +96,7 @@ def fit_quality_classifier(
     """
     marks = project(labels, doc=named(id_col), label=named(label_col).try_cast("int"))
     marks = marks.where(F.col("doc").isNotNull() & F.col("label").isin(BAD, GOOD))
-    counts = label_counts(marks)
+    counts = label_counts(marks, "doc")
     texts = project(docs, doc=named(id_col), text=utf8(text_col)).where("length(text) > 0")
     sample = stored(
         texts.join(F.broadcast(sample_per_label(marks, counts, "doc", texts_per_label)), "doc")

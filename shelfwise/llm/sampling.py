@@ -9,9 +9,10 @@ MAX_LABELS = 1_000
 _DRAWS = 1 << 53
 
 
-def label_counts(rows: DataFrame) -> dict:
-    """How many rows have each non-null ``label``. More than ``MAX_LABELS`` labels are refused."""
-    counts = rows.where("label IS NOT NULL").groupBy("label").count()
+def label_counts(rows: DataFrame, key: str) -> dict:
+    """About how many distinct keys have each non-null ``label``, of at most ``MAX_LABELS``."""
+    n_keys = F.greatest(F.approx_count_distinct(key, 0.04), F.lit(1))
+    counts = rows.where("label IS NOT NULL").groupBy("label").agg(n_keys)
     found = counts.orderBy("label").limit(MAX_LABELS + 1).collect()
     if len(found) > MAX_LABELS:
         raise ValueError(f"a classifier takes at most {MAX_LABELS} different labels")
