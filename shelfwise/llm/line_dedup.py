@@ -118,7 +118,7 @@ def _suspect_lines(texts: DataFrame, chunking: Chunking) -> DataFrame:
 def _source_texts(texts: DataFrame, suspects: DataFrame) -> DataFrame:
     """Each document's ``suspects``: the number of a line with the ``content`` of its source."""
     holders = broadcast_if_few(stored(suspects.select("source.doc", "source.tag").distinct()))
-    lines = texts.join(holders, DOC_KEY, "left_semi").select(
+    lines = texts.join(holders, DOC_KEY, "left_semi").distinct().select(
         *DOC_KEY, F.posexplode(F.split("text", r"\n")).alias("line", "content")
     )
     contents = lines.select(F.struct(*DOC_KEY, "line").alias("source"), "content").hint("merge")
