@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfwise.functions.arrays import as_lists, expand_ranges
+from shelfwise.functions.arrays import as_lists
 
 # Elements that have no content and no end tag, as the HTML standard lists them.
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -180,12 +180,25 @@ class Pages:
         found = np.flatnonzero(matches[self._kinds])
         return self._children(self.select(outer), found) if outer else found
 
+    def _innermost(self, elements: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the sorted ``elements`` is the innermost one open after each of the ``tokens``.
+
+        Tokens outside all of them are left out, and the others are returned too.
+        """
+        ends, width = np.sort(self._ends[elements]), len(self._codes)
+
+        def n_open(after: np.ndarray) -> np.ndarray:
+            return elements.searchsorted(after, "right") - ends.searchsorted(after, "right")
+
+        tokens, filled = tokens[n_open(tokens) > 0], elements[self._codes[elements] > 0]
+        keys = np.sort(n_open(filled) * width + filled)
+        holders = keys[keys.searchsorted(n_open(tokens) * width + tokens, "right") - 1] % width
+        return elements.searchsorted(holders), tokens
+
     def within(self, elements: np.ndarray, selector: str) -> tuple[np.ndarray, np.ndarray]:
-        """The matching descendants of ``elements``, preceded by whose each of them is."""
-        found = self.select(selector)
-        ranges = np.searchsorted(found, [elements, self._ends[elements]], "right")
-        owners, places = expand_ranges(*ranges)
-        return owners, found[places]
+        """The matching descendants of ``elements``, preceded by which is nearest around each."""
+        owners, before = self._innermost(elements, self.select(selector) - 1)
+        return owners, before + 1
 
     def first(self, elements: np.ndarray, selector: str) -> np.ndarray:
         """The first matching descendant of each element, or ``NO_ELEMENT``."""
@@ -196,11 +209,18 @@ class Pages:
     def text(self, elements: np.ndarray) -> pa.Array:
         """All text inside each element, with entities decoded and nothing trimmed."""
         missing = elements == NO_ELEMENT
-        owners, tokens = expand_ranges(elements, np.where(missing, elements, self._ends[elements]))
+        spans = np.where(missing, 0, [elements, self._ends[elements]])
+        # Each run of text is decoded once, however many of the elements lie around it.
+        n_starts, n_stops = (np.bincount(edge, minlength=len(self._codes)) for edge in spans)
+        tokens = np.flatnonzero(np.cumsum(n_starts - n_stops))
         runs = self._pieces.take(2 * tokens + 1).cast(pa.string())
         escaped = pc.match_substring(runs, "&")
         runs = pc.replace_with_mask(runs, escaped, _per_distinct(runs.filter(escaped), _decode))
-        return pc.if_else(missing, None, pc.binary_join(as_lists(owners, len(elements), runs), ""))
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(runs)], runs), "")[0]
+        content = joined.as_buffer().to_pybytes()
+        offsets = np.r_[0, pc.binary_length(runs).to_numpy().cumsum()][tokens.searchsorted(spans)]
+        texts = [content[start:stop] for start, stop in zip(*offsets.tolist(), strict=True)]
+        return pa.array(texts, pa.binary(), mask=missing).view(pa.string())
 
     def first_text(self, elements: np.ndarray, selector: str) -> pa.Array:
         """The text of each element's first matching descendant; null if there is none."""
@@ -215,7 +235,9 @@ class Pages:
 
     def child_counts(self, elements: np.ndarray) -> np.ndarray:
         """How many elements, comments and runs of text lie directly inside each element."""
-        owners, tokens = expand_ranges(elements, self._ends[elements])
+        owners, tokens = self._innermost(elements, np.arange(len(self._codes)))
+        by_owner = owners.argsort(kind="stable")
+        owners, tokens = owners[by_owner], tokens[by_owner]
         at_top = self._depths[tokens] == self._depths[elements][owners]
         before_node = at_top & (self._codes[tokens + 1] >= 0)
         before_text = at_top & (pc.binary_length(self._pieces).to_numpy()[2 * tokens + 1] > 0)

@@ -37,6 +37,12 @@ class Element:
                 found += [child] * child.matches(selector.split(" > ")) + child.select(selector)
         return found
 
+    def nearest(self, selector: str) -> "Element | None":
+        around = self.parent
+        while around and not around.matches(selector.split(" > ")):
+            around = around.parent
+        return around
+
     def first_text(self, selector: str) -> str | None:
         return next((element.text for element in self.select(selector)), None)
 
@@ -122,8 +128,8 @@ def survey(fetch: dict) -> tuple[str | None, list[tuple]]:
     blocks = parse(fetch["html"]).select("div.pdt_review--score")
     found = [
         (block.first_text("h5"), answer.first_text("strong"), answer.first_text("em"))
-        for block in blocks
-        for answer in block.select("div.pdt_review--per")
+        for answer in parse(fetch["html"]).select("div.pdt_review--per")
+        if (block := answer.nearest("div.pdt_review--score"))
     ]
     percents = [re.fullmatch(r"\s*(\d+)\s*%\s*", text or "", re.ASCII) for _, _, text in found]
     defects = {

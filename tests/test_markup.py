@@ -1,6 +1,7 @@
 """The element finder agrees with a tree built by the standard library's parser."""
 
 import time
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +43,7 @@ def test_finds_what_parsed_trees_hold(batch):
             (pages.first_link(found), lambda element: element.link),
             (pages.first_text(found, "b"), lambda element: element.first_text("b")),
             (pages.child_counts(found), lambda element: len(element.children)),
-            (n_items, lambda element: len(element.select("li"))),
+            (n_items, lambda e, s=selector: [li.nearest(s) for li in e.select("li")].count(e)),
         ]:
             described = [list(map(describe, elements)) for elements in expected]
             assert pages.per_page(found, values).to_pylist() == described
@@ -79,3 +80,17 @@ def test_hostile_pages_take_linear_time(unit):
     started = time.perf_counter()
     pages_of("<b" + unit * 100_000, unit * 100_000).select("p > p")
     assert time.perf_counter() - started < 5
+
+
+def test_deeply_nested_matches_take_linear_time_and_memory():
+    depth, started = 150_000, time.perf_counter()
+    pages = pages_of("<p><br>" * depth + "x&amp;")
+    found = pages.select("p")
+    tracemalloc.start()
+    texts, n_children = pages.text(found), pages.child_counts(found)
+    owners, _ = pages.within(found, "br")
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert texts.to_pylist() == ["x&"] * depth and (n_children == 2).all()
+    assert (owners == np.arange(depth)).all()
+    assert peak_bytes < 100e6 and time.perf_counter() - started < 10
