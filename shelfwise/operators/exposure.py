@@ -12,8 +12,10 @@ from shelfwise.functions.dates import utc_day_number, utc_week_start
 TOP_PRODUCTS = 5
 # A reach sketch has 2 ** 14 registers, for a standard error below 1%.
 REACH_SKETCH_BITS = 14
-# A frequent-items sketch of this many entries miscounts by less than 0.05% of all rows.
-TRACKED_PRODUCTS = 6_000
+# A frequent-items sketch of n entries miscounts by less than this many nths of all rows.
+SKETCH_ERROR = 2.7
+# Spark builds no larger sketch.
+MAX_TRACKED_PRODUCTS = 1_000_000
 # Sketches of the scan's partitions are merged in this many groups before the final merge.
 SKETCH_GROUPS = 256
 
@@ -127,20 +129,23 @@ def daily_reach(listings: DataFrame) -> DataFrame:
 def frequent_products(listings: DataFrame, min_share: float) -> DataFrame:
     """The products whose estimated share of all rows reaches ``min_share``, from a single scan.
 
-    Only sketches are shuffled, however many products there are.
+    Only sketches are shuffled, however many products there are. They are sized so that no share
+    is off by more than a tenth of ``min_share``, and a value too small for that is refused.
     """
+    least = 10 * SKETCH_ERROR / MAX_TRACKED_PRODUCTS
+    if not least <= min_share <= 1:
+        raise ValueError(f"min_share must be from {least:g} to 1")
+    n_tracked = round(10 * SKETCH_ERROR / min_share)
     sketches = listings.groupBy(F.expr(f"spark_partition_id() % {SKETCH_GROUPS}")).agg(
-        F.expr(f"approx_top_k_accumulate(pdt_id, {TRACKED_PRODUCTS}) AS sketch"),
+        F.expr(f"approx_top_k_accumulate(pdt_id, {n_tracked}) AS sketch"),
         F.count("*").alias("n_rows"),
     )
     # Grouping by a constant gives no row for an empty table, where there is nothing to combine.
     merged = sketches.groupBy(F.lit("all")).agg(
-        F.expr(f"approx_top_k_combine(sketch, {TRACKED_PRODUCTS}) AS sketch"),
+        F.expr(f"approx_top_k_combine(sketch, {n_tracked}) AS sketch"),
         F.sum("n_rows").alias("n_rows"),
     )
-    estimates = merged.selectExpr(
-        "n_rows", f"inline(approx_top_k_estimate(sketch, {TRACKED_PRODUCTS}))"
-    )
+    estimates = merged.selectExpr("n_rows", f"inline(approx_top_k_estimate(sketch, {n_tracked}))")
     return estimates.where(F.col("count") >= min_share * F.col("n_rows")).select(
         F.col("item").alias("pdt_id"), F.col("count").alias("n_listings")
     )

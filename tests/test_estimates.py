@@ -55,3 +55,12 @@ def test_frequent_products_among_more_than_a_sketch_holds(spark):
     reported = dict(frequent_products(listings, 0.0045).collect())
     assert set(reported) == {"hot", "just in"}
     assert_frequent(reported, listings.toPandas()["pdt_id"])
+
+
+def test_a_small_share_gets_a_larger_sketch_or_is_refused(spark):
+    pdt_id = "IF(id % 3 = 0, 'often ' || (id % 3000), string(id)) AS pdt_id"
+    listings = spark.range(0, 600_000, numPartitions=4).selectExpr(pdt_id)
+    reported = dict(frequent_products(listings, 0.0001).collect())
+    assert len(reported) == 1_000 and all(abs(n - 200) <= 6 for n in reported.values())
+    with pytest.raises(ValueError, match="min_share"):
+        frequent_products(listings, 0.00001)
