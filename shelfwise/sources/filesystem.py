@@ -1,7 +1,5 @@
 """Read-only questions about folders, on any file system that Spark can reach."""
 
-import hashlib
-
 from pyspark.sql import SparkSession
 
 
@@ -33,13 +31,7 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
-def fingerprint(spark: SparkSession, *paths: str) -> str:
-    """A short token that changes with the number or the size of the files under ``paths``."""
-    facts = []
-    for path in paths:
-        system, location = _locate(spark, path)
-        content, status = system.getContentSummary(location), system.getFileStatus(location)
-        # Object stores make up a new modification time for a folder whenever they are asked.
-        changed_at = status.getModificationTime() if status.isFile() else None
-        facts.append((path, content.getFileCount(), content.getLength(), changed_at))
-    return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under ``path``."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()

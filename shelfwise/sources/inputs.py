@@ -1,4 +1,9 @@
-"""The input tables: ``<data_dir>/<name>.parquet``, each a file or a folder of files."""
+"""The tables that jobs read.
+
+``data_dir`` is a folder, or several separated by commas, of which the first that has a table gives
+it. A folder has a table as ``<name>.parquet``, a file or a folder of files, or as the stored table
+of an earlier job. So one job's ``output_dir`` can be the next one's ``data_dir``.
+"""
 
 from collections.abc import Mapping
 
@@ -6,17 +11,41 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.session import spread
 from shelfwise.sources import filesystem
-from shelfwise.sources.schemas import INPUT_TABLES
+from shelfwise.sources.arrivals import Files
+from shelfwise.sources.schemas import INPUT_TABLES, STAND_INS, STORED_TABLES
+from shelfwise.sources.tables import StoredTable
+
+
+def _folders(spark: SparkSession, data_dir: str) -> list[str]:
+    is_list = "," in data_dir and not filesystem.exists(spark, data_dir)
+    return data_dir.split(",") if is_list else [data_dir]
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where an input table lies."""
+    """Where an input table lies in one folder."""
     return f"{data_dir}/{name}.parquet"
 
 
+def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The files or folders that now make up a table."""
+    for folder in _folders(spark, data_dir):
+        if filesystem.exists(spark, table_path(folder, name)):
+            return [table_path(folder, name)]
+        if name in STAND_INS:
+            stored = StoredTable(spark, f"{folder}/{STAND_INS[name]}", INPUT_TABLES[name])
+            if stored.exists():
+                return stored.folders()
+    raise FileNotFoundError(f"there is no table {name} in {data_dir}")
+
+
+def table_files(spark: SparkSession, data_dir: str, name: str) -> Files:
+    """The data files of a table, as they are now."""
+    return Files.under(spark, *table_paths(spark, data_dir, name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+    """Read a table with its declared schema."""
+    return spark.read.schema(INPUT_TABLES[name]).parquet(*table_paths(spark, data_dir, name))
 
 
 def read_pages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,10 +55,17 @@ def read_pages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_all_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Every input table that ``data_dir`` holds, by name."""
-    present = filesystem.entries(spark, data_dir)
-    names = [name for name in INPUT_TABLES if f"{name}.parquet" in present]
-    return {name: read_table(spark, data_dir, name) for name in names}
+    """Every input table and every one of the ``STORED_TABLES`` that ``data_dir`` holds, by name."""
+    found = {}
+    for folder in reversed(_folders(spark, data_dir)):
+        present = filesystem.entries(spark, folder)
+        for name in INPUT_TABLES:
+            if f"{name}.parquet" in present:
+                found[name] = read_table(spark, folder, name)
+        for name, ddl in STORED_TABLES.items():
+            if name in present:
+                found[name] = StoredTable(spark, f"{folder}/{name}", ddl).read()
+    return found
 
 
 def stream_table(
@@ -39,8 +75,11 @@ def stream_table(
     reader = spark.readStream.schema(INPUT_TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    for folder in _folders(spark, data_dir):
+        if filesystem.exists(spark, table_path(folder, name)):
+            break
     # The file source takes a plain path only for a folder, but a glob for a single file too.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return reader.parquet(table_path(folder, f"{{{name}}}"))
 
 
 def run_sql(spark: SparkSession, text: str, tables: Mapping[str, DataFrame]) -> DataFrame:

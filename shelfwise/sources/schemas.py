@@ -1,6 +1,6 @@
 """Declared schemas of the input tables and of the tables that several jobs store."""
 
-from shelfwise.vocabulary import FEATURES, PROBABILITIES, SCORES, SKIN_COLUMNS
+from shelfwise.vocabulary import FEATURES, SCORES, SKIN_COLUMNS, probability_names
 
 LISTING_FIELDS = (
     "pdt_id string, product_name string, brand_name string, price bigint, review_num bigint"
@@ -9,7 +9,6 @@ ANSWER_FIELDS = "review_detailquestion string, response string, response_percent
 MEASURE_FIELDS = ", ".join([*(f"{name} bigint" for name in SCORES), "price double"])
 FEATURE_FIELDS = ", ".join([MEASURE_FIELDS, *(f"{name} int" for name in SKIN_COLUMNS)])
 SCALED_FEATURE_FIELDS = ", ".join(f"{name} double" for name in FEATURES)
-PROBABILITY_FIELDS = ", ".join(f"{name} double" for name in PROBABILITIES)
 
 LISTINGS = f"{LISTING_FIELDS}, crawled_at timestamp"
 ANSWERS = f"pdt_id string, {ANSWER_FIELDS}, response_pos int, crawled_at timestamp"
@@ -20,6 +19,20 @@ FETCHED_ANSWERS = (
 REJECTED_PAGES = "fetch_id bigint, pdt_id string, fetched_at timestamp, reason string"
 PRODUCT_FEATURES = f"pdt_id string, {FEATURE_FIELDS}"
 PRODUCT_SEGMENTS = f"{PRODUCT_FEATURES}, cluster int"
+ACCURACIES = (
+    "model string, n_train bigint, n_test bigint, train_accuracy double, test_accuracy double,"
+    " place int"
+)
+
+# The stored tables that later jobs can read, and the input tables for which they stand in.
+STORED_TABLES = {
+    "listings": FETCHED_LISTINGS,
+    "answers": FETCHED_ANSWERS,
+    "features": PRODUCT_FEATURES,
+    "segments": PRODUCT_SEGMENTS,
+    "accuracies": ACCURACIES,
+}
+STAND_INS = {"products": "listings", "review_detail": "answers", "labeled_products": "segments"}
 
 INPUT_TABLES = {
     "crawl_plan": "category_id bigint, base_url string, first_page int, last_page int",
@@ -36,3 +49,8 @@ INPUT_TABLES = {
         f"{MEASURE_FIELDS}, skin_type string"
     ),
 }
+
+
+def probability_fields(n_segments: int) -> str:
+    """The columns of a prediction."""
+    return ", ".join(f"{name} double" for name in probability_names(n_segments))

@@ -4,6 +4,10 @@ Spark's ``overwrite`` deletes before it writes, and its ``append`` can stop midw
 goes to a new numbered subfolder, and counts only once Spark has put ``_SUCCESS`` there. Nothing is
 ever deleted; ``obsolete_folders`` tells a retention job what it may remove. A table has one writer
 at a time.
+
+When a table has too many folders, the newest ones are folded into one, which names the first write
+that it supersedes. A folder joins a fold only once the later ones have grown to half its size, so
+the cost of a write follows the size of the change, not that of the table.
 """
 
 import re
@@ -18,14 +22,15 @@ from pyspark.sql.types import StructType
 from shelfwise.session import small_frame
 from shelfwise.sources import filesystem
 
-# After this many upserts the table is rewritten as one folder, which keeps reads cheap.
-MAX_PENDING_UPSERTS = 16
+# A read opens at most this many folders.
+MAX_FOLDERS = 16
 
-_FOLDER_NAME = re.compile(r"(\d{8})-(replace|append|upsert)(?:-(.+))?")
+_FOLDER_NAME = re.compile(r"(\d{8})(?:-from-(\d{8}))?-(replace|append|upsert)(?:-(.+))?")
 
 
 class _Write(NamedTuple):
     number: int
+    first_covered: int
     kind: str
     tag: str | None
     folder: str
@@ -64,25 +69,28 @@ class StoredTable:
         return [write.tag for write in self._current()] == [tag]
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Add all of ``rows`` or none. Repeating an append with the same ``tag`` adds nothing."""
+        """Add all of ``rows`` or none. Repeating an append with the same ``tag`` adds nothing.
+
+        Once the obsolete folders are removed, only the last tag of each fold is still known.
+        """
         if tag is None or not any(w.tag == tag and self._finished(w) for w in self._writes()):
             self._write("append", rows, tag)
+            self._fold()
 
     def upsert(self, rows: DataFrame) -> None:
         """Let ``rows`` take the place of all stored rows with their keys. Only they are written."""
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert by")
         self._write("upsert", rows)
-        if sum(write.kind == "upsert" for write in self._current()) > MAX_PENDING_UPSERTS:
-            self.replace(self.read())
+        self._fold()
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes don't change the returned frame."""
-        writes = self._current()
-        upserts = [i for i, write in enumerate(writes) if i > 0 and write.kind == "upsert"]
-        if not upserts:
-            return self._scan(writes)
-        return self._merge(self._scan(writes[: upserts[0]]), writes[upserts[0] :])
+        return self._outcome(self._current())
+
+    def folders(self) -> list[str]:
+        """The folders that ``read`` uses now, oldest first."""
+        return [write.folder for write in self._current()]
 
     def obsolete_folders(self) -> list[str]:
         """Superseded and abandoned folders, which ``read`` will never use again."""
@@ -90,6 +98,31 @@ class StoredTable:
         newest = current[-1].number if current else 0
         return [w.folder for w in self._writes() if w.number < newest and w not in current]
 
+    def _fold(self) -> None:
+        """If there are too many folders, put one in the place of the newest ones."""
+        writes = self._current()
+        if len(writes) <= MAX_FOLDERS:
+            return
+        sizes = [filesystem.total_bytes(self.spark, write.folder) for write in writes]
+        outgrown = (i for i, size in enumerate(sizes) if size <= 2 * sum(sizes[i + 1 :]))
+        folded = writes[min(next(outgrown, MAX_FOLDERS), MAX_FOLDERS - 1) :]
+        kinds, rows = {write.kind for write in folded}, self._outcome(folded)
+        if folded == writes:
+            kind = "replace"
+        elif len(kinds) == 1:
+            (kind,) = kinds
+        else:
+            kind, rows = "upsert", self.read().join(rows.select(self.key), self.key, "left_semi")
+        tag = next((write.tag for write in reversed(folded) if write.tag), None)
+        self._write(f"from-{folded[0].first_covered:08d}-{kind}", rows.hint("rebalance"), tag)
+
+    def _outcome(self, writes: list[_Write]) -> DataFrame:
+        """The rows that consecutive ``writes`` leave."""
+        upserts = [i for i, write in enumerate(writes) if i > 0 and write.kind == "upsert"]
+        if not upserts:
+            return self._scan(writes)
+        return self._merge(self._scan(writes[: upserts[0]]), writes[upserts[0] :])
+
     def _merge(self, base: DataFrame, later: list[_Write]) -> DataFrame:
         """Drop every row whose key was upserted after the row was written."""
         changes = upserted = self._scan(later)
@@ -124,15 +157,20 @@ class StoredTable:
     def _writes(self) -> list[_Write]:
         """Every write that was begun, oldest first."""
         names = map(_FOLDER_NAME.fullmatch, filesystem.entries(self.spark, self.path))
-        return [_Write(int(n[1]), n[2], n[3], f"{self.path}/{n[0]}") for n in names if n]
+        return [
+            _Write(int(n[1]), int(n[2] or n[1]), n[3], n[4], f"{self.path}/{n[0]}")
+            for n in filter(None, names)
+        ]
 
     def _finished(self, write: _Write) -> bool:
         return filesystem.exists(self.spark, f"{write.folder}/_SUCCESS")
 
     def _current(self) -> list[_Write]:
-        """The finished writes from the last replacement on, oldest first."""
+        """The finished writes from the last replacement on that no fold covers, oldest first."""
         current = []
-        for write in filter(self._finished, reversed(self._writes())):
+        for write in reversed(self._writes()):
+            if (current and write.number >= current[-1].first_covered) or not self._finished(write):
+                continue
             current.append(write)
             if write.kind == "replace":
                 break

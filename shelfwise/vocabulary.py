@@ -43,5 +43,13 @@ SKIN_COLUMNS = tuple(f"skintype_{letter}" for letter in SKIN_TYPES)
 MEASURES = (*SCORES, "price")
 FEATURES = (*MEASURES, *SKIN_COLUMNS)
 
+# The usual number of segments. Predictions have more probabilities only if there are more.
 N_SEGMENTS = 5
-PROBABILITIES = tuple(f"p{segment}" for segment in range(N_SEGMENTS))
+
+
+def probability_names(n_segments: int) -> tuple[str, ...]:
+    """The columns that hold the probabilities of the segments."""
+    return tuple(f"p{segment}" for segment in range(n_segments))
+
+
+PROBABILITIES = probability_names(N_SEGMENTS)

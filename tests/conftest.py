@@ -25,6 +25,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def shop_dir():
     """The supplied shop with 1,500 labelled products."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.01", returncode=2)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -1,6 +1,7 @@
 """Writing small input tables, and comparing results."""
 
 import math
+import os
 from collections.abc import Iterable
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -45,6 +46,22 @@ def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
     return str(folder)
 
 
+def deliver(folder: Path, file_name: str, **tables: Iterable[tuple]) -> str:
+    """Add a file to each of some tables that are folders, or replace it."""
+    for name, rows in tables.items():
+        (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet/{file_name}.parquet")
+    return str(folder)
+
+
+def make_unreadable(*files: Path) -> None:
+    """Corrupt test files on purpose, keeping their size and time, so that opening one fails."""
+    for file in files:
+        status = file.stat()
+        file.write_bytes(b"?" * status.st_size)
+        os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+
 def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

@@ -1,5 +1,6 @@
 """Stored tables, page files and SQL over named tables."""
 
+import os
 from unittest import mock
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from shelfwise.plans import collection, preparation
 from shelfwise.session import output_folder, small_frame
 from shelfwise.sources import tables
+from shelfwise.sources.arrivals import Files
 from shelfwise.sources.inputs import read_table
 from shelfwise.sources.page_files import write_page_files
 from shelfwise.sources.tables import StoredTable
@@ -50,13 +52,47 @@ def test_upsert_replaces_all_rows_of_a_key(table, frame):
 
 
 def test_many_upserts_are_folded_into_one_folder(table, frame, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
     for amount in range(3):
         table.upsert(frame(("a", amount), (str(amount), amount)))
     assert rows_of(table.read()) == [("0", 0), ("1", 1), ("2", 2), ("a", 2)]
     assert len(table.obsolete_folders()) == 3
 
 
+@pytest.mark.parametrize("methods", [["upsert"], ["append"], ["append", "upsert", "append"]])
+def test_small_changes_never_rewrite_a_large_table(spark, table, frame, methods):
+    table.create(spark.range(100_000).selectExpr("sha1(string(id)) AS id", "-1 AS amount"))
+    table.append(frame(("a", 0)))
+    base, expected = table.folders()[0], [("a", 0)]
+    for amount in range(1, 41):
+        method, row = methods[amount % len(methods)], ("abcde"[amount % 5], amount)
+        getattr(table, method)(frame(row))
+        expected = [old for old in expected if method == "append" or old[0] != row[0]] + [row]
+        assert table.folders()[0] == base and len(table.folders()) <= tables.MAX_FOLDERS
+    assert_same_rows(table.read().where("amount >= 0"), expected)
+
+
+def test_a_stopped_fold_and_a_replayed_batch_repeat_nothing(table, frame, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
+    for batch in 0, 1:
+        table.append(frame(("a", batch)), f"batch-{batch}")
+    with stop_during_write(2):
+        table.append(frame(("a", 2)), "batch-2")
+    for batch in 2, 3, 3:
+        table.append(frame(("a", batch)), f"batch-{batch}")
+    assert rows_of(table.read()) == [("a", batch) for batch in range(4)]
+    assert [folder[-7:] for folder in table.folders()] == ["batch-3"]
+
+
+def test_a_replaced_file_of_equal_size_is_noticed(spark, tmp_path):
+    versions = []
+    for content, second in ("old", 1), ("old", 1), ("new", 2):
+        (tmp_path / "part.parquet").write_text(content)
+        os.utime(tmp_path / "part.parquet", (second, second))
+        versions.append(Files.under(spark, str(tmp_path)).version)
+    assert versions[0] == versions[1] != versions[2]
+
+
 @pytest.mark.parametrize("method", ["replace", "append", "upsert"])
 def test_a_stopped_write_is_invisible(table, frame, method):
     table.create(frame(("a", 1)))
