@@ -13,6 +13,7 @@ from shelfwise.llm.columns import Carried
 from shelfwise.llm.tables import on_all_cores, read_table
 from shelfwise.session import output_folder
 from shelfwise.sources import filesystem
+from shelfwise.sources.arrivals import Files
 from shelfwise.sources.inputs import table_path
 
 
@@ -93,7 +94,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """
     root = output_folder(spark, output_dir)
     documents, benchmark = table_path(sf_dir, "documents"), table_path(sf_dir, "benchmark")
-    inputs = filesystem.fingerprint(spark, documents, benchmark)
+    inputs = Files.under(spark, documents, benchmark).version
     docs = spark.read.parquet(documents)
     for name, stage in STAGES:
         folder = f"{root}/{name}/{inputs}"
