@@ -1,10 +1,15 @@
 """A stored feature table that absorbs new crawls without reading the old ones again."""
 
+from collections.abc import Sequence
+from datetime import UTC, date, datetime, time
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import utc_week_start
 from shelfwise.operators.features import encode_features, first_answers, values_of
+from shelfwise.session import cached, checkpointed
 from shelfwise.sources import schemas
 from shelfwise.sources.tables import StoredTable
 from shelfwise.vocabulary import TOPICS
@@ -13,7 +18,7 @@ _FIRST_ANSWER = "struct<crawled_at timestamp, response_pos int, value double>"
 _SUMMARY_KEY = ["pdt_id", "week"]
 _SUMMARIES = ", ".join(
     [
-        "pdt_id string, week date, updated_by string, price_sum double, n_prices bigint",
+        "pdt_id string, week date, price_sum double, n_prices bigint",
         *(f"{topic} {_FIRST_ANSWER}" for topic in TOPICS),
     ]
 )
@@ -29,6 +34,27 @@ def weekly_summaries(listings: DataFrame, answers: DataFrame) -> DataFrame:
     return prices.join(first_answers(answers, week), _SUMMARY_KEY, "full")
 
 
+def merge_weeks(summaries: DataFrame) -> DataFrame:
+    """The features that all of a product's ``weekly_summaries`` give."""
+    merged = summaries.groupBy("pdt_id").agg(
+        F.try_divide(F.sum("price_sum"), F.sum("n_prices")).alias("price"),
+        *(F.min(topic).alias(topic) for topic in TOPICS),
+    )
+    return encode_features(values_of(merged))
+
+
+def weeks_touched(arrived: Sequence[DataFrame], tables: Sequence[DataFrame]) -> list[DataFrame]:
+    """The rows of each table that share their product and week with any ``arrived`` row."""
+    week = utc_week_start(F.col("crawled_at")).alias("week")
+    touched = reduce(DataFrame.union, (rows.select("pdt_id", week) for rows in arrived))
+    touched = checkpointed(touched.distinct())
+    first_week = touched.agg(F.min("week")).first()[0] or date.max
+    # The time is pushed down, so that files from before the earliest of these weeks are skipped.
+    is_recent = F.col("crawled_at") >= datetime.combine(first_week, time(), UTC)
+    recent = (rows.where(is_recent).select("*", week) for rows in tables)
+    return [rows.join(touched, _SUMMARY_KEY, "left_semi").drop("week") for rows in recent]
+
+
 class IncrementalFeatures:
     """The feature table in ``folder``, beside the weekly summaries from which it is merged."""
 
@@ -36,31 +62,29 @@ class IncrementalFeatures:
         self.summaries = StoredTable(spark, f"{folder}/weekly_summaries", _SUMMARIES, _SUMMARY_KEY)
         self.features = StoredTable(spark, f"{folder}/current_features", _FEATURES, ["pdt_id"])
 
+    def build(self, listings: DataFrame, answers: DataFrame) -> None:
+        """Start the table afresh from these rows."""
+        self.summaries.replace(weekly_summaries(listings, answers))
+        origin = dict.fromkeys(["inserted_by", "updated_by"], F.lit("first build"))
+        self.features.replace(merge_weeks(self.summaries.read()).withColumns(origin))
+
     def absorb(self, increment: str, listings: DataFrame, answers: DataFrame) -> None:
-        """Upsert the features of the products that the named increment concerns.
+        """Upsert the features of the products that the named increment concerns, and of no others.
 
-        The increment must hold all rows so far of the weeks that it covers. Their summaries are
-        replaced, so increments may be repeated or overlap and no price is ever counted twice.
+        For each product and week that it covers, the increment must hold all rows so far. These
+        summaries are replaced, so increments may be repeated or overlap and no price counts twice.
         """
         name = F.lit(increment)
-        self.summaries.upsert(weekly_summaries(listings, answers).withColumn("updated_by", name))
-        stored = self.features.read().select("pdt_id", "inserted_by")
-        touched = self._merge_weeks(increment).join(stored, "pdt_id", "left")
-        origin = {"inserted_by": F.coalesce("inserted_by", name), "updated_by": name}
-        self.features.upsert(touched.withColumns(origin))
-
-    def _merge_weeks(self, increment: str) -> DataFrame:
-        """Features from all weeks, for the products of which the increment has written any."""
-        merged = (
-            self.summaries.read()
-            .groupBy("pdt_id")
-            .agg(
-                F.max(F.col("updated_by") == increment).alias("touched"),
-                F.try_divide(F.sum("price_sum"), F.sum("n_prices")).alias("price"),
-                *(F.min(topic).alias(topic) for topic in TOPICS),
+        with cached(weekly_summaries(listings, answers)) as weeks:
+            self.summaries.upsert(weeks)
+            summaries, stored = (
+                table.read().join(weeks.select("pdt_id").distinct(), "pdt_id", "left_semi")
+                for table in (self.summaries, self.features)
             )
-        )
-        return encode_features(values_of(merged.where("touched")))
+            merged = merge_weeks(summaries)
+            touched = merged.join(stored.select("pdt_id", "inserted_by"), "pdt_id", "left")
+            origin = {"inserted_by": F.coalesce("inserted_by", name), "updated_by": name}
+            self.features.upsert(touched.withColumns(origin))
 
     def outcomes(self, increment: str) -> DataFrame:
         """The stored features, each with what the named increment did to it."""

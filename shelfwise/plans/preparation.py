@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import features
 from shelfwise.operators.answers import score_answers
-from shelfwise.operators.incremental import IncrementalFeatures
+from shelfwise.operators.incremental import IncrementalFeatures, weeks_touched
 from shelfwise.operators.skew import LANE, salt_both_sides
 from shelfwise.session import output_folder
 from shelfwise.sources import schemas
-from shelfwise.sources.inputs import read_all_tables, read_table, run_sql
+from shelfwise.sources.arrivals import Ledger
+from shelfwise.sources.inputs import read_all_tables, read_table, run_sql, table_files
 from shelfwise.sources.tables import StoredTable
 
 LAST_WEEK = date(2025, 3, 24)
@@ -31,7 +32,10 @@ def read_crawled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 
 def sql_query(spark: SparkSession, data_dir: str, sql: str) -> DataFrame:
-    """Run any SQL text, in which the input tables go by their names."""
+    """Run any SQL text, in which the input tables and the stored ones go by their names.
+
+    The stored ones are ``listings``, ``answers``, ``features``, ``segments`` and ``accuracies``.
+    """
     return run_sql(spark, sql, read_all_tables(spark, data_dir))
 
 
@@ -88,16 +92,27 @@ def head_rows(spark: SparkSession, data_dir: str, n_rows: int = 20) -> DataFrame
 def refresh_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, since: date = LAST_WEEK
 ) -> DataFrame:
-    """Bring the stored features up to date with the crawls from the UTC week of ``since`` on.
+    """Bring the stored features up to date with the rows that have arrived since the last run.
 
-    Earlier rows are read only if the table is yet to be built. ``outcome`` says whether a product
-    was inserted, refreshed or kept.
+    New rows are found by their files, so one that comes late counts however old its time is. The
+    first run builds the table from the rows before the UTC week of ``since``, and takes the others
+    as new. ``outcome`` says whether the runs for that week inserted, refreshed or kept a product.
     """
-    table = IncrementalFeatures(spark, output_folder(spark, output_dir))
-    crawled = read_crawled(spark, data_dir)
-    monday = since - timedelta(days=since.weekday())
-    is_recent = F.col("crawled_at") >= datetime.combine(monday, time(), UTC)
-    if not table.features.exists():
-        table.absorb("first build", *(rows.where(~is_recent) for rows in crawled))
-    table.absorb(f"since {monday}", *(rows.where(is_recent) for rows in crawled))
-    return table.outcomes(f"since {monday}")
+    folder, monday = output_folder(spark, output_dir), since - timedelta(days=since.weekday())
+    table, ledger = IncrementalFeatures(spark, folder), Ledger(spark, f"{folder}/absorbed_files")
+    batches = [
+        (schemas.INPUT_TABLES[name], batch)
+        for name in ("products", "review_detail")
+        for batch in table_files(spark, data_dir, name).unread_batches(ledger)
+    ]
+    increment, crawled = f"since {monday}", read_crawled(spark, data_dir)
+    if not ledger.exists():
+        is_recent = F.col("crawled_at") >= datetime.combine(monday, time(), UTC)
+        table.build(*(rows.where(~is_recent) for rows in crawled))
+        table.absorb(increment, *(rows.where(is_recent) for rows in crawled))
+    elif batches:
+        arrived = [files.read(ddl) for ddl, files in batches]
+        table.absorb(increment, *weeks_touched(arrived, crawled))
+    if batches:
+        ledger.record(*(files for _, files in batches))
+    return table.outcomes(increment)

@@ -6,6 +6,7 @@ from shelfwise.plans import preparation, preparation_sql, quality, quality_sql
 from tests.helpers import (
     assert_same_rows,
     at,
+    deliver,
     rows_of,
     run_duckdb,
     stop_during_write,
@@ -73,7 +74,7 @@ def test_totals_weigh_every_answer_once(spark, worked_dir):
 @pytest.mark.parametrize(
     ("job", "sql", "n_writes"),
     [
-        (preparation.refresh_features, preparation_sql.REFRESH_FEATURES_SQL, 4),
+        (preparation.refresh_features, preparation_sql.REFRESH_FEATURES_SQL, 5),
         (quality.compact_surveys, quality_sql.COMPACT_SURVEYS_SQL, 2),
     ],
     ids=["refresh_features", "compact_surveys"],
@@ -99,3 +100,23 @@ def test_weekly_refreshes_may_overlap(spark, awkward_dir, tmp_path):
         result = preparation.refresh_features(spark, so_far, str(tmp_path), at(since).date())
         expected = run_duckdb(so_far, preparation_sql.PRODUCT_FEATURES_SQL)
         assert_same_rows(result.drop("outcome"), expected)
+
+
+def test_a_late_row_counts_and_touches_only_its_product(spark, worked_dir, tmp_path):
+    names, folder = ("products", "review_detail"), tmp_path / "arriving"
+    early = {n: [(*[*r.values()][:-1], at(-99)) for r in table_rows(worked_dir, n)] for n in names}
+    preparation.refresh_features(spark, deliver(folder, "first", **early), str(tmp_path))
+    data_dir = deliver(
+        folder,
+        "late",
+        products=[("101", "name", "brand", 10_000, 0, at(-100))],
+        review_detail=[("103", "발림성", "보통", 25.0, 0, at(-900))],
+    )
+    for _ in range(2):
+        assert rows_of(preparation.refresh_features(spark, data_dir, str(tmp_path))) == [
+            ("101", 140, 200, 60, 100, 20_000.0, 1, 0, 0, 0, "refreshed"),
+            ("102", 0, 100, 200, 60, 22_500.0, 0, 0, 0, 1, "kept"),
+            ("103", 25, 200, 200, 200, 45_000.0, 0, 0, 1, 0, "inserted"),
+        ]
+    written = spark.read.parquet(str(max((tmp_path / "current_features").iterdir())))
+    assert rows_of(written.select("pdt_id")) == [("101",), ("103",)]
