@@ -7,25 +7,20 @@ from shelfwise.operators.extraction import extract_product_ids, extract_surveys,
 from shelfwise.operators.numbering import running_offset
 from shelfwise.operators.skew import lookup_join
 from shelfwise.session import checkpointed
+from shelfwise.shop import Shop
 
-# How the shop spells the addresses of its pages.
-PAGE_PARAMETER = "?page="
-PRODUCT_URL_PREFIX = "https://shop.example/Product/"
 
-MAX_BROADCAST_IDS = 2_000_000
-
-
-def product_url() -> Column:
+def product_url(shop: Shop) -> Column:
     """The address of the product page of the row's ``pdt_id``."""
-    return F.concat(F.lit(PRODUCT_URL_PREFIX), "pdt_id").alias("url")
+    return F.concat(F.lit(shop.product_url_prefix), "pdt_id").alias("url")
 
 
-def planned_urls(crawl_plan: DataFrame) -> DataFrame:
+def planned_urls(crawl_plan: DataFrame, shop: Shop) -> DataFrame:
     """One row per category and page number in its range, with the page's ``url``."""
     pages = crawl_plan.where(F.col("first_page") <= F.col("last_page")).withColumn(
         "page", F.explode(F.sequence("first_page", "last_page"))
     )
-    url = F.concat("base_url", F.lit(PAGE_PARAMETER), F.col("page").cast("string"))
+    url = F.concat("base_url", F.lit(shop.page_parameter), F.col("page").cast("string"))
     return pages.select("category_id", "page", url.alias("url"))
 
 
@@ -61,38 +56,37 @@ def latest_pages(urls: DataFrame, parsed: DataFrame) -> DataFrame:
     return urls.join(parsed.groupBy("url").agg(best), "url", "left").select(*urls.columns, "page.*")
 
 
-def without_fetches(rows: DataFrame, loaded: DataFrame) -> DataFrame:
-    """The ``rows`` whose ``fetch_id`` is not in ``loaded``.
+def without_fetches(parsed: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The rows of the cached ``parsed`` whose ``fetch_id`` is not in ``loaded``.
 
-    The ids are compared first. If few are new they are broadcast, so that no HTML is shuffled.
+    Their range of ids is pushed down, so the files of earlier fetches are mostly skipped.
     """
-    new_ids = checkpointed(rows.select("fetch_id").subtract(loaded.select("fetch_id").distinct()))
-    if new_ids.count() <= MAX_BROADCAST_IDS:
-        new_ids = F.broadcast(new_ids)
-    return rows.join(new_ids, "fetch_id", "left_semi")
+    lowest, highest = parsed.agg(F.min("fetch_id"), F.max("fetch_id")).first()
+    in_range = loaded.where(F.col("fetch_id").between(F.lit(lowest), F.lit(highest)))
+    return parsed.join(in_range.select("fetch_id").distinct(), "fetch_id", "left_anti")
 
 
-def unfetched_products(listings: DataFrame, product_pages: DataFrame) -> DataFrame:
+def unfetched_products(listings: DataFrame, product_pages: DataFrame, shop: Shop) -> DataFrame:
     """The listed products whose page was never fetched successfully."""
     listed = listings.groupBy("pdt_id").agg(F.max("crawled_at").alias("last_listed_at"))
-    looked_up = look_up_fetches(listed.withColumn("url", product_url()), product_pages)
+    looked_up = look_up_fetches(listed.withColumn("url", product_url(shop)), product_pages)
     return looked_up.where(F.isnull("fetch_id")).select(
         "pdt_id", "url", F.col("n_fetches").alias("n_failed"), "last_listed_at"
     )
 
 
-def product_crawl_order(listing_pages: DataFrame) -> DataFrame:
+def product_crawl_order(listing_pages: DataFrame, shop: Shop) -> DataFrame:
     """The product URL of every card, numbered by ``seq`` in the order in which it was seen."""
-    pages = extract_product_ids(listing_pages.select("fetched_at", "fetch_id", "html"))
+    pages = extract_product_ids(listing_pages.select("fetched_at", "fetch_id", "html"), shop)
     numbered = running_offset(pages, ["fetched_at", "fetch_id"], F.size("products"), "first_seq")
     cards = numbered.select("first_seq", "fetch_id", F.posexplode("products").alias("nth", "card"))
-    seq = F.col("first_seq") + F.col("nth")
-    return cards.select(seq.alias("seq"), "fetch_id", "card.*").withColumn("url", product_url())
+    seq = (F.col("first_seq") + F.col("nth")).alias("seq")
+    return cards.select(seq, "fetch_id", "card.*").withColumn("url", product_url(shop))
 
 
-def rejected_fetches(product_pages: DataFrame) -> DataFrame:
+def rejected_fetches(product_pages: DataFrame, shop: Shop) -> DataFrame:
     """The rejected product pages, and whether a later fetch of the product gave answers."""
-    surveys = extract_surveys(product_pages).withColumn("useful", is_answered())
+    surveys = extract_surveys(product_pages, shop).withColumn("useful", is_answered())
     verdicts = checkpointed(surveys.select("fetch_id", "pdt_id", "fetched_at", "reason", "useful"))
     last_answered = (
         verdicts.where("useful").groupBy("pdt_id").agg(F.max("fetched_at").alias("answered_at"))

@@ -5,8 +5,8 @@ from Python. Numbers, validation and rejects are Spark expressions. Nothing here
 of it works on streams too.
 """
 
-import re
 from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -18,21 +18,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.markup import Pages
 from shelfwise.functions.text import is_percent, parse_grouped_int, parse_path_id, parse_percent
 from shelfwise.operators.batches import with_batch_columns
-
-# Where the shop's listing pages show each field.
-CARD = "div.thumbnail_list > ul > li"
-NAME = "div.ellipsis"
-BRAND = "div.brand"
-PRICE = "span.discount_price"
-REVIEW_BOX = "div.review_box"
-REVIEW_COUNT = "div.review_count"
-
-# Where the shop's product pages show the review survey.
-SURVEY_BLOCK = "div.pdt_review--score"
-QUESTION = "h5"
-ANSWER = "div.pdt_review--per"
-RESPONSE = "strong"
-PERCENT = "em"
+from shelfwise.shop import Shop, canonical_selector
 
 # Whole pages are parsed in slices of about this size, which bounds a task's memory.
 SLICE_BYTES = 4 << 20
@@ -61,19 +47,12 @@ def _structs(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
 
 
-def _canonical(selector: str) -> str:
-    steps = [re.fullmatch(r"\s*([\w-]+)(\.[\w-]+|)\s*", step) for step in selector.split(">")]
-    if not all(steps):
-        raise ValueError(f"{selector!r} is not tag or tag.class, or a chain of them joined by '>'")
-    return " > ".join(step[1].lower() + step[2] for step in steps)
-
-
 def select_elements(web_pages: DataFrame, selectors: Sequence[str]) -> DataFrame:
     """One row per page, selector and matching element, with its text and its first link.
 
     The pages' columns other than ``html`` are kept; ``pos`` is the document order of the matches.
     """
-    wanted = {selector: _canonical(selector) for selector in selectors}
+    wanted = {selector: canonical_selector(selector) for selector in selectors}
     columns = [f"_matches_{number}" for number in range(len(wanted))]
 
     def read(pages: Pages) -> list[pa.Array]:
@@ -93,27 +72,27 @@ def select_elements(web_pages: DataFrame, selectors: Sequence[str]) -> DataFrame
     )
 
 
-def _read_cards(pages: Pages) -> list[pa.Array]:
-    cards = pages.select(CARD)
+def _read_cards(shop: Shop, pages: Pages) -> list[pa.Array]:
+    cards = pages.select(shop.card)
     fields = _structs(
         href=pages.first_link(cards),
-        name=pages.first_text(cards, NAME),
-        brand=pages.first_text(cards, BRAND),
-        price=pages.first_text(cards, PRICE),
-        reviews=pages.first_text(cards, REVIEW_COUNT),
+        name=pages.first_text(cards, shop.product_name),
+        brand=pages.first_text(cards, shop.brand),
+        price=pages.first_text(cards, shop.price),
+        reviews=pages.first_text(cards, shop.review_count),
     )
     return [pages.per_page(cards, fields)]
 
 
-def parse_listing_pages(listing_pages: DataFrame) -> DataFrame:
+def parse_listing_pages(listing_pages: DataFrame, shop: Shop = Shop()) -> DataFrame:
     """One row per fetch, with the raw text of its ``cards`` and whether it ``failed``.
 
     Fields are looked up within their card, so a missing one never shifts the others.
     """
     return parse_pages(
-        listing_pages.selectExpr("fetch_id", "url", "fetched_at", "html", _FAILED),
+        listing_pages.drop("page").selectExpr("*", _FAILED),
         "cards array<struct<href string, name string, brand string, price string, reviews string>>",
-        _read_cards,
+        partial(_read_cards, shop),
     )
 
 
@@ -140,9 +119,9 @@ def list_cards(pages: DataFrame) -> DataFrame:
     return cards.withColumn("reason", reason).drop("failed")
 
 
-def extract_cards(listing_pages: DataFrame) -> DataFrame:
+def extract_cards(listing_pages: DataFrame, shop: Shop = Shop()) -> DataFrame:
     """The rows of ``list_cards`` for every fetch."""
-    return list_cards(parse_listing_pages(listing_pages))
+    return list_cards(parse_listing_pages(listing_pages, shop))
 
 
 def accepted_cards(cards: DataFrame) -> DataFrame:
@@ -150,36 +129,38 @@ def accepted_cards(cards: DataFrame) -> DataFrame:
     return cards.where(F.isnotnull("pdt_id")).drop("url", "href", "reason")
 
 
-def _read_links(pages: Pages) -> list[pa.Array]:
-    cards = pages.select(CARD)
+def _read_links(shop: Shop, pages: Pages) -> list[pa.Array]:
+    cards = pages.select(shop.card)
     return [pages.per_page(cards, pages.first_link(cards))]
 
 
-def extract_product_ids(listing_pages: DataFrame) -> DataFrame:
+def extract_product_ids(listing_pages: DataFrame, shop: Shop = Shop()) -> DataFrame:
     """Replace ``html`` by ``products``: the position and id of each card that has an id."""
     cards = F.transform(
         "links",
         lambda href, pos: F.struct(pos.alias("card_pos"), parse_path_id(href).alias("pdt_id")),
     )
     products = F.filter(cards, lambda card: card["pdt_id"].isNotNull())
-    pages = parse_pages(listing_pages, "links array<string>", _read_links)
+    pages = parse_pages(listing_pages, "links array<string>", partial(_read_links, shop))
     return pages.withColumn("products", products).drop("links")
 
 
-def count_cards(listing_pages: DataFrame) -> DataFrame:
+def count_cards(listing_pages: DataFrame, shop: Shop = Shop()) -> DataFrame:
     """Add ``n_cards``, the number of cards on each page, usable or not."""
-    return parse_pages(listing_pages, "n_cards int", lambda p: [p.count(CARD)], keep_html=True)
+    return parse_pages(
+        listing_pages, "n_cards int", lambda pages: [pages.count(shop.card)], keep_html=True
+    )
 
 
-def _read_field_lists(pages: Pages) -> list[pa.Array]:
-    *fields, boxes = map(pages.select, (NAME, BRAND, PRICE, REVIEW_BOX))
+def _read_field_lists(shop: Shop, pages: Pages) -> list[pa.Array]:
+    *fields, boxes = map(pages.select, (shop.product_name, shop.brand, shop.price, shop.review_box))
     texts = [pages.per_page(found, pages.text(found)) for found in fields]
-    counts = pages.first_text(boxes, REVIEW_COUNT)
+    counts = pages.first_text(boxes, shop.review_count)
     contents = _structs(n_nodes=pages.child_counts(boxes), text=counts)
-    return [*_read_links(pages), *texts, pages.per_page(boxes, contents)]
+    return [*_read_links(shop, pages), *texts, pages.per_page(boxes, contents)]
 
 
-def zip_field_lists(listing_pages: DataFrame) -> DataFrame:
+def zip_field_lists(listing_pages: DataFrame, shop: Shop = Shop()) -> DataFrame:
     """One row per product name, paired with the same-numbered id, brand, price and review box.
 
     This suits pages whose fields don't lie inside their cards. A review box with a single child
@@ -189,7 +170,7 @@ def zip_field_lists(listing_pages: DataFrame) -> DataFrame:
         listing_pages.select("fetch_id", "html"),
         "href array<string>, name array<string>, brand array<string>, price array<string>,"
         " box array<struct<n_nodes bigint, text string>>",
-        _read_field_lists,
+        partial(_read_field_lists, shop),
     )
     zipped = F.arrays_zip("href", "name", "brand", "price", "box")
     rows = lists.select("fetch_id", F.posexplode(zipped).alias("pos", "entry"))
@@ -205,13 +186,18 @@ def zip_field_lists(listing_pages: DataFrame) -> DataFrame:
     )
 
 
-def audit_field_counts(listing_pages: DataFrame) -> DataFrame:
+def audit_field_counts(listing_pages: DataFrame, shop: Shop = Shop()) -> DataFrame:
     """Per fetch, how many cards and fields of each kind it shows, and whether they line up."""
-    fields = {"n_names": NAME, "n_brands": BRAND, "n_prices": PRICE, "n_boxes": REVIEW_BOX}
+    fields = {
+        "n_names": shop.product_name,
+        "n_brands": shop.brand,
+        "n_prices": shop.price,
+        "n_boxes": shop.review_box,
+    }
     counted = parse_pages(
         listing_pages.selectExpr("fetch_id", "html", _FAILED),
         ", ".join(["links array<string>", *(f"{name} int" for name in fields)]),
-        lambda pages: [*_read_links(pages), *map(pages.count, fields.values())],
+        lambda pages: [*_read_links(shop, pages), *map(pages.count, fields.values())],
     )
     n_cards = F.size("links")
     return counted.select(
@@ -227,19 +213,19 @@ def audit_field_counts(listing_pages: DataFrame) -> DataFrame:
     )
 
 
-def _read_surveys(pages: Pages) -> list[pa.Array]:
-    blocks = pages.select(SURVEY_BLOCK)
-    questions = pages.first_text(blocks, QUESTION)
-    block_of, answers = pages.within(blocks, ANSWER)
+def _read_surveys(shop: Shop, pages: Pages) -> list[pa.Array]:
+    blocks = pages.select(shop.survey_block)
+    questions = pages.first_text(blocks, shop.question)
+    block_of, answers = pages.within(blocks, shop.answer)
     texts = _structs(
         question=questions.take(block_of),
-        response=pages.first_text(answers, RESPONSE),
-        share=pages.first_text(answers, PERCENT),
+        response=pages.first_text(answers, shop.response),
+        share=pages.first_text(answers, shop.percent),
     )
     return [pages.per_page(blocks, questions.is_valid()), pages.per_page(blocks[block_of], texts)]
 
 
-def extract_surveys(product_pages: DataFrame) -> DataFrame:
+def extract_surveys(product_pages: DataFrame, shop: Shop = Shop()) -> DataFrame:
     """One row per fetch, with its ``answers`` in page order or the ``reason`` for rejecting it.
 
     A page with any defect is rejected whole, since part of a survey would give wrong scores.
@@ -248,7 +234,7 @@ def extract_surveys(product_pages: DataFrame) -> DataFrame:
         product_pages.selectExpr("*", _FAILED),
         "titled array<boolean>,"
         " texts array<struct<question string, response string, share string>>",
-        _read_surveys,
+        partial(_read_surveys, shop),
     )
     answers = F.transform(
         "texts",

@@ -1,6 +1,10 @@
-"""Jobs that turn a stored crawl into listings and survey answers."""
+"""Jobs that turn a stored crawl into listings and survey answers.
 
-from collections.abc import Callable, Sequence
+``shop`` says how the shop spells its addresses and where its pages show each field.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,73 +12,100 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import crawl, current, extraction
 from shelfwise.operators.skew import lookup_join
-from shelfwise.session import cached, concurrently, output_folder
-from shelfwise.sources import filesystem, schemas
-from shelfwise.sources.inputs import read_pages, read_table, table_path
+from shelfwise.session import cached, concurrently, output_folder, small_frame, spread
+from shelfwise.shop import Shop
+from shelfwise.sources import schemas
+from shelfwise.sources.arrivals import Files, Ledger, token
+from shelfwise.sources.inputs import read_pages, read_table, table_files
 from shelfwise.sources.page_files import read_page_files
 from shelfwise.sources.tables import StoredTable
 
-CRAWL_TABLES = ("crawl_plan", "listing_pages", "product_pages")
-
 _REJECTED_CARDS = "fetch_id bigint, url string, card_pos int, href string, reason string"
-_UNUSABLE_PAGES = "url string, fetch_id bigint, reason string"
+_UNUSABLE_PAGES = "shop string, url string, fetch_id bigint, reason string"
+_CATALOG_LISTINGS = f"shop string, {schemas.FETCHED_LISTINGS}"
+_CATALOG_ANSWERS = f"shop string, {schemas.FETCHED_ANSWERS}"
+
+Step = Callable[[DataFrame], DataFrame]
 
 
-def _unseen(rows: DataFrame, table: StoredTable) -> DataFrame:
-    """The rows of fetches from which ``table`` holds nothing yet."""
-    return crawl.without_fetches(rows, table.read()) if table.exists() else rows
+def _pages_of(batch: Files, name: str) -> DataFrame:
+    return spread(batch.read(schemas.INPUT_TABLES[name]), "fetch_id")
 
 
-def _store_load(
+def _load(
     table: StoredTable,
     quarantine: StoredTable,
-    earlier: DataFrame,
-    parsed: DataFrame,
-    accepted: DataFrame,
+    earlier: Callable[[], DataFrame],
+    data_dir: str,
+    name: str,
+    parse: Step,
+    accept: Step,
 ) -> DataFrame:
-    """Start ``table`` with the ``earlier`` rows if need be, and add the outcome of ``parsed``.
+    """Start ``table`` with the ``earlier`` rows if need be, and add the pages in unread files.
 
-    The rejects are stored first, because a fetch that is in the table is never parsed again.
+    A file is entered in the ledger last, so a stop can only make it be parsed again. Fetches that
+    are already stored are then recognised by their ids, after the HTML has been dropped.
     """
-    with cached(parsed):
-        concurrently(
-            table.spark,
-            lambda: table.create(earlier.withColumn("fetch_id", F.lit(None))),
-            lambda: quarantine.append(_unseen(parsed.where(F.isnotnull("reason")), quarantine)),
-        )
-        table.append(accepted)
+    spark, ledger = table.spark, Ledger(table.spark, f"{table.path}_files")
+    for batch in table_files(spark, data_dir, name).unread_batches(ledger):
+        with cached(parse(_pages_of(batch, name))) as parsed:
+            rejected, accepted = parsed.where(F.isnotnull("reason")), accept(parsed)
+            if quarantine.exists():
+                rejected = crawl.without_fetches(rejected, quarantine.read())
+            if table.exists():
+                quarantine.append(rejected)
+                accepted = crawl.without_fetches(accepted, table.read())
+            else:
+                concurrently(
+                    spark, partial(table.create, earlier()), partial(quarantine.append, rejected)
+                )
+            table.append(accepted)
+        ledger.record(batch)
+    if not table.exists():
+        table.create(earlier())
     return table.read().where(F.isnotnull("fetch_id"))
 
 
-def load_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_listings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, shop: Shop = Shop()
+) -> DataFrame:
     """Append the cards of the fetched listing pages to the listings table, and return them.
 
     The table starts with the rows of earlier crawls, which have no ``fetch_id``. Cards without a
     product id and pages without cards go to ``rejected_cards``. Each fetch is loaded once, however
-    often the job runs.
+    often the job runs, and a later run opens only the files that have arrived since.
     """
-    folder = output_folder(spark, output_dir)
-    listings = StoredTable(spark, f"{folder}/listings", schemas.FETCHED_LISTINGS)
-    quarantine = StoredTable(spark, f"{folder}/rejected_cards", _REJECTED_CARDS)
-    earlier = read_table(spark, data_dir, "products").withColumn("card_pos", F.lit(None))
-    pages = _unseen(read_pages(spark, data_dir, "listing_pages"), listings)
-    cards = extraction.extract_cards(pages)
-    return _store_load(listings, quarantine, earlier, cards, extraction.accepted_cards(cards))
+    folder, unknown = output_folder(spark, output_dir), ("NULL AS fetch_id", "NULL AS card_pos")
+    return _load(
+        StoredTable(spark, f"{folder}/listings", schemas.FETCHED_LISTINGS),
+        StoredTable(spark, f"{folder}/rejected_cards", _REJECTED_CARDS),
+        lambda: read_table(spark, data_dir, "products").selectExpr("*", *unknown),
+        data_dir,
+        "listing_pages",
+        partial(extraction.extract_cards, shop=shop),
+        extraction.accepted_cards,
+    )
 
 
-def load_surveys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_surveys(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, shop: Shop = Shop()
+) -> DataFrame:
     """Append the answers on the fetched product pages to the survey table, and return them.
 
     The table starts with the rows of earlier crawls, which have no ``fetch_id``. Defective pages
-    go to ``rejected_pages`` whole. Each fetch is loaded once, however often the job runs.
+    go to ``rejected_pages`` whole. Each fetch is loaded once, however often the job runs, and a
+    later run opens only the files that have arrived since.
     """
     folder = output_folder(spark, output_dir)
-    answers = StoredTable(spark, f"{folder}/answers", schemas.FETCHED_ANSWERS)
-    quarantine = StoredTable(spark, f"{folder}/rejected_pages", schemas.REJECTED_PAGES)
-    earlier = read_table(spark, data_dir, "review_detail")
-    pages = _unseen(read_pages(spark, data_dir, "product_pages"), answers)
-    surveys = extraction.extract_surveys(pages)
-    return _store_load(answers, quarantine, earlier, surveys, extraction.accepted_answers(surveys))
+    return _load(
+        StoredTable(spark, f"{folder}/answers", schemas.FETCHED_ANSWERS),
+        StoredTable(spark, f"{folder}/rejected_pages", schemas.REJECTED_PAGES),
+        lambda: read_table(spark, data_dir, "review_detail").selectExpr("*", "NULL AS fetch_id"),
+        data_dir,
+        "product_pages",
+        partial(extraction.extract_surveys, shop=shop),
+        extraction.accepted_answers,
+    )
 
 
 class Catalog(NamedTuple):
@@ -84,75 +115,131 @@ class Catalog(NamedTuple):
     answers: DataFrame
     tag: str
 
+    def joined(self) -> DataFrame:
+        """Each card, with its ``shop``, beside each answer on its product."""
+        cards = self.listings.drop("crawled_at")
+        answers = self.answers.drop("shop", "fetch_id", "crawled_at")
+        both = lookup_join(cards, answers, ["pdt_id"], ["fetch_id", "card_pos"], "inner")
+        return both.select(*cards.columns, *answers.drop("pdt_id").columns)
+
+
+def _parsed(
+    spark: SparkSession, data_dir: str, name: str, parse: Step, folder: str
+) -> tuple[DataFrame, str]:
+    """What ``parse`` makes of a table of pages, and a token for the files that this comes from.
+
+    It is stored, so each file is parsed once. The rows of a replaced or removed file don't count.
+    """
+    no_pages = small_frame(spark, [], f"{schemas.INPUT_TABLES[name]}, file_key bigint")
+    table = StoredTable(spark, f"{folder}/{name}", parse(no_pages).schema.simpleString())
+    files = table_files(spark, data_dir, name)
+    for batch in files.unread_batches(table):
+        table.append(parse(_pages_of(batch, name)))
+    present = table.read().join(files.keys(), "file_key", "left_semi")
+    return present.drop("file_key"), files.version
 
-def _store_stage(
-    table: StoredTable, tag: str, parsed: DataFrame, accept: Callable[[DataFrame], DataFrame]
-) -> None:
+
+def _store_stage(table: StoredTable, tag: str, shop: Shop, parsed: DataFrame, accept: Step) -> None:
     """Store what ``accept`` keeps of ``parsed``, after storing beside it what could not be used."""
     reason = F.when(F.isnull("fetch_id"), "not_fetched").otherwise(F.col("reason"))
     quarantine = StoredTable(table.spark, f"{table.path}_unusable", _UNUSABLE_PAGES)
+    origin = {"shop": F.lit(shop.name)}
     with cached(parsed.withColumn("reason", reason)) as rows:
-        quarantine.rebuild(tag, lambda: rows.where(F.isnotnull("reason")))
-        table.rebuild(tag, lambda: accept(rows))
+        quarantine.rebuild(tag, lambda: rows.where(F.isnotnull("reason")).withColumns(origin))
+        table.rebuild(tag, lambda: accept(rows).withColumns(origin))
 
 
-def collect_catalog(spark: SparkSession, data_dir: str, folder: str) -> Catalog:
+def collect_catalog(spark: SparkSession, data_dir: str, folder: str, shop: Shop) -> Catalog:
     """Store the cards of the planned listing pages and the answers on their products' pages.
 
-    Only the latest successful fetch of each URL counts. A stage that was finished for the same
-    crawl is not run again; a crawl that has changed replaces the tables.
+    Only the latest successful fetch of each URL counts. Only new files are parsed, and a stage is
+    run again only if its own inputs have changed.
     """
-    tag = filesystem.fingerprint(spark, *(table_path(data_dir, name) for name in CRAWL_TABLES))
-    listings = StoredTable(spark, f"{folder}/catalog_listings", schemas.FETCHED_LISTINGS)
-    answers = StoredTable(spark, f"{folder}/catalog_answers", schemas.FETCHED_ANSWERS)
+    parsed_dir = f"{folder}/parsed-{token(shop.selectors)}"
+    parse_listings = partial(extraction.parse_listing_pages, shop=shop)
+    parse_surveys = partial(extraction.extract_surveys, shop=shop)
+    (listing_pages, listings_version), (surveys, surveys_version) = concurrently(
+        spark,
+        lambda: _parsed(spark, data_dir, "listing_pages", parse_listings, parsed_dir),
+        lambda: _parsed(spark, data_dir, "product_pages", parse_surveys, parsed_dir),
+    )
+    listings = StoredTable(spark, f"{folder}/catalog_listings", _CATALOG_LISTINGS)
+    answers = StoredTable(spark, f"{folder}/catalog_answers", _CATALOG_ANSWERS)
+    tag = token(shop, table_files(spark, data_dir, "crawl_plan").version, listings_version)
     if not listings.is_built(tag):
-        urls = crawl.planned_urls(read_table(spark, data_dir, "crawl_plan")).select("url")
-        pages = extraction.parse_listing_pages(read_pages(spark, data_dir, "listing_pages"))
-        cards = extraction.list_cards(crawl.latest_pages(urls.distinct(), pages))
-        _store_stage(listings, tag, cards, extraction.accepted_cards)
+        urls = crawl.planned_urls(read_table(spark, data_dir, "crawl_plan"), shop).select("url")
+        cards = extraction.list_cards(crawl.latest_pages(urls.distinct(), listing_pages))
+        _store_stage(listings, tag, shop, cards, extraction.accepted_cards)
+    tag = token(tag, surveys_version)
     if not answers.is_built(tag):
-        urls = listings.read().select("pdt_id").distinct().withColumn("url", crawl.product_url())
-        pages = extraction.extract_surveys(read_pages(spark, data_dir, "product_pages"))
-        _store_stage(answers, tag, crawl.latest_pages(urls, pages), extraction.accepted_answers)
+        urls = listings.read().select("pdt_id").distinct().select("*", crawl.product_url(shop))
+        latest = crawl.latest_pages(urls, surveys)
+        _store_stage(answers, tag, shop, latest, extraction.accepted_answers)
     return Catalog(listings.read(), answers.read(), tag)
 
 
-def ingest_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_catalog(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, shop: Shop = Shop()
+) -> DataFrame:
     """Collect the planned crawl, and return each stored card with each answer on its product."""
-    catalog = collect_catalog(spark, data_dir, output_folder(spark, output_dir))
-    cards = catalog.listings.drop("crawled_at")
-    answers = catalog.answers.drop("fetch_id", "crawled_at")
-    joined = lookup_join(cards, answers, ["pdt_id"], row_id=["fetch_id", "card_pos"], how="inner")
-    return joined.select(*cards.columns, *answers.drop("pdt_id").columns)
+    catalog = collect_catalog(spark, data_dir, output_folder(spark, output_dir), shop)
+    return catalog.joined().drop("shop")
+
+
+def ingest_shops(
+    spark: SparkSession,
+    data_dir: str,
+    shops: Sequence[Shop],
+    output_dir: str | None = None,
+    crawl_dirs: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Collect the crawls of several shops side by side, each by its own addresses and selectors.
+
+    A shop's tables lie in ``<data_dir>/<name>``, unless ``crawl_dirs`` gives another folder for its
+    name. Each shop is stored and joined apart, so equal ids in different shops never meet.
+    """
+    if not shops or len({shop.name.casefold() for shop in shops}) < len(shops):
+        raise ValueError("give one shop or more, each with a name of its own")
+    folder = output_folder(spark, output_dir)
+
+    def ingest(shop: Shop) -> DataFrame:
+        crawl_dir = (crawl_dirs or {}).get(shop.name, f"{data_dir}/{shop.name}")
+        return collect_catalog(spark, crawl_dir, f"{folder}/shops/{shop.name}", shop).joined()
+
+    return reduce(DataFrame.union, concurrently(spark, *(partial(ingest, shop) for shop in shops)))
 
 
-def listing_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_urls(spark: SparkSession, data_dir: str, shop: Shop = Shop()) -> DataFrame:
     """Every listing page that the crawl plan asks for, as fetched, failed or missing."""
-    urls = crawl.planned_urls(read_table(spark, data_dir, "crawl_plan"))
+    urls = crawl.planned_urls(read_table(spark, data_dir, "crawl_plan"), shop)
     return crawl.look_up_fetches(urls, read_table(spark, data_dir, "listing_pages"))
 
 
 def resume_product_crawl(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, offset: int = 2_000
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    offset: int = 2_000,
+    shop: Shop = Shop(),
 ) -> DataFrame:
     """All product URLs in crawl order; those after the first ``offset`` are stored as to-do."""
-    urls = crawl.product_crawl_order(read_pages(spark, data_dir, "listing_pages"))
+    urls = crawl.product_crawl_order(read_pages(spark, data_dir, "listing_pages"), shop)
     marked = urls.withColumn("pending", F.col("seq") >= offset)
     path = f"{output_folder(spark, output_dir)}/pending_urls"
     StoredTable(spark, path, "seq bigint, url string").replace(marked.where("pending"))
     return marked
 
 
-def product_pages_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_pages_to_fetch(spark: SparkSession, data_dir: str, shop: Shop = Shop()) -> DataFrame:
     """The listed products whose page the crawl still lacks, and how often fetching it failed."""
     return crawl.unfetched_products(
-        read_table(spark, data_dir, "products"), read_table(spark, data_dir, "product_pages")
+        read_table(spark, data_dir, "products"), read_table(spark, data_dir, "product_pages"), shop
     )
 
 
-def read_page_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_page_folder(spark: SparkSession, data_dir: str, shop: Shop = Shop()) -> DataFrame:
     """The listing pages saved in ``data_dir`` as ``<fetch_id>.html``, each with its card count."""
-    return extraction.count_cards(read_page_files(spark, data_dir))
+    return extraction.count_cards(read_page_files(spark, data_dir), shop)
 
 
 def extract_elements(
@@ -163,34 +250,34 @@ def extract_elements(
     return extraction.select_elements(pages, selectors)
 
 
-def extract_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_products(spark: SparkSession, data_dir: str, shop: Shop = Shop()) -> DataFrame:
     """A dry run of ``load_listings``: every card and cardless page; bad ones have a reason."""
-    return extraction.extract_cards(read_pages(spark, data_dir, "listing_pages"))
+    return extraction.extract_cards(read_pages(spark, data_dir, "listing_pages"), shop)
 
 
-def extract_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_reviews(spark: SparkSession, data_dir: str, shop: Shop = Shop()) -> DataFrame:
     """A dry run of ``load_surveys``: the answers that it would append, with nothing stored."""
-    surveys = extraction.extract_surveys(read_pages(spark, data_dir, "product_pages"))
+    surveys = extraction.extract_surveys(read_pages(spark, data_dir, "product_pages"), shop)
     return extraction.accepted_answers(surveys)
 
 
-def zip_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+def zip_by_position(spark: SparkSession, data_dir: str, shop: Shop = Shop()) -> DataFrame:
     """Product rows from pairing a page's fields by position, for pages laid out as flat lists."""
-    return extraction.zip_field_lists(read_pages(spark, data_dir, "listing_pages"))
+    return extraction.zip_field_lists(read_pages(spark, data_dir, "listing_pages"), shop)
 
 
-def listing_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_page_audit(spark: SparkSession, data_dir: str, shop: Shop = Shop()) -> DataFrame:
     """Field counts per listing fetch. Unequal counts mean changed markup or a broken download."""
-    return extraction.audit_field_counts(read_pages(spark, data_dir, "listing_pages"))
+    return extraction.audit_field_counts(read_pages(spark, data_dir, "listing_pages"), shop)
 
 
-def extract_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_rejects(spark: SparkSession, data_dir: str, shop: Shop = Shop()) -> DataFrame:
     """Every rejected product page, with the reason and whether a later fetch made up for it."""
-    return crawl.rejected_fetches(read_pages(spark, data_dir, "product_pages"))
+    return crawl.rejected_fetches(read_pages(spark, data_dir, "product_pages"), shop)
 
 
 def merge_current_catalog(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, shop: Shop = Shop()
 ) -> DataFrame:
     """Upsert the fetched cards into the table of each product's current listing, and return it.
 
@@ -200,20 +287,20 @@ def merge_current_catalog(
     catalog = StoredTable(spark, path, f"{schemas.LISTINGS}, outcome string", key=["pdt_id"])
     earlier = current.top_listings(read_table(spark, data_dir, "products"))
     catalog.create(earlier.withColumn("outcome", F.lit("kept")))
-    cards = extraction.extract_cards(read_pages(spark, data_dir, "listing_pages"))
+    cards = extraction.extract_cards(read_pages(spark, data_dir, "listing_pages"), shop)
     catalog.upsert(current.listing_changes(catalog.read(), extraction.accepted_cards(cards)))
     return catalog.read()
 
 
 def merge_current_surveys(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, shop: Shop = Shop()
 ) -> DataFrame:
     """Replace each refetched product's stored survey as a whole, and return all current answers."""
     path = f"{output_folder(spark, output_dir)}/current_answers"
     answers = StoredTable(spark, path, f"{schemas.ANSWERS}, origin string", key=["pdt_id"])
     earlier = current.latest_answers(read_table(spark, data_dir, "review_detail"))
     answers.create(earlier.withColumn("origin", F.lit("stored")))
-    surveys = extraction.extract_surveys(read_pages(spark, data_dir, "product_pages"))
+    surveys = extraction.extract_surveys(read_pages(spark, data_dir, "product_pages"), shop)
     changes = current.survey_changes(answers.read(), surveys)
     answers.upsert(changes.withColumn("origin", F.lit("fetched")))
     return answers.read()

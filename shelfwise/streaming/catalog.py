@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import extraction, features
 from shelfwise.operators.current import newest_fetches
 from shelfwise.session import cached, core_count, fills_all_cores, output_folder
+from shelfwise.shop import Shop
 from shelfwise.sources import schemas
 from shelfwise.sources.inputs import read_table
 from shelfwise.sources.tables import StoredTable
@@ -21,11 +22,15 @@ def _pages(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFra
 
 
 def stream_current_catalog(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    shop: Shop = Shop(),
 ) -> DataFrame:
     """Keep each product's newest card, and when and how often it was seen, as pages arrive."""
     pages = _pages(spark, data_dir, "listing_pages", pace)
-    cards = extraction.accepted_cards(extraction.extract_cards(pages))
+    cards = extraction.accepted_cards(extraction.extract_cards(pages, shop))
     fields = F.struct("product_name", "brand_name", "price", "review_num")
     products = cards.groupBy("pdt_id").agg(
         F.max_by(fields, F.struct("crawled_at", "fetch_id", "card_pos")).alias("newest"),
@@ -43,7 +48,11 @@ def stream_current_catalog(
 
 
 def stream_current_surveys(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    shop: Shop = Shop(),
 ) -> DataFrame:
     """Keep each product's newest survey as pages arrive, and quarantine the rejected pages."""
     folder = output_folder(spark, output_dir)
@@ -55,7 +64,7 @@ def stream_current_surveys(
         " fetch_id bigint, crawled_at timestamp",
         key=["pdt_id"],
     )
-    surveys = extraction.extract_surveys(_pages(spark, data_dir, "product_pages", pace))
+    surveys = extraction.extract_surveys(_pages(spark, data_dir, "product_pages", pace), shop)
     is_rejected = F.isnotnull("reason")
     # Each rejected page is a group of its own, so one query, and one parse, feeds both tables.
     relevant = surveys.where(is_rejected | (F.col("n_answers") > 0)).withColumns(
@@ -90,13 +99,17 @@ def stream_product_features(
 
 
 def stream_crawl_health(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    shop: Shop = Shop(),
 ) -> DataFrame:
     """Count failed, rejected and empty product pages in two-hour windows that start every hour.
 
     A rising ``bad_share`` points to an outage or to changed markup.
     """
-    surveys = extraction.extract_surveys(_pages(spark, data_dir, "product_pages", pace))
+    surveys = extraction.extract_surveys(_pages(spark, data_dir, "product_pages", pace), shop)
     reason = F.col("reason")
     windows = surveys.groupBy(F.window("fetched_at", "2 hours", "1 hour")).agg(
         F.count("*").alias("n_fetches"),

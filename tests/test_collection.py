@@ -223,9 +223,9 @@ def test_merge_current_surveys(spark, any_dir):
 @pytest.mark.parametrize(
     ("job", "n_writes"),
     [
-        (collection.load_listings, 3),
-        (collection.load_surveys, 3),
-        (collection.ingest_catalog, 4),
+        (collection.load_listings, 4),
+        (collection.load_surveys, 4),
+        (collection.ingest_catalog, 6),
         (collection.merge_current_catalog, 2),
         (collection.merge_current_surveys, 2),
     ],
