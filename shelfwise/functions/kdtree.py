@@ -28,7 +28,9 @@ _FARTHEST = 1e100
 def _balanced_cut(values: np.ndarray) -> float:
     """A value that parts ``values`` as evenly as possible, with equal ones on the same side."""
     distinct, counts = np.unique(values, return_counts=True)
-    return distinct[np.abs(2 * counts.cumsum()[:-1] - len(values)).argmin()]
+    nth = np.abs(2 * counts.cumsum()[:-1] - len(values)).argmin()
+    below, above = distinct[nth : nth + 2].tolist()
+    return middle if below <= (middle := below / 2 + above / 2) < above else below
 
 
 def _least_per_query(who: np.ndarray, values: np.ndarray, n_queries: int) -> np.ndarray:
@@ -91,6 +93,15 @@ class KdTree:
         guide._set_boxes(low, high)
         return guide
 
+    def with_leaf_regions(self) -> "KdTree":
+        """A guide whose boxes are not those of the points, but all the space between the cuts."""
+        low, high = np.full_like(self.low, -np.inf), np.full_like(self.high, np.inf)
+        for node in np.flatnonzero(self.child):
+            left, axis = self.child[node], self.axis[node]
+            low[:, left : left + 2], high[:, left : left + 2] = low[:, [node]], high[:, [node]]
+            high[axis, left] = low[axis, left + 1] = self.cut[node]
+        return self.with_leaf_boxes(low[:, self.child == 0], high[:, self.child == 0])
+
     def roll_up(self, per_leaf: np.ndarray, combine: np.ufunc) -> np.ndarray:
         """Extend values per leaf, on the last axis, to all nodes by combining children."""
         per_node = per_leaf.take(self.leaf, -1)

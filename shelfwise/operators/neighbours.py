@@ -3,27 +3,35 @@
 A small catalog is indexed and broadcast, so the queries need no join at all. A large one is
 cut into tiles. Each distinct query first visits the tile it falls in, which gives a radius, and
 then only the other tiles that this radius touches. Both ways give the same neighbours.
+
+Where nearly the nearest will do, each tile of a large catalog is padded with the products just
+beyond its border, and a query visits only the tile that it falls in.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwise.functions.arrays import as_lists
-from shelfwise.functions.kdtree import DISTANCE_DECIMALS, NO_POINT, KdTree
+from shelfwise.functions.kdtree import DISTANCE_DECIMALS, LEAF_SIZE, NO_POINT, KdTree
+from shelfwise.operators import tiles
 from shelfwise.operators.batches import Rows, as_matrix, with_batch_columns
 from shelfwise.operators.skew import lookup_join
-from shelfwise.operators.tiles import BROADCAST_ROWS, TiledCatalog, fits_broadcast
+from shelfwise.operators.tiles import TiledCatalog, Tiles, fits_broadcast, sample_points
 from shelfwise.session import cached, checkpointed, spread
-from shelfwise.vocabulary import FEATURES
+from shelfwise.sources import filesystem
+from shelfwise.vocabulary import FEATURES, MEASURES
 
 # Sorting these structs puts neighbours in order: by rounded squared distance, then by id.
 _NEIGHBOUR = "struct<nearness double, pdt_id string, cluster int, distance double>"
 _NEIGHBOURS = f"neighbours array<{_NEIGHBOUR}>"
+# A tile is padded by this share of the usual distance at which its products have k neighbours.
+BORDER = 0.5
 
 
 class _Shelf:
@@ -62,8 +70,9 @@ class NeighbourIndex:
         k: int,
         ceilings: Sequence[str] = (),
         slack: float = 1.0,
-        broadcast_rows: int = BROADCAST_ROWS,
+        broadcast_rows: int | None = None,
     ):
+        broadcast_rows = broadcast_rows or tiles.BROADCAST_ROWS
         self._k, self._slack, self._columns = k, slack, [*FEATURES, *ceilings]
         # Of products with equal features only the k lowest ids can ever be neighbours. Spark trims
         # such a group on the map side, however large it is.
@@ -73,12 +82,34 @@ class NeighbourIndex:
             .where(F.col("_nth") <= k)
             .select("pdt_id", "cluster", *self._columns)
         )
-        self._shelf = self._tiles = None
+        self._contenders, self._shelf, self._tiles = contenders, None, None
         if fits_broadcast(products, broadcast_rows):
             self._shelf = _Shelf(contenders.toArrow(), self._columns)
         else:
             with cached(contenders):
-                self._tiles = TiledCatalog(contenders, self._columns, len(FEATURES), broadcast_rows)
+                self._tiles = TiledCatalog.build(
+                    contenders, self._columns, len(FEATURES), broadcast_rows
+                )
+
+    def save(self, folder: str) -> None:
+        """Store an index without ceilings in the new ``folder``."""
+        if self._tiles:
+            self._tiles.save(folder)
+        else:
+            self._contenders.write.parquet(f"{folder}/shelf")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, k: int) -> Self:
+        """The exact index for ``k`` neighbours that ``save`` stored."""
+        index = cls.__new__(cls)
+        index._k, index._slack, index._columns = k, 1.0, list(FEATURES)
+        index._contenders = index._shelf = index._tiles = None
+        if filesystem.exists(spark, f"{folder}/shelf"):
+            index._contenders = spark.read.parquet(f"{folder}/shelf")
+            index._shelf = _Shelf(index._contenders.toArrow(), index._columns)
+        else:
+            index._tiles = TiledCatalog.load(spark, folder, len(FEATURES))
+        return index
 
     def search(self, queries: DataFrame, query_id: str) -> DataFrame:
         """Add ``neighbours``, nearest first, with their ``pdt_id``, ``cluster`` and ``distance``.
@@ -125,10 +156,10 @@ class NeighbourIndex:
             _, sampled = tile_map.sample.nearest(wishes[:, short], k)
             radius[short] = sampled[:, -1].round(DISTANCE_DECIMALS)
             reach = np.where(short, radius, radius / slack**2)
-            tiles = tile_map.tiles_reached(
+            reached = tile_map.tiles_reached(
                 len(reach), lambda who, node: tile_map.cells.gaps(wishes, who, node) <= reach[who]
             )
-            found = pa.table({"neighbours": neighbours, "radius": radius, "tiles": tiles})
+            found = pa.table({"neighbours": neighbours, "radius": radius, "tiles": reached})
             kept = probes.drop_columns("lane")
             return pa.table(kept.columns + found.columns, kept.column_names + found.column_names)
 
@@ -150,9 +181,59 @@ class NeighbourIndex:
         return self._tiles.visit(probes, "point", search, f"point bigint, {_NEIGHBOURS}")
 
 
+def _padded(products: DataFrame, cells: KdTree, reach: np.ndarray, k: int) -> DataFrame:
+    """Each product once for every ``tile`` within whose squared ``reach``, by node, it lies."""
+    rows = products.select("pdt_id", "cluster", *FEATURES)
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # Keeping k of a batch's products with equal features thins out any crowd of copies.
+            batch = batch.sort_by([(name, "ascending") for name in (*FEATURES, "pdt_id")])
+            points = as_matrix(batch, FEATURES)
+            kept = np.flatnonzero(np.r_[[True] * k, (points[:, k:] != points[:, :-k]).any(0)])
+            points = points[:, kept[kept < batch.num_rows]]
+            who, tile = cells.reach_leaves(
+                points.shape[1], lambda i, node, at=points: cells.gaps(at, i, node) <= reach[node]
+            )
+            yield batch.take(kept[who]).append_column("tile", pa.array(tile, pa.int32()))
+
+    return rows.mapInArrow(route, StructType([*rows.schema]).add("tile", "integer"))
+
+
+def search_nearly(
+    products: DataFrame, queries: DataFrame, query_id: str, k: int, slack: float
+) -> DataFrame:
+    """As ``NeighbourIndex.search``, but a large catalog and the queries are shuffled only once.
+
+    In a small catalog no distance is over ``slack`` times too long. In a large one most neighbours
+    are the nearest and the others are close, without a bound. A ``slack`` of 1 is always exact.
+    """
+    if slack == 1 or fits_broadcast(products, tiles.BROADCAST_ROWS):
+        return NeighbourIndex(products, k, slack=slack).search(queries, query_id)
+    points, tile_rows = sample_points(products, FEATURES, tiles.BROADCAST_ROWS)
+    sample = KdTree(points, len(FEATURES))
+    # Distances shrink with the density, by a root of the number of measures that vary freely.
+    spacing = np.sqrt(sample.nearest(points, k + 1)[1][:, -1])
+    usual = np.nanmedian(np.append(spacing, np.nan)[sample.members], axis=1)
+    border = BORDER * usual * (LEAF_SIZE / tile_rows) ** (1 / len(MEASURES))
+    cells = sample.with_leaf_regions()
+    padded = _padded(products, cells, sample.roll_up(border**2, np.maximum), k)
+
+    def search(probes: pa.Table, members: pa.Table) -> pa.Table:
+        neighbours, _ = _Shelf(members, FEATURES).search(probes, k, 1.0)
+        return probes.drop_columns(["tile", "lane"]).append_column("neighbours", neighbours)
+
+    def home_tile(batch: pa.RecordBatch) -> list[np.ndarray]:
+        return [cells.leaf_of(as_matrix(batch, FEATURES))]
+
+    probes = checkpointed(with_batch_columns(queries, "tile int", home_tile))
+    schema = StructType([*queries.schema, *StructType.fromDDL(_NEIGHBOURS)])
+    return Tiles(padded, tile_rows).visit(probes, query_id, search, schema)
+
+
 def nearest_others(products: DataFrame, k: int, slack: float = 1.0) -> DataFrame:
     """Add to each product its ``k`` nearest other products, as ``neighbours``."""
-    found = NeighbourIndex(products, k + 1, slack=slack).search(products, "pdt_id")
+    found = search_nearly(products, products, "pdt_id", k + 1, slack)
     others = F.filter("neighbours", lambda neighbour: neighbour["pdt_id"] != F.col("pdt_id"))
     return found.withColumn("neighbours", F.slice(others, 1, k))
 

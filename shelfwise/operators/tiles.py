@@ -6,6 +6,8 @@ only to the cells that can matter to it, instead of meeting every product.
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,8 @@ TILES_PER_BROADCAST = 4
 MAX_SAMPLE_ROWS = 1_000_000
 # Bounds a task's memory. A cell that outgrows it is dealt out over several tiles.
 MAX_TILE_ROWS = 1_000_000
+# Up to this many visited tiles are named in a filter, which lets a scan skip all the others.
+MAX_LISTED_TILES = 10_000
 
 
 def fits_broadcast(products: DataFrame, broadcast_rows: int) -> bool:
@@ -46,11 +50,12 @@ def _numbered(spark: SparkSession, name: str, keys: pa.Array, counts: np.ndarray
 class TileMap:
     """What a task needs to route queries. Each leaf of the sample's tree is a cell."""
 
-    def __init__(self, sample: KdTree, low: np.ndarray, high: np.ndarray, n_tiles: np.ndarray):
+    def __init__(self, sample: KdTree, totals: pa.Table, columns: Sequence[str], tile_rows: int):
+        boxes = (as_matrix(totals, [f"{end}_{name}" for name in columns]) for end in ("min", "max"))
         self.sample = sample
-        self.cells = sample.with_leaf_boxes(low, high)
-        self.n_tiles = n_tiles
-        self.first_tile = n_tiles.cumsum() - n_tiles
+        self.cells = sample.with_leaf_boxes(*boxes)
+        self.n_tiles = np.maximum(1, totals["n_rows"].to_numpy() // tile_rows)
+        self.first_tile = self.n_tiles.cumsum() - self.n_tiles
 
     def tiles_reached(
         self, n_queries: int, enters: Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -62,42 +67,24 @@ class TileMap:
         return as_lists(who[pair], n_queries, tiles.astype(np.int32))
 
 
-class TiledCatalog:
-    """Products grouped by their place in ``columns`` into tiles that one task can hold.
+def sample_points(
+    products: DataFrame, columns: Sequence[str], broadcast_rows: int
+) -> tuple[np.ndarray, int]:
+    """The distinct points of a bounded sample with a leaf for each tile, and the rows of a tile."""
+    n_products = products.count()
+    n_cells = math.ceil(n_products * TILES_PER_BROADCAST / broadcast_rows)
+    n_sampled = min(MAX_SAMPLE_ROWS, LEAF_SIZE * n_cells)
+    sampled = products.where(F.pmod(seeded_hash("tiles", "pdt_id"), n_products) < n_sampled)
+    points, _ = distinct_points(as_matrix(sampled.select(*columns).toArrow(), columns))
+    return points, min(MAX_TILE_ROWS, math.ceil(n_products * LEAF_SIZE / n_sampled))
 
-    ``cell_totals`` has a row for each cell, with the aggregates in ``per_cell``.
-    """
 
-    def __init__(
-        self,
-        products: DataFrame,
-        columns: Sequence[str],
-        n_coordinates: int,
-        broadcast_rows: int,
-        per_cell: Sequence[Column] = (),
-    ):
-        n_products = products.count()
-        n_cells = math.ceil(n_products * TILES_PER_BROADCAST / broadcast_rows)
-        n_sampled = min(MAX_SAMPLE_ROWS, LEAF_SIZE * n_cells)
-        self.tile_rows = min(MAX_TILE_ROWS, math.ceil(n_products * LEAF_SIZE / n_sampled))
-        sampled = products.where(F.pmod(seeded_hash("tiles", "pdt_id"), n_products) < n_sampled)
-        points, _ = distinct_points(as_matrix(sampled.select(*columns).toArrow(), columns))
-        sample = KdTree(points, n_coordinates)
-        placed = checkpointed(
-            with_batch_columns(
-                products, "cell int", lambda batch: [sample.leaf_of(as_matrix(batch, columns))]
-            )
-        )
-        lows, highs = [f"min({name})" for name in columns], [f"max({name})" for name in columns]
-        totals = placed.groupBy("cell").agg(
-            F.count("*").alias("n_rows"), *(F.expr(e).alias(e) for e in lows + highs), *per_cell
-        )
-        self.cell_totals = cells = totals.toArrow().sort_by("cell")
-        n_tiles = np.maximum(1, cells["n_rows"].to_numpy() // self.tile_rows)
-        self.map = TileMap(sample, as_matrix(cells, lows), as_matrix(cells, highs), n_tiles)
-        layout = _numbered(products.sparkSession, "cell", cells["cell"], n_tiles)
-        tile = F.col("_first") + F.pmod(F.xxhash64("pdt_id"), F.col("_count"))
-        self._products = placed.join(layout, "cell").select(*products.columns, tile.alias("tile"))
+@dataclass(frozen=True)
+class Tiles:
+    """``products`` with the number of their ``tile``, each of which has about ``tile_rows``."""
+
+    products: DataFrame
+    tile_rows: int
 
     def visit(
         self,
@@ -117,6 +104,10 @@ class TiledCatalog:
         n_lanes = -(-loads["count"].to_numpy() // self.tile_rows)
         order = np.argsort(-loads["count"].to_numpy() / n_lanes)
         lanes = _numbered(spark, "tile", loads["tile"].take(order), n_lanes[order])
+        visited = self.products
+        if len(loads) <= MAX_LISTED_TILES:
+            numbers = ", ".join(map(str, [-1, *loads["tile"].to_pylist()]))
+            visited = visited.where(f"tile IN ({numbers})")
 
         def in_lanes(rows: DataFrame, nth: Column) -> GroupedData:
             placed = rows.join(lanes, "tile").select(*rows.columns, "_first", nth.alias("_nth"))
@@ -125,5 +116,61 @@ class TiledCatalog:
             return dealt.groupBy("lane")
 
         dealt = in_lanes(probes, F.pmod(F.xxhash64(probe_id), F.col("_count")))
-        copied = in_lanes(self._products, F.expr("explode(sequence(0, _count - 1))"))
+        copied = in_lanes(visited, F.expr("explode(sequence(0, _count - 1))"))
         return dealt.cogroup(copied).applyInArrow(work, schema)
+
+
+@dataclass(frozen=True)
+class TiledCatalog(Tiles):
+    """Products grouped by their place into tiles that one task can hold, each product in one.
+
+    ``sample`` has the points that cut the cells, and ``cell_totals`` a row for each cell.
+    """
+
+    sample: pa.Table
+    cell_totals: pa.Table
+    map: TileMap
+
+    @classmethod
+    def build(
+        cls,
+        products: DataFrame,
+        columns: Sequence[str],
+        n_coordinates: int,
+        broadcast_rows: int,
+        per_cell: Sequence[Column] = (),
+    ) -> Self:
+        """Tile ``products`` by ``columns``; the cells' totals get the aggregates ``per_cell``."""
+        points, tile_rows = sample_points(products, columns, broadcast_rows)
+        tree = KdTree(points, n_coordinates)
+        placed = checkpointed(
+            with_batch_columns(
+                products, "cell int", lambda batch: [tree.leaf_of(as_matrix(batch, columns))]
+            )
+        )
+        ends = (F.expr(f"{end}({c}) AS {end}_{c}") for end in ("min", "max") for c in columns)
+        totals = placed.groupBy("cell").agg(F.count("*").alias("n_rows"), *ends, *per_cell)
+        cells = totals.toArrow().sort_by("cell")
+        tile_map = TileMap(tree, cells, columns, tile_rows)
+        layout = _numbered(products.sparkSession, "cell", cells["cell"], tile_map.n_tiles)
+        tile = (F.col("_first") + F.pmod(F.xxhash64("pdt_id"), F.col("_count"))).cast("int")
+        tiled = placed.join(layout, "cell").select(*products.columns, tile.alias("tile"))
+        return cls(tiled, tile_rows, pa.table(list(points), list(columns)), cells, tile_map)
+
+    def save(self, folder: str) -> None:
+        """Store the map, and each tile in a folder of its own, so that a visit reads no others."""
+        spark = self.products.sparkSession
+        cells = spark.createDataFrame(self.cell_totals)
+        cells.withColumn("tile_rows", F.lit(self.tile_rows)).write.parquet(f"{folder}/cells")
+        spark.createDataFrame(self.sample).write.parquet(f"{folder}/sample")
+        self.products.repartition("tile").write.partitionBy("tile").parquet(f"{folder}/tiles")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, n_coordinates: int) -> Self:
+        """The catalog that ``save`` stored. Only its map is read."""
+        sample = spark.read.parquet(f"{folder}/sample").toArrow()
+        cells = spark.read.parquet(f"{folder}/cells").toArrow().sort_by("cell")
+        points, _ = distinct_points(as_matrix(sample, sample.column_names))
+        tile_rows = cells["tile_rows"][0].as_py()
+        tile_map = TileMap(KdTree(points, n_coordinates), cells, sample.column_names, tile_rows)
+        return cls(spark.read.parquet(f"{folder}/tiles"), tile_rows, sample, cells, tile_map)

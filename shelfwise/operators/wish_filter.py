@@ -8,6 +8,8 @@ wish tells apart become one offer. The offers are cut into tiles. A tile that pa
 whole is settled from its totals, and only the tiles that a wish cuts through are visited.
 """
 
+from functools import partial, reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,9 +19,10 @@ from pyspark.sql import functions as F
 from shelfwise.functions.arrays import distinct_points
 from shelfwise.functions.numeric import is_finite
 from shelfwise.operators.batches import Rows, as_matrix, with_batch_columns
+from shelfwise.operators.sampling import Labelled, per_cluster
 from shelfwise.operators.skew import lookup_join
 from shelfwise.operators.tiles import BROADCAST_ROWS, TiledCatalog, fits_broadcast
-from shelfwise.session import cached, checkpointed, spread
+from shelfwise.session import cached, checkpointed, concurrently, spread
 from shelfwise.vocabulary import FEATURES, MEASURES, SCORES, SKIN_COLUMNS, SKIN_TYPE_LETTERS
 
 # Some products, summed up: how many they are, and the price and id of the cheapest.
@@ -29,6 +32,13 @@ _CHEAPEST_FIRST = [("lowest_price", "ascending"), ("pdt_id", "ascending")]
 _ROUNDING_STEPS = 1_000
 # Wishes are evaluated this many at a time, which bounds the memory for their bitmaps.
 _SLICE = 1_024
+# The wishes that each share of ``segment_fit`` takes into account.
+_SHARES = {
+    "skin_share": ("skin_type",),
+    "price_share": ("price",),
+    "score_share": SCORES,
+    "match_share": (*MEASURES, "skin_type"),
+}
 
 
 def _single_offers(products: DataFrame) -> DataFrame:
@@ -175,8 +185,45 @@ def count_matches(
     else:
         wishes = checkpointed(ceilings.select(*FEATURES).distinct())
         with cached(_merge_alike(offers, wishes)) as merged:
-            tiles = TiledCatalog(merged, FEATURES, 0, broadcast_rows, per_cell=_combined_offer())
+            tiles = TiledCatalog.build(merged, FEATURES, 0, broadcast_rows, _combined_offer())
         matched = lookup_join(ceilings, _match_in_tiles(wishes, tiles), FEATURES, ["request_id"])
     return matched.selectExpr(
         "request_id", "coalesce(n_products, 0) AS n_matches", "pdt_id AS cheapest_pdt_id"
     )
+
+
+def segment_fit(
+    requests: DataFrame, products: Labelled, broadcast_rows: int = BROADCAST_ROWS
+) -> DataFrame:
+    """The shares of each request's ``cluster`` that suit its skin type, price, scores and all.
+
+    ``requests`` is read once for each segment, and should come from a checkpoint.
+    """
+    wishes = _SHARES["match_share"]
+    parts = (
+        F.struct(
+            F.expr(f"named_struct('id', request_id, 'share', '{name}') AS request_id"),
+            *(F.when(F.lit(wish in heeded), F.col(wish)).alias(wish) for wish in wishes),
+        )
+        for name, heeded in _SHARES.items()
+    )
+    partial_forms = requests.select("cluster", F.inline(F.array(*parts)))
+
+    def count_in(cluster: int) -> DataFrame:
+        inside = F.col("cluster") == cluster
+        forms, members = partial_forms.where(inside), products.rows.where(inside)
+        return count_matches(forms, members, broadcast_rows)
+
+    counting = (partial(count_in, cluster) for cluster in products.sizes or [0])
+    matches = reduce(DataFrame.union, concurrently(requests.sparkSession, *counting))
+    share = F.col("request_id.share")
+    counts = matches.groupBy(F.col("request_id.id").alias("id")).agg(
+        *(F.max(F.when(share == name, F.col("n_matches"))).alias(name) for name in _SHARES)
+    )
+    n_candidates = F.coalesce(per_cluster(products.sizes), F.lit(0)).cast("bigint")
+    return requests.join(counts, F.col("request_id") == F.col("id"), "left").select(
+        "request_id",
+        "cluster",
+        n_candidates.alias("n_candidates"),
+        *(F.try_divide(name, n_candidates).alias(name) for name in _SHARES),
+    )
