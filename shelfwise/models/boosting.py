@@ -1,8 +1,8 @@
 """Multiclass gradient boosting with second-order steps and penalised leaves.
 
 MLlib's boosted trees are binary and have no L1 penalty. This follows the softmax objective of
-Chen and Guestrin (2016): each round grows one tree per segment on a random half of the rows. The
-other half shows whether the round helped, so stopping needs no rows to be held back.
+Chen and Guestrin (2016): each round grows one tree per segment on a random share of the rows. The
+other rows show whether the round helped, so stopping needs no rows to be held back.
 
 Rounds overlap, so that each costs one pass over the products instead of one per level. Every pass
 starts a round and adds a level to all unfinished ones, using the gradients of the finished ones. A
@@ -21,8 +21,7 @@ from shelfwise.models.blocks import Block
 from shelfwise.models.trees import Bins, Level, Splits, Trees, binned_blocks, random_bits
 from shelfwise.operators.batches import Rows, with_batch_columns
 from shelfwise.operators.sampling import Labelled
-from shelfwise.sources.schemas import PROBABILITY_FIELDS
-from shelfwise.vocabulary import N_SEGMENTS
+from shelfwise.sources.schemas import probability_fields
 
 L2_PENALTY = 1.0
 # Newton's step overshoots for a rare segment, so a leaf's value is limited before shrinking.
@@ -40,10 +39,11 @@ class _Gradients:
     number: int
     l1_penalty: float
     seed: int
+    row_share: float
 
     def is_drawn(self, block: Block) -> np.ndarray:
-        """Whether each row is in the half that the round learns from."""
-        return random_bits(block.keys, 1, self.seed, self.number) == 1
+        """Whether each row is in the share that the round learns from."""
+        return random_bits(block.keys, 16, self.seed, self.number) >= (1 - self.row_share) * 2**16
 
     def addends(self, block: Block, tree: int) -> tuple[np.ndarray, list[tuple]]:
         """The drawn rows, with their gradient and Hessian for the tree's segment."""
@@ -71,7 +71,7 @@ class _Round:
 
     def scores(self, bins: np.ndarray) -> np.ndarray:
         """What the round adds, by segment and row."""
-        leaves = (self.splits.leaves(segment, bins) for segment in range(N_SEGMENTS))
+        leaves = (self.splits.leaves(segment, bins) for segment in range(len(self.values)))
         return np.array(list(map(np.take, self.values, leaves)))
 
 
@@ -95,7 +95,7 @@ def _summarise(
 ) -> list[np.ndarray]:
     """The last round's fall in loss over unseen rows, and their number; then the histograms."""
     scores = _scores(priors, unsaved[:-1], block)
-    inside = block.labels == np.arange(N_SEGMENTS)[:, None]
+    inside = block.labels == np.arange(len(priors))[:, None]
     shares, progress = _softmax(scores), np.zeros(2)
     for last in unsaved[-1:]:
         before, shares = shares, _softmax(scores + last.scores(block.bins))
@@ -118,8 +118,8 @@ class BoostedTrees:
         return _softmax(_scores(self.priors, self.rounds, SimpleNamespace(bins=self.bins.of(rows))))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the probabilities ``p0`` to ``p4``."""
-        return with_batch_columns(rows, PROBABILITY_FIELDS, self.probabilities)
+        """Add the probabilities ``p0`` and on."""
+        return with_batch_columns(rows, probability_fields(len(self.priors)), self.probabilities)
 
 
 def fit_boosted_trees(
@@ -130,16 +130,17 @@ def fit_boosted_trees(
     learning_rate: float = 0.3,
     min_progress: float = 1e-3,
     seed: int = 1,
+    row_share: float = 0.5,
 ) -> BoostedTrees:
     """Boost until rounds lower the mean log loss of unseen rows by less than ``min_progress``."""
-    priors = np.log([train.sizes.get(segment, 0) + 0.5 for segment in range(N_SEGMENTS)])
+    priors = np.log([train.sizes.get(segment, 0) + 0.5 for segment in range(train.n_segments)])
     bins = Bins.fit(train, per_segment=16)
     rounds, growing, progress, n_saved = [], [], [], 0
     with binned_blocks(train, bins) as blocks:
         while train.n_rows and len(rounds) < max_rounds:
             if (number := len(rounds) + len(growing)) < max_rounds:
-                criterion = _Gradients(number, l1_penalty, seed)
-                growing.append(Trees(bins, criterion, N_SEGMENTS, max_depth))
+                criterion = _Gradients(number, l1_penalty, seed, row_share)
+                growing.append(Trees(bins, criterion, train.n_segments, max_depth))
             levels = [trees.next_level() for trees in growing]
             fall, *histograms = blocks.total(partial(_summarise, priors, rounds[n_saved:], levels))
             progress.append(fall)

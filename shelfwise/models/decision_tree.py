@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.numeric import double_sql
 from shelfwise.models.trees import NO_CUT, ROOT, Bins, Gini, Trees
 from shelfwise.operators.sampling import Labelled
-from shelfwise.vocabulary import FEATURES, N_SEGMENTS, PROBABILITIES
+from shelfwise.vocabulary import FEATURES, N_SEGMENTS, probability_names
 
 BINS_PER_SEGMENT = 512
 
@@ -41,11 +41,22 @@ class DecisionTree:
 
     nodes: list[Node]
 
+    @property
+    def n_segments(self) -> int:
+        """How many probabilities a prediction has."""
+        return len(self.nodes[0].shares)
+
+    def cut_to(self, depth: int) -> "DecisionTree":
+        """The tree that the same rows give with this lower maximum depth."""
+        inner = [node for node in self.nodes if node.number < 2**depth]
+        last = [node for node in self.nodes if 2**depth <= node.number < 2 ** (depth + 1)]
+        return DecisionTree(inner + [node._replace(feature=None, threshold=None) for node in last])
+
     def predict(self, rows: DataFrame, prefix: str = "") -> DataFrame:
-        """Add the row's ``leaf``, and the weighted segment shares there as ``p0`` to ``p4``."""
+        """Add the row's ``leaf``, and the weighted segment shares there as ``p0`` and on."""
         leaves = {node.number: node.shares for node in self.nodes if node.feature is None}
         shares = {}
-        for segment, name in enumerate(PROBABILITIES):
+        for segment, name in enumerate(probability_names(self.n_segments)):
             cases = (f"WHEN {leaf} THEN {double_sql(leaves[leaf][segment])}" for leaf in leaves)
             shares[prefix + name] = F.expr(f"CASE leaf {' '.join(cases)} END")
         return rows.withColumn("leaf", F.expr(self._leaf_sql(ROOT))).withColumns(shares)
@@ -62,7 +73,7 @@ def fit_decision_tree(train: Labelled, max_depth: int = 3) -> DecisionTree:
     """Fit a tree in which every segment weighs the same, whatever its size."""
     if not train.sizes:
         return DecisionTree([Node(ROOT, None, None, 0, [1 / N_SEGMENTS] * N_SEGMENTS)])
-    weights = np.array([1 / train.sizes.get(segment, np.inf) for segment in range(N_SEGMENTS)])
+    weights = np.array([1 / train.sizes.get(number, np.inf) for number in range(train.n_segments)])
     bins = Bins.fit(train, BINS_PER_SEGMENT)
     grown = Trees(bins, Gini(weights), n_trees=1, max_depth=max_depth).grow(train)
     nodes, numbers = [], [ROOT]

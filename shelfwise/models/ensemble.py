@@ -3,67 +3,122 @@
 import json
 import uuid
 from dataclasses import asdict, dataclass
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numeric import position_of_max
+from shelfwise.models.boosting import BoostedTrees, fit_boosted_trees
 from shelfwise.models.decision_tree import DecisionTree, Node, fit_decision_tree
+from shelfwise.models.forest import Forest, fit_forest
 from shelfwise.models.logistic import LogisticModel, fit_logistic
+from shelfwise.models.settings import ModelSettings
 from shelfwise.operators.neighbours import NeighbourIndex
+from shelfwise.operators.recommend import ProductSlots
 from shelfwise.operators.sampling import Labelled, StratifiedSplit
 from shelfwise.operators.scaling import FeatureRanges
 from shelfwise.session import concurrently, small_frame
-from shelfwise.sources.schemas import SCALED_FEATURE_FIELDS
+from shelfwise.sources.arrivals import token
 from shelfwise.sources.tables import StoredTable
-from shelfwise.vocabulary import N_SEGMENTS, PROBABILITIES
+from shelfwise.vocabulary import probability_names
 
-N_NEIGHBOURS = 5
 MEMBERS = ("knn", "logistic", "tree")
 
 
-def vote_shares(found: DataFrame, prefix: str = "") -> DataFrame:
-    """Add ``p0`` to ``p4``: each segment's share of the row's ``neighbours``, equal without any."""
+def vote_shares(found: DataFrame, n_segments: int, prefix: str = "") -> DataFrame:
+    """Add ``p0`` and on: each segment's share of the row's ``neighbours``, equal without any."""
     shares = {
         prefix + name: F.expr(
             f"coalesce(try_divide(size(_votes) - size(array_remove(_votes, {segment})),"
-            f" size(_votes)), 1 / {N_SEGMENTS})"
+            f" size(_votes)), 1 / {n_segments})"
         )
-        for segment, name in enumerate(PROBABILITIES)
+        for segment, name in enumerate(probability_names(n_segments))
     }
     votes = found.withColumn("_votes", F.col("neighbours.cluster"))
     return votes.withColumns(shares).drop("_votes")
 
 
-def likeliest(prefix: str = "") -> Column:
+def commonest(votes: Column) -> Column:
+    """The segment that an array holds most often, the lowest on ties; null if it is empty."""
+    by_dissent = F.transform(
+        votes, lambda vote: F.struct(F.size(F.array_remove(votes, vote)), vote.alias("vote"))
+    )
+    return F.array_min(by_dissent)["vote"]
+
+
+def likeliest(n_segments: int, prefix: str = "") -> Column:
     """The segment with the highest probability, the lowest on ties."""
-    return position_of_max([prefix + name for name in PROBABILITIES])
+    return position_of_max([prefix + name for name in probability_names(n_segments)])
 
 
 @dataclass(frozen=True)
 class Experiment:
-    """Labelled products scaled and split: all of them with their ``split``, and the train rows."""
+    """Labelled products scaled and split: all of them with their ``split``, and the train rows.
+
+    Each model is fitted here, so that none can see a test row.
+    """
 
+    settings: ModelSettings
     ranges: FeatureRanges
     products: DataFrame
     train: Labelled
 
     @classmethod
-    def prepare(cls, labelled: DataFrame) -> "Experiment":
-        """Scale with the ranges of all products, and hold out a stratified fifth."""
+    def prepare(
+        cls, labelled: DataFrame, settings: ModelSettings = ModelSettings()
+    ) -> "Experiment":
+        """Scale with the ranges of all products, and hold out a stratified share."""
+        test_share = Fraction(str(settings.test_share))
         ranges, split = concurrently(
             labelled.sparkSession,
             lambda: FeatureRanges.fit(labelled),
-            lambda: StratifiedSplit(labelled),
+            lambda: StratifiedSplit(labelled, test_share, settings.split_seed),
         )
         scaled = ranges.scale(labelled)
-        return cls(ranges, split.mark(scaled), split.train(scaled))
+        return cls(settings, ranges, split.mark(scaled), split.train(scaled))
+
+    def neighbours(self) -> NeighbourIndex:
+        """The train rows, indexed for the neighbour vote."""
+        return NeighbourIndex(self.train.rows, self.settings.n_neighbours)
+
+    def logistic(self) -> LogisticModel:
+        """The fitted logistic model."""
+        return fit_logistic(self.train, self.settings.inverse_penalty)
+
+    def tree(self) -> DecisionTree:
+        """The fitted decision tree."""
+        return fit_decision_tree(self.train, self.settings.tree_depth)
+
+    def forest(self) -> Forest:
+        """The fitted random forest."""
+        return fit_forest(
+            self.train,
+            n_trees=self.settings.forest_trees,
+            max_depth=self.settings.forest_depth,
+            features_per_split=self.settings.forest_features_per_split,
+            seed=self.settings.forest_seed,
+        )
+
+    def boosted_trees(self) -> BoostedTrees:
+        """The fitted boosted trees."""
+        return fit_boosted_trees(
+            self.train,
+            max_rounds=self.settings.boosting_rounds,
+            max_depth=self.settings.boosting_depth,
+            l1_penalty=self.settings.boosting_l1_penalty,
+            learning_rate=self.settings.boosting_learning_rate,
+            min_progress=self.settings.boosting_min_progress,
+            seed=self.settings.boosting_seed,
+            row_share=self.settings.boosting_row_share,
+        )
 
 
 @dataclass(frozen=True)
 class VotingEnsemble:
     """Three classifiers fitted on the same scaled rows, and the ranges that scaled them."""
 
+    settings: ModelSettings
     ranges: FeatureRanges
     neighbours: NeighbourIndex
     logistic: LogisticModel
@@ -72,53 +127,78 @@ class VotingEnsemble:
     @classmethod
     def fit(cls, experiment: Experiment) -> "VotingEnsemble":
         """Fit the members side by side on the train rows."""
-        train = experiment.train
-        members = concurrently(
-            train.rows.sparkSession,
-            lambda: NeighbourIndex(train.rows, N_NEIGHBOURS),
-            lambda: fit_logistic(train),
-            lambda: fit_decision_tree(train),
-        )
-        return cls(experiment.ranges, *members)
+        spark = experiment.products.sparkSession
+        members = concurrently(spark, experiment.neighbours, experiment.logistic, experiment.tree)
+        return cls(experiment.settings, experiment.ranges, *members)
+
+    @property
+    def n_segments(self) -> int:
+        """How many probabilities a prediction has."""
+        return self.tree.n_segments
 
     def predict(self, scaled: DataFrame, row_id: str) -> DataFrame:
-        """Add each member's probabilities, as in ``knn_p0``, and their means ``p0`` to ``p4``."""
-        voted = vote_shares(self.neighbours.search(scaled, row_id), "knn_")
+        """Add each member's probabilities, as in ``knn_p0``, and their means ``p0`` and on."""
+        voted = vote_shares(self.neighbours.search(scaled, row_id), self.n_segments, "knn_")
         scored = self.tree.predict(self.logistic.predict(voted, "logistic_"), "tree_")
-        means = {p: F.expr(f"(knn_{p} + logistic_{p} + tree_{p}) / 3") for p in PROBABILITIES}
+        names = probability_names(self.n_segments)
+        means = {p: F.expr(f"(knn_{p} + logistic_{p} + tree_{p}) / 3") for p in names}
         return scored.withColumns(means).drop("neighbours", "leaf")
 
     def classify(self, requests: DataFrame) -> DataFrame:
         """Scale encoded requests; add their probabilities and the likeliest ``cluster``."""
         predicted = self.predict(self.ranges.scale(requests), "request_id")
-        return predicted.withColumn("cluster", likeliest())
+        return predicted.withColumn("cluster", likeliest(self.n_segments))
 
 
 class SavedEnsemble:
-    """An ensemble in ``folder``: a table of examples, and a row of parameters that points to it.
+    """An ensemble in ``folder``: a row of parameters that points to the indexed examples.
 
-    The parameters are written last, so a stopped save leaves the previous model intact.
+    With a ``slots_seed`` the products to draw from are saved too, so that they always have the
+    segment numbers that the model means. The parameters are written last, so a stopped save leaves
+    the previous model intact.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self._folder = spark, folder
+    def __init__(self, spark: SparkSession, folder: str, slots_seed: int | None = None):
+        self._spark, self._folder, self._slots_seed = spark, folder, slots_seed
         self._parameters = StoredTable(spark, f"{folder}/parameters", "parameters string")
 
-    def _examples(self, version: str) -> StoredTable:
-        schema = f"pdt_id string, {SCALED_FEATURE_FIELDS}, cluster int"
-        return StoredTable(self._spark, f"{self._folder}/examples-{version}", schema)
+    def _slots(self, version: str) -> StoredTable:
+        schema = "cluster int, slot bigint, pdt_id string"
+        return StoredTable(self._spark, f"{self._folder}/slots-{version}", schema)
 
-    def _train(self, labelled: DataFrame, tag: str) -> None:
-        """Fit and store an ensemble, under a ``tag`` that identifies the ``labelled`` products."""
-        experiment, version = Experiment.prepare(labelled), uuid.uuid4().hex
-        _, logistic, tree = concurrently(
+    def _save_slots(self, labelled: DataFrame, version: str) -> list[tuple[int, int]] | None:
+        if self._slots_seed is None:
+            return None
+        filled = ProductSlots.fill(Labelled.count(labelled), self._slots_seed)
+        self._slots(version).replace(filled.slots)
+        return list(filled.n_slots.items())
+
+    def _read(self) -> dict:
+        if not self.exists():
+            raise FileNotFoundError(f"{self._folder} holds no saved ensemble")
+        return json.loads(self._parameters.read().first().parameters)
+
+    def exists(self) -> bool:
+        """Whether any ensemble has been saved."""
+        return self._parameters.exists()
+
+    def train(self, labelled: DataFrame, tag: str, settings: ModelSettings) -> None:
+        """Fit and store an ensemble, unless that was done for this ``tag`` of the products."""
+        tag = token(tag, settings, self._slots_seed)
+        if self._parameters.is_built(tag):
+            return
+        experiment, version = Experiment.prepare(labelled, settings), uuid.uuid4().hex
+        _, n_slots, logistic, tree = concurrently(
             self._spark,
-            lambda: self._examples(version).replace(experiment.train.rows),
-            lambda: fit_logistic(experiment.train),
-            lambda: fit_decision_tree(experiment.train),
+            lambda: experiment.neighbours().save(f"{self._folder}/examples-{version}"),
+            lambda: self._save_slots(labelled, version),
+            experiment.logistic,
+            experiment.tree,
         )
         parameters = {
-            "examples": version,
+            "version": version,
+            "n_slots": n_slots,
+            "settings": asdict(settings),
             "ranges": asdict(experiment.ranges),
             "logistic": asdict(logistic),
             "tree": tree.nodes,
@@ -127,20 +207,29 @@ class SavedEnsemble:
         self._parameters.rebuild(tag, lambda: row)
 
     def load(self) -> VotingEnsemble:
-        """The stored ensemble. Nothing is fitted again."""
-        if not self._parameters.exists():
-            raise FileNotFoundError(f"{self._folder} holds no saved ensemble")
-        parameters = json.loads(self._parameters.read().first().parameters)
-        examples = self._examples(parameters["examples"]).read()
+        """The stored ensemble. Nothing is fitted or tiled again."""
+        parameters = self._read()
+        settings = ModelSettings(**parameters["settings"])
+        examples = f"{self._folder}/examples-{parameters['version']}"
         return VotingEnsemble(
+            settings,
             FeatureRanges(**parameters["ranges"]),
-            NeighbourIndex(examples, N_NEIGHBOURS),
+            NeighbourIndex.load(self._spark, examples, settings.n_neighbours),
             LogisticModel(**parameters["logistic"]),
             DecisionTree([Node(*node) for node in parameters["tree"]]),
         )
 
-    def load_or_train(self, labelled: DataFrame, tag: str) -> VotingEnsemble:
+    def load_slots(self) -> ProductSlots:
+        """The products that were saved with the ensemble."""
+        parameters = self._read()
+        if parameters["n_slots"] is None:
+            raise FileNotFoundError(f"the ensemble in {self._folder} was saved without products")
+        slots = self._slots(parameters["version"]).read()
+        return ProductSlots(slots, dict(parameters["n_slots"]), self._slots_seed or 0)
+
+    def load_or_train(
+        self, labelled: DataFrame, tag: str, settings: ModelSettings = ModelSettings()
+    ) -> VotingEnsemble:
         """The ensemble saved under ``tag``, after training it on ``labelled`` if there is none."""
-        if not self._parameters.is_built(tag):
-            self._train(labelled, tag)
+        self.train(labelled, tag, settings)
         return self.load()

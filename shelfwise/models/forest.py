@@ -9,8 +9,8 @@ from shelfwise.models.blocks import Block
 from shelfwise.models.trees import ROOT, Bins, Gini, Trees, random_bits
 from shelfwise.operators.batches import Rows, with_batch_columns
 from shelfwise.operators.sampling import Labelled
-from shelfwise.sources.schemas import PROBABILITY_FIELDS
-from shelfwise.vocabulary import FEATURES, N_SEGMENTS
+from shelfwise.sources.schemas import probability_fields
+from shelfwise.vocabulary import FEATURES
 
 BINS_PER_SEGMENT = 8
 _DRAW_BITS = 12
@@ -19,8 +19,8 @@ _DRAW_BITS = 12
 class _ResampledGini(Gini):
     """Each tree counts each row a Poisson(1) number of times: a bootstrap that needs no shuffle."""
 
-    def __init__(self, seed: int):
-        super().__init__()
+    def __init__(self, n_segments: int, seed: int):
+        super().__init__(np.ones(n_segments))
         self.seed = seed
         at_most = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
         levels = (np.arange(2**_DRAW_BITS) + 0.5) / 2**_DRAW_BITS
@@ -38,22 +38,23 @@ class Forest:
 
     def __init__(self, trees: Trees):
         self.bins, self.splits, self.gain = trees.bins, trees.splits, trees.gain
+        self.n_segments = len(trees.sums)
         self.resample_sizes = trees.sums[..., ROOT].sum(0)
         shares = trees.sums / np.maximum(trees.sums.sum(0), 1)
         self.shares = np.ascontiguousarray(np.moveaxis(shares, 0, -1))
 
     def probabilities(self, rows: Rows) -> np.ndarray:
         """By segment and row, the mean over trees of the segment's share in the row's leaf."""
-        bins, total = self.bins.of(rows), np.zeros((rows.num_rows, N_SEGMENTS))
+        bins, total = self.bins.of(rows), np.zeros((rows.num_rows, self.n_segments))
         # The resample of a tiny table can be empty, and such a tree has no vote.
         voters = np.flatnonzero(self.resample_sizes)
         for tree in voters:
             total += self.shares[tree].take(self.splits.leaves(tree, bins), 0)
-        return (total / len(voters) if len(voters) else total + 1 / N_SEGMENTS).T
+        return (total / len(voters) if len(voters) else total + 1 / self.n_segments).T
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the probabilities ``p0`` to ``p4``."""
-        return with_batch_columns(rows, PROBABILITY_FIELDS, self.probabilities)
+        """Add the probabilities ``p0`` and on."""
+        return with_batch_columns(rows, probability_fields(self.n_segments), self.probabilities)
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of a tree's fall in impurity, averaged over the trees that split."""
@@ -74,5 +75,6 @@ def fit_forest(
     seed: int = 1,
 ) -> Forest:
     """Fit trees on their own resamples, choosing each split among a few random features."""
-    trees = Trees(Bins.fit(train, BINS_PER_SEGMENT), _ResampledGini(seed), n_trees, max_depth)
+    criterion = _ResampledGini(train.n_segments, seed)
+    trees = Trees(Bins.fit(train, BINS_PER_SEGMENT), criterion, n_trees, max_depth)
     return Forest(trees.grow(train, features_per_split, seed))

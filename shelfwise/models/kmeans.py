@@ -95,7 +95,7 @@ def _starting_centres(block: tuple, k: int, random: np.random.Generator) -> np.n
     return filled
 
 
-def _seeding_sample(points: DataFrame) -> tuple[DataFrame, int]:
+def _seeding_sample(points: DataFrame, seed: int) -> tuple[DataFrame, int]:
     """A weighted sample of distinct ``points``, and how many of these there are.
 
     Heavy and far-out points are likelier to be drawn, as in a lightweight coreset (Bachem, Lucic
@@ -109,7 +109,7 @@ def _seeding_sample(points: DataFrame) -> tuple[DataFrame, int]:
     variance = max((mean_square - mean**2).sum(), 1e-12 * mean_square.sum(), np.finfo(float).tiny)
     remoteness = f"({squared_distance_sql(FEATURES, mean)}) / {double_sql(variance)}"
     importance = f"1 / {n_points} + weight / {n_rows} * (1 + {remoteness})"
-    luck = F.pmod(seeded_hash("seeding", *FEATURES), 2**53) / 2**53
+    luck = F.pmod(seeded_hash(f"seeding {seed}", *FEATURES), 2**53) / 2**53
     rated = points.withColumn("chance", F.expr(f"least(1, {SEEDING_ROWS} * ({importance}))"))
     sample = rated.where(luck < F.col("chance"))
     return sample.selectExpr(*FEATURES, "weight / chance AS weight"), n_points
@@ -171,7 +171,7 @@ def fit_kmeans(
     fits = {k: [] for k in cluster_counts}
     counts = [k for k in fits for _ in range(n_starts)]
     with cached(products.groupBy(*FEATURES).agg(F.count("*").alias("weight"))) as points:
-        sample, n_points = _seeding_sample(points)
+        sample, n_points = _seeding_sample(points, seed)
         if n_points:
             starts = _seed(sample, counts, seed)
             with Blocks(points, n_points, _to_block) as blocks:

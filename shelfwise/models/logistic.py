@@ -15,7 +15,7 @@ from shelfwise.functions.numeric import linear_sql
 from shelfwise.models.blocks import Blocks
 from shelfwise.operators.batches import as_matrix
 from shelfwise.operators.sampling import Labelled
-from shelfwise.vocabulary import FEATURES, N_SEGMENTS, PROBABILITIES
+from shelfwise.vocabulary import FEATURES, N_SEGMENTS, probability_names
 
 MAX_PASSES = 100
 # Fitting stops when no model's objective can fall by more than this share.
@@ -31,7 +31,7 @@ class LogisticModel:
     objectives: list[float]
 
     def predict(self, rows: DataFrame, prefix: str = "") -> DataFrame:
-        """Add ``p0`` to ``p4``, each model's output over the sum of all outputs.
+        """Add ``p0`` and on, each model's output over the sum of all outputs.
 
         Outputs are compared as logarithms, so they cannot all vanish for a far-out row.
         """
@@ -43,9 +43,10 @@ class LogisticModel:
         highest = f"greatest(NULL, {', '.join(scores)})"
         outputs = {z: F.expr(f"IF({z} = {highest}, 1, exp({z} - {highest}))") for z in scores}
         total = " + ".join(scores)
+        names = probability_names(max(N_SEGMENTS, 1 + max(self.clusters)))
         shares = {
             prefix + name: F.expr(f"_z{cluster} / ({total})" if cluster in self.clusters else "0D")
-            for cluster, name in enumerate(PROBABILITIES)
+            for cluster, name in enumerate(names)
         }
         scored = rows.withColumns(scores).withColumns(logs).withColumns(outputs)
         return scored.withColumns(shares).drop(*scores)

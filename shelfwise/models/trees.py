@@ -17,16 +17,14 @@ from pyspark.sql import functions as F
 from shelfwise.functions.numeric import seeded_hash
 from shelfwise.models.blocks import Block, Blocks
 from shelfwise.operators.batches import Rows, as_matrix
-from shelfwise.operators.sampling import Labelled, per_cluster
-from shelfwise.vocabulary import FEATURES, N_SEGMENTS
+from shelfwise.operators.sampling import Labelled
+from shelfwise.vocabulary import FEATURES
 
 ROOT = 1
 # The cut of a node that doesn't split. It sends every row left, to a copy of the node.
 NO_CUT = np.iinfo(np.uint16).max
 # The histograms of this many trees are summed and searched together, by one task.
 TREES_PER_PART = 25
-# Thresholds are proposed from about this many rows per segment. All rows then choose among them.
-QUANTILE_ROWS = 50_000
 
 
 @dataclass(frozen=True)
@@ -37,7 +35,10 @@ class Bins:
 
     @classmethod
     def fit(cls, train: Labelled, per_segment: int) -> "Bins":
-        """Cut at quantiles of each segment, so that a small one is resolved as finely as any."""
+        """Cut at quantiles of each segment, so that a small one is resolved as finely as any.
+
+        All rows count. The quantile sketches are of bounded size, and are merged across tasks.
+        """
         # One text literal is planned much faster than hundreds of numbers.
         shares = ",".join(str(step / per_segment) for step in range(per_segment))
         steps = F.split(F.lit(shares), ",").cast("array<double>")
@@ -45,8 +46,7 @@ class Bins:
             F.percentile_approx(F.col(name).cast("double"), steps, 8 * per_segment).alias(name)
             for name in FEATURES
         )
-        place = F.pmod(seeded_hash("bins", "pdt_id"), per_cluster(train.sizes))
-        found = train.rows.where(place < QUANTILE_ROWS).groupBy("cluster").agg(*quantiles).toArrow()
+        found = train.rows.groupBy("cluster").agg(*quantiles).toArrow()
         return cls([np.unique(found[name].combine_chunks().flatten()) for name in FEATURES])
 
     @property
@@ -92,10 +92,8 @@ class Criterion(Protocol):
 class Gini:
     """Counts rows per segment; a split's gain is its fall in weighted Gini impurity."""
 
-    n_sums = N_SEGMENTS
-
-    def __init__(self, segment_weights: np.ndarray | None = None):
-        self.weights = np.ones(N_SEGMENTS) if segment_weights is None else segment_weights
+    def __init__(self, segment_weights: np.ndarray):
+        self.weights, self.n_sums = segment_weights, len(segment_weights)
 
     def addends(self, block: Block, tree: int) -> tuple[np.ndarray, list[tuple]]:
         """Every row counts once."""

@@ -5,7 +5,7 @@ buckets before it. The number of buckets follows the shuffle width, not the data
 broadcast of their offsets.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,26 +22,34 @@ def _sum_before(size: Column, groups: Sequence[Column | str], order: Sequence) -
 
 
 def _number_buckets(
-    rows: DataFrame, groups: Sequence[str], order: Sequence, size: Column, name: str
+    rows: DataFrame, groups: Sequence[str], order: Sequence, sizes: Mapping[str, Column]
 ) -> DataFrame:
     bucket = [*groups, "_bucket"]
-    sizes = rows.groupBy(bucket).agg(F.sum(size).alias("_size"))
-    offsets = sizes.withColumn("_offset", _sum_before(F.col("_size"), groups, ["_bucket"]))
+    totals = rows.groupBy(bucket).agg(*(F.sum(size).alias(name) for name, size in sizes.items()))
+    earlier = (_sum_before(F.col(name), groups, ["_bucket"]).alias(name) for name in sizes)
+    offsets = totals.select(*bucket, F.struct(*earlier).alias("_offset"))
     return (
-        rows.withColumn(name, _sum_before(size, bucket, order))
+        rows.withColumns({name: _sum_before(size, bucket, order) for name, size in sizes.items()})
         .join(F.broadcast(offsets), bucket, "left")
-        .withColumn(name, F.col(name) + F.col("_offset"))
-        .select(*rows.columns, name)
+        .withColumns({name: F.col(name) + F.col("_offset")[name] for name in sizes})
+        .select(*rows.columns, *sizes)
         .drop("_bucket")
     )
 
 
-def running_offset(rows: DataFrame, order: Sequence[str], size: Column, name: str) -> DataFrame:
-    """Add ``name``: the sum of ``size`` over all rows that come earlier in a unique ``order``."""
+def running_offsets(
+    rows: DataFrame, order: Sequence[str], sizes: Mapping[str, Column]
+) -> DataFrame:
+    """Add the sum of each of the named ``sizes`` over the earlier rows in a unique ``order``."""
     # Range boundaries are sampled, so the checkpoint pins them for both readers and for retries.
     with cached(rows):
         ranged = rows.repartitionByRange(*order).withColumn("_bucket", F.spark_partition_id())
-        return _number_buckets(checkpointed(ranged), [], order, size, name)
+        return _number_buckets(checkpointed(ranged), [], order, sizes)
+
+
+def running_offset(rows: DataFrame, order: Sequence[str], size: Column, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``size`` over all rows that come earlier in a unique ``order``."""
+    return running_offsets(rows, order, {name: size})
 
 
 def number_within_segments(rows: DataFrame, row_id: str, seed: str, name: str) -> DataFrame:
@@ -50,4 +58,4 @@ def number_within_segments(rows: DataFrame, row_id: str, seed: str, name: str) -
     draw = seeded_hash(seed, row_id)
     # Buckets are ranges of the draw, so the numbers don't depend on how many buckets there are.
     bucketed = rows.withColumn("_bucket", F.shiftright(draw, 64 - n_buckets.bit_length()))
-    return _number_buckets(bucketed, ["cluster"], [draw, row_id], F.lit(1), name)
+    return _number_buckets(bucketed, ["cluster"], [draw, row_id], {name: F.lit(1)})

@@ -6,7 +6,7 @@ evenly spread equi-join.
 """
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from shelfwise.functions.numeric import seeded_hash
 from shelfwise.operators.numbering import number_within_segments
 from shelfwise.operators.sampling import Labelled, per_cluster
-from shelfwise.session import checkpointed, small_frame
+from shelfwise.session import small_frame
 
 # The products of a smaller segment get several slots each, so that none of them is a hot key.
 MIN_SLOTS = 4_096
+MAX_BROADCAST_SLOTS = 500_000
 
 
 @dataclass(frozen=True)
@@ -39,16 +40,28 @@ class ProductSlots:
         )
         return cls(slots, n_slots, seed)
 
-    def materialised(self) -> "ProductSlots":
-        """The same slots, computed once for repeated use."""
-        return replace(self, slots=checkpointed(self.slots))
-
     def draw(self, requests: DataFrame) -> DataFrame:
         """Add a ``pdt_id`` drawn uniformly from each request's ``cluster``.
 
         The draw depends only on the seed and the request's id, so a retry repeats it.
         """
-        return self._look_up(requests, seeded_hash(f"draw {self.seed}", "request_id"))
+        return self._look_up(requests, self._drawn_number())
+
+    def for_batch(self, requests: DataFrame, n_requests: int) -> "ProductSlots":
+        """The slots that a batch of ``n_requests`` can draw, if it is small; else all of them.
+
+        A small batch then never has the whole catalog shuffled.
+        """
+        if n_requests * len(self.n_slots) > MAX_BROADCAST_SLOTS:
+            return self
+        segments = F.explode(F.lit(list(self.n_slots)).cast("array<int>"))
+        slot = F.pmod(self._drawn_number(), per_cluster(self.n_slots)).alias("slot")
+        wanted = requests.withColumn("cluster", segments).select("cluster", slot)
+        reachable = self.slots.join(F.broadcast(wanted), wanted.columns, "left_semi")
+        return ProductSlots(reachable, self.n_slots, self.seed)
+
+    def _drawn_number(self) -> Column:
+        return seeded_hash(f"draw {self.seed}", "request_id")
 
     def deal(self, requests: DataFrame) -> DataFrame:
         """Add a ``pdt_id`` by dealing each cluster's requests out to its products in turn."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.numeric import seeded_hash
 from shelfwise.session import shuffle_width
+from shelfwise.vocabulary import N_SEGMENTS
 
 TEST_SHARE = Fraction(1, 5)
 # Bounds the histogram of hashes that a split collects.
@@ -34,6 +35,11 @@ class Labelled:
         """The number of products."""
         return sum(self.sizes.values())
 
+    @property
+    def n_segments(self) -> int:
+        """How many probabilities a model of these products gives."""
+        return max(N_SEGMENTS, 1 + max(self.sizes, default=0))
+
 
 def per_cluster(values: Mapping[int, int | float | Column]) -> Column:
     """The entry of ``values`` for the row's ``cluster``, else null."""

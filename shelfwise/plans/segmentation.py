@@ -28,34 +28,48 @@ def _centre_rows(clustering: Clustering) -> Iterator[tuple]:
         yield cluster, *centre, round(clustering.sizes[cluster]), clustering.costs[cluster]
 
 
-def label_products(features: DataFrame, scale: bool, seed: int = 0) -> DataFrame:
+def label_products(
+    features: DataFrame, scale: bool, n_segments: int = N_SEGMENTS, seed: int = 0
+) -> DataFrame:
     """Add ``cluster`` from the best of ten k-means starts, numbering segments by rising price."""
+    if n_segments < 1:
+        raise ValueError("n_segments must be positive")
     points = features.withColumn("product", F.struct("*"))
     if scale:
         points = FeatureRanges.fit(features).scale(points)
-    best = _cheapest(fit_kmeans(points, [N_SEGMENTS], seed=seed)[N_SEGMENTS])
+    best = _cheapest(fit_kmeans(points, [n_segments], seed=seed)[n_segments])
     centres = sorted(best.centres if best else [], key=lambda at: at[FEATURES.index("price")])
     return assign_to_centres(points, dict(enumerate(centres))).select("product.*", "cluster")
 
 
 def segment_products(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, scale: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    scale: bool = False,
+    n_segments: int = N_SEGMENTS,
+    seed: int = 0,
 ) -> DataFrame:
-    """Store the features, group the products into five segments, and store the labelled table.
+    """Store the features, group the products into segments, and store the labelled table.
 
     Unless ``scale`` is set, price dwarfs the other features and the segments are price bands.
     """
     folder = output_folder(spark, output_dir)
     table = StoredTable(spark, f"{folder}/segments", schemas.PRODUCT_SEGMENTS)
-    table.replace(label_products(product_features(spark, data_dir, folder), scale))
+    features = product_features(spark, data_dir, folder)
+    table.replace(label_products(features, scale, n_segments, seed))
     return table.read()
 
 
 def segment_products_scaled(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n_segments: int = N_SEGMENTS,
+    seed: int = 0,
 ) -> DataFrame:
     """Store segments found on scaled features, where scores and skin type count beside price."""
-    return segment_products(spark, data_dir, output_dir, scale=True)
+    return segment_products(spark, data_dir, output_dir, True, n_segments, seed)
 
 
 def _scaled_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,9 +77,11 @@ def _scaled_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return FeatureRanges.fit(labelled).scale(labelled)
 
 
-def kmeans_fit(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """The five scaled centres that each of ten starts reaches, with the best start ``chosen``."""
-    starts = fit_kmeans(_scaled_products(spark, data_dir), [N_SEGMENTS], seed=seed)[N_SEGMENTS]
+def kmeans_fit(
+    spark: SparkSession, data_dir: str, seed: int = 0, n_segments: int = N_SEGMENTS
+) -> DataFrame:
+    """The scaled centres that each of ten starts reaches, with the best start ``chosen``."""
+    starts = fit_kmeans(_scaled_products(spark, data_dir), [n_segments], seed=seed)[n_segments]
     best = _cheapest(starts)
     rows = [
         (number, *row, start is best)

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.models.ensemble import SavedEnsemble
-from shelfwise.operators.recommend import ProductSlots
+from shelfwise.models.settings import ModelSettings
 from shelfwise.operators.requests import encode_wishes, first_problem, hourly_demand
-from shelfwise.operators.sampling import Labelled
 from shelfwise.session import cached, concurrently, output_folder
 from shelfwise.sources.inputs import read_table
 from shelfwise.sources.schemas import INPUT_TABLES
@@ -21,18 +20,18 @@ def stream_recommendations(
     output_dir: str | None = None,
     pace: Pace = Pace(),
     seed: int = 0,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """Append one recommendation per valid request as requests arrive; quarantine the invalid ones.
 
-    The ensemble is trained before the first batch and saved, and every restart reuses it.
+    The ensemble is trained before the first batch and saved together with the products to draw
+    from. Every restart reuses both, whatever has become of ``labeled_products``.
     """
     folder = output_folder(spark, output_dir)
-    labelled = read_table(spark, data_dir, "labeled_products")
-    ensemble, slots = concurrently(
-        spark,
-        lambda: SavedEnsemble(spark, f"{folder}/live_ensemble").load_or_train(labelled, "initial"),
-        lambda: ProductSlots.fill(Labelled.count(labelled), seed).materialised(),
-    )
+    saved = SavedEnsemble(spark, f"{folder}/live_ensemble", slots_seed=seed)
+    if not saved.exists():
+        saved.train(read_table(spark, data_dir, "labeled_products"), "initial", settings)
+    ensemble, slots = concurrently(spark, saved.load, saved.load_slots)
     quarantine = StoredTable(
         spark, f"{folder}/invalid_requests", f"{INPUT_TABLES['shopper_requests']}, problem string"
     )
@@ -46,10 +45,10 @@ def stream_recommendations(
         tag, kept = f"batch-{batch_id}", ("shopper_id", "requested_at")
         with cached(requests):
             # A replayed batch may have nothing left to write, but must still save its state.
-            requests.count()
+            reachable = slots.for_batch(requests, requests.count())
             quarantine.append(requests.where(F.isnotnull("problem")), tag)
             predicted = ensemble.classify(encode_wishes(requests.where(F.isnull("problem")), *kept))
-            table.append(slots.draw(predicted.select("request_id", *kept, "cluster")), tag)
+            table.append(reachable.draw(predicted.select("request_id", *kept, "cluster")), tag)
 
     requests = drop_redeliveries(pace.read(spark, data_dir, "shopper_requests"))
     return pace.run(requests.withColumn("problem", first_problem()), table, write)
