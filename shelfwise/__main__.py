@@ -2,11 +2,14 @@
 
 import argparse
 import inspect
+import json
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
+from shelfwise.models.settings import ModelSettings
 from shelfwise.plans import (
     classification,
     collection,
@@ -17,7 +20,8 @@ from shelfwise.plans import (
     recommendation,
     segmentation,
 )
-from shelfwise.session import build_session
+from shelfwise.session import build_session, output_folder
+from shelfwise.shop import Shop
 from shelfwise.streaming import catalog, shoppers
 from shelfwise.streaming.runner import Pace
 
@@ -34,6 +38,19 @@ _JOB_MODULES = (
     shoppers,
 )
 
+
+def _from_json(kind: type) -> dict:
+    """An option whose value is a JSON object with any of the fields of ``kind``."""
+
+    def fields(text: str) -> object:
+        try:
+            return kind(**json.loads(text))
+        except (TypeError, ValueError) as error:
+            raise argparse.ArgumentTypeError(str(error)) from error
+
+    return {"type": fields, "metavar": "JSON", "help": ", ".join(kind.__dataclass_fields__)}
+
+
 # How to read an option, by the type of the job's parameter. Others can be set only from Python.
 _OPTION_TYPES = {
     int: {"type": int},
@@ -42,6 +59,11 @@ _OPTION_TYPES = {
     str | None: {},
     date: {"type": date.fromisoformat},
     Sequence[str]: {"nargs": "+"},
+    Sequence[int]: {"nargs": "+", "type": int},
+    Sequence[float]: {"nargs": "+", "type": float},
+    ModelSettings: _from_json(ModelSettings),
+    Shop: _from_json(Shop),
+    Sequence[Shop]: {"nargs": "+", **_from_json(Shop)},
 }
 
 
@@ -64,7 +86,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in jobs().items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
-        command.add_argument("data_dir", help="the folder of input tables")
+        command.add_argument("data_dir", help="the folders of input tables, separated by commas")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         command.add_argument("--result", help="write the result to this new Parquet folder")
         for option in list(inspect.signature(job).parameters.values())[2:]:
@@ -87,7 +109,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, result_path = jobs()[options.pop("job")], options.pop("result")
     if "interval" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))
-    result = job(build_session(options.pop("master")), **options)
+    spark = build_session(options.pop("master"))
+    if "output_dir" in inspect.signature(job).parameters and "output_dir" not in options:
+        options["output_dir"] = output_folder(spark)
+        print(f"To resume this run, add --output-dir {options['output_dir']}", file=sys.stderr)
+    result = job(spark, **options)
     if result_path:
         result.write.parquet(result_path)
     else:

@@ -1,35 +1,42 @@
 """Jobs that train classifiers to predict a product's segment, and compare and explain them.
 
 The classifiers learn from the same stratified four fifths of ``labeled_products``, and predict for
-all products.
+all products. The sizes named here are the defaults of ``settings``.
 """
 
+from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.models import evaluation
-from shelfwise.models.boosting import fit_boosted_trees
 from shelfwise.models.decision_tree import fit_decision_tree
 from shelfwise.models.ensemble import (
     MEMBERS,
-    N_NEIGHBOURS,
     Experiment,
+    SavedEnsemble,
     VotingEnsemble,
+    commonest,
     likeliest,
     vote_shares,
 )
 from shelfwise.models.forest import fit_forest
 from shelfwise.models.logistic import fit_logistic
+from shelfwise.models.settings import ModelSettings
+from shelfwise.models.tuning import cross_validate
 from shelfwise.operators.batches import with_batch_columns
-from shelfwise.operators.neighbours import NeighbourIndex, nearest_others
+from shelfwise.operators.drift import feature_drift
+from shelfwise.operators.features import build_features
+from shelfwise.operators.neighbours import nearest_others
+from shelfwise.operators.requests import valid_requests
 from shelfwise.operators.sampling import Labelled, StratifiedSplit, balance_clusters
 from shelfwise.operators.scaling import RANGES_SCHEMA, FeatureRanges
 from shelfwise.operators.segments import Segments
+from shelfwise.plans.preparation import read_crawled
 from shelfwise.session import concurrently, output_folder, small_frame, spread
-from shelfwise.sources.inputs import read_table
+from shelfwise.sources.inputs import read_table, table_files
 from shelfwise.sources.schemas import SCALED_FEATURE_FIELDS
 from shelfwise.sources.tables import StoredTable
-from shelfwise.vocabulary import PROBABILITIES
+from shelfwise.vocabulary import probability_names
 
 _RULES = "node int, feature string, threshold double, n_products bigint, predicted int, gini double"
 # The prefix of each model's probabilities among the ensemble's columns.
@@ -39,15 +46,17 @@ _ENSEMBLE_MODELS = {
     "decision_tree": "tree_",
     "soft_vote": "",
 }
+ALL_MODELS = (*_ENSEMBLE_MODELS, "random_forest", "boosted_trees")
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labeled_products")
 
 
-def _report(predictions: DataFrame, *extras: Column | str) -> DataFrame:
-    predicted = likeliest().alias("predicted")
-    return predictions.select("pdt_id", "cluster", "split", predicted, *PROBABILITIES, *extras)
+def _report(experiment: Experiment, predictions: DataFrame, *extras: Column | str) -> DataFrame:
+    names = probability_names(experiment.train.n_segments)
+    predicted = likeliest(len(names)).alias("predicted")
+    return predictions.select("pdt_id", "cluster", "split", predicted, *names, *extras)
 
 
 def minmax_scale(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -70,103 +79,134 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return balance_clusters(Labelled.count(_labelled(spark, data_dir).select("pdt_id", "cluster")))
 
 
-def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+def knn_classify(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """Predict each product's segment by the vote of its five nearest train products."""
-    experiment = Experiment.prepare(_labelled(spark, data_dir))
-    index = NeighbourIndex(experiment.train.rows, N_NEIGHBOURS)
-    return _report(vote_shares(index.search(experiment.products, "pdt_id")))
+    experiment = Experiment.prepare(_labelled(spark, data_dir), settings)
+    found = experiment.neighbours().search(experiment.products, "pdt_id")
+    return _report(experiment, vote_shares(found, experiment.train.n_segments))
 
 
-def logistic_ovr(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_ovr(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """Predict each product's segment with balanced one-versus-rest logistic regression."""
-    experiment = Experiment.prepare(_labelled(spark, data_dir))
-    return _report(fit_logistic(experiment.train).predict(experiment.products))
+    experiment = Experiment.prepare(_labelled(spark, data_dir), settings)
+    return _report(experiment, experiment.logistic().predict(experiment.products))
 
 
-def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+def decision_tree(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """Predict each product's segment with a balanced decision tree of depth three."""
-    experiment = Experiment.prepare(_labelled(spark, data_dir))
-    return _report(fit_decision_tree(experiment.train).predict(experiment.products), "leaf")
+    experiment = Experiment.prepare(_labelled(spark, data_dir), settings)
+    return _report(experiment, experiment.tree().predict(experiment.products), "leaf")
 
 
-def soft_vote(spark: SparkSession, data_dir: str) -> DataFrame:
+def soft_vote(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """Predict each product's segment by the mean of the neighbour, logistic and tree models."""
-    experiment = Experiment.prepare(_labelled(spark, data_dir))
+    experiment = Experiment.prepare(_labelled(spark, data_dir), settings)
     voted = VotingEnsemble.fit(experiment).predict(experiment.products, "pdt_id")
-    return _report(voted, *(f"{member}_{name}" for member in MEMBERS for name in PROBABILITIES))
+    names = probability_names(experiment.train.n_segments)
+    return _report(experiment, voted, *(f"{member}_{p}" for member in MEMBERS for p in names))
 
 
-def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def random_forest(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """Predict each product's segment with a random forest of 1,000 trees of depth five."""
-    experiment = Experiment.prepare(_labelled(spark, data_dir))
-    return _report(fit_forest(experiment.train).predict(spread(experiment.products, "pdt_id")))
+    experiment = Experiment.prepare(_labelled(spark, data_dir), settings)
+    return _report(experiment, experiment.forest().predict(spread(experiment.products, "pdt_id")))
 
 
-def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_trees(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """Predict each product's segment with gradient-boosted trees, stopped once they stall."""
-    experiment = Experiment.prepare(_labelled(spark, data_dir))
-    model = fit_boosted_trees(experiment.train)
+    experiment = Experiment.prepare(_labelled(spark, data_dir), settings)
+    model = experiment.boosted_trees()
     n_rounds = F.lit(len(model.rounds)).alias("n_rounds")
-    return _report(model.predict(spread(experiment.products, "pdt_id")), n_rounds)
+    return _report(experiment, model.predict(spread(experiment.products, "pdt_id")), n_rounds)
 
 
 def _ensemble_verdicts(ensemble: VotingEnsemble, products: DataFrame) -> DataFrame:
     """Add a column of predicted segments for the ensemble and for each of its members."""
-    verdicts = (likeliest(prefix).alias(name) for name, prefix in _ENSEMBLE_MODELS.items())
+    verdicts = (
+        likeliest(ensemble.n_segments, prefix).alias(name)
+        for name, prefix in _ENSEMBLE_MODELS.items()
+    )
     return ensemble.predict(products, "pdt_id").select(*products.columns, *verdicts)
 
 
-def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train all six classifiers on the same rows, and rank them by accuracy on the other rows."""
-    experiment = Experiment.prepare(_labelled(spark, data_dir))
-    ensemble, forest, boosted = concurrently(
-        spark,
+def all_verdicts(experiment: Experiment) -> DataFrame:
+    """Fit ``ALL_MODELS`` side by side, and add to the products each one's predicted segment."""
+    ensemble, *tree_models = concurrently(
+        experiment.products.sparkSession,
         lambda: VotingEnsemble.fit(experiment),
-        lambda: fit_forest(experiment.train),
-        lambda: fit_boosted_trees(experiment.train),
+        experiment.forest,
+        experiment.boosted_trees,
     )
-    tree_models = {"random_forest": forest, "boosted_trees": boosted}
-    rows = with_batch_columns(
+    return with_batch_columns(
         _ensemble_verdicts(ensemble, experiment.products),
-        ", ".join(f"{name} int" for name in tree_models),
-        lambda batch: [model.probabilities(batch).argmax(0) for model in tree_models.values()],
+        "random_forest int, boosted_trees int",
+        lambda batch: [model.probabilities(batch).argmax(0) for model in tree_models],
     )
-    return evaluation.rank_by_accuracy(rows, [*_ENSEMBLE_MODELS, *tree_models])
 
 
-def segment_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_leaderboard(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
+    """Train all six classifiers on the same rows, and rank them by accuracy on the other rows."""
+    verdicts = all_verdicts(Experiment.prepare(_labelled(spark, data_dir), settings))
+    return evaluation.rank_by_accuracy(verdicts, ALL_MODELS)
+
+
+def segment_precision_recall(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """Held-out precision and recall per segment, for the ensemble and each of its members.
 
     Overall accuracy can hide a small segment whose products would never be recommended.
     """
-    experiment = Experiment.prepare(_labelled(spark, data_dir))
+    experiment = Experiment.prepare(_labelled(spark, data_dir), settings)
     held_out = experiment.products.where(F.col("split") == "test")
     verdicts = _ensemble_verdicts(VotingEnsemble.fit(experiment), held_out)
     return evaluation.precision_and_recall(verdicts, list(_ENSEMBLE_MODELS))
 
 
-def knn_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+def knn_confusion(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """Which segments the neighbour vote confuses when each product is left out in turn."""
     labelled = _labelled(spark, data_dir)
     scaled = FeatureRanges.fit(labelled).scale(labelled)
-    found = nearest_others(scaled, N_NEIGHBOURS).where(F.size("neighbours") > 0)
-    return evaluation.confusion(vote_shares(found).withColumn("predicted", likeliest()))
+    found = nearest_others(scaled, settings.n_neighbours).where(F.size("neighbours") > 0)
+    predicted = commonest(F.col("neighbours.cluster"))
+    return evaluation.confusion(found.withColumn("predicted", predicted))
 
 
-def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_coefficients(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """What draws a product to each segment: a logistic model of all products' scaled features."""
     labelled = _labelled(spark, data_dir)
     segments = Segments.summarise(labelled)
-    model = fit_logistic(Labelled(segments.ranges.scale(labelled), segments.sizes))
+    scaled = Labelled(segments.ranges.scale(labelled), segments.sizes)
+    model = fit_logistic(scaled, settings.inverse_penalty)
     fitted = zip(model.clusters, model.coefficients, model.objectives, strict=True)
     rows = [(cluster, *coefficients, objective) for cluster, coefficients, objective in fitted]
     schema = f"cluster int, intercept double, {SCALED_FEATURE_FIELDS}, objective double"
     return small_frame(spark, rows if len(segments.sizes) > 1 else [], schema)
 
 
-def decision_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def decision_tree_rules(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """A depth-three tree of all products as rules in original units, usable as filter questions."""
-    tree = fit_decision_tree(Labelled.count(_labelled(spark, data_dir)))
+    tree = fit_decision_tree(Labelled.count(_labelled(spark, data_dir)), settings.tree_depth)
     rows = [
         (node.number, node.feature, node.threshold, node.n_products, node.predicted, node.gini)
         for node in tree.nodes
@@ -175,9 +215,59 @@ def decision_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, rows, _RULES)
 
 
-def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_feature_importance(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """The features ranked by how much a forest relies on them, to see if price decides it all."""
-    importances = fit_forest(Labelled.count(_labelled(spark, data_dir))).importances()
+    importances = fit_forest(
+        Labelled.count(_labelled(spark, data_dir)),
+        settings.forest_trees,
+        settings.forest_depth,
+        settings.forest_features_per_split,
+        settings.forest_seed,
+    ).importances()
     ranked = sorted(importances.items(), key=lambda entry: (-entry[1], entry[0]))
     rows = [(*entry, place) for place, entry in enumerate(ranked, start=1)]
     return small_frame(spark, rows, "feature string, importance double, place int")
+
+
+def tune_ensemble(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    neighbour_counts: Sequence[int] = (1, 5, 15),
+    inverse_penalties: Sequence[float] = (0.1, 1.0, 10.0),
+    tree_depths: Sequence[int] = (3, 5, 7),
+    n_folds: int = 5,
+) -> DataFrame:
+    """Choose each ensemble member's setting by cross-validation, and save the best ensemble.
+
+    It is refitted on all products and stored in ``<output_dir>/tuned_ensemble``, which the jobs
+    that score requests take as ``model_dir``.
+    """
+    labelled = _labelled(spark, data_dir)
+    segments = Segments.summarise(labelled)
+    scaled = Labelled(segments.ranges.scale(labelled), segments.sizes)
+    scores = cross_validate(scaled, n_folds, neighbour_counts, inverse_penalties, tree_depths)
+    best = {row.model: row.setting for row in scores.where("chosen").collect()}
+    settings = ModelSettings(
+        test_share=0.0,
+        n_neighbours=int(best.get("knn_classify", min(neighbour_counts))),
+        inverse_penalty=best.get("logistic_ovr", min(inverse_penalties)),
+        tree_depth=int(best.get("decision_tree", min(tree_depths))),
+    )
+    saved = SavedEnsemble(spark, f"{output_folder(spark, output_dir)}/tuned_ensemble")
+    saved.train(labelled, table_files(spark, data_dir, "labeled_products").version, settings)
+    return scores
+
+
+def training_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far today's catalog and shoppers' wishes lie from the training table, by feature.
+
+    A large ``ks_distance`` or ``outside_share`` says that the models need retraining.
+    """
+    populations = {
+        "catalog": build_features(*read_crawled(spark, data_dir)),
+        "requests": valid_requests(read_table(spark, data_dir, "shopper_requests")),
+    }
+    return feature_drift(_labelled(spark, data_dir), populations)

@@ -1,6 +1,9 @@
 """DuckDB SQL that restates, by brute force, the classification jobs that involve no chance."""
 
+from shelfwise.plans.preparation_sql import PRODUCT_FEATURES_SQL
+from shelfwise.plans.recommendation_sql import PREFERENCE_ROWS_SQL
 from shelfwise.plans.segmentation_sql import SCALED_PRODUCTS_SQL, SQUARED_DISTANCE_SQL
+from shelfwise.vocabulary import FEATURES
 
 MINMAX_SCALE_SQL = SCALED_PRODUCTS_SQL
 
@@ -27,3 +30,29 @@ SELECT cluster, predicted, count(*) AS n_products,
        (SELECT avg((cluster = predicted)::INT) FROM votes) AS accuracy
 FROM votes GROUP BY cluster, predicted
 """
+
+_NAMES = f"unnest({list(FEATURES)}) AS feature"
+_VALUES = f"{_NAMES}, unnest([{', '.join(FEATURES)}]::DOUBLE[]) AS x"
+
+TRAINING_DRIFT_SQL = f"""
+WITH populations(population) AS (VALUES ('catalog'), ('requests')),
+observed AS (
+    SELECT 'catalog' AS population, 1 AS own, {_VALUES} FROM ({PRODUCT_FEATURES_SQL})
+    UNION ALL SELECT 'requests', 1, {_VALUES} FROM ({PREFERENCE_ROWS_SQL}) WHERE problem IS NULL
+    UNION ALL SELECT population, 0, {_VALUES} FROM labeled_products, populations
+),
+placed AS (
+    SELECT *, x NOT BETWEEN min(x) FILTER (own = 0) OVER whole
+                        AND max(x) FILTER (own = 0) OVER whole AS outside,
+           sum(own) OVER so_far / nullif(sum(own) OVER whole, 0)
+           - sum(1 - own) OVER so_far / nullif(sum(1 - own) OVER whole, 0) AS gap
+    FROM observed
+    WINDOW whole AS (PARTITION BY population, feature),
+           so_far AS (PARTITION BY population, feature ORDER BY x)
+)
+SELECT population, feature, count(*) FILTER (own = 1) AS n_rows,
+       avg(x) FILTER (own = 1) AS mean_value, avg(x) FILTER (own = 0) AS training_mean,
+       avg(outside::INT) FILTER (own = 1) AS outside_share, max(abs(gap)) AS ks_distance
+FROM (SELECT population, {_NAMES} FROM populations) LEFT JOIN placed USING (population, feature)
+GROUP BY population, feature
+"""

@@ -1,50 +1,95 @@
-"""One entry point for everything: collect, prepare, segment, train and recommend."""
+"""Entry points that run many stages: collect, prepare, segment, train and recommend."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.models.ensemble import SavedEnsemble
+from shelfwise.models.ensemble import Experiment, SavedEnsemble
+from shelfwise.models.evaluation import rank_by_accuracy
+from shelfwise.models.settings import ModelSettings
 from shelfwise.operators.features import build_features
-from shelfwise.operators.recommend import ProductSlots
 from shelfwise.operators.requests import valid_requests
-from shelfwise.operators.sampling import Labelled
-from shelfwise.plans.collection import collect_catalog
-from shelfwise.plans.segmentation import label_products
-from shelfwise.session import output_folder
-from shelfwise.sources import filesystem, schemas
-from shelfwise.sources.inputs import read_table, table_path
+from shelfwise.plans.classification import ALL_MODELS, all_verdicts
+from shelfwise.plans.collection import collect_catalog, load_listings, load_surveys
+from shelfwise.plans.segmentation import label_products, segment_products
+from shelfwise.session import concurrently, output_folder
+from shelfwise.shop import Shop
+from shelfwise.sources import schemas
+from shelfwise.sources.arrivals import token
+from shelfwise.sources.inputs import read_table, table_files
 from shelfwise.sources.tables import StoredTable
+from shelfwise.vocabulary import FEATURES, N_SEGMENTS
 
 
 def pages_to_recommendations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = 0,
+    shop: Shop = Shop(),
+    n_segments: int = N_SEGMENTS,
+    segment_seed: int = 0,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """From crawled pages to each product's segment and each valid request's recommendation.
 
     Every stage is stored under a tag of the inputs it came from. Run again, the job resumes after
-    the last finished stage; new requests redo only the last stage, and a new crawl redoes them all.
+    the last finished stage. New requests redo only the last stage, and only new pages are parsed.
     """
     folder = output_folder(spark, output_dir)
-    catalog = collect_catalog(spark, data_dir, folder)
+    catalog = collect_catalog(spark, data_dir, folder, shop)
 
     features = StoredTable(spark, f"{folder}/features", schemas.PRODUCT_FEATURES)
     features.rebuild(catalog.tag, lambda: build_features(catalog.listings, catalog.answers))
 
+    tag = token(catalog.tag, n_segments, segment_seed)
     segments = StoredTable(spark, f"{folder}/segments", schemas.PRODUCT_SEGMENTS)
-    segments.rebuild(catalog.tag, lambda: label_products(features.read(), scale=False))
+    segments.rebuild(tag, lambda: label_products(features.read(), False, n_segments, segment_seed))
     labelled = segments.read()
 
     def recommend() -> DataFrame:
-        ensemble = SavedEnsemble(spark, f"{folder}/ensemble").load_or_train(labelled, catalog.tag)
+        saved = SavedEnsemble(spark, f"{folder}/ensemble", slots_seed=seed)
+        saved.train(labelled, tag, settings)
+        ensemble, slots = concurrently(spark, saved.load, saved.load_slots)
         requests = valid_requests(read_table(spark, data_dir, "shopper_requests"))
-        predicted = ensemble.classify(requests).select("request_id", "cluster")
-        return ProductSlots.fill(Labelled.count(labelled), seed).draw(predicted)
+        return slots.draw(ensemble.classify(requests).select("request_id", "cluster"))
 
-    requests_tag = filesystem.fingerprint(spark, table_path(data_dir, "shopper_requests"))
+    requests_version = table_files(spark, data_dir, "shopper_requests").version
     schema = "request_id bigint, cluster int, pdt_id string"
     recommendations = StoredTable(spark, f"{folder}/catalog_recommendations", schema)
-    recommendations.rebuild(f"{catalog.tag}-{requests_tag}-{seed}", recommend)
+    recommendations.rebuild(token(tag, requests_version, settings, seed), recommend)
 
     products = labelled.selectExpr("'product' AS kind", "pdt_id AS id", "cluster", "pdt_id")
     return products.union(
         recommendations.read().selectExpr("'request'", "string(request_id)", "cluster", "pdt_id")
     )
+
+
+def retrain_from_stored_tables(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    shop: Shop = Shop(),
+    n_segments: int = N_SEGMENTS,
+    segment_seed: int = 0,
+    settings: ModelSettings = ModelSettings(),
+) -> DataFrame:
+    """Load the new crawl onto the stored history, and rebuild features, segments and classifiers.
+
+    Each step reads the table that the one before it stored, and can be run alone by giving it
+    ``output_dir`` as its ``data_dir``. The result has each product with its split and all six
+    predicted segments, and each model's accuracy is stored beside it.
+    """
+    folder = output_folder(spark, output_dir)
+    concurrently(
+        spark,
+        lambda: load_listings(spark, data_dir, folder, shop),
+        lambda: load_surveys(spark, data_dir, folder, shop),
+    )
+    segments = segment_products(spark, folder, folder, n_segments=n_segments, seed=segment_seed)
+    verdicts = all_verdicts(Experiment.prepare(segments, settings)).drop(*FEATURES, "cluster")
+
+    fields = [schemas.PRODUCT_SEGMENTS, "split string", *(f"{name} int" for name in ALL_MODELS)]
+    predictions = StoredTable(spark, f"{folder}/predictions", ", ".join(fields))
+    predictions.replace(segments.join(verdicts, "pdt_id"))
+    accuracies = StoredTable(spark, f"{folder}/accuracies", schemas.ACCURACIES)
+    accuracies.replace(rank_by_accuracy(predictions.read(), ALL_MODELS))
+    return predictions.read()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import exposure, prices
+from shelfwise.operators import exposure, growth, prices
 from shelfwise.operators.features import build_features
 from shelfwise.plans.preparation import read_crawled
 from shelfwise.plans.recommendation import recommend_products, segment_demand_supply
@@ -53,12 +53,21 @@ def overexposed_products_approx(
 ) -> DataFrame:
     """The few products with an outsized share of all listings, with estimated counts.
 
-    Shares are off by less than 0.05 points, so by default every product with 0.5% of the listings
-    is reported and none with under 0.4%.
+    Shares are off by at most a tenth of ``min_share``, so by default every product with 0.5% of
+    the listings is reported and none with under 0.4%. A ``min_share`` below 0.000027 is refused.
     """
     return exposure.frequent_products(read_table(spark, data_dir, "products"), min_share)
 
 
+def review_growth(spark: SparkSession, data_dir: str, min_days: float = 7.0) -> DataFrame:
+    """Rank products by reviews gained per day, beside their exposure, to see who deserves more.
+
+    A product is reported once its first and last review counts lie ``min_days`` apart. Tied
+    products share a place.
+    """
+    return growth.review_growth(read_table(spark, data_dir, "products"), min_days)
+
+
 def exposure_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more or less each product would be seen if shoppers got random recommendations."""
     return exposure.recommendation_uplift(

@@ -93,3 +93,19 @@ shares AS (
 )
 SELECT *, expected_share / nullif(listing_share, 0) AS uplift FROM shares
 """
+
+REVIEW_GROWTH_SQL = f"""
+WITH observations AS (
+    SELECT pdt_id, epoch_us(crawled_at) AS micros, max(review_num) AS reviews
+    FROM products WHERE review_num IS NOT NULL GROUP BY ALL
+),
+spans AS (
+    SELECT pdt_id, arg_max(reviews, micros) - arg_min(reviews, micros) AS reviews_gained,
+           (max(micros) - min(micros)) / 86400e6 AS days
+    FROM observations GROUP BY pdt_id
+)
+SELECT pdt_id, reviews_gained, reviews_gained / days AS reviews_per_day, exposure AS n_listings,
+       rank() OVER (ORDER BY round(reviews_per_day, 9) DESC) AS growth_place,
+       rank() OVER (ORDER BY exposure DESC) AS exposure_place
+FROM spans JOIN ({_EXPOSURES}) USING (pdt_id) WHERE days >= 7
+"""

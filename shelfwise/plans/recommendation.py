@@ -5,16 +5,15 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.models.ensemble import (
-    N_NEIGHBOURS,
-    Experiment,
-    SavedEnsemble,
-    VotingEnsemble,
-    likeliest,
-    vote_shares,
-)
+from shelfwise.models.ensemble import Experiment, SavedEnsemble, VotingEnsemble, commonest
+from shelfwise.models.settings import ModelSettings
 from shelfwise.operators import requests as forms
-from shelfwise.operators.neighbours import NeighbourIndex, list_neighbours, nearest_others
+from shelfwise.operators.neighbours import (
+    NeighbourIndex,
+    list_neighbours,
+    nearest_others,
+    search_nearly,
+)
 from shelfwise.operators.recommend import (
     ProductSlots,
     demand_and_supply,
@@ -24,16 +23,15 @@ from shelfwise.operators.recommend import (
 from shelfwise.operators.sampling import Labelled
 from shelfwise.operators.scaling import FeatureRanges
 from shelfwise.operators.segments import Segments
-from shelfwise.operators.wish_filter import count_matches
-from shelfwise.session import concurrently, output_folder, small_frame
-from shelfwise.sources import filesystem
-from shelfwise.sources.inputs import read_table, table_path
+from shelfwise.operators.wish_filter import count_matches, segment_fit
+from shelfwise.session import checkpointed, concurrently, output_folder, small_frame
+from shelfwise.sources.inputs import read_table, table_files
 from shelfwise.sources.schemas import MEASURE_FIELDS
 from shelfwise.sources.tables import StoredTable
-from shelfwise.vocabulary import PROBABILITIES, SKIN_COLUMNS, SKIN_TYPE_LETTERS
+from shelfwise.vocabulary import MEASURES, SKIN_COLUMNS, SKIN_TYPE_LETTERS, probability_names
 
 SHORTLIST_LENGTH = 5
-# No approximate neighbour is more than this many times as far away as the true one. Most are exact.
+# In a small catalog, no approximate neighbour is over this many times as far away as the true one.
 APPROXIMATE_SLACK = 1.2
 
 
@@ -43,13 +41,34 @@ def _read_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return tuple(read_table(spark, data_dir, name) for name in names)
 
 
+def _ensemble(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    model_dir: str | None,
+    settings: ModelSettings,
+) -> VotingEnsemble:
+    """The ensemble in ``model_dir``, or else one of today's products, kept in ``output_dir``."""
+    if model_dir:
+        return SavedEnsemble(spark, model_dir).load()
+    labelled = read_table(spark, data_dir, "labeled_products")
+    if not output_dir:
+        return VotingEnsemble.fit(Experiment.prepare(labelled, settings))
+    tag = table_files(spark, data_dir, "labeled_products").version
+    return SavedEnsemble(spark, f"{output_dir}/ensemble").load_or_train(labelled, tag, settings)
+
+
 def preference_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request encoded as nine features, or with the name of its first bad field."""
     return forms.checked_requests(read_table(spark, data_dir, "shopper_requests"))
 
 
 def recommend_products(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = 0,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """Predict each shopper's segment with the ensemble and store one random product from it.
 
@@ -58,7 +77,7 @@ def recommend_products(
     labelled, deliveries = _read_inputs(spark, data_dir)
     ensemble, slots = concurrently(
         spark,
-        lambda: VotingEnsemble.fit(Experiment.prepare(labelled)),
+        lambda: VotingEnsemble.fit(Experiment.prepare(labelled, settings)),
         lambda: ProductSlots.fill(Labelled.count(labelled), seed),
     )
     predicted = ensemble.classify(forms.valid_requests(deliveries)).select("request_id", "cluster")
@@ -80,10 +99,15 @@ def filter_for_shopper(
     price: float = 30_000.0,
     skin_type: str = "건성",
     seed: int = 0,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """The products in one shopper's predicted segment, with a random one ``recommended``.
 
     The draw follows from the wishes and the ``seed``; use the visit's id to vary it between visits.
+    With an ``output_dir`` the ensemble is trained only once for all shoppers, until the products
+    change. With a ``model_dir`` the ensemble saved there is used as it is.
     """
     wishes = [spreadability, irritation, stickiness, scent, price]
     if skin_type not in SKIN_TYPE_LETTERS:
@@ -93,46 +117,79 @@ def filter_for_shopper(
     schema = f"request_id bigint, {MEASURE_FIELDS}, skin_type string"
     request = forms.encode_wishes(small_frame(spark, [(0, *wishes, skin_type)], schema))
     labelled = read_table(spark, data_dir, "labeled_products")
-    predicted = VotingEnsemble.fit(Experiment.prepare(labelled)).classify(request)
-    cluster, probability = predicted.select("cluster", F.greatest(*PROBABILITIES)).collect()[0]
+    ensemble = _ensemble(spark, data_dir, output_dir, model_dir, settings)
+    highest = F.greatest(*probability_names(ensemble.n_segments))
+    cluster, probability = ensemble.classify(request).select("cluster", highest).collect()[0]
     return segment_candidates(labelled, cluster, f"{seed} {wishes} {skin_type}").select(
         "pdt_id", "cluster", F.lit(probability).alias("probability"), "recommended"
     )
 
 
-def predict_cluster(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def predict_cluster(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    settings: ModelSettings = ModelSettings(),
+) -> DataFrame:
     """Each valid request's segment probabilities, from the ensemble saved in ``output_dir``.
 
-    The ensemble is trained and saved first, unless one for the same products is already there.
+    The ensemble is trained and saved first, unless one for the same products and settings is
+    already there. With a ``model_dir`` the ensemble saved there is used as it is.
+    """
+    folder = None if model_dir else output_folder(spark, output_dir)
+    ensemble = _ensemble(spark, data_dir, folder, model_dir, settings)
+    requests = forms.valid_requests(read_table(spark, data_dir, "shopper_requests"))
+    probabilities = probability_names(ensemble.n_segments)
+    return ensemble.classify(requests).select("request_id", "cluster", *probabilities)
+
+
+def recommendation_fit(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    settings: ModelSettings = ModelSettings(),
+) -> DataFrame:
+    """How likely a random product of each request's predicted segment is to suit the shopper.
+
+    The shares count the segment's products with the wished skin type, with at most the price, with
+    at least the four scores, and with all of these. The ensemble is that of ``predict_cluster``.
     """
     labelled, deliveries = _read_inputs(spark, data_dir)
-    saved = SavedEnsemble(spark, f"{output_folder(spark, output_dir)}/ensemble")
-    tag = filesystem.fingerprint(spark, table_path(data_dir, "labeled_products"))
-    predicted = saved.load_or_train(labelled, tag).classify(forms.valid_requests(deliveries))
-    return predicted.select("request_id", "cluster", *PROBABILITIES)
+    ensemble = _ensemble(spark, data_dir, output_dir, model_dir, settings)
+    requests = forms.valid_requests(deliveries, "skin_type")
+    predicted = ensemble.classify(requests.withColumn("form", F.struct(*MEASURES, "skin_type")))
+    wishes = checkpointed(predicted.select("request_id", "cluster", "form.*"))
+    return segment_fit(wishes, Labelled.count(labelled))
 
 
-def _neighbour_votes(spark: SparkSession, data_dir: str, slack: float) -> DataFrame:
+def _neighbour_votes(spark: SparkSession, data_dir: str, k: int, slack: float) -> DataFrame:
     """Each valid request with its nearest products and their commonest ``cluster``."""
     labelled, deliveries = _read_inputs(spark, data_dir)
     ranges = FeatureRanges.fit(labelled)
-    index = NeighbourIndex(ranges.scale(labelled), N_NEIGHBOURS, slack=slack)
-    found = index.search(ranges.scale(forms.valid_requests(deliveries)), "request_id")
-    return vote_shares(found).withColumn("cluster", F.when(F.size("neighbours") > 0, likeliest()))
+    requests = ranges.scale(forms.valid_requests(deliveries))
+    found = search_nearly(ranges.scale(labelled), requests, "request_id", k, slack)
+    return found.withColumn("cluster", commonest(F.col("neighbours.cluster")))
 
 
-def predict_cluster_knn(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_cluster_knn(
+    spark: SparkSession, data_dir: str, n_neighbours: int = ModelSettings.n_neighbours
+) -> DataFrame:
     """Each valid request's segment by the vote of exactly its five nearest products."""
     voters = F.filter("neighbours", lambda neighbour: neighbour["cluster"] == F.col("cluster"))
-    votes = _neighbour_votes(spark, data_dir, slack=1.0)
+    votes = _neighbour_votes(spark, data_dir, n_neighbours, slack=1.0)
     return votes.select("request_id", "cluster", F.size(voters).alias("n_votes"))
 
 
 def predict_cluster_knn_approx(
-    spark: SparkSession, data_dir: str, slack: float = APPROXIMATE_SLACK
+    spark: SparkSession,
+    data_dir: str,
+    slack: float = APPROXIMATE_SLACK,
+    n_neighbours: int = ModelSettings.n_neighbours,
 ) -> DataFrame:
     """Each valid request's segment from five nearly nearest products, and how far they reach."""
-    votes = _neighbour_votes(spark, data_dir, slack)
+    votes = _neighbour_votes(spark, data_dir, n_neighbours, slack)
     return votes.select("request_id", "cluster", F.array_max("neighbours.distance").alias("radius"))
 
 

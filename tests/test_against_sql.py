@@ -45,6 +45,7 @@ SQL_OF_JOB = {
     merchandising.exposure_concentration: merchandising_sql.EXPOSURE_CONCENTRATION_SQL,
     merchandising.weekly_top_exposure: merchandising_sql.WEEKLY_TOP_EXPOSURE_SQL,
     merchandising.segment_best_sellers: merchandising_sql.SEGMENT_BEST_SELLERS_SQL,
+    merchandising.review_growth: merchandising_sql.REVIEW_GROWTH_SQL,
     merchandising.exposure_uplift: merchandising_sql.EXPOSURE_UPLIFT_SQL,
     segmentation.cluster_assign: segmentation_sql.CLUSTER_ASSIGN_SQL,
     segmentation.segment_migration: segmentation_sql.SEGMENT_MIGRATION_SQL,
@@ -53,6 +54,7 @@ SQL_OF_JOB = {
     classification.minmax_scale: classification_sql.MINMAX_SCALE_SQL,
     classification.class_weights: classification_sql.CLASS_WEIGHTS_SQL,
     classification.knn_confusion: classification_sql.KNN_CONFUSION_SQL,
+    classification.training_drift: classification_sql.TRAINING_DRIFT_SQL,
     recommendation.preference_rows: recommendation_sql.PREFERENCE_ROWS_SQL,
     recommendation.predict_cluster_knn: recommendation_sql.PREDICT_CLUSTER_KNN_SQL,
     recommendation.closest_products: recommendation_sql.CLOSEST_PRODUCTS_SQL,

@@ -24,6 +24,18 @@ def test_streams_take_their_pace(spark, awkward_dir, capsys):
     assert "bad_share" in capsys.readouterr().out
 
 
+def test_settings_are_given_as_json(spark, awkward_dir, tmp_path):
+    options = ["--settings", '{"tree_depth": 1}', "--result", f"{tmp_path}/result"]
+    main(["decision_tree_rules", awkward_dir, *options])
+    assert spark.read.parquet(f"{tmp_path}/result").count() == 3
+
+
+def test_a_default_output_folder_is_named(spark, awkward_dir, capsys):
+    main(["product_features", awkward_dir])
+    folder = capsys.readouterr().err.partition("--output-dir ")[2].split()[0]
+    assert Path(folder, "features").is_dir()
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

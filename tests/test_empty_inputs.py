@@ -12,6 +12,7 @@ JOBS = [
     classification.boosted_trees,
     classification.logistic_coefficients,
     classification.decision_tree_rules,
+    classification.tune_ensemble,
     segmentation.segment_products_scaled,
     segmentation.kmeans_fit,
     segmentation.cluster_count_sweep,
@@ -21,9 +22,11 @@ JOBS = [
     merchandising.overexposed_products_approx,
     recommendation.recommend_products,
     recommendation.filter_for_shopper,
+    recommendation.recommendation_fit,
     recommendation.recommend_evenly,
     recommendation.similar_products_approx,
     end_to_end.pages_to_recommendations,
+    end_to_end.retrain_from_stored_tables,
     shoppers.stream_recommendations,
 ]
 
