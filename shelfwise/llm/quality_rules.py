@@ -7,6 +7,7 @@ its language by the Jensen-Shannon distance, which runs from 0 (equal) to 1 (not
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,38 +49,43 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, " "), "")
 
 
-def _only(text: Column, characters: str) -> Column:
-    return F.length(F.regexp_replace(text, f"[^{characters}]+", ""))
-
-
 def _with_character_counts(rows: DataFrame) -> DataFrame:
     """Add ``n_chars``, ``n_spaces``, ``n_symbols`` and the histogram ``char_counts``."""
-    text, rest = F.col("text"), F.col("rest")
-    # One quick pass removes the bulk of a text, and the classes are counted in what is left.
-    rows = computed_once(rows, rest=F.regexp_replace(text, "[a-z ]+", ""), n_chars=F.length(text))
-    n_blanks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
-    known = r"\s\p{L}\p{M}" + "".join(CHARACTER_CLASSES.values())
-    counts = {
-        "n_spaces": n_blanks + _only(rest, r"\s"),
-        **{name: _only(rest, characters) for name, characters in CHARACTER_CLASSES.items()},
-        "n_other": F.length(F.regexp_replace(rest, f"[{known}]+", "")),
-    }
-    rows = computed_once(rows, **counts, n_symbols=_only(rest, "#*$%&|<>"))
-    n_small = F.col("n_chars") - sum(map(F.col, counts))
-    return rows.withColumn("char_counts", F.array(n_small, *counts))
+    text = F.col("text")
+    # One quick pass removes the bulk of a text. Each class is then removed from what is left.
+    rows = computed_once(
+        rows,
+        rest_0=F.regexp_replace(text, "[a-z ]+", ""),
+        n_chars=F.length(text),
+        n_blanks=F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "))),
+    )
+    for step, characters in enumerate([*CHARACTER_CLASSES.values(), r"\s", r"\p{L}\p{M}"]):
+        rest = F.regexp_replace(f"rest_{step}", f"[{characters}]+", "")
+        rows = computed_once(rows, **{f"rest_{step + 1}": rest})
+    lengths = [F.length(f"rest_{n}") for n in range(step + 2)]
+    *classes, n_breaks, _ = (before - after for before, after in pairwise(lengths))
+    n_spaces, n_other = F.col("n_blanks") + n_breaks, lengths[-1]
+    n_small = F.col("n_chars") - n_spaces - sum(classes) - n_other
+    return computed_once(
+        rows,
+        n_spaces=n_spaces,
+        n_symbols=F.length(F.regexp_replace(f"rest_{step + 1}", "[^#*$%&|<>]+", "")),
+        char_counts=F.array(n_small, n_spaces, *classes, n_other),
+    )
 
 
 def _with_word_measures(rows: DataFrame) -> DataFrame:
     """Add the hashed ``words``, ``n_words``, ``n_dup_lines`` and ``n_repeat_words``."""
     words, lines, windows = F.col("words"), F.col("lines"), F.col("windows")
     rows = computed_once(
-        rows,
-        words=F.transform(_words(F.col("text")), lambda word: F.xxhash64(word)),
-        lines=F.filter(F.split("text", r"\n"), lambda line: line.rlike(r"\S")),
+        computed_once(rows, spellings=_words(F.col("text"))),
+        words=F.transform("spellings", lambda word: F.xxhash64(word)),
+        lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S")),
     )
     n_windows = F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0))
     shifted = F.arrays_zip(*(F.slice(words, k + 1, n_windows) for k in range(REPEAT_WINDOW)))
-    rows = computed_once(rows, windows=F.transform(shifted, lambda window: F.xxhash64(window)))
+    rows = computed_once(rows, shifted=shifted)
+    rows = computed_once(rows, windows=F.transform("shifted", lambda window: F.xxhash64(window)))
 
     # Sorting puts equal windows side by side. Most texts have none, and are spared it.
     placed = F.arrays_zip(windows.alias("hash"), F.sequence(F.lit(1), F.size(windows)).alias("at"))
@@ -143,18 +149,19 @@ def language_references(
         F.count("*").alias("n_documents"),
     )
 
-    labelled = texts.where("lang IS NOT NULL")
-    words = labelled.select("lang", F.explode(_words(F.col("text"))).alias("word"))
-    frequencies = words.groupBy("lang", "word").agg(F.count("*").alias("n"))
+    # The empty word stands for all words of its text. It ranks first, and gives the total.
+    labelled = computed_once(texts.where("lang IS NOT NULL"), words=_words(F.col("text")))
+    words = labelled.select("lang", F.posexplode(F.array_append("words", "")).alias("at", "word"))
+    weight = F.when(F.col("word") == "", F.col("at")).otherwise(1)
+    frequencies = words.groupBy("lang", "word").agg(F.sum(weight).alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    top = frequencies.withColumn("rank", rank).where(F.col("rank") <= n_common_words)
-    common = top.groupBy("lang").agg(
-        F.sort_array(F.collect_list(F.struct("rank", "word", "n"))).alias("top"),
-        F.sum("n").alias("n_common"),
+    ranked = frequencies.withColumn("rank", rank).where(F.col("rank") <= 1 + n_common_words)
+    top = F.sort_array(F.collect_list(F.struct("rank", "word", "n")))
+    common = ranked.groupBy("lang").agg(
+        F.slice(top, 2, n_common_words).alias("top"), F.max("n").alias("total")
     )
-    totals = frequencies.groupBy("lang").agg(F.sum("n").alias("total"))
-    counts = F.array_append(F.col("top.n"), F.col("total") - F.col("n_common"))
-    vocabulary = common.join(totals, "lang").select(
+    counts = F.array_append("top.n", F.aggregate("top.n", "total", lambda left, n: left - n))
+    vocabulary = common.where("total > 0").select(
         "lang",
         F.col("top.word").alias("common_words"),
         F.transform(counts, lambda n: n / F.col("total")).alias("word_shares"),
@@ -177,6 +184,12 @@ def _with_references(rows: DataFrame, references: DataFrame) -> tuple[DataFrame,
     return joined.withColumn("char_shares", F.coalesce("char_shares", fallback)), n_common or 0
 
 
+def _occurrences(word: Column) -> Column:
+    """How often a hashed word occurs, from where it is first met in the two sorted arrays."""
+    before, after = F.array_position("rising", word), F.array_position("falling", word)
+    return F.when(before > 0, F.col("n_words") + 2 - before - after).otherwise(0).cast("int")
+
+
 def _is_far(distance: str, limit: float, total: str, shares: str, chance_factor: float) -> Column:
     by_chance = F.try_divide(F.size(shares) - 1, 8 * math.log(2) * F.col(total))
     return F.col(distance) ** 2 > limit**2 + chance_factor * by_chance
@@ -208,16 +221,16 @@ def apply_quality_rules(
     rows = _with_word_measures(_with_character_counts(rows))
 
     n_words = F.col("n_words")
-    # One compiled scan per common word is quicker than one interpreted lookup per word of the text.
-    others = (F.size(F.array_remove("words", F.get("common", i))) for i in range(n_common))
-    found = F.array(*(n_words - n for n in others)).cast("array<int>")
-    rows = computed_once(rows, found=F.slice(found, 1, F.array_size("common")))
-    word_counts = F.array_append("found", F.aggregate("found", n_words, lambda a, b: a - b))
-    rows = computed_once(
-        rows,
-        char_distance=jensen_shannon(F.col("char_counts"), F.col("n_chars"), F.col("char_shares")),
-        word_distance=jensen_shannon(word_counts, n_words, F.col("word_shares")),
-    )
+    rows = computed_once(rows, rising=F.sort_array("words"))
+    rows = computed_once(rows, falling=F.reverse("rising"))
+    found = F.array(*(_occurrences(F.get("common", i)) for i in range(n_common)), F.lit(0))
+    char_distance = jensen_shannon(F.col("char_counts"), F.col("n_chars"), F.col("char_shares"))
+    # Beside a lambda, the scans are generated as small methods. Fused, they are too long to JIT.
+    rows = rows.withColumns({"found": found, "char_distance": char_distance})
+    n_rarer = F.aggregate("found", n_words, lambda left, found: left - found)
+    word_counts = F.array_append(F.slice("found", 1, F.array_size("common")), n_rarer)
+    word_distance = jensen_shannon(word_counts, n_words, F.col("word_shares"))
+    rows = computed_once(rows, word_distance=word_distance)
 
     short = n_words < MIN_WORDS
     repetitive = 100.0 * F.col("n_repeat_words") > float(MAX_REPEAT_PERCENT) * n_words
