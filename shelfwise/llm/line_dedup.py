@@ -119,7 +119,7 @@ def _source_texts(texts: DataFrame, suspects: DataFrame) -> DataFrame:
     """Each document's ``suspects``: the number of a line with the ``content`` of its source."""
     holders = broadcast_if_few(stored(suspects.select("source.doc", "source.tag").distinct()))
     lines = texts.join(holders, DOC_KEY, "left_semi").distinct().select(
-        *DOC_KEY, F.posexplode(F.split("text", r"\n")).alias("line", "content")
+        *DOC_KEY, F.posexplode(F.split("text", "\n")).alias("line", "content")
     )
     contents = lines.select(F.struct(*DOC_KEY, "line").alias("source"), "content").hint("merge")
     fetched = lookup_join(suspects, contents, ["source"], [*DOC_KEY, "line"], "inner")
@@ -148,7 +148,7 @@ def remove_repeated_chunks(
     carried = Carried(docs, **key)
     text = F.col(carried.slot(text_col)).cast("string")
     rows = carried.frame.join(suspects.hint("merge"), DOC_KEY, "left")
-    rows = computed_once(rows, lines=F.split(text, r"\n"))
+    rows = computed_once(rows, lines=F.split(text, "\n"))
     equal = F.filter("suspects", lambda s: F.get("lines", s["line"]) == s["content"])
     removed = F.coalesce(F.sort_array(equal["line"]), F.array().cast("array<int>"))
     rows = computed_once(rows, removed=removed)
