@@ -52,9 +52,14 @@ def running_offset(rows: DataFrame, order: Sequence[str], size: Column, name: st
     return running_offsets(rows, order, {name: size})
 
 
-def number_within_segments(rows: DataFrame, row_id: str, seed: str, name: str) -> DataFrame:
-    """Add ``name``, which numbers each ``cluster``'s rows from 0 in a repeatable random order."""
-    n_buckets = BUCKETS_PER_TASK * shuffle_width(rows.sparkSession)
+def number_within_segments(
+    rows: DataFrame, row_id: str, seed: str, name: str, n_even_segments: int = 1
+) -> DataFrame:
+    """Add ``name``, which numbers each ``cluster``'s rows from 0 in a repeatable random order.
+
+    Rows that are known to be spread evenly over ``n_even_segments`` need fewer buckets in each.
+    """
+    n_buckets = max(1, BUCKETS_PER_TASK * shuffle_width(rows.sparkSession) // n_even_segments)
     draw = seeded_hash(seed, row_id)
     # Buckets are ranges of the draw, so the numbers don't depend on how many buckets there are.
     bucketed = rows.withColumn("_bucket", F.shiftright(draw, 64 - n_buckets.bit_length()))

@@ -4,6 +4,7 @@ from datetime import timedelta
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from shelfwise.operators.exposure import frequent_products
 from shelfwise.plans import merchandising
