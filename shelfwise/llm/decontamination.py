@@ -21,7 +21,8 @@ from shelfwise.llm.columns import (
     project,
     text_or_empty,
 )
-from shelfwise.llm.steps import broadcast_if_few, is_few, stored
+from shelfwise.llm.steps import broadcast_if_few, is_few, join_skewed, stored
+from shelfwise.operators.skew import lookup_join
 from shelfwise.session import output_folder
 
 WINDOW_WORDS = 10
@@ -117,8 +118,7 @@ def _in_blocks(wanted: DataFrame, slop: int) -> DataFrame:
 
 def _lists_of(index: DataFrame, wanted: DataFrame) -> DataFrame:
     """The postings of the terms in ``wanted``, each with its ``block``."""
-    terms = broadcast_if_few(stored(wanted.select("term").distinct()))
-    postings = index.join(terms, "term", "left_semi")
+    postings = join_skewed(index, stored(wanted.select("term").distinct()), ["term"], "left_semi")
     return postings.withColumn("block", F.shiftright("at", _BLOCK_BITS))
 
 
@@ -135,18 +135,16 @@ def _rarest_pair_starts(index: DataFrame, slots: DataFrame, slop: int) -> DataFr
     # Overlapping windows mostly have the same pair, whose lists are then intersected only once.
     pair = ["rarest", "term", "distance"]
     probes = stored(pairs.select(pair).distinct())
-    shifted = index.withColumnRenamed("term", "rarest").join(broadcast_if_few(probes), "rarest")
+    shifted = join_skewed(index.withColumnRenamed("term", "rarest"), probes, ["rarest"])
     wanted = shifted.select(*DOC_KEY, *pair, (F.col("at") + F.col("distance")).alias("expected"))
     both = _near(_in_blocks(wanted, slop), _lists_of(index, probes), slop, "left_semi")
     start = F.col("expected") - F.col("distance") - F.col("offset")
-    return both.join(broadcast_if_few(stored(pairs)), pair).select(
-        "window", *DOC_KEY, start.alias("start")
-    )
+    return join_skewed(both, stored(pairs), pair).select("window", *DOC_KEY, start.alias("start"))
 
 
 def _look_up(index: DataFrame, starts: DataFrame, slots: DataFrame, slop: int) -> DataFrame:
     """``starts`` with the position ``at`` of each posting that fits one of the window's slots."""
-    wanted = starts.join(broadcast_if_few(slots), "window")
+    wanted = join_skewed(starts, slots, ["window"])
     wanted = _in_blocks(wanted.withColumn("expected", F.col("start") + F.col("offset")), slop)
     postings = _lists_of(index, slots)
     region = F.xxhash64(*DOC_KEY, "block")
@@ -196,9 +194,9 @@ def find_matches(
     if window_words < 1 or slop < 0:
         raise ValueError("window_words must be positive, and slop must not be negative")
     windows = stored(_item_windows(items, window_words))
-    matches = _window_matches(index, windows, slop)
+    matches = stored(_window_matches(index, windows, slop))
     owners = windows.select("window", "item_id").hint("merge")
-    return matches.join(owners, "window").select(
+    return lookup_join(matches, owners, ["window"], [*DOC_KEY, "first_word"]).select(
         *DOC_KEY, "item_id", "first_word", "last_word", "n_gaps"
     )
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.columns import Carried, computed_once, named, project, text_or_empty
 from shelfwise.llm.steps import stored
+from shelfwise.operators.skew import lookup_join
 
 # Apart from these, the histogram has white space, small or caseless letters, and all the rest.
 CHARACTER_CLASSES = {
@@ -178,8 +179,10 @@ def _with_references(rows: DataFrame, references: DataFrame) -> tuple[DataFrame,
         F.max(F.when(F.col("lang").isNull(), F.col("char_shares"))),
     ).first()
     hashed = references.withColumn("common", F.transform("common_words", lambda w: F.xxhash64(w)))
-    few = n_references <= MAX_BROADCAST_REFERENCES
-    joined = rows.join(F.broadcast(hashed) if few else hashed.hint("merge"), "lang", "left")
+    if n_references <= MAX_BROADCAST_REFERENCES:
+        joined = rows.join(F.broadcast(hashed), "lang", "left")
+    else:
+        joined = lookup_join(rows, hashed.hint("merge"), ["lang"], ["text"])
     fallback = F.lit(pooled).cast("array<double>")
     return joined.withColumn("char_shares", F.coalesce("char_shares", fallback)), n_common or 0
 

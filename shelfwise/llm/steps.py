@@ -1,8 +1,11 @@
 """What operators of several steps need between them: stored results and size-checked joins."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.skew import lookup_join
 from shelfwise.session import checkpointed, configured
 
 # So many rows of a few numbers take about 100 MB in each executor.
@@ -26,3 +29,12 @@ def is_few(rows: DataFrame) -> bool:
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
     """``rows`` marked for a broadcast join if ``is_few``, and else for a sort-merge join."""
     return F.broadcast(rows) if is_few(rows) else rows.hint("merge")
+
+
+def join_skewed(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` with hot keys to a ``lookup``: by broadcast if ``is_few``, and else salted."""
+    if is_few(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return lookup_join(rows, lookup.hint("merge"), keys, rows.columns, how)
