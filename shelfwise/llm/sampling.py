@@ -25,9 +25,10 @@ def sample_per_label(rows: DataFrame, counts: dict, key: str, rows_per_label: in
     Rows are drawn by a hash of ``key``. A threshold from the counts thins them where they are
     read, so that only about twice the sample is shuffled.
     """
+    n_drawn = 2 * rows_per_label + 50
     limits = small_frame(
         rows.sparkSession,
-        [(label, min(_DRAWS, _DRAWS * 2 * rows_per_label // n)) for label, n in counts.items()],
+        [(label, min(_DRAWS, _DRAWS * n_drawn // n)) for label, n in counts.items()],
         f"label {rows.schema['label'].dataType.simpleString()}, below long",
     )
     drawn = rows.join(F.broadcast(limits), "label").withColumn(

@@ -165,12 +165,13 @@ def assign_shards(rows: DataFrame, tree: KdTree) -> DataFrame:
     points = carried.frame
     for depth, splits in enumerate(tree.levels):
         points = _descend(points, splits, depth)
+    leaves = tree.leaves()
     if tree.levels:
-        shards = small_frame(rows.sparkSession, enumerate(tree.leaves()), "cluster int, node long")
+        shards = small_frame(rows.sparkSession, enumerate(leaves), "cluster int, node long")
         points = points.join(F.broadcast(shards), "node")
     else:
         points = points.withColumn("cluster", F.lit(0))
-    numbered = number_within_segments(points, "tie", "slot", "slot")
+    numbered = number_within_segments(points, "tie", "slot", "slot", len(leaves))
     return carried.restore(numbered, shard=F.col("cluster"), slot=F.col("slot").cast("long"))
 
 
