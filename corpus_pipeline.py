@@ -66,14 +66,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null text is encoded like an empty one, as no ids. Columns with these names are replaced.
     """
-    encoding, carried = bpe.load_encoding(), Carried(on_all_cores(docs))
-    text = carried.slot("text")
-    return carried.restore(
-        bpe.decode(bpe.encode(carried.frame, encoding, text), encoding),
-        token_ids=F.col("token_ids"),
-        n_tokens=F.col("n_tokens"),
-        round_trip=F.col("decoded") == F.coalesce(text, F.lit("")).cast("binary"),
-    )
+    return bpe.encode(on_all_cores(docs), bpe.load_encoding(), verify=True)
 
 
 STAGES = [

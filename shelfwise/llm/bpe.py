@@ -67,26 +67,35 @@ def encode_text(
     return np.concatenate(parts).view(np.int32)
 
 
+def decode_ids(encoding: tiktoken.Encoding, ids: np.ndarray | None) -> bytes | None:
+    """The raw bytes of ``ids``; None unless all of them are in the vocabulary."""
+    if ids is None or not ((ids >= 0) & (ids <= encoding.max_token_value)).all():
+        return None
+    try:
+        return encoding.decode_bytes(ids.astype(np.int32, copy=False).tolist())
+    except KeyError:
+        return None
+
+
 def encode(
-    docs: DataFrame,
-    encoding: tiktoken.Encoding,
-    text_col: str = "text",
-    segment_chars: int = SEGMENT_CHARS,
+    docs: DataFrame, encoding: tiktoken.Encoding, text_col: str = "text", verify: bool = False
 ) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens`` for each whole text, under a ``load_encoding`` result.
 
-    A null text is encoded like an empty one, as no ids. The spelling of a special token is
-    ordinary text, and bytes that are not UTF-8 count as U+FFFD. Nothing is shuffled.
+    With ``verify``, ``round_trip`` says whether the ids decode to the text's bytes. Unlike a later
+    ``decode``, that takes no second Python worker. A null text is encoded like an empty one, as no
+    ids. The spelling of a special token is ordinary text, and bytes that are not UTF-8 count as
+    U+FFFD. Nothing is shuffled.
     """
-    if segment_chars < 1:
-        raise ValueError("segment_chars must be positive")
     shared = docs.sparkSession.sparkContext.broadcast(encoding)
 
     def ids_of(data: bytes | None) -> tuple:
-        ids = encode_text(shared.value, as_text(data), segment_chars)
-        return ids, len(ids)
+        ids = encode_text(shared.value, as_text(data))
+        verdict = [decode_ids(shared.value, ids) == (data or b"")] if verify else []
+        return ids, len(ids), *verdict
 
-    return with_results(docs, utf8(text_col), "token_ids array<int>, n_tokens long", ids_of)
+    ddl = "token_ids array<int>, n_tokens long" + (", round_trip boolean" if verify else "")
+    return with_results(docs, utf8(text_col), ddl, ids_of)
 
 
 def decode(rows: DataFrame, encoding: tiktoken.Encoding, ids_col: str = "token_ids") -> DataFrame:
@@ -95,13 +104,6 @@ def decode(rows: DataFrame, encoding: tiktoken.Encoding, ids_col: str = "token_i
     It is null where the list is null or holds a null or an id that the vocabulary lacks.
     """
     shared = rows.sparkSession.sparkContext.broadcast(encoding)
-
-    def bytes_of(ids: np.ndarray | None) -> tuple:
-        if ids is None or not ((ids >= 0) & (ids <= shared.value.max_token_value)).all():
-            return (None,)
-        try:
-            return (shared.value.decode_bytes(ids.astype(np.int32, copy=False).tolist()),)
-        except KeyError:
-            return (None,)
-
-    return with_results(rows, named(ids_col), "decoded binary", bytes_of)
+    return with_results(
+        rows, named(ids_col), "decoded binary", lambda ids: (decode_ids(shared.value, ids),)
+    )

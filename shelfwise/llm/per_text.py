@@ -48,6 +48,8 @@ def with_results(rows: DataFrame, value: Column, ddl: str, compute: Callable) ->
             for part in _slices(batch):
                 results = map(compute, part.to_numpy(zero_copy_only=False))
                 yield pa.array(list(results), arrow_type)
+        # The worker outlives its task, and would keep its buffers while other workers run.
+        pa.default_memory_pool().release_unused()
 
     carried = Carried(rows, value=value)
     # The mark keeps the optimizer from running the function a second time for a later filter.

@@ -52,7 +52,8 @@ def test_decoding_gives_raw_bytes_or_null(spark, encoding):
 
 def test_bytes_that_are_not_utf8_become_replacement_characters(spark, encoding):
     broken = spark.sql("SELECT string(X'61FF62') AS text")
-    assert encoding.decode(bpe.encode(broken, encoding).first().token_ids) == "a�b"
+    row = bpe.encode(broken, encoding, verify=True).first()
+    assert encoding.decode(row.token_ids) == "a\ufffdb" and not row.round_trip
 
 
 def test_digests_and_counts_of_the_supplied_corpus(spark, shop_dir, documents, encoding):
