@@ -16,7 +16,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,7 +27,7 @@ from shelfwise.session import shuffle_width
 BLOCK_BYTES = 8 << 20
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_COUNTS = "block int, bucket long, keys binary, counts binary"
+_COUNTS = "block int, bucket int, keys binary, counts binary"
 _SETS = (
     "digest binary, n_shingles long, n_unique long, prefix array<long>, "
     "other_prefixes array<array<int>>, text binary"
@@ -184,10 +184,15 @@ def prefix_sets(texts: DataFrame, n_bytes: int, similarity: Similarity) -> DataF
     schemas = (to_arrow_schema(StructType.fromDDL(ddl)) for ddl in (_COUNTS, _SETS))
     tasks = _Tasks(similarity, (n_blocks - 1).bit_length(), *schemas)
     block = F.pmod(F.xxhash64("text"), F.lit(n_blocks)).cast("int")
+
+    def one_per_task(rows: DataFrame, number: str, n_tasks: int) -> GroupedData:
+        return rows.repartitionById(n_tasks, number).groupBy(number)
+
     # Both uses of the blocks read the same shuffle.
-    blocks = texts.select(block.alias("block"), "text").groupBy("block")
+    blocks = one_per_task(texts.select(block.alias("block"), "text"), "block", n_blocks)
     counts = blocks.applyInArrow(lambda rows: tasks.count_block(rows), _COUNTS)
-    totals = counts.groupBy("bucket").applyInArrow(lambda rows: tasks.total_bucket(rows), _COUNTS)
-    return blocks.cogroup(totals.groupBy("block")).applyInArrow(
+    buckets = one_per_task(counts, "bucket", 1 << tasks.bucket_bits)
+    totals = buckets.applyInArrow(lambda rows: tasks.total_bucket(rows), _COUNTS)
+    return blocks.cogroup(one_per_task(totals, "block", n_blocks)).applyInArrow(
         lambda rows, answers: tasks.describe_block(rows, answers), _SETS
     )
