@@ -33,7 +33,7 @@ class JaccardJoin:
     ``members`` has a row per document: ``doc`` (the id) and ``tag``, which name it, ``n_rows``,
     ``n_shingles``, and ``leader``, the name of the first document of its group. ``links`` has the
     verified pairs of distinct texts: ``doc_a`` and ``doc_b``, the least ids that have them, and
-    ``jaccard``. They span each group, but pairs that were already connected are not all listed.
+    ``jaccard``. They span each group, but hold every similar pair only with ``all_links``.
     """
 
     members: DataFrame
@@ -147,8 +147,14 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     return stored(similar.select("a", "b", (F.col("n_shared") / F.col("n_all")).alias("jaccard")))
 
 
-def _links_and_groups(sets: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+def _links_and_groups(
+    sets: DataFrame, similarity: Similarity, all_links: bool
+) -> tuple[DataFrame, DataFrame]:
     postings = _postings(sets)
+    if all_links:
+        alone = sets.select("node", F.col("node").alias("component"))
+        links = _verified(stored(_pairs_across(postings, alone, similarity)), sets, similarity)
+        return links, connected_components(links)
     links = _verified(stored(_pairs_with_centres(postings, similarity)), sets, similarity)
     groups = connected_components(links)
     remaining = stored(_pairs_across(postings, groups, similarity))
@@ -163,12 +169,15 @@ def jaccard_join(
     similarity: Similarity = Similarity(),
     id_col: str = "doc_id",
     text_col: str = "text",
+    all_links: bool = False,
 ) -> JaccardJoin:
     """Group the documents that are connected by a Jaccard similarity of the threshold or more.
 
     Words are runs of anything but ASCII white space, with A to Z in lower case, and shingles are
     compared by 64-bit hash. A text with fewer words than a shingle is one shingle. A null text, or
     one without words, has none and is linked with nothing, not even with its copies.
+
+    ``all_links`` gives the same groups, at a cost that grows with the square of their sizes.
     """
     rows = project(docs, **doc_key(id_col, text_col), text=text_or_empty(text_col).cast("binary"))
     facts = {
@@ -188,7 +197,7 @@ def jaccard_join(
     sets = prefix_sets(texts, n_bytes or 0, similarity)
     # Storing pins the numbers, which from here on stand for the texts.
     sets = stored(sets.withColumn("node", F.monotonically_increasing_id()))
-    links, groups = _links_and_groups(sets.where("prefix IS NOT NULL"), similarity)
+    links, groups = _links_and_groups(sets.where("prefix IS NOT NULL"), similarity, all_links)
 
     nodes = stored(
         copies.join(sets.select("digest", "node", "n_shingles").hint("merge"), "digest")

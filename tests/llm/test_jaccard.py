@@ -1,6 +1,7 @@
 """The similarity join against comparing all overlapping pairs."""
 
 import random
+from itertools import combinations
 
 import pytest
 
@@ -41,6 +42,15 @@ def test_groups_and_links_are_exact(spark, monkeypatch, threshold, width, n_orde
         assert float(threshold) <= similar == len(one & other) / len(one | other)
 
 
+def test_all_links_are_all_similar_pairs_of_distinct_texts(spark):
+    texts = sorted(set(mutated_texts(0, 300)) - {""})
+    sets = enumerate(map(brute_force.shingle_set, texts))
+    pairs = combinations(sets, 2)
+    expected = [(a, b) for (a, x), (b, y) in pairs if 5 * len(x & y) >= 4 * len(x | y)]
+    links = jaccard.jaccard_join(texts_frame(spark, texts), all_links=True).links
+    assert_same_rows((sorted(link[:2]) for link in links.collect()), expected)
+
+
 def test_the_threshold_itself_links_and_odd_ids_are_grouped(spark):
     words = [f"w{n}" for n in range(104)]
     whole, four_fifths, less = (" ".join(part) for part in (words, words[:84], words[21:]))
