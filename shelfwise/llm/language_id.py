@@ -197,9 +197,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     model knows no language. Ties go to the family and language whose code sorts first. Long
     texts are counted in blocks. Nothing is shuffled.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
     ddl = "lang_pred string, lang_score double, lang_family string"
-    return with_results(docs, utf8(text_col), ddl, lambda data: shared.value.predict(as_text(data)))
+    return with_results(docs, utf8(text_col), ddl, lambda data: model.predict(as_text(data)))
 
 
 def keep_identified(

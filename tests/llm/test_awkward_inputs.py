@@ -1,6 +1,9 @@
 """What all operators promise for nulls, repeated rows, long texts, no rows and other columns."""
 
+import pickle
 from collections import Counter
+from functools import partial
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,6 +76,15 @@ def test_an_empty_table_gives_an_empty_table(spark, odd_dir, name):
     assert OPERATORS[name](read("documents"), read).collect() == []
 
 
+@pytest.mark.parametrize("name", ["language", "bpe", "counts", "classifier"])
+def test_executors_need_no_copy_of_the_package_to_read_a_broadcast(spark, odd_dir, name):
+    context, read = spark.sparkContext, partial(read_table, spark, odd_dir)
+    with mock.patch.object(context, "broadcast", wraps=context.broadcast) as spy:
+        OPERATORS[name](read("documents"), read)
+    values = [call.args[0] for call in spy.call_args_list]
+    assert all(isinstance(v, bytes) or b"shelfwise" not in pickle.dumps(v) for v in values)
+
+
 @pytest.mark.parametrize("name", ["leaks", "rules", "shards"])
 def test_native_operators_run_no_python_and_pair_no_rows(spark, odd_dir, monkeypatch, name):
     plans, frame_type = [], type(spark.range(0))
