@@ -35,15 +35,17 @@ _CHUNKS = (
 class Chunking:
     """How texts are cut into chunks.
 
-    The rolling hash covers ``window_lines`` lines, and cuts about every ``spacing_bytes`` bytes. A
+    The rolling hash covers ``window_lines`` lines, and cuts about every ``spacing_bytes`` bytes.
+    Where it fails to, as in a run of equal lines, a cut is made after ``max_spacing_bytes``. A
     chunk runs from each cut to the first one that gives it ``min_lines`` lines with a word and
     ``min_bytes`` bytes, so a heading or a closing brace alone is never removed. A paragraph that
     was not wrapped counts as enough lines if it has more than ``paragraph_words`` words. A match
-    is widened by up to ``edge_lines`` lines on each side.
+    is widened by up to ``edge_lines`` lines on each side. Chunks are grouped by ``hash_bits`` bits.
     """
 
     window_lines: int = 2
     spacing_bytes: int = 128
+    max_spacing_bytes: int = 2_048
     min_lines: int = 2
     min_bytes: int = 64
     paragraph_words: int = 50
@@ -58,7 +60,8 @@ class Chunking:
             left = hashes[line - width] * leaving if line >= width else 0
             rolling = (rolling * _BASE + entering - left) % _MODULUS
             window_bytes = bytes_before[line + 1] - bytes_before[max(0, line + 1 - width)]
-            if line and rolling % (width * self.spacing_bytes) < window_bytes:
+            overdue = bytes_before[line] - bytes_before[cuts[-1]] >= self.max_spacing_bytes
+            if line and (rolling % (width * self.spacing_bytes) < window_bytes or overdue):
                 cuts.append(line)
         return [*cuts, len(hashes)]
 

@@ -47,7 +47,8 @@ def test_a_long_paragraph_goes_but_a_lone_heading_stays(spark):
 
 def test_a_text_that_repeats_itself_keeps_one_copy(spark):
     verse = lines("verse", 6, 30)
-    assert deduplicated(spark, [verse * 50]) == [verse]
+    song, *chants = deduplicated(spark, [verse * 50, *([word] * 50_000 for word in ("a b", "la"))])
+    assert song == verse and all(0 < len(chant) < 2_000 for chant in chants)
 
 
 def test_colliding_hashes_remove_nothing(spark):
