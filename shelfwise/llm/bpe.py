@@ -86,6 +86,9 @@ def encode(
     ``decode``, that takes no second Python worker. A null text is encoded like an empty one, as no
     ids. The spelling of a special token is ordinary text, and bytes that are not UTF-8 count as
     U+FFFD. Nothing is shuffled.
+
+    Repeated rows get equal results, an empty table gives an empty one, and given columns with the
+    added names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(encoding)
 

@@ -215,6 +215,9 @@ def flag_contamination(
     Adds ``n_words``; ``n_hit``, the words inside an exact match; ``item_ids``, the sorted items
     with an exact match; and ``near_item_ids``, those with proximity matches only. A null text has
     no words. Items with the same id count once, and one with a null id hits but is not listed.
+
+    Ids may be null or repeated, and texts of any length. Repeated rows get equal results, an empty
+    table gives an empty one, and given columns with the added names are replaced.
     """
     index = build_index(docs, None, items, id_col, text_col) if index is None else index
     exact = F.col("n_gaps") == 0

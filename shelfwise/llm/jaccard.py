@@ -232,6 +232,9 @@ def group_near_duplicates(
 
     Rows with a null id are linked like any other; ``component_id`` is null if their group has no
     other id. Different texts under one id are different documents.
+
+    Repeated rows get equal results, an empty table gives an empty one, and given columns with the
+    added names are replaced.
     """
     members = jaccard_join(docs, similarity, id_col, text_col).members
     carried = Carried(docs, **doc_key(id_col, text_col))

@@ -196,6 +196,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     A text that is null or has no letter gets ``und`` and a score of 0, as do all texts if the
     model knows no language. Ties go to the family and language whose code sorts first. Long
     texts are counted in blocks. Nothing is shuffled.
+
+    Repeated rows get equal results, an empty table gives an empty one, and given columns with the
+    added names are replaced.
     """
     ddl = "lang_pred string, lang_score double, lang_family string"
     return with_results(docs, utf8(text_col), ddl, lambda data: model.predict(as_text(data)))

@@ -113,6 +113,9 @@ def scan_licenses(
     matches or the text is null or empty. Of overlapping matches the one that explains more words
     is kept, or else the first by identifier. The templates travel with the tasks, and nothing is
     shuffled.
+
+    Repeated rows get equal results, an empty table gives an empty one, and given columns with the
+    added names are replaced.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")

@@ -143,6 +143,8 @@ def remove_repeated_chunks(
 
     A chunk's occurrences are reduced on the map side, and the joins on chunks and source lines are
     salted. No step gathers more than one document's lines.
+
+    An empty table gives an empty one, and given columns with the added names are replaced.
     """
     key = doc_key(id_col, text_col)
     texts = project(docs, **key, text=named(text_col).cast("string")).where("text != ''")

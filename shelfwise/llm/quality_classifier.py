@@ -132,6 +132,9 @@ def score_quality(
 
     A null or empty text has an advantage of 0, like any text that both dictionaries compress
     equally well. Nothing is shuffled.
+
+    Repeated rows get equal results, an empty table gives an empty one, and given columns with the
+    added names are replaced.
     """
     ddl = "advantage double, quality_score double"
     return with_results(docs, utf8(text_col), ddl, model.scorer())

@@ -218,6 +218,9 @@ def apply_quality_rules(
 
     A null text counts as empty and is too short. A text whose language is null or has no reference
     is judged on its characters alone. A distance equal to its limit passes. No text is shuffled.
+
+    Repeated rows get equal results, an empty table gives an empty one, and given columns with the
+    added names are replaced.
     """
     carried = Carried(docs, text=text_or_empty(text_col), lang=named(lang_col).cast("string"))
     rows, n_common = _with_references(carried.frame, references)

@@ -160,6 +160,8 @@ def assign_shards(rows: DataFrame, tree: KdTree) -> DataFrame:
     Both count from 0 without gaps. Slots follow a hash of the tree's key, so a shard is in a
     repeatable random order, with repeated rows side by side; they are numbered by many tasks at
     once. Rows that the tree has not seen go to the nearest leaf.
+
+    An empty table gives an empty one, and given columns with the added names are replaced.
     """
     carried = Carried(rows, **_point(rows, tree))
     points = carried.frame

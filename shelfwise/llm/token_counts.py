@@ -98,6 +98,9 @@ def count_section_tokens(
     Adds ``n_tokens``, ``n_crossing`` (tokens in several sections), ``n_outside`` (always 0 here),
     and the arrays ``section_tokens`` and ``section_ends``, the latter in characters. A null or
     empty text has no tokens and no sections.
+
+    A long text is encoded in segments. Repeated rows get equal results, an empty table gives an
+    empty one, and given columns with the added names are replaced.
     """
     count, ending = _counter(docs.sparkSession, encoding, rule), re.compile(section_end)
 
