@@ -83,17 +83,18 @@ def _descend(points: DataFrame, splits: Sequence[tuple], depth: int) -> DataFram
     return joined.withColumn("node", F.coalesce(child, "node")).select(points.columns)
 
 
-def _find_splits(points: DataFrame, n_axes: int, target_bytes: float, depth: int) -> list:
+def _find_splits(points: DataFrame, target_bytes: float, depth: int) -> list:
     """The split of each node above ``target_bytes``, with the bytes of its larger half."""
-    axes = []
-    for axis in range(n_axes):
-        step = F.col("steps")[axis]
-        median = F.percentile(step, 0.5, F.col("size")).cast("int").alias("median")
-        narrowness = (F.min(step) - F.max(step)).alias("narrowness")
-        axes.append(F.struct(narrowness, F.lit(axis).alias("axis"), median))
-    nodes = points.groupBy("node").agg(
-        F.sum("size").alias("total"), F.array_min(F.array(*axes)).alias("widest")
+    # Many tasks add up the histograms, so the one that takes a median reads at most STEPS bins.
+    placed = points.select("node", "size", F.posexplode("steps").alias("axis", "step"))
+    weights = placed.groupBy("node", "axis", "step").agg(F.sum("size").alias("size"))
+    axes = weights.groupBy("node", "axis").agg(
+        (F.min("step") - F.max("step")).alias("narrowness"),
+        F.percentile("step", 0.5, F.col("size")).cast("int").alias("median"),
+        F.sum("size").alias("total"),
     )
+    widest = F.min(F.struct("narrowness", "axis", "median")).alias("widest")
+    nodes = axes.groupBy("node", "total").agg(widest)
     heavy = nodes.where(F.col("total") > target_bytes)
     heavy = heavy.select("node", "widest.axis", "widest.median")
 
@@ -145,7 +146,7 @@ def fit_kd_tree(
     target = total / max_shards if target_bytes is None else target_bytes
     points, heaviest = stored(project(rows, **_point(rows, tree), size=size)), total
     while heaviest > target and 2 ** len(levels) < max_shards:
-        splits = _find_splits(points, len(dimensions), target, len(levels))
+        splits = _find_splits(points, target, len(levels))
         if not splits:
             break
         heaviest = max(split[-1] for split in splits)
