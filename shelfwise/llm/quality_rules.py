@@ -144,10 +144,14 @@ def language_references(
         F.explode(F.array_distinct(F.array("lang", F.lit(None)))).alias("lang"),
         F.transform("char_counts", lambda n: F.rint(1000.0 * n / F.col("n_chars"))).alias("shares"),
     )
-    medians = [F.median(F.col("shares")[i]) + 0.5 for i in range(len(CHARACTER_CLASSES) + 3)]
-    characters = shares.groupBy("lang").agg(
+    bins = shares.select("lang", F.posexplode("shares").alias("nth", "share"))
+    medians = [
+        F.percentile(F.when(F.col("nth") == nth, F.col("share")), 0.5, F.col("count")) + 0.5
+        for nth in range(len(CHARACTER_CLASSES) + 3)
+    ]
+    characters = bins.groupBy(bins.columns).count().groupBy("lang").agg(
         F.array(*(median / sum(medians) for median in medians)).alias("char_shares"),
-        F.count("*").alias("n_documents"),
+        F.sum(F.when(F.col("nth") == 0, F.col("count"))).alias("n_documents"),
     )
 
     # The empty word stands for all words of its text. It ranks first, and gives the total.
