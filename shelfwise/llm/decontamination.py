@@ -91,7 +91,7 @@ def _ranked_slots(index: DataFrame, windows: DataFrame) -> DataFrame:
     slots = windows.dropDuplicates(["window"]).select(
         "window", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
     )
-    counted = slots.join(index.groupBy("term").count().hint("merge"), "term")
+    counted = join_skewed(slots, stored(index.groupBy("term").count()), ["term"])
     within = Window.partitionBy("window")
     ranked = counted.withColumns(
         {
