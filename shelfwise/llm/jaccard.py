@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.columns import DOC_KEY, NULL_ID, Carried, doc_key, project, text_or_empty
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.per_text import with_results
-from shelfwise.llm.shingles import BLOCK_BYTES, Similarity, prefix_sets, text_digest
+from shelfwise.llm.shingles import BLOCK_BYTES, PARITY_BITS, Similarity, prefix_sets, text_digest
 from shelfwise.llm.steps import MAX_BROADCAST_ROWS, broadcast_if_few, stored
 from shelfwise.operators.skew import LANE, lookup_join, salt_both_sides
 
@@ -61,6 +61,7 @@ def _postings(sets: DataFrame) -> DataFrame:
         F.col("n_shingles").alias("size"),
         "node",
         F.get("prefix", F.col("place") - 1).alias("previous"),
+        "parities",
     )
 
 
@@ -71,6 +72,18 @@ def _has_room(one: Column, other: Column, similarity: Similarity) -> Column:
     return room * (numerator + denominator) >= (one["size"] + other["size"]) * numerator
 
 
+def _may_be_alike(one: Column, other: Column, similarity: Similarity) -> Column:
+    """Whether the parities of two sets differ in few enough bits (Sandes et al., 2020).
+
+    This keeps a text that just misses a large group from being paired with all of its members.
+    """
+    numerator, denominator = similarity.ratio.as_integer_ratio()
+    words = (one["parities"][i].bitwiseXOR(other["parities"][i]) for i in range(PARITY_BITS // 64))
+    n_differing = sum(map(F.bit_count, words)).cast("long")
+    allowed = (one["size"] + other["size"]) * (denominator - numerator)
+    return n_differing * (denominator + numerator) <= allowed
+
+
 def _distinct_pairs(met: DataFrame) -> DataFrame:
     nodes = ("one.node", "other.node")
     return met.select(F.least(*nodes).alias("a"), F.greatest(*nodes).alias("b")).distinct()
@@ -102,7 +115,7 @@ def _pairs_across(postings: DataFrame, groups: DataFrame, similarity: Similarity
         lookup_join(placed, contested, ["shingle"], ["node"], "inner").select(
             "shingle",
             (F.col("component") == F.col("largest")).alias("in_largest"),
-            F.struct("size", "node", "at", "component", "previous").alias("one"),
+            F.struct("size", "node", "at", "component", "previous", "parities").alias("one"),
         )
     )
     one, other = F.col("one"), F.col("other")
@@ -118,6 +131,7 @@ def _pairs_across(postings: DataFrame, groups: DataFrame, similarity: Similarity
             & ~met_before
             & _has_room(one, other, similarity)
             & (one > other)
+            & _may_be_alike(one, other, similarity)
         )
     )
 

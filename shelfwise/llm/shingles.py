@@ -25,12 +25,13 @@ from shelfwise.session import shuffle_width
 
 # A task holds one block of text, or one bucket with about as many shingles, at a time.
 BLOCK_BYTES = 8 << 20
+PARITY_BITS = 512
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _COUNTS = "block int, bucket int, keys binary, counts binary"
 _SETS = (
     "digest binary, n_shingles long, n_unique long, prefix array<long>, "
-    "other_prefixes array<array<int>>, text binary"
+    "other_prefixes array<array<int>>, parities array<long>, text binary"
 )
 
 
@@ -83,6 +84,11 @@ def _words(text: bytes) -> Iterator[bytes]:
     yield from unfinished
 
 
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    per_bin = np.bincount((shingles % PARITY_BITS).view(np.int64), minlength=PARITY_BITS)
+    return np.packbits(per_bin % 2).view(np.int64)
+
+
 def _pack(counts: np.ndarray) -> bytes:
     return counts.astype(np.min_scalar_type(counts.max())).tobytes()
 
@@ -158,9 +164,9 @@ class _Tasks:
             if len(shared) and in_prefix > 0:
                 first, *others = self._prefixes(shared, counts[places[is_shared]], in_prefix)
                 shortened = [prefix.astype(np.int32) for prefix in others]
-                rows.append((*sizes, first.view(np.int64), shortened, text))
+                rows.append((*sizes, first.view(np.int64), shortened, _parities(shingles), text))
             else:
-                rows.append((*sizes, None, None, None))
+                rows.append((*sizes, None, None, None, None))
         return self._table(rows, self.sets_schema)
 
     def _prefixes(self, shared: np.ndarray, counts: np.ndarray, n: int) -> Iterator[np.ndarray]:
@@ -177,8 +183,9 @@ def prefix_sets(texts: DataFrame, n_bytes: int, similarity: Similarity) -> DataF
     It has the ``text_digest`` as ``digest``, ``n_shingles`` and ``n_unique``: the number of
     shingles that no other text has. These come first in every order, and are not listed. ``prefix``
     is the rest of the prefix in order of rarity, and ``other_prefixes`` that under independent
-    random orders. Both, and ``text``, are null if the unique shingles fill the prefix, for then the
-    text is similar to no other.
+    random orders. ``parities`` has a bit for each hash bin with an odd number of shingles, so two
+    sets differ in at least as many shingles as bits. These three, and ``text``, are null if the
+    unique shingles fill the prefix, for then the text is similar to no other.
     """
     n_blocks = max(shuffle_width(texts.sparkSession), math.ceil(n_bytes / BLOCK_BYTES))
     schemas = (to_arrow_schema(StructType.fromDDL(ddl)) for ddl in (_COUNTS, _SETS))
