@@ -5,12 +5,12 @@ import inspect
 import json
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import is_dataclass
 from datetime import date
 from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from shelfwise.models.settings import ModelSettings
 from shelfwise.plans import (
     classification,
     collection,
@@ -52,7 +52,8 @@ def _from_json(kind: type) -> dict:
     return {"type": fields, "metavar": "JSON", "help": ", ".join(kind.__dataclass_fields__)}
 
 
-# How to read an option, by the type of the job's parameter. Others can be set only from Python.
+# How to read an option, by the type of the job's parameter. Any dataclass is read from JSON, and
+# other types can be set only from Python.
 _OPTION_TYPES = {
     int: {"type": int},
     float: {"type": float},
@@ -62,8 +63,6 @@ _OPTION_TYPES = {
     Sequence[str]: {"nargs": "+"},
     Sequence[int]: {"nargs": "+", "type": int},
     Sequence[float]: {"nargs": "+", "type": float},
-    ModelSettings: _from_json(ModelSettings),
-    Shop: _from_json(Shop),
     Sequence[Shop]: {"nargs": "+", **_from_json(Shop)},
 }
 
@@ -86,20 +85,22 @@ def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
     for name, job in jobs(modules).items():
         purpose = inspect.getdoc(job)
-        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        summary = purpose.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=purpose)
         command.add_argument("data_dir", help="the folders of input tables, separated by commas")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         command.add_argument("--result", help="write the result to this new Parquet folder")
         for option in list(inspect.signature(job).parameters.values())[2:]:
-            if option.annotation is Pace:
+            kind = option.annotation
+            if kind is Pace:
                 command.add_argument("--files-per-batch", type=int)
                 command.add_argument("--interval", help="keep running, with a batch this often")
-            elif option.annotation in _OPTION_TYPES:
+            elif kind in _OPTION_TYPES or is_dataclass(kind):
                 command.add_argument(
                     f"--{option.name.replace('_', '-')}",
                     required=option.default is option.empty,
                     default=argparse.SUPPRESS,
-                    **_OPTION_TYPES[option.annotation],
+                    **(_from_json(kind) if is_dataclass(kind) else _OPTION_TYPES[kind]),
                 )
     return parser
 

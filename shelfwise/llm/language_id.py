@@ -36,6 +36,7 @@ FAMILIES = {
     "turkic": ("az", "kk", "ky", "tr", "tt", "uz"),
 }
 
+TEXTS_PER_LANGUAGE = 1_000
 FEATURE_BITS = 14
 N_FEATURES = 1 << FEATURE_BITS
 # At 64 kB each, the machines of a model take at most 128 MB.
@@ -159,7 +160,7 @@ def fit_language_model(
     text_col: str = "text",
     lang_col: str = "lang",
     families: Mapping[str, Sequence[str]] = FAMILIES,
-    texts_per_language: int = 1_000,
+    texts_per_language: int = TEXTS_PER_LANGUAGE,
     cost: float = 2.0,
 ) -> LanguageModel:
     """Learn the languages in ``lang_col`` from at most ``texts_per_language`` texts of each.

@@ -17,10 +17,19 @@ KINDS = ("public-domain", "permissive", "copyleft", "restricted", "proprietary")
 # Each licence with its kind and the names by which notices call it.
 _NAMES = {
     "AGPL-3.0": ("copyleft", ["the GNU Affero General Public License, version 3"]),
+    "Apache-1.1": ("permissive", ["the Apache License, Version 1.1"]),
     "Apache-2.0": ("permissive", ["the Apache License, Version 2.0", "the Apache 2.0 License"]),
+    "Artistic-2.0": ("copyleft", ["the Artistic License 2.0"]),
     "BSD-2-Clause": ("permissive", ["the BSD 2-Clause License"]),
     "BSD-3-Clause": ("permissive", ["the BSD 3-Clause License"]),
+    "BSL-1.0": ("permissive", ["the Boost Software License, Version 1.0"]),
+    "BUSL-1.1": ("restricted", ["the Business Source License 1.1"]),
     "CC0-1.0": ("public-domain", ["CC0 1.0"]),
+    "CDDL-1.0": ("copyleft", ["the Common Development and Distribution License, Version 1.0"]),
+    "EPL-1.0": ("copyleft", ["the Eclipse Public License, version 1.0"]),
+    "EPL-2.0": ("copyleft", ["the Eclipse Public License, version 2.0"]),
+    "EUPL-1.2": ("copyleft", ["the EUPL, Version 1.2"]),
+    "GFDL-1.2": ("copyleft", ["the GNU Free Documentation License, Version 1.2"]),
     "GFDL-1.3": ("copyleft", ["the GNU Free Documentation License, Version 1.3"]),
     "GPL-2.0": ("copyleft", ["the GNU General Public License, version 2"]),
     "GPL-3.0": ("copyleft", ["the GNU General Public License, version 3"]),
@@ -28,7 +37,11 @@ _NAMES = {
     "LGPL-2.1": ("copyleft", ["the GNU Lesser General Public License, version 2.1"]),
     "LGPL-3.0": ("copyleft", ["the GNU Lesser General Public License, version 3"]),
     "MIT": ("permissive", ["the MIT License"]),
+    "MPL-1.1": ("copyleft", ["the Mozilla Public License, version 1.1"]),
     "MPL-2.0": ("copyleft", ["the Mozilla Public License, version 2.0"]),
+    "ODbL-1.0": ("copyleft", ["the Open Database License"]),
+    "SSPL-1.0": ("restricted", ["the Server Side Public License"]),
+    "Zlib": ("permissive", ["the zlib License"]),
 }
 # The Creative Commons conditions, with their kind and their long name.
 _COMMONS = {
@@ -42,7 +55,7 @@ _COMMONS = {
 _NAMES |= {
     f"CC-{short}-{v}": (kind, [f"CC {short} {v}", f"a Creative Commons {long} {v}"])
     for short, (kind, long) in _COMMONS.items()
-    for v in ("3.0", "4.0")
+    for v in ("2.0", "2.5", "3.0", "4.0")
 }
 # How a notice leads up to the name.
 _LEADS = ("Licensed under", "Released under", "Distributed under", "Available under")

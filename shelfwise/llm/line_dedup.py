@@ -8,6 +8,7 @@
 4. Those lines are removed if their bytes equal the source's. A hash collision loses no text.
 """
 
+import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -41,6 +42,9 @@ class Chunking:
     ``min_bytes`` bytes, so a heading or a closing brace alone is never removed. A paragraph that
     was not wrapped counts as enough lines if it has more than ``paragraph_words`` words. A match
     is widened by up to ``edge_lines`` lines on each side. Chunks are grouped by ``hash_bits`` bits.
+
+    With ``sentences``, a space after ``.``, ``!`` or ``?`` ends a line too. That reaches the whole
+    sentences of a passage which stands in the middle of different paragraphs.
     """
 
     window_lines: int = 2
@@ -51,6 +55,12 @@ class Chunking:
     paragraph_words: int = 50
     edge_lines: int = 12
     hash_bits: int = 63
+    sentences: bool = False
+
+    @property
+    def line_break(self) -> str:
+        """The pattern of the one character between two lines."""
+        return "\n|(?<=[.!?]) " if self.sentences else "\n"
 
     def cuts(self, hashes: list[int], bytes_before: list[int]) -> list[int]:
         """The numbers of the lines before which a text is cut, and the number of its lines."""
@@ -67,7 +77,7 @@ class Chunking:
 
     def chunks(self, data: bytes) -> Iterator[tuple]:
         """Each chunk's hash, first line and length, and the line hashes outwards from its ends."""
-        lines = data.split(b"\n")
+        lines = re.split(self.line_break.encode(), data)
         hashes = list(map(xxhash.xxh3_64_intdigest, lines))
         n_words = [len(line.split(None, self.paragraph_words)) for line in lines]
         weights = (self.min_lines if n > self.paragraph_words else n > 0 for n in n_words)
@@ -118,11 +128,11 @@ def _suspect_lines(texts: DataFrame, chunking: Chunking) -> DataFrame:
     )
 
 
-def _source_texts(texts: DataFrame, suspects: DataFrame) -> DataFrame:
+def _source_texts(texts: DataFrame, suspects: DataFrame, line_break: str) -> DataFrame:
     """Each document's ``suspects``: the number of a line with the ``content`` of its source."""
     holders = broadcast_if_few(stored(suspects.select("source.doc", "source.tag").distinct()))
     lines = texts.join(holders, DOC_KEY, "left_semi").distinct().select(
-        *DOC_KEY, F.posexplode(F.split("text", "\n")).alias("line", "content")
+        *DOC_KEY, F.posexplode(F.split("text", line_break)).alias("line", "content")
     )
     contents = lines.select(F.struct(*DOC_KEY, "line").alias("source"), "content").hint("merge")
     fetched = lookup_join(suspects, contents, ["source"], [*DOC_KEY, "line"], "inner")
@@ -130,16 +140,24 @@ def _source_texts(texts: DataFrame, suspects: DataFrame) -> DataFrame:
     return fetched.groupBy(DOC_KEY).agg(listed.alias("suspects"))
 
 
+def _after_its_break(line: Column, nth: Column) -> Column:
+    """The ``nth`` staying line. Of the breaks since the one before, a line feed beats a space."""
+    previous = F.coalesce(F.get("staying", nth - 1), line)
+    strongest = F.array_min(F.slice("breaks", previous + 1, line - previous))
+    return F.concat_ws("", strongest, F.get("lines", line))
+
+
 def remove_repeated_chunks(
     docs: DataFrame, chunking: Chunking = Chunking(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Rewrite the text without the chunks that occur earlier, in any document or in its own.
 
     Adds ``n_lines``, the count before, and ``removed_lines``, their sorted numbers from 0. Lines
-    end at ``\\n`` and are compared as they are. Earlier means a lower id, with nulls last and ties
-    decided by a hash of the text, and then a lower line. So the earliest instance of every line
-    stays. Repeated rows are one document, and do not remove each other's lines. A null text stays
-    null, it and an empty one have no lines, and a text that loses all its lines becomes empty.
+    end at ``\\n``, or as ``chunking`` says, and are compared as they are. Earlier means a lower id,
+    with nulls last and ties decided by a hash of the text, and then a lower line. So the earliest
+    instance of every line stays. Repeated rows are one document, and do not remove each other's
+    lines. A null text stays null, it and an empty one have no lines, and a text that loses all its
+    lines becomes empty.
 
     A chunk's occurrences are reduced on the map side, and the joins on chunks and source lines are
     salted. No step gathers more than one document's lines.
@@ -148,20 +166,23 @@ def remove_repeated_chunks(
     """
     key = doc_key(id_col, text_col)
     texts = project(docs, **key, text=named(text_col).cast("string")).where("text != ''")
-    suspects = _source_texts(texts, stored(_suspect_lines(texts, chunking)))
+    suspects = _source_texts(texts, stored(_suspect_lines(texts, chunking)), chunking.line_break)
 
     carried = Carried(docs, **key)
     text = F.col(carried.slot(text_col)).cast("string")
     rows = carried.frame.join(suspects.hint("merge"), DOC_KEY, "left")
-    rows = computed_once(rows, lines=F.split(text, "\n"))
+    rows = computed_once(rows, lines=F.split(text, chunking.line_break))
     equal = F.filter("suspects", lambda s: F.get("lines", s["line"]) == s["content"])
     removed = F.coalesce(F.sort_array(equal["line"]), F.array().cast("array<int>"))
     rows = computed_once(rows, removed=removed)
+    changed = F.size("removed") > 0
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
-    shortened = F.array_join(F.transform(staying, lambda line: F.get("lines", line)), "\n")
+    breaks = F.regexp_extract_all(text, F.lit(chunking.line_break), 0)
+    rows = computed_once(rows, staying=F.when(changed, staying), breaks=F.when(changed, breaks))
+    shortened = F.array_join(F.transform("staying", _after_its_break), "")
     return carried.restore(
         rows,
-        **{text_col: F.when(F.size("removed") > 0, shortened).otherwise(text)},
+        **{text_col: F.when(changed, shortened).otherwise(text)},
         n_lines=F.when(text != "", F.size("lines")).otherwise(0).cast("long"),
         removed_lines=F.col("removed"),
     )

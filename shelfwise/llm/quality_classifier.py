@@ -7,6 +7,7 @@ isotonic curve, fitted on labelled texts that neither dictionary has seen, turns
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +25,8 @@ BAD, GOOD = 0, 1
 LEVEL = 3
 # Texts are compressed in separate blocks. A long text would soon be its own best dictionary.
 BLOCK_BYTES = 512
-# So many evenly spaced blocks of a sampled text go into a dictionary, which bounds the trainer's
-# memory and keeps one long text from filling it.
-TRAINING_BLOCKS_PER_TEXT = 8
+TEXTS_PER_LABEL = 4_000
+BLOCKS_PER_TEXT = 8
 
 
 @dataclass(frozen=True)
@@ -62,9 +62,9 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(LEVEL, primed, write_dict_id=False, write_content_size=False)
 
 
-def _training_blocks(data: bytes) -> tuple[list[bytes]]:
+def _training_blocks(n_blocks: int, data: bytes) -> tuple[list[bytes]]:
     blocks = _blocks(data)
-    return (blocks[:: -(-len(blocks) // TRAINING_BLOCKS_PER_TEXT)],)
+    return (blocks[:: -(-len(blocks) // n_blocks)],)
 
 
 def _train_dictionary(texts: pa.Table, dictionary_bytes: int) -> pa.Table:
@@ -84,8 +84,9 @@ def fit_quality_classifier(
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "quality",
-    texts_per_label: int = 4_000,
+    texts_per_label: int = TEXTS_PER_LABEL,
     dictionary_bytes: int = 1 << 15,
+    blocks_per_text: int = BLOCKS_PER_TEXT,
 ) -> CompressionClassifier:
     """Learn from at most ``texts_per_label`` documents that ``labels`` marks 1 (good) or 0 (bad).
 
@@ -93,7 +94,12 @@ def fit_quality_classifier(
     the shares of the labels among all rows. Null ids, other labels and empty texts are ignored.
     Repeated labels count once, a document with both labels counts for both, and of several texts
     with one id the least is used. Without any label, every score is 0.5.
+
+    At most ``blocks_per_text`` evenly spaced blocks of a text go into a dictionary, which bounds
+    the trainer's memory and keeps one long text from filling it. Calibration reads whole texts.
     """
+    if min(texts_per_label, blocks_per_text) < 1:
+        raise ValueError("texts_per_label and blocks_per_text must be positive")
     marks = project(labels, doc=named(id_col), label=named(label_col).try_cast("int"))
     marks = marks.where(F.col("doc").isNotNull() & F.col("label").isin(BAD, GOOD))
     counts = label_counts(marks, "doc")
@@ -104,9 +110,8 @@ def fit_quality_classifier(
         .agg(F.min("text").alias("text"))
     )
     calibrates = F.col("place") % 3 == 0
-    blocks = with_results(
-        sample.where(~calibrates), F.col("text"), "blocks array<binary>", _training_blocks
-    )
+    spaced = partial(_training_blocks, blocks_per_text)
+    blocks = with_results(sample.where(~calibrates), F.col("text"), "blocks array<binary>", spaced)
     trained = blocks.drop("text").groupBy("label").applyInArrow(
         lambda group: _train_dictionary(group, dictionary_bytes), "label int, dictionary binary"
     )

@@ -16,6 +16,7 @@ from shelfwise.llm import (
     token_counts,
 )
 from shelfwise.llm.columns import text_or_empty
+from shelfwise.llm.shingles import Similarity
 from shelfwise.llm.steps import stored
 from shelfwise.llm.tables import read_documents, read_table
 
@@ -29,26 +30,36 @@ def _list_digest(values: Column) -> Column:
     return F.sha2(F.array_join(values, ","), 256)
 
 
-def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each document's language, with a quarter of the labels ``held_out`` to test it."""
+def document_languages(
+    spark: SparkSession, data_dir: str, texts_per_language: int = language_id.TEXTS_PER_LANGUAGE
+) -> DataFrame:
+    """Predict each document's language, with a quarter of the labels ``held_out`` to test it.
+
+    The model learns from at most ``texts_per_language`` of the other documents of each language.
+    """
     docs = read_documents(spark, data_dir).withColumn("held_out", _in_fold(2, 4))
-    model = language_id.fit_language_model(docs.where("NOT held_out"))
+    training = docs.where("NOT held_out")
+    model = language_id.fit_language_model(training, texts_per_language=texts_per_language)
     return language_id.identify_languages(docs, model).select(
         "doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"), "lang_family"
     )
 
 
-def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def deduplicated_lines(
+    spark: SparkSession, data_dir: str, chunking: line_dedup.Chunking = line_dedup.Chunking()
+) -> DataFrame:
     """Give each document's text without the chunks of lines that occur earlier in the corpus."""
-    return line_dedup.remove_repeated_chunks(read_documents(spark, data_dir)).select(
+    return line_dedup.remove_repeated_chunks(read_documents(spark, data_dir), chunking).select(
         "doc_id", "text", "n_lines", F.size("removed_lines").cast("long").alias("n_removed_lines")
     )
 
 
-def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each document's words that lie in ten-word passages of ``benchmark`` items."""
+def benchmark_contamination(
+    spark: SparkSession, data_dir: str, window_words: int = decontamination.WINDOW_WORDS
+) -> DataFrame:
+    """Count each document's words that lie in ``window_words`` in a row of a ``benchmark`` item."""
     docs, items = read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
-    return decontamination.flag_contamination(docs, items).select(
+    return decontamination.flag_contamination(docs, items, window_words).select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -71,10 +82,13 @@ def token_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None =
     )
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_verdicts(
+    spark: SparkSession, data_dir: str, limits: quality_rules.Limits = quality_rules.Limits()
+) -> DataFrame:
     """Judge each document by basic measures and by its distance from the rest of its language."""
     docs = read_documents(spark, data_dir)
-    judged = quality_rules.apply_quality_rules(docs, quality_rules.language_references(docs))
+    references = quality_rules.language_references(docs)
+    judged = quality_rules.apply_quality_rules(docs, references, limits)
     return judged.drop("text", "lang", "source", "n_chars")
 
 
@@ -94,11 +108,22 @@ def sentence_token_counts(
     )
 
 
-def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each document's quality, with a third of the ``labels`` ``held_out`` to test it."""
+def quality_scores(
+    spark: SparkSession,
+    data_dir: str,
+    texts_per_label: int = quality_classifier.TEXTS_PER_LABEL,
+    blocks_per_text: int = quality_classifier.BLOCKS_PER_TEXT,
+) -> DataFrame:
+    """Score each document's quality, with a third of the ``labels`` ``held_out`` to test it.
+
+    The model learns from at most ``texts_per_label`` of the other documents of each label, and its
+    dictionaries from at most ``blocks_per_text`` blocks of each.
+    """
     docs, held_out = read_documents(spark, data_dir), _in_fold(1, 3)
     labels = read_table(spark, data_dir, "labels").where(~held_out)
-    model = quality_classifier.fit_quality_classifier(docs, labels)
+    model = quality_classifier.fit_quality_classifier(
+        docs, labels, texts_per_label=texts_per_label, blocks_per_text=blocks_per_text
+    )
     return quality_classifier.score_quality(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),
@@ -108,9 +133,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each document the least id that it reaches through five-word shingles 80% alike."""
-    grouped = jaccard.group_near_duplicates(read_table(spark, data_dir, "documents"))
+def near_duplicate_groups(
+    spark: SparkSession, data_dir: str, similarity: Similarity = Similarity()
+) -> DataFrame:
+    """Give each document the least id that it reaches through similar sets of word shingles."""
+    grouped = jaccard.group_near_duplicates(read_table(spark, data_dir, "documents"), similarity)
     return grouped.select("doc_id", "n_shingles", "component_id")
 
 

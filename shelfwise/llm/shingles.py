@@ -2,9 +2,7 @@
 
 Two sets with a Jaccard similarity of t share an element among the first n - ceil(t * n) + 1 of
 each, in any order that is the same for all sets. Prefixes prune best when rare shingles come
-first, so every shingle of the corpus is counted. Texts are dealt into blocks; each block sends its
-distinct shingles, packed, to buckets by hash; and each bucket answers with the counts of those
-that several texts have. A very common shingle thus costs one entry per block.
+first, so every shingle of the corpus is counted. A count that is too high changes only the order.
 """
 
 import hashlib
@@ -12,15 +10,17 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfwise.llm.hash_counts import CountsOf, apply_with_counts
 from shelfwise.session import shuffle_width
 
 # A task holds one block of text, or one bucket with about as many shingles, at a time.
@@ -28,7 +28,6 @@ BLOCK_BYTES = 8 << 20
 PARITY_BITS = 512
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_COUNTS = "block int, bucket int, keys binary, counts binary"
 _SETS = (
     "digest binary, n_shingles long, n_unique long, prefix array<long>, "
     "other_prefixes array<array<int>>, parities array<long>, text binary"
@@ -89,92 +88,40 @@ def _parities(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(per_bin % 2).view(np.int64)
 
 
-def _pack(counts: np.ndarray) -> bytes:
-    return counts.astype(np.min_scalar_type(counts.max())).tobytes()
+def _distinct_texts(block: pa.Table) -> list[bytes]:
+    return sorted(set(block["text"].to_pylist()))
 
 
-def _unpack(rows: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
-    """The keys of each row, and the counts of all of them."""
-    keys = [np.frombuffer(packed, np.uint32) for packed in rows["keys"].to_pylist()]
-    packed_counts = zip(rows["counts"].to_pylist(), keys, strict=True)
-    counts = [np.frombuffer(packed, f"u{len(packed) // len(own)}") for packed, own in packed_counts]
-    return keys, np.concatenate([np.zeros(0, np.uint8), *counts])
+def _block_shingles(similarity: Similarity, block: pa.Table) -> np.ndarray:
+    """Each shingle of the block, once for each distinct text that has it."""
+    return np.concatenate([similarity.shingles(text) for text in _distinct_texts(block)])
 
 
-@dataclass(frozen=True)
-class _Tasks:
-    """The three steps that run in tasks.
+def _random_prefixes(shared: np.ndarray, length: int, n_orders: int) -> Iterator[np.ndarray]:
+    places = shared
+    for _ in range(n_orders):
+        places = _mixed(places)
+        yield shared[np.argsort(places)[:length]].astype(np.int32)
 
-    A shingle is counted under its leading bits: those that name its bucket, and 32 more. The few
-    shingles that share such a key seem commoner than they are, which changes only the order.
-    """
 
-    similarity: Similarity
-    bucket_bits: int
-    counts_schema: pa.Schema
-    sets_schema: pa.Schema
-
-    def _table(self, rows: list[tuple], schema: pa.Schema) -> pa.Table:
-        return pa.Table.from_struct_array(pa.array(rows, pa.struct(schema)))
-
-    def _keys(self, shingles: np.ndarray) -> np.ndarray:
-        return shingles >> (32 - self.bucket_bits)
-
-    def count_block(self, block: pa.Table) -> pa.Table:
-        """For each bucket, the block's keys and how many of its distinct texts have them."""
-        sets = [self.similarity.shingles(text) for text in set(block["text"].to_pylist())]
-        keys, counts = np.unique(self._keys(np.concatenate(sets)), return_counts=True)
-        starts = np.flatnonzero(np.diff((keys >> 32).view(np.int64), prepend=-1)).tolist()
-        number = block["block"][0].as_py()
-        rows = [
-            (number, int(keys[a] >> 32), keys[a:b].astype(np.uint32).tobytes(), _pack(counts[a:b]))
-            for a, b in zip(starts, [*starts[1:], len(keys)])
-        ]
-        return self._table(rows, self.counts_schema)
-
-    def total_bucket(self, bucket: pa.Table) -> pa.Table:
-        """For each block, those of its keys that several texts have, with their total counts."""
-        keys, counts = _unpack(bucket)
-        which = np.unique(np.concatenate(keys), return_inverse=True)[1]
-        totals = np.bincount(which, counts).astype(np.uint64)[which]
-        per_block = np.split(totals, np.cumsum([len(own) for own in keys[:-1]], dtype=int))
-        number = bucket["bucket"][0].as_py()
-        rows = [
-            (block, number, own[total > 1].tobytes(), _pack(total[total > 1]))
-            for block, own, total in zip(bucket["block"].to_pylist(), keys, per_block, strict=True)
-            if total.max() > 1
-        ]
-        return self._table(rows, self.counts_schema)
-
-    def describe_block(self, block: pa.Table, totals: pa.Table) -> pa.Table:
-        """A row of ``prefix_sets`` for each distinct text of the block."""
-        totals = totals.sort_by("bucket")
-        keys, counts = _unpack(totals)
-        buckets = zip(keys, totals["bucket"].to_pylist(), strict=True)
-        whole_keys = [own + np.uint64(bucket << 32) for own, bucket in buckets]
-        known = np.concatenate([*whole_keys, [np.uint64(2**64 - 1)]])
-        ratio, rows = self.similarity.ratio, []
-        for text in sorted(set(block["text"].to_pylist())):
-            shingles = self.similarity.shingles(text)
-            places = np.searchsorted(known, self._keys(shingles))
-            is_shared = known[places] == self._keys(shingles)
-            shared = shingles[is_shared]
-            sizes = hashlib.sha256(text).digest()[:16], len(shingles), len(shingles) - len(shared)
-            in_prefix = len(shared) - math.ceil(ratio * len(shingles)) + 1
-            if len(shared) and in_prefix > 0:
-                first, *others = self._prefixes(shared, counts[places[is_shared]], in_prefix)
-                shortened = [prefix.astype(np.int32) for prefix in others]
-                rows.append((*sizes, first.view(np.int64), shortened, _parities(shingles), text))
-            else:
-                rows.append((*sizes, None, None, None, None))
-        return self._table(rows, self.sets_schema)
-
-    def _prefixes(self, shared: np.ndarray, counts: np.ndarray, n: int) -> Iterator[np.ndarray]:
-        yield shared[np.argsort(counts, kind="stable")[:n]]
-        places = shared
-        for _ in range(self.similarity.n_orders - 1):
-            places = _mixed(places)
-            yield shared[np.argsort(places)[:n]]
+def _describe_block(
+    similarity: Similarity, schema: pa.Schema, block: pa.Table, counts_of: CountsOf
+) -> pa.Table:
+    """A row of ``prefix_sets`` for each distinct text of the block."""
+    ratio, rows = similarity.ratio, []
+    for text in _distinct_texts(block):
+        shingles = similarity.shingles(text)
+        counts = counts_of(shingles)
+        shared, counts = shingles[counts > 1], counts[counts > 1]
+        sizes = hashlib.sha256(text).digest()[:16], len(shingles), len(shingles) - len(shared)
+        in_prefix = len(shared) - math.ceil(ratio * len(shingles)) + 1
+        if len(shared) and in_prefix > 0:
+            rarest = shared[np.argsort(counts, kind="stable")[:in_prefix]].view(np.int64)
+            others = list(_random_prefixes(shared, in_prefix, similarity.n_orders - 1))
+            rows.append((*sizes, rarest, others, _parities(shingles), text))
+        else:
+            rows.append((*sizes, None, None, None, None))
+    return pa.Table.from_struct_array(pa.array(rows, pa.struct(schema)))
 
 
 def prefix_sets(texts: DataFrame, n_bytes: int, similarity: Similarity) -> DataFrame:
@@ -188,18 +135,11 @@ def prefix_sets(texts: DataFrame, n_bytes: int, similarity: Similarity) -> DataF
     unique shingles fill the prefix, for then the text is similar to no other.
     """
     n_blocks = max(shuffle_width(texts.sparkSession), math.ceil(n_bytes / BLOCK_BYTES))
-    schemas = (to_arrow_schema(StructType.fromDDL(ddl)) for ddl in (_COUNTS, _SETS))
-    tasks = _Tasks(similarity, (n_blocks - 1).bit_length(), *schemas)
     block = F.pmod(F.xxhash64("text"), F.lit(n_blocks)).cast("int")
-
-    def one_per_task(rows: DataFrame, number: str, n_tasks: int) -> GroupedData:
-        return rows.repartitionById(n_tasks, number).groupBy(number)
-
-    # Both uses of the blocks read the same shuffle.
-    blocks = one_per_task(texts.select(block.alias("block"), "text"), "block", n_blocks)
-    counts = blocks.applyInArrow(lambda rows: tasks.count_block(rows), _COUNTS)
-    buckets = one_per_task(counts, "bucket", 1 << tasks.bucket_bits)
-    totals = buckets.applyInArrow(lambda rows: tasks.total_bucket(rows), _COUNTS)
-    return blocks.cogroup(one_per_task(totals, "block", n_blocks)).applyInArrow(
-        lambda rows, answers: tasks.describe_block(rows, answers), _SETS
+    return apply_with_counts(
+        texts.select(block.alias("block"), "text"),
+        n_blocks,
+        partial(_block_shingles, similarity),
+        partial(_describe_block, similarity, to_arrow_schema(StructType.fromDDL(_SETS))),
+        _SETS,
     )

@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from shelfwise.llm import jaccard, queries, shingles
+from shelfwise.llm import hash_counts, jaccard, queries, shingles
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.shingles import Similarity
 from shelfwise.session import small_frame
@@ -29,9 +29,13 @@ def mutated_texts(seed, n_texts):
     return [" ".join(words) for words in texts]
 
 
-@pytest.mark.parametrize(("threshold", "width", "n_orders"), [("0.8", 5, 3), ("0.7", 2, 6)])
-def test_groups_and_links_are_exact(spark, monkeypatch, threshold, width, n_orders):
+@pytest.mark.parametrize(
+    ("threshold", "width", "n_orders", "fan_out_bits"),
+    [("0.8", 5, 3, 12), ("0.7", 2, 6, 12), ("0.8", 5, 3, 3)],
+)
+def test_groups_and_links_are_exact(spark, monkeypatch, threshold, width, n_orders, fan_out_bits):
     monkeypatch.setattr(shingles, "BLOCK_BYTES", 2_000)
+    monkeypatch.setattr(hash_counts, "FAN_OUT_BITS", fan_out_bits)
     texts = [*mutated_texts(width, 500), *ODD_TEXTS, *ODD_TEXTS]
     similarity = Similarity(float(threshold), width, n_orders)
     joined = jaccard.jaccard_join(texts_frame(spark, texts), similarity)

@@ -38,6 +38,20 @@ def test_variants_several_notices_and_none(spark):
         assert row.license == next(iter(names), None)
 
 
+@pytest.mark.parametrize(
+    ("notice", "name"),
+    [
+        ("Licensed under the Apache License, Version 1.1", "Apache-1.1"),
+        ("This file is available under the Mozilla Public License Version 1.1", "MPL-1.1"),
+        ("Photo licensed under a Creative Commons Attribution 2.5 License", "CC-BY-2.5"),
+        ("// Distributed under the Boost Software License, Version 1.0.", "BSL-1.0"),
+    ],
+)
+def test_older_versions_and_namesakes_are_told_apart(notice, name):
+    (match,) = _Matcher(TEMPLATES, 0.8).matches(f"{prose(1, 30)}\n{notice}\n{prose(2, 30)}")
+    assert (match.license, match.dice) == (name, 1.0)
+
+
 words = st.lists(st.sampled_from("abcd"), min_size=2, max_size=14)
 
 

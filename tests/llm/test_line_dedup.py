@@ -45,6 +45,24 @@ def test_a_long_paragraph_goes_but_a_lone_heading_stays(spark):
     assert deduplicated(spark, texts) == [texts[0], *(own[:2] + own[3:] for own in texts[1:])]
 
 
+def test_a_passage_inside_paragraphs_goes_only_if_sentences_count_as_lines(spark):
+    passage = prose("passage", 120)
+    above, left, right, below = (lines(place, 4, 12) for place in range(4))
+    texts = [
+        [above[0], f"{left[0]} {passage} {right[0]}"],
+        [above[1], "", f"{left[1]} {passage} {right[1]}", below[1]],
+        [f"{left[2]} {passage}", below[2]],
+        [above[3], f"{passage} {right[3]} {passage}"],
+    ]
+    assert deduplicated(spark, texts) == texts
+    assert deduplicated(spark, texts, Chunking(sentences=True)) == [
+        texts[0],
+        [above[1], "", f"{left[1]} {right[1]}", below[1]],
+        [left[2], below[2]],
+        [above[3], right[3]],
+    ]
+
+
 def test_a_text_that_repeats_itself_keeps_one_copy(spark):
     verse = lines("verse", 6, 30)
     song, *chants = deduplicated(spark, [verse * 50, *([word] * 50_000 for word in ("a b", "la"))])
