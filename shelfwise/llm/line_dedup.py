@@ -2,17 +2,20 @@
 
 1. A rolling hash over the hashes of neighbouring lines decides where a text is cut. A cut depends
    on those lines alone, so a passage is cut alike wherever it stands.
-2. Chunks are grouped by hash, and the first occurrence of each is its source.
-3. A passage rarely begins or ends at a cut, so each later occurrence is widened over the lines on
-   either side that its source has too.
-4. Those lines are removed if their bytes equal the source's. A hash collision loses no text.
+2. Such cuts can miss a passage. So the shortest run of over 50 words from each line, and that up to
+   each line, is a chunk too. These windows cover every line of any repeated passage of that length.
+3. Chunks are grouped by hash, and the first occurrence of each is its source.
+4. A shorter passage rarely begins or ends at a cut, so each later occurrence is widened over the
+   lines on either side that its source has too.
+5. Those lines are removed if their bytes equal the source's. A hash collision loses no text.
 """
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import cached_property
+from itertools import accumulate, pairwise
 
 import numpy as np
 import xxhash
@@ -43,6 +46,9 @@ class Chunking:
     was not wrapped counts as enough lines if it has more than ``paragraph_words`` words. A match
     is widened by up to ``edge_lines`` lines on each side. Chunks are grouped by ``hash_bits`` bits.
 
+    A run of enough lines and bytes with more than ``paragraph_words`` words is a long passage. Its
+    repeats are found whole, wherever the cuts fall.
+
     With ``sentences``, a space after ``.``, ``!`` or ``?`` ends a line too. That reaches the whole
     sentences of a passage which stands in the middle of different paragraphs.
     """
@@ -76,27 +82,72 @@ class Chunking:
         return [*cuts, len(hashes)]
 
     def chunks(self, data: bytes) -> Iterator[tuple]:
+        """The chunks between the cuts of a text, as ``_Lines.chunks`` gives them."""
+        return _Lines(data, self).chunks()
+
+
+class _Lines:
+    """The hashes of one text's lines, and the running totals by which runs of them are measured."""
+
+    def __init__(self, data: bytes, rule: Chunking):
+        lines = re.split(rule.line_break.encode(), data)
+        n_words = [len(line.split(None, rule.paragraph_words)) for line in lines]
+        weights = (rule.min_lines if n > rule.paragraph_words else n > 0 for n in n_words)
+        self.rule, self.hashes = rule, list(map(xxhash.xxh3_64_intdigest, lines))
+        self.words_before = list(accumulate(n_words, initial=0))
+        self.lines_before = list(accumulate(weights, initial=0))
+        self.bytes_before = list(accumulate((len(line) + 1 for line in lines), initial=0))
+
+    def first_end(self, start: int, n_words: int = 0) -> int:
+        """Where a run from ``start`` has enough lines, bytes and words; past the text if never."""
+        return max(
+            bisect_left(self.lines_before, self.lines_before[start] + self.rule.min_lines),
+            bisect_left(self.bytes_before, self.bytes_before[start] + self.rule.min_bytes),
+            bisect_left(self.words_before, self.words_before[start] + n_words),
+        )
+
+    @cached_property
+    def passage_ends(self) -> list[int]:
+        """The ``first_end`` of a long passage from each line, and from the end of the text."""
+        n_words = self.rule.paragraph_words + 1
+        return [self.first_end(start, n_words) for start in range(len(self.hashes) + 1)]
+
+    def chunks(self) -> Iterator[tuple]:
         """Each chunk's hash, first line and length, and the line hashes outwards from its ends."""
-        lines = re.split(self.line_break.encode(), data)
-        hashes = list(map(xxhash.xxh3_64_intdigest, lines))
-        n_words = [len(line.split(None, self.paragraph_words)) for line in lines]
-        weights = (self.min_lines if n > self.paragraph_words else n > 0 for n in n_words)
-        lines_before = list(accumulate(weights, initial=0))
-        bytes_before = list(accumulate((len(line) + 1 for line in lines), initial=0))
-        cuts = self.cuts(hashes, bytes_before)
-        packed = np.array(hashes, np.uint64)
+        rule = self.rule
+        cuts = rule.cuts(self.hashes, self.bytes_before)
+        packed = np.array(self.hashes, np.uint64)
         short = packed.astype(np.int32).tolist()
         for start in cuts:
-            enough = max(
-                bisect_left(lines_before, lines_before[start] + self.min_lines),
-                bisect_left(bytes_before, bytes_before[start] + self.min_bytes),
-            )
-            if enough > len(lines):
+            enough = self.first_end(start)
+            if enough > len(short):
                 return
             end = cuts[bisect_left(cuts, enough)]
-            digest = xxhash.xxh3_64_intdigest(packed[start:end].tobytes()) % (1 << self.hash_bits)
-            before = short[max(0, start - self.edge_lines) : start][::-1]
-            yield digest, start, end - start, before, short[end : end + self.edge_lines]
+            digest = xxhash.xxh3_64_intdigest(packed[start:end].tobytes()) % (1 << rule.hash_bits)
+            before = short[max(0, start - rule.edge_lines) : start][::-1]
+            yield digest, start, end - start, before, short[end : end + rule.edge_lines]
+
+    def windows(self) -> Iterator[tuple]:
+        """The shortest long passage from each line and up to each line, in the form of ``chunks``.
+
+        A window that is still a long passage without its first or last line stands for that line
+        alone. Shorter windows cover its others, so the work stays linear among blank lines too.
+        """
+        prefixes, powers = [0], [1]
+        for entering in self.hashes:
+            prefixes.append((prefixes[-1] * _BASE + entering) % _MODULUS)
+            powers.append(powers[-1] * _BASE % _MODULUS)
+
+        def digest(start: int, end: int) -> int:
+            rolling = (prefixes[end] - prefixes[start] * powers[end - start]) % _MODULUS
+            return rolling % (1 << self.rule.hash_bits)
+
+        for start, (end, next_end) in enumerate(pairwise(self.passage_ends)):
+            if end > len(self.hashes):
+                return
+            yield digest(start, end), start, 1 if end == next_end else end - start, [], []
+            for last in range(end, next_end - 1):
+                yield digest(start, last + 1), last, 1, [], []
 
 
 def _n_agreeing(own: str, other: str) -> Column:
@@ -107,7 +158,12 @@ def _n_agreeing(own: str, other: str) -> Column:
 
 def _suspect_lines(texts: DataFrame, chunking: Chunking) -> DataFrame:
     """Each ``line`` that by its hashes repeats an earlier one, with that line as its ``source``."""
-    cut = with_results(texts, utf8("text"), _CHUNKS, lambda data: (list(chunking.chunks(data)),))
+
+    def all_chunks(data: bytes) -> tuple[list]:
+        lines = _Lines(data, chunking)
+        return ([*lines.chunks(), *lines.windows()],)
+
+    cut = with_results(texts, utf8("text"), _CHUNKS, all_chunks)
     chunks = stored(cut.select(*DOC_KEY, F.inline("chunks")))
     place = F.struct(*DOC_KEY, "line")
     first = F.min(F.struct(place.alias("place"), "before", "after"))

@@ -1,6 +1,8 @@
 """Repeated chunks of lines go, wherever they stand, and nothing else does."""
 
-from itertools import accumulate
+import random
+import textwrap
+from itertools import accumulate, combinations
 
 import pytest
 import xxhash
@@ -39,6 +41,34 @@ def test_a_shifted_passage_goes_whole_and_its_first_copy_stays(spark, monkeypatc
     assert found == [passage] + [above + below for above, below in own[1:]]
 
 
+def test_every_wrapped_passage_of_over_fifty_words_goes_whole(spark):
+    texts, expected = [], []
+    for n in range(1_020):
+        passage = textwrap.wrap(prose(("wrapped", n), 51 + n % 20), 30 + n % 51)
+        a, b, c, d = ([f"{side} {n} {line}" for line in range(2)] for side in "abcd")
+        texts += [a + passage + b, c + passage + d]
+        expected += [a + passage + b, c + d]
+    assert deduplicated(spark, texts) == expected
+
+
+def test_long_passages_go_whole_although_parts_of_them_came_earlier(spark):
+    draw = random.Random(0)
+    stock = [prose(("stock", n_words), n_words) for n_words in (0, 1, 3, 9, 17, 25, 50, 51)]
+    texts = [draw.choices(stock, k=draw.randrange(2, 25)) for _ in range(300)]
+    found = in_order(remove_repeated_chunks(texts_frame(spark, list(map("\n".join, texts)))))
+    seen = set()
+    for own, row in zip(texts, found, strict=True):
+        must_go, may_go = set(), set()
+        for start, end in combinations(range(len(own) + 1), 2):
+            if (run := tuple(own[start:end])) in seen:
+                if len(" ".join(run).split()) > 50:
+                    must_go.update(range(start, end))
+                elif sum(map(bool, run)) > 1 and len("\n".join(run)) + 1 >= 64:
+                    may_go.update(range(start, end))
+            seen.add(run)
+        assert must_go <= set(row.removed_lines) <= must_go | may_go
+
+
 def test_a_long_paragraph_goes_but_a_lone_heading_stays(spark):
     heading, paragraph = prose("heading", 14), prose("paragraph", 51)
     texts = [[heading, prose(n, 9), paragraph, prose(-n - 1, 9), "}", "}"] for n in range(3)]
