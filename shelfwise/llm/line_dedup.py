@@ -44,7 +44,7 @@ class Chunking:
     chunk runs from each cut to the first one that gives it ``min_lines`` lines with a word and
     ``min_bytes`` bytes, so a heading or a closing brace alone is never removed. A paragraph that
     was not wrapped counts as enough lines if it has more than ``paragraph_words`` words. A match
-    is widened by up to ``edge_lines`` lines on each side. Chunks are grouped by ``hash_bits`` bits.
+    is widened as far as its source has the same lines. Chunks are grouped by ``hash_bits`` bits.
 
     A run of enough lines and bytes with more than ``paragraph_words`` words is a long passage. Its
     repeats are found whole, wherever the cuts fall.
@@ -59,7 +59,6 @@ class Chunking:
     min_lines: int = 2
     min_bytes: int = 64
     paragraph_words: int = 50
-    edge_lines: int = 12
     hash_bits: int = 63
     sentences: bool = False
 
@@ -113,19 +112,25 @@ class _Lines:
         return [self.first_end(start, n_words) for start in range(len(self.hashes) + 1)]
 
     def chunks(self) -> Iterator[tuple]:
-        """Each chunk's hash, first line and length, and the line hashes outwards from its ends."""
-        rule = self.rule
+        """Each chunk's hash, first line and length, and the line hashes outwards from its ends.
+
+        These reach to where the match would be a long passage, which ``windows`` finds whole. Of
+        the chunks that start in one run of blank lines, the first and the last carry them for all.
+        """
+        rule, ends = self.rule, self.passage_ends
         cuts = rule.cuts(self.hashes, self.bytes_before)
         packed = np.array(self.hashes, np.uint64)
         short = packed.astype(np.int32).tolist()
-        for start in cuts:
+        words = [self.words_before[cut] for cut in cuts]
+        for nth, start in enumerate(cuts[:-1]):
             enough = self.first_end(start)
             if enough > len(short):
                 return
             end = cuts[bisect_left(cuts, enough)]
             digest = xxhash.xxh3_64_intdigest(packed[start:end].tobytes()) % (1 << rule.hash_bits)
-            before = short[max(0, start - rule.edge_lines) : start][::-1]
-            yield digest, start, end - start, before, short[end : end + rule.edge_lines]
+            among_blanks = nth > 0 and words[nth - 1] == words[nth + 1]
+            low, high = (start, end) if among_blanks else (bisect_right(ends, end), ends[start] - 1)
+            yield digest, start, end - start, short[low:start][::-1], short[end:high]
 
     def windows(self) -> Iterator[tuple]:
         """The shortest long passage from each line and up to each line, in the form of ``chunks``.

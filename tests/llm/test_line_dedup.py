@@ -69,6 +69,26 @@ def test_long_passages_go_whole_although_parts_of_them_came_earlier(spark):
         assert must_go <= set(row.removed_lines) <= must_go | may_go
 
 
+def test_a_matched_block_of_short_lines_leaves_no_edges(spark):
+    menus = [[f"menu{n:03}-{entry:03}" for entry in range(48)] for n in range(300)]
+    texts = [
+        [f"above {n} {copy}", *menu, f"below {n} {copy}"]
+        for n, menu in enumerate(menus)
+        for copy in range(2)
+    ]
+    found = deduplicated(spark, texts)
+    assert found[::2] == texts[::2]
+    matched = [(left, own) for left, own in zip(found, texts, strict=True) if left != own]
+    assert len(matched) > 250 and all(left == [own[0], own[-1]] for left, own in matched)
+
+
+@pytest.mark.parametrize("n_entries", [48, 200])
+def test_a_match_is_widened_over_thousands_of_blank_lines(spark, n_entries):
+    block = [*[""] * 9_000, *(f"list-entry-{n:09}" for n in range(n_entries)), *[""] * 9_000]
+    texts = [["above", *block, "below"], ["further up", *block, "further down"]]
+    assert deduplicated(spark, texts) == [texts[0], ["further up", "further down"]]
+
+
 def test_a_long_paragraph_goes_but_a_lone_heading_stays(spark):
     heading, paragraph = prose("heading", 14), prose("paragraph", 51)
     texts = [[heading, prose(n, 9), paragraph, prose(-n - 1, 9), "}", "}"] for n in range(3)]
