@@ -232,8 +232,14 @@ def search_nearly(
 
 
 def nearest_others(products: DataFrame, k: int, slack: float = 1.0) -> DataFrame:
-    """Add to each product its ``k`` nearest other products, as ``neighbours``."""
-    found = search_nearly(products, products, "pdt_id", k + 1, slack)
+    """Add to each product its ``k`` nearest other products, as ``neighbours``.
+
+    In a catalog of any size, none is over ``slack`` times as far away as the true one of its rank.
+    A catalog in tiles is searched exactly, since slack would spare it no shuffle.
+    """
+    if slack != 1 and not fits_broadcast(products, tiles.BROADCAST_ROWS):
+        slack = 1.0
+    found = NeighbourIndex(products, k + 1, slack=slack).search(products, "pdt_id")
     others = F.filter("neighbours", lambda neighbour: neighbour["pdt_id"] != F.col("pdt_id"))
     return found.withColumn("neighbours", F.slice(others, 1, k))
 

@@ -120,6 +120,16 @@ def test_approximate_votes_mostly_agree(spark, data_dir):
     assert (both["cluster"] == both["cluster_exact"]).mean() >= 0.97
 
 
+def test_similar_products_stay_within_the_slack_across_tiles(spark, shop_dir, monkeypatch):
+    monkeypatch.setattr(tiles, "BROADCAST_ROWS", 200)
+    products = scaled_products(shop_dir)
+    distances = np.sqrt(squared_distances(matrix(products), matrix(products)))
+    np.fill_diagonal(distances, np.inf)
+    found = recommendation.similar_products_approx(spark, shop_dir).toPandas()
+    by_place = found.sort_values(["pdt_id", "place"])["distance"].to_numpy().reshape(-1, 5)
+    assert (by_place > 1.2 * np.sort(distances)[:, :5] + 1e-6).sum() == 0
+
+
 def test_similar_products_are_mostly_the_nearest(spark, data_dir):
     products = scaled_products(data_dir)
     distances = np.sqrt(squared_distances(matrix(products), matrix(products)))
