@@ -1,17 +1,14 @@
 """Counting hashes across the blocks of a corpus, so that each block learns the totals of its own.
 
 A block sends its distinct hashes, packed, to buckets by their leading bits, and each bucket answers
-with the totals of those that occur more than once. If a million blocks each wrote to a million
-buckets, a row would hold a single hash. So a sender has a bounded number of receivers, and in a
-large corpus the counts reach their bucket in several hops, being added up at each. However common
-a hash is, it costs a receiver one entry per sender.
+with the totals of those that occur more than once. However common a hash is, it costs its bucket
+one entry per block.
 
 A hash is counted under a key: the bits that name its bucket, and the next 32. The few hashes that
 share a key seem commoner than they are, but none ever seems rarer.
 """
 
-import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,8 +17,6 @@ from pyspark.sql import DataFrame, GroupedData
 
 from shelfwise.session import shuffle_width
 
-# With 4,096 receivers and blocks of 8 MB, one hop serves 32 GB of text and two serve 128 TB.
-FAN_OUT_BITS = 12
 # Beyond this many tasks, or the shuffle width if that is more, a task takes several groups in turn.
 MAX_TASKS = 1 << 17
 
@@ -54,65 +49,55 @@ class _Tally:
         return np.where(self.keys[places] == keys, self.counts[places], 1)
 
 
-@dataclass(frozen=True)
-class _Hop:
-    """One shuffle of packed tallies, and that of their answers.
-
-    A receiver's number is that of the key's bucket, but for the last ``open_bits``, which are still
-    the sender's. The bits that the receiver's number implies are not sent.
-    """
-
-    open_bits: int
-
-    @property
-    def _key_type(self) -> str:
-        return f"S{4 + math.ceil(self.open_bits / 8)}"
-
-    def _pack(self, messages: Iterable[tuple[int, int, _Tally]]) -> pa.Table:
-        rows = [
-            (
-                sender,
-                receiver,
-                tally.keys.astype("<u8").view("S8").astype(self._key_type).tobytes(),
-                tally.counts.astype(np.min_scalar_type(tally.counts.max())).tobytes(),
-            )
-            for sender, receiver, tally in messages
-            if len(tally.keys)
-        ]
-        return pa.Table.from_struct_array(pa.array(rows, _MESSAGE))
-
-    def _unpack(self, rows: pa.Table) -> Iterator[tuple[int, int, _Tally]]:
-        for sender, receiver, keys, counts in zip(*rows.to_pydict().values(), strict=True):
-            sent = np.frombuffer(keys, self._key_type).astype("S8").view("<u8")
-            implied = np.uint64(receiver >> self.open_bits << (32 + self.open_bits))
-            count_type = f"u{len(counts) // len(sent)}"
-            yield sender, receiver, _Tally(sent | implied, np.frombuffer(counts, count_type))
-
-    def send(self, sender: int, tally: _Tally) -> pa.Table:
-        """A row for each receiver of some of the tally's keys."""
-        settled = (tally.keys >> (32 + self.open_bits)).astype(np.int32)
-        receivers = settled << self.open_bits | sender % (1 << self.open_bits)
-        starts = np.flatnonzero(np.diff(receivers, prepend=-1)).tolist()
-        spans = map(slice, starts, [*starts[1:], None])
-        return self._pack((sender, int(receivers[span.start]), tally.part(span)) for span in spans)
-
-    def total(self, rows: pa.Table) -> _Tally:
-        """The sum of the tallies in ``rows``."""
-        tallies = [tally for *_, tally in self._unpack(rows)]
-        keys = np.concatenate([np.zeros(0, np.uint64), *(tally.keys for tally in tallies)])
-        counts = np.concatenate([np.zeros(0, np.uint8), *(tally.counts for tally in tallies)])
-        merged = _Tally(keys, counts).part(keys.argsort())
-        is_first = np.ones(len(keys), bool)
-        is_first[1:] = merged.keys[1:] != merged.keys[:-1]
-        sums = np.add.reduceat(merged.counts, np.flatnonzero(is_first), dtype=np.uint64)
-        return _Tally(merged.keys[is_first], sums)
-
-    def answer(self, rows: pa.Table, totals: _Tally) -> pa.Table:
-        """Each of ``rows`` with only those keys whose total is above 1, and with these totals."""
-        return self._pack(
-            (sender, receiver, _Tally(asked.keys, totals.counts_of(asked.keys)).repeated())
-            for sender, receiver, asked in self._unpack(rows)
+def _pack(messages: Iterable[tuple[int, int, _Tally]]) -> pa.Table:
+    """A row for each block, bucket and tally. The bits that name the bucket are left out."""
+    rows = [
+        (
+            sender,
+            receiver,
+            tally.keys.astype("<u4").tobytes(),
+            tally.counts.astype(np.min_scalar_type(tally.counts.max())).tobytes(),
         )
+        for sender, receiver, tally in messages
+        if len(tally.keys)
+    ]
+    return pa.Table.from_struct_array(pa.array(rows, _MESSAGE))
+
+
+def _unpack(rows: pa.Table) -> Iterator[tuple[int, int, _Tally]]:
+    for sender, receiver, keys, counts in zip(*rows.to_pydict().values(), strict=True):
+        whole = np.frombuffer(keys, "<u4") | np.uint64(receiver << 32)
+        count_type = f"u{len(counts) // len(whole)}"
+        yield sender, receiver, _Tally(whole, np.frombuffer(counts, count_type))
+
+
+def _by_bucket(block: int, tally: _Tally) -> pa.Table:
+    """A row for each bucket that has some of the tally's keys."""
+    buckets = (tally.keys >> 32).astype(np.int32)
+    starts = np.flatnonzero(np.diff(buckets, prepend=-1)).tolist()
+    spans = map(slice, starts, [*starts[1:], None])
+    return _pack((block, int(buckets[span.start]), tally.part(span)) for span in spans)
+
+
+def _total(rows: pa.Table) -> _Tally:
+    """The sum of the tallies in ``rows``."""
+    tallies = [tally for *_, tally in _unpack(rows)]
+    keys = np.concatenate([np.zeros(0, np.uint64), *(tally.keys for tally in tallies)])
+    counts = np.concatenate([np.zeros(0, np.uint8), *(tally.counts for tally in tallies)])
+    merged = _Tally(keys, counts).part(keys.argsort())
+    is_first = np.ones(len(keys), bool)
+    is_first[1:] = merged.keys[1:] != merged.keys[:-1]
+    sums = np.add.reduceat(merged.counts, np.flatnonzero(is_first), dtype=np.uint64)
+    return _Tally(merged.keys[is_first], sums)
+
+
+def _answer(rows: pa.Table) -> pa.Table:
+    """A bucket's ``rows`` with only those keys whose total is above 1, and with these totals."""
+    totals = _total(rows).repeated()
+    return _pack(
+        (sender, receiver, _Tally(asked.keys, totals.counts_of(asked.keys)).repeated())
+        for sender, receiver, asked in _unpack(rows)
+    )
 
 
 def _grouped(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
@@ -120,22 +105,6 @@ def _grouped(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
     return rows.repartitionById(n_tasks, number).groupBy(number)
 
 
-def _answers(sent: DataFrame, hops: Sequence[_Hop], n_buckets: int) -> DataFrame:
-    """The answers to the rows that were ``sent`` on the first of ``hops``."""
-    hop, received = hops[0], _grouped(sent, "receiver", n_buckets)
-    if len(hops) == 1:
-        return received.applyInArrow(
-            lambda rows: hop.answer(rows, hop.total(rows).repeated()), _MESSAGES
-        )
-    passed_on = received.applyInArrow(
-        lambda rows: hops[1].send(rows["receiver"][0].as_py(), hop.total(rows)), _MESSAGES
-    )
-    replies = _grouped(_answers(passed_on, hops[1:], n_buckets), "sender", n_buckets)
-    return received.cogroup(replies).applyInArrow(
-        lambda rows, totals: hop.answer(rows, hops[1].total(totals)), _MESSAGES
-    )
-
-
 def apply_with_counts(
     rows: DataFrame,
     n_blocks: int,
@@ -150,19 +119,18 @@ def apply_with_counts(
     function that gives the corpus-wide counts of any of that block's hashes.
     """
     bucket_bits = (n_blocks - 1).bit_length()
-    n_hops = max(1, math.ceil(bucket_bits / FAN_OUT_BITS))
-    hops = [_Hop(bucket_bits * n_left // n_hops) for n_left in reversed(range(n_hops))]
     unused_bits = 32 - bucket_bits
 
     def count(block: pa.Table) -> pa.Table:
         tally = _Tally(*np.unique(hashes_of(block) >> unused_bits, return_counts=True))
-        return hops[0].send(block["block"][0].as_py(), tally)
+        return _by_bucket(block["block"][0].as_py(), tally)
 
     def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
-        totals = hops[0].total(answers)
+        totals = _total(answers)
         return describe(block, lambda hashes: totals.counts_of(hashes >> unused_bits))
 
     # Both uses of the blocks read the same shuffle.
     blocks = _grouped(rows, "block", n_blocks)
-    answers = _answers(blocks.applyInArrow(count, _MESSAGES), hops, 1 << bucket_bits)
+    buckets = _grouped(blocks.applyInArrow(count, _MESSAGES), "receiver", 1 << bucket_bits)
+    answers = buckets.applyInArrow(_answer, _MESSAGES)
     return blocks.cogroup(_grouped(answers, "sender", n_blocks)).applyInArrow(finish, ddl)

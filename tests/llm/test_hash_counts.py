@@ -1,4 +1,4 @@
-"""Every block learns the exact totals of its hashes, over any number of hops."""
+"""Every block learns the exact totals of its hashes, however many blocks there are."""
 
 from collections import Counter
 
@@ -7,16 +7,15 @@ import pyarrow as pa
 import pytest
 
 from shelfwise.llm import hash_counts
-from shelfwise.llm.hash_counts import _Hop, _Tally, apply_with_counts
+from shelfwise.llm.hash_counts import _by_bucket, _Tally, _total, apply_with_counts
 from shelfwise.session import small_frame
 from tests.helpers import assert_same_rows
 
 
-@pytest.mark.parametrize(("fan_out_bits", "n_hops"), [(12, 1), (3, 2), (2, 3)])
-def test_totals_are_exact_and_each_hop_costs_two_shuffles(spark, monkeypatch, fan_out_bits, n_hops):
-    monkeypatch.setattr(hash_counts, "FAN_OUT_BITS", fan_out_bits)
+@pytest.mark.parametrize("n_blocks", [2, 37, 5_000])
+def test_totals_are_exact_and_cost_three_shuffles_at_any_size(spark, monkeypatch, n_blocks):
     monkeypatch.setattr(hash_counts, "MAX_TASKS", 8)
-    draw, n_blocks = np.random.default_rng(0), 37
+    draw = np.random.default_rng(0)
     known = draw.integers(-(2**63), 2**63, 3_000)
     hashes = [*draw.choice(known, 4_000).tolist(), *[0] * 2_000, -1, -1, 1 << 40]
     rows = list(zip(draw.integers(1, n_blocks, len(hashes)).tolist(), hashes, strict=True))
@@ -33,13 +32,13 @@ def test_totals_are_exact_and_each_hop_costs_two_shuffles(spark, monkeypatch, fa
     totals = Counter(hashes)
     assert_same_rows(counted.collect(), [(*row, totals[row[1]]) for row in rows])
     plan = counted._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
-    assert plan.count("- Exchange") == 1 + 2 * n_hops
+    assert plan.count("- Exchange") == 3
 
 
-def test_rows_stay_full_among_sixteen_million_buckets():
-    keys = np.unique(np.random.default_rng(0).integers(0, 1 << 56, 1_000_000, np.uint64))
-    hop, tally = _Hop(open_bits=12), _Tally(keys, np.ones(len(keys), np.uint64))
-    sent = hop.send(12_345_678, tally)
-    assert sent.num_rows == 4_096 and sent.nbytes < 7.1 * len(keys)
-    assert set(sent["receiver"].to_numpy() % 4_096) == {12_345_678 % 4_096}
-    assert np.array_equal(hop.total(sent).keys, keys)
+def test_keys_are_packed_without_loss_in_the_last_of_sixteen_million_buckets():
+    draw = np.random.default_rng(0)
+    keys = np.unique(draw.integers((1 << 56) - (1 << 44), 1 << 56, 1_000_000, np.uint64))
+    sent = _by_bucket(12_345_678, _Tally(keys, np.ones(len(keys), np.uint64)))
+    assert sent.num_rows == 4_096 and sent.nbytes < 5.1 * len(keys)
+    assert set(sent["sender"].to_numpy()) == {12_345_678}
+    assert np.array_equal(_total(sent).keys, keys)
