@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import crawl, current, extraction
 from shelfwise.operators.skew import lookup_join
-from shelfwise.session import cached, concurrently, output_folder, small_frame, spread
+from shelfwise.session import (
+    cached,
+    concurrently,
+    output_folder,
+    small_frame,
+    spread,
+    tasks_sized_for,
+)
 from shelfwise.shop import Shop
 from shelfwise.sources import schemas
 from shelfwise.sources.arrivals import Files, Ledger, token
@@ -298,8 +305,9 @@ def merge_current_surveys(
     """Replace each refetched product's stored survey as a whole, and return all current answers."""
     path = f"{output_folder(spark, output_dir)}/current_answers"
     answers = StoredTable(spark, path, f"{schemas.ANSWERS}, origin string", key=["pdt_id"])
-    earlier = current.latest_answers(read_table(spark, data_dir, "review_detail"))
-    answers.create(earlier.withColumn("origin", F.lit("stored")))
+    earlier = read_table(spark, data_dir, "review_detail")
+    with tasks_sized_for(earlier):
+        answers.create(current.latest_answers(earlier).withColumn("origin", F.lit("stored")))
     surveys = extraction.extract_surveys(read_pages(spark, data_dir, "product_pages"), shop)
     changes = current.survey_changes(answers.read(), surveys)
     answers.upsert(changes.withColumn("origin", F.lit("fetched")))

@@ -1,12 +1,13 @@
 """Sessions, the shared working folder, and control over caching and parallelism."""
 
+import math
 import os
 import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from typing import Any
 
 import pyarrow as pa
@@ -34,6 +35,8 @@ LOCAL_SETTINGS = {
 }
 
 MIN_BYTES_PER_CORE = 16 << 20
+# So many survey rows take about 100 MB in a task that groups them.
+ROWS_PER_TASK = 500_000
 
 _CONFIGURING = threading.Lock()
 
@@ -135,6 +138,24 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows if fills_all_cores(rows) else rows.repartition(core_count(rows.sparkSession), key)
 
 
+def tasks_sized_for(rows: DataFrame) -> AbstractContextManager:
+    """Inside the ``with`` block, scan and shuffle a table in tasks of about ``ROWS_PER_TASK``.
+
+    Spark sizes tasks by compressed bytes, and a row of two bytes in Parquet can take two hundred
+    once it is grouped. The ``rows`` are counted first. A scan never splits a Parquet row group.
+    """
+    spark, n_tasks = rows.sparkSession, math.ceil(rows.count() / ROWS_PER_TASK)
+    if n_tasks <= core_count(spark):
+        return nullcontext()
+    settings = {
+        "spark.sql.files.minPartitionNum": str(n_tasks),
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.shuffle.partitions": str(max(n_tasks, shuffle_width(spark))),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    return configured(spark, settings)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -24,6 +24,8 @@ from shelfwise.sources import filesystem
 
 # A read opens at most this many folders.
 MAX_FOLDERS = 16
+# The keys of more changed rows than this are never broadcast.
+MAX_BROADCAST_ROWS = 500_000
 
 _FOLDER_NAME = re.compile(r"(\d{8})(?:-from-(\d{8}))?-(replace|append|upsert)(?:-(.+))?")
 
@@ -124,14 +126,25 @@ class StoredTable:
         return self._merge(self._scan(writes[: upserts[0]]), writes[upserts[0] :])
 
     def _merge(self, base: DataFrame, later: list[_Write]) -> DataFrame:
-        """Drop every row whose key was upserted after the row was written."""
-        changes = upserted = self._scan(later)
+        """Drop every row whose key was upserted after the row was written.
+
+        The changes are counted from their files' footers. Spark would go by the files' size, and
+        broadcast millions of keys if they compress well.
+        """
+        changes = self._scan(later)
+        are_few = changes.count() <= MAX_BROADCAST_ROWS
+
+        def to_join(keys: DataFrame) -> DataFrame:
+            return keys if are_few else keys.hint("merge")
+
+        upserted = changes.select(self.key).distinct()
         if len(later) > 1:
             numbered = reduce(DataFrame.union, map(self._scan_numbered, later))
             last_write = F.max("_write").alias("_last")
             upserted = numbered.where("_upsert").groupBy(self.key).agg(last_write)
-            changes = numbered.join(upserted, self.key, "left").where("_write >= nvl(_last, 0)")
-        untouched = base.join(upserted.select(self.key), self.key, "left_anti")
+            marked = numbered.join(to_join(upserted), self.key, "left")
+            changes = marked.where("_write >= nvl(_last, 0)")
+        untouched = base.join(to_join(upserted.select(self.key)), self.key, "left_anti")
         return untouched.select(self.schema.names).union(changes.select(self.schema.names))
 
     def _scan_numbered(self, write: _Write) -> DataFrame:

@@ -51,6 +51,24 @@ def test_upsert_replaces_all_rows_of_a_key(table, frame):
     assert rows_of(table.read()) == [("a", 5), ("a", 7), ("b", 9), ("c", 4), ("d", 10), ("d", 11)]
 
 
+@pytest.mark.parametrize("n_upserts", [1, 2])
+def test_a_large_upsert_in_small_files_is_not_broadcast(spark, table, frame, capsys, n_upserts):
+    table.create(frame(("0", -1), ("kept", -2), (None, -3)))
+    for amount in range(n_upserts):
+        table.upsert(spark.range(600_000).selectExpr("id DIV 20 AS id", f"{amount} AS amount"))
+    table.read().explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    counts = table.read().groupBy("amount").count()
+    assert_same_rows(counts, [(-2, 1), (-3, 1), (n_upserts - 1, 600_000)])
+
+
+def test_a_small_upsert_is_still_broadcast(table, frame, capsys):
+    table.create(frame(("a", 1), ("b", 2)))
+    table.upsert(frame(("a", 3)))
+    table.read().explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+
+
 def test_many_upserts_are_folded_into_one_folder(table, frame, monkeypatch):
     monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
     for amount in range(3):
