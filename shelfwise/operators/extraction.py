@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from shelfwise.functions.markup import Pages
 from shelfwise.functions.text import is_percent, parse_grouped_int, parse_path_id, parse_percent
 from shelfwise.operators.batches import with_batch_columns
+from shelfwise.session import limit_arrow_batches
 from shelfwise.shop import Shop, canonical_selector
 
-# Whole pages are parsed in slices of about this size, which bounds a task's memory.
+# Whole pages are sent to Python and parsed in slices of about this size, which bounds its memory.
 SLICE_BYTES = 4 << 20
 
 _FAILED = "html IS NULL AS failed"
@@ -38,6 +39,7 @@ def parse_pages(
         slices = [read(Pages(html[start:stop])) for start, stop in pairwise(cuts)]
         return [pa.concat_arrays(map(pa.array, parts)) for parts in zip(*slices, strict=True)]
 
+    limit_arrow_batches(pages.sparkSession, SLICE_BYTES)
     # A download can break off in the middle of a character.
     readable = pages.withColumn("html", F.make_valid_utf8("html"))
     return with_batch_columns(readable, ddl, parse, consumed=[] if keep_html else ["html"])

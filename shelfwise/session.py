@@ -73,6 +73,16 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                     spark.conf.set(name, value)
 
 
+def limit_arrow_batches(spark: SparkSession, n_bytes: int) -> None:
+    """Send rows to Python in batches of about ``n_bytes``, unless the session sets its own limit.
+
+    Spark reads the limit when a frame runs, not when it is made, so it stays set in the session.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, str(n_bytes))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
