@@ -54,6 +54,11 @@ def test_shops_are_parsed_in_small_batches(spark, bulky_crawl, refuse_large_batc
     assert_same_rows(rows.select("shop", "pdt_id", "response_percent"), expected)
 
 
+def test_a_catalog_is_parsed_in_small_batches(spark, bulky_crawl, refuse_large_batches):
+    rows = collection.ingest_catalog(spark, bulky_crawl).select("pdt_id", "response_percent")
+    assert_same_rows(rows, [(str(n), float(n)) for n in PAGE_NUMBERS])
+
+
 def test_a_batch_limit_of_the_session_is_left_alone(spark, awkward_dir):
     with session.configured(spark, {BATCH_LIMIT: "1m"}):
         collection.extract_products(spark, awkward_dir)
