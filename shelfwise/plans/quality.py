@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import features, quality
 from shelfwise.plans.preparation import read_crawled
-from shelfwise.session import output_folder
+from shelfwise.session import output_folder, tasks_sized_for
 from shelfwise.sources import schemas
 from shelfwise.sources.inputs import read_table
 from shelfwise.sources.tables import StoredTable
@@ -68,5 +68,7 @@ def compact_surveys(spark: SparkSession, data_dir: str, output_dir: str | None =
     path = f"{output_folder(spark, output_dir)}/compact_answers"
     table = StoredTable(spark, path, f"{schemas.ANSWERS}, n_copies bigint")
     table.create(read_table(spark, data_dir, "review_detail").withColumn("n_copies", F.lit(1)))
-    table.replace(quality.merge_copies(table.read()))
+    stored = table.read()
+    with tasks_sized_for(stored):
+        table.replace(quality.merge_copies(stored))
     return table.read()

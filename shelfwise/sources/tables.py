@@ -26,6 +26,8 @@ from shelfwise.sources import filesystem
 MAX_FOLDERS = 16
 # The keys of more changed rows than this are never broadcast.
 MAX_BROADCAST_ROWS = 500_000
+# A task reads whole row groups, and one of Parquet's usual size can hold many millions of rows.
+MAX_GROUP_ROWS = 125_000
 
 _FOLDER_NAME = re.compile(r"(\d{8})(?:-from-(\d{8}))?-(replace|append|upsert)(?:-(.+))?")
 
@@ -165,6 +167,7 @@ class StoredTable:
             *(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
         )
         writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = writer.option("parquet.block.row.count.limit", MAX_GROUP_ROWS)
         writer.parquet(f"{self.path}/{name}")
 
     def _writes(self) -> list[_Write]:

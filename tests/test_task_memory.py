@@ -1,12 +1,15 @@
 """What one task holds at a time does not grow with its input."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise import session
 from shelfwise.operators import extraction
 from shelfwise.operators.batches import with_batch_columns
-from shelfwise.plans import collection
+from shelfwise.operators.quality import merge_copies
+from shelfwise.plans import collection, quality
 from shelfwise.shop import Shop
+from shelfwise.sources import tables
 from tests.helpers import assert_same_rows, at, write_tables
 
 BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -63,3 +66,26 @@ def test_a_batch_limit_of_the_session_is_left_alone(spark, awkward_dir):
     with session.configured(spark, {BATCH_LIMIT: "1m"}):
         collection.extract_products(spark, awkward_dir)
         assert spark.conf.get(BATCH_LIMIT) == "1m"
+
+
+def test_compaction_gives_no_task_more_than_its_share(spark, tmp_path, monkeypatch):
+    share, scanned = 1_000, []
+    monkeypatch.setattr(session, "ROWS_PER_TASK", share)
+    monkeypatch.setattr(tables, "MAX_GROUP_ROWS", share // 4)
+    n_rows = 2 * share * session.shuffle_width(spark)
+    answers = [("1", "q", "r", None, pos, at(0)) for pos in range(n_rows)]
+
+    def most_rows(rows, part):
+        return rows.groupBy(part).count().agg(F.max("count")).first()[0]
+
+    def watched(rows):
+        scanned.append(most_rows(rows, F.spark_partition_id()))
+        return merge_copies(rows)
+
+    monkeypatch.setattr("shelfwise.operators.quality.merge_copies", watched)
+    settings = spark.conf.getAll
+    compacted = quality.compact_surveys(spark, write_tables(tmp_path, review_detail=answers * 2))
+    assert_same_rows(compacted, [(*answer, 2) for answer in answers])
+    assert max(scanned) < 2 * share
+    assert most_rows(compacted, F.input_file_name()) < 2 * share
+    assert spark.conf.getAll == settings
