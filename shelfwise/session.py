@@ -74,12 +74,13 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 
 def limit_arrow_batches(spark: SparkSession, n_bytes: int) -> None:
-    """Send rows to Python in batches of about ``n_bytes``, unless the session sets its own limit.
+    """Send rows to Python in batches of about ``n_bytes``, unless the session's limit is lower.
 
     Spark reads the limit when a frame runs, not when it is made, so it stays set in the session.
     """
     name = "spark.sql.execution.arrow.maxBytesPerBatch"
-    if spark.conf.get(name, None) is None:
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    if as_bytes(spark.conf.get(name)) > n_bytes:
         spark.conf.set(name, str(n_bytes))
 
 

@@ -50,6 +50,14 @@ def refuse_large_batches(spark, monkeypatch):
     monkeypatch.setattr(extraction, "with_batch_columns", guarded)
 
 
+@pytest.fixture(params=["64m", "268435456"])
+def high_batch_limit(spark, refuse_large_batches, request):
+    """Let the session allow far larger batches than a task accepts."""
+    spark.conf.set(BATCH_LIMIT, request.param)
+    yield
+    spark.conf.unset(BATCH_LIMIT)
+
+
 def test_shops_are_parsed_in_small_batches(spark, bulky_crawl, refuse_large_batches):
     shops, crawl_dirs = [Shop(name="a"), Shop(name="b")], dict.fromkeys("ab", bulky_crawl)
     rows = collection.ingest_shops(spark, bulky_crawl, shops, crawl_dirs=crawl_dirs)
@@ -68,6 +76,12 @@ def test_a_batch_limit_of_the_session_is_left_alone(spark, awkward_dir):
         assert spark.conf.get(BATCH_LIMIT) == "1m"
 
 
+@pytest.mark.parametrize("job", [collection.ingest_catalog, collection.extract_reviews])
+def test_batches_stay_small_under_a_high_limit(spark, bulky_crawl, high_batch_limit, job):
+    rows = job(spark, bulky_crawl).select("pdt_id", "response_percent")
+    assert_same_rows(rows, [(str(n), float(n)) for n in PAGE_NUMBERS])
+
+
 def test_compaction_gives_no_task_more_than_its_share(spark, tmp_path, monkeypatch):
     share, scanned = 1_000, []
     monkeypatch.setattr(session, "ROWS_PER_TASK", share)
